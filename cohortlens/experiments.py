@@ -29,13 +29,21 @@ class PlannedRun(NamedTuple):
     tuning_method: str
     model_name: str
 
+    @property
+    def name(self) -> str:
+        return f"{self.model_name}_{self.feature_set}_{self.tuning_method}"
+
 
 @dataclass(frozen=True)
 class Experiment:
-    """One learning task. Cross-validation scores are always better when higher; test scores need not be."""
+    """One learning task: it predicts the column ``target`` by learning the value published as ``label``.
+
+    Cross-validation scores are always better when higher; test scores need not be.
+    """
 
     task: str
     target: str
+    label: str
     model_names: tuple[str, ...]
     feature_sets: tuple[str, ...]
     tuning_methods: tuple[str, ...]
@@ -68,6 +76,7 @@ class Experiment:
 CLASSIFICATION = Experiment(
     task="classification",
     target="placement_status",
+    label="placement_status",
     model_names=(LOGISTIC, FOREST, GBT_LEAF),
     feature_sets=(ORIGINAL_FEATURES, ENGINEERED_FEATURES),
     tuning_methods=(GRID_THEN_TRIALS,),
@@ -89,6 +98,7 @@ CLASSIFICATION = Experiment(
 REGRESSION = Experiment(
     task="regression",
     target="salary_package_lpa",
+    label="log_salary",
     model_names=(FOREST, GBT_LEVEL, GBT_LEAF),
     feature_sets=(ORIGINAL_FEATURES, SELECTED_FEATURES),
     tuning_methods=(BASELINE, GRID_SEARCH, TRIALS),

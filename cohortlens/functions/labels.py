@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from cohortlens.functions.sql import case, literal
+from collections.abc import Sequence
+
+from cohortlens.functions.sql import case, literal, one_of
 
 PLACEMENT_LABELS = {0: "Not Placed", 1: "Placed"}
 DECISION_THRESHOLD = 0.5
@@ -30,6 +32,11 @@ def label_or_code(prediction: str) -> str:
     return f"coalesce({placement_label(f'try_cast({prediction} AS int)')}, string({prediction}))"
 
 
+def choice_or(text: str, choices: Sequence[str], otherwise: str) -> str:
+    """The text if it is spelled exactly like one of the choices, else the label ``otherwise``."""
+    return f"IF({one_of(text, choices)}, {text}, {literal(otherwise)})"
+
+
 def salary_from_log(log_salary: str) -> str:
     """Undo ln(1 + salary). The result can be negative."""
     return f"(exp({log_salary}) - 1)"

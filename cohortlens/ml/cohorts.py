@@ -8,29 +8,42 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from cohortlens.experiments import CLASSIFICATION, TEST_SHARE, Experiment
+from cohortlens.experiments import CLASSIFICATION, REGRESSION, TEST_SHARE, Experiment
 from cohortlens.functions.features import LOG_SALARY
 from cohortlens.functions.labels import predicted_status
 from cohortlens.functions.sql import named
-from cohortlens.functions.validity import LABELLED, SALARIED
+from cohortlens.functions.validity import HAS_SALARY, HAS_STATUS, MISSING_INPUTS, REJECTED_INPUTS, VALID
+from cohortlens.ml import mllib
 from cohortlens.ml.blocks import Blocks
 from cohortlens.ml.models import Model
 from cohortlens.ml.scoring import outputs_by_model
+from cohortlens.ml.settings import Fit
+from cohortlens.ml.training import fit_models
 from cohortlens.operators.evaluation import evaluate_classifiers, evaluate_regressors
 from cohortlens.operators.splits import split_and_fold
 from cohortlens.schema import INPUT_NAMES
+from cohortlens.session import across_cores
+
+_HAS_OUTCOME = {CLASSIFICATION.task: HAS_STATUS, REGRESSION.task: HAS_SALARY}
+_TARGETS = {CLASSIFICATION.task: CLASSIFICATION.target, REGRESSION.task: LOG_SALARY}
 
 
 def usable_students(students: DataFrame, experiment: Experiment) -> DataFrame:
     """The labelled or the salaried students, with the ``target`` to learn: the status, or ln(1 + salary)."""
-    usable, target = (LABELLED, experiment.target) if experiment is CLASSIFICATION else (SALARIED, LOG_SALARY)
-    return students.where(usable).selectExpr("student_id", *INPUT_NAMES, experiment.target, f"{target} AS target")
+    usable = students.where(f"{VALID} AND {_HAS_OUTCOME[experiment.task]}")
+    return usable.selectExpr("student_id", *INPUT_NAMES, experiment.target, f"{_TARGETS[experiment.task]} AS target")
 
 
-def whole_table_blocks(students: DataFrame, experiment: Experiment, feature_set: str) -> Blocks:
-    """Blocks of all usable students, for a final fit that holds nothing out."""
-    usable = usable_students(students, experiment)
-    return Blocks(usable.selectExpr("*", "0 AS fold_no"), usable.count(), experiment.task, [feature_set])
+def unusable_students(records: DataFrame, experiment: Experiment) -> DataFrame:
+    """The records that the task can't learn from, each with its first ``reason`` in place of its ``read_error``."""
+    reasons = (
+        "'unreadable: ' || read_error",
+        f"'missing: ' || nullif({MISSING_INPUTS}, '')",
+        f"'not allowed: ' || nullif({REJECTED_INPUTS}, '')",
+        f"'no usable {experiment.target}'",
+    )
+    unusable = records.where(f"(read_error IS NULL AND {VALID} AND {_HAS_OUTCOME[experiment.task]}) IS NOT TRUE")
+    return unusable.select("*", *named(reason=f"coalesce({', '.join(reasons)})")).drop("read_error")
 
 
 @dataclass(frozen=True)
@@ -49,22 +62,43 @@ class Cohort:
         usable = usable_students(students, experiment)
         return cls(experiment, *split_and_fold(usable, "student_id", stratify_by, test_share))
 
+    @classmethod
+    def whole(cls, students: DataFrame, experiment: Experiment) -> Cohort:
+        """All usable students as training rows, for a final fit that holds nothing out."""
+        usable = usable_students(students, experiment)
+        return cls(experiment, usable.select("*", *named(split_name="'train'", fold_no="0")), usable.count(), 0)
+
     @property
-    def test_rows(self) -> DataFrame:
-        return self.rows.where("split_name = 'test'")
+    def identity(self) -> tuple[str, ...]:
+        """How published tables describe a student: by id, by the value to learn and by side of the split."""
+        return "student_id", f"target AS {self.experiment.label}", "split_name"
+
+    @property
+    def training_rows(self) -> DataFrame:
+        return self.rows.where("split_name = 'train'")
 
     def training_blocks(self, feature_sets: Sequence[str]) -> Blocks:
         """Blocks of the training rows. Test rows aren't in them, so they can't influence any fit."""
-        return Blocks(self.rows.where("split_name = 'train'"), self.n_train, self.experiment.task, feature_sets)
+        return Blocks(self.training_rows, self.n_train, self.experiment.task, feature_sets)
+
+    def train(self, fit: Fit) -> Model:
+        """Fit one model on the training rows, with MLlib if it has the model."""
+        self.experiment.require_models(fit.model_name)
+        if self.n_train and mllib.has_forest(fit):
+            return mllib.fit_random_forest(self.training_rows, self.experiment.task, fit)
+        with self.training_blocks([fit.feature_set]) as blocks:
+            return fit_models(blocks, [fit])[0]
 
     def test_metrics(self, models: Mapping[str, Model]) -> DataFrame:
         """One row of metrics per ``model_key``, from one pass over the test rows."""
-        return self.metrics_of(outputs_by_model(self.test_rows, models, [self.experiment.target]))
+        held_out = across_cores(self.rows.where("split_name = 'test'"))
+        return self.metrics_of(outputs_by_model(held_out, models, [self.experiment.target]))
 
     def metrics_of(self, outputs: DataFrame) -> DataFrame:
         """The task's metrics per ``model_key``, from rows with a ``model_output`` and the true outcome."""
+        outcome = self.experiment.target
         if self.experiment is CLASSIFICATION:
-            columns = named(y_true=self.experiment.target, y_pred=predicted_status("model_output"), y_proba="model_output")
+            columns = named(y_true=outcome, y_pred=predicted_status("model_output"), y_proba="model_output")
             return evaluate_classifiers(outputs.select("model_key", *columns), ["model_key"])
-        columns = named(actual_lpa=self.experiment.target, pred_log="model_output")
+        columns = named(actual_lpa=outcome, pred_log="model_output")
         return evaluate_regressors(outputs.select("model_key", *columns), ["model_key"]).drop("n_rows")

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,17 +35,14 @@ def save_models(spark: SparkSession, path: str, models: Mapping[str, Model]) ->
     Table(spark, path).replace(spark.createDataFrame(rows, struct))
 
 
-def load_models(spark: SparkSession, path: str, keys: Sequence[str] | None = None) -> dict[str, Model]:
-    """The models with the given keys, in that order, or all of them."""
-    rows = _stored_rows(spark, path)
-    if keys is not None:
-        rows = rows.where(F.col("model_key").isin(list(keys)))
-    table = rows.toArrow()
+def load_models(spark: SparkSession, path: str, required: Sequence[str] = ()) -> dict[str, Model]:
+    """All models stored at ``path`` by key. It is an error if one of the ``required`` keys is absent."""
+    table = _stored_rows(spark, path).toArrow().sort_by("model_key")
     models = {key: _from_row(table.slice(at, 1)) for at, key in enumerate(table["model_key"].to_pylist())}
-    absent = [key for key in keys or () if key not in models]
+    absent = [key for key in required if key not in models]
     if absent:
         raise ModelNotFoundError(f"{path} holds no model named {', '.join(absent)}; train and publish it first")
-    return {key: models[key] for key in keys or sorted(models)}
+    return models
 
 
 def load_model(spark: SparkSession, path: str, key: str) -> Model:
@@ -110,11 +106,11 @@ def _from_row(row: pa.Table) -> Model:
         terms = row["terms"][0].values.sort(by="feature")
         numbers = (terms.field(column).to_numpy() for column in ("centre", "spread", "weight"))
         return LinearModel(task, name, feature_set, tuple(terms.field("feature").to_pylist()), intercept, *numbers)
-    features, trees = _read_nodes(row["nodes"][0].values)
+    features, trees = read_nodes(row["nodes"][0].values)
     return TreeModel(task, name, feature_set, features, intercept, trees)
 
 
-def _read_nodes(nodes: pa.StructArray) -> tuple[tuple[str, ...], Trees]:
+def read_nodes(nodes: pa.StructArray) -> tuple[tuple[str, ...], Trees]:
     """Lay nodes out as the roots followed by each inner node's pair of children, however they were numbered."""
 
     def column(name: str, absent: float = 0) -> np.ndarray:

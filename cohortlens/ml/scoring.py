@@ -22,10 +22,13 @@ class ServedModels(NamedTuple):
     classifier: Model
     regressor: Model
 
+    COLUMNS = ("p_placed", "placement_label", "salary_lpa")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ServedModels:
         """Load both, or raise ``ModelNotFoundError`` naming what is absent."""
-        return cls(*load_models(spark, path, _SERVED_KEYS).values())
+        models = load_models(spark, path, required=_SERVED_KEYS)
+        return cls(*(models[key] for key in _SERVED_KEYS))
 
     def publish(self, spark: SparkSession, path: str) -> None:
         """Replace both served models in one step."""

@@ -20,12 +20,13 @@ def with_running_totals(
 
     A window over the keys would sort a hot group in one task. Instead the rows are range-partitioned
     into even slices, each slice is summed up on its own, and groups that span several slices add what
-    the other slices hold. ``order`` must tell the rows of a group apart.
+    the other slices hold. ``order`` must tell the rows of a group apart. Rows come out sorted.
     """
     # Range bounds are sampled anew by every action, so the slices are fixed before they are read twice.
     sliced = checkpointed(df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    summed = sliced.withColumns(_sums([*keys, _SLICE], order, amounts))
-    if sliced.rdd.getNumPartitions() <= 1:
+    n_slices = max(1, sliced.rdd.getNumPartitions())
+    summed = sliced.repartitionById(n_slices, _SLICE).withColumns(_sums([*keys, _SLICE], order, amounts))
+    if n_slices == 1:
         return summed.drop(_SLICE)
 
     pieces = sliced.groupBy(*keys, _SLICE).agg(*(F.sum(amount).alias(amount) for amount in amounts))

@@ -1,26 +1,26 @@
-"""Seeded holdouts, folds and samples that depend on row keys alone, never on row order or file layout."""
+"""Seeded holdouts, folds and samples that depend on row keys alone, never on row order or file layout.
+
+Keys are unique 64-bit integers. Their seeded hash, the *draw*, is then unique too and puts rows in random order.
+"""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cohortlens.experiments import N_FOLDS, SEED, TEST_SHARE
-from cohortlens.functions.sql import named
-from cohortlens.session import small_table
+from cohortlens.functions.sql import named, one_of
 
 BUCKETS_PER_TASK = 8
 MAX_BUCKET_BITS = 16
 MAX_STRATA = 8
 
-_BUCKET_SCHEMA = "_stratum int, _bucket bigint, _rows_before bigint, _n_test bigint, _train_before bigint"
-
 
 class Split(NamedTuple):
     """Rows with their ``split_name`` and ``fold_no``, and the size of both sides."""
@@ -38,47 +38,72 @@ def split_and_fold(
     n_folds: int = N_FOLDS,
     seed: int = SEED,
 ) -> Split:
-    """Hold out exactly ``ceil(n * test_share)`` random rows and deal the others into even folds.
+    """Hold out exactly ``ceil(n * test_share)`` random rows and divide the others into even folds.
 
-    Each stratum, a non-null integer class, is put in the order of a seeded hash of ``key``; its first
-    rows are held out. The hash's leading bits cut that order into even buckets, so tasks number one
-    bucket at a time and add the number of rows in earlier buckets.
+    In the order of their draws, the rows of each stratum, a non-null integer class, are cut into the test
+    rows and then the folds. Two narrow scans find the draw at which each fold begins. The assignment is
+    then a plain expression, so neither it nor anything built on it shuffles the table.
     """
-    spark = df.sparkSession
-    n_buckets = BUCKETS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = BUCKETS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min(n_buckets.bit_length(), MAX_BUCKET_BITS)
-    draw = _draw(key, seed)
-    drawn = df.select("*", *named(_stratum=stratify_by or "0", _bucket=f"shiftright({draw}, {64 - bits})"))
-
-    # At most MAX_STRATA << MAX_BUCKET_BITS rows are collected and broadcast, whatever the table's size.
-    sizes = sorted(drawn.groupBy("_stratum", "_bucket").count().take((MAX_STRATA << bits) + 1))
-    strata, buckets = Counter(), []
-    for stratum, bucket, size in sizes:
-        buckets.append({"_stratum": stratum, "_bucket": bucket, "_rows_before": strata[stratum]})
-        strata[stratum] += size
+    stratum, draw = f"int({stratify_by or 0})", _draw(key, seed)
+    drawn = df.select(named(stratum=stratum, bucket=f"shiftright({draw}, {64 - bits})", draw=draw))
+
+    # At most MAX_STRATA << MAX_BUCKET_BITS rows are collected, whatever the table's size.
+    buckets = sorted(drawn.groupBy("stratum", "bucket").count().take((MAX_STRATA << bits) + 1))
+    strata = Counter()
+    for value, _, size in buckets:
+        strata[value] += size
     if len(strata) > MAX_STRATA:
         raise ValueError(f"{stratify_by} has more than {MAX_STRATA} classes to stratify by")
     quotas = holdout_quotas(strata, test_share)
-    for row in buckets:
-        row["_n_test"] = quotas[row["_stratum"]]
-        row["_train_before"] = sum(strata[other] - quotas[other] for other in strata if other < row["_stratum"])
-
-    in_bucket = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy(F.expr(draw), key))
-    position = "_rows_before + _in_bucket - 1"
-    # Dealing goes on from one stratum to the next, which evens out the folds overall as well.
-    assignment = named(
-        split_name=f"IF({position} < _n_test, 'test', 'train')",
-        fold_no=f"IF({position} < _n_test, NULL, int((_train_before + {position} - _n_test) % {n_folds}))",
-    )
+    fold_at = _fold_starts(strata, quotas, n_folds)
+
+    fold_no = "int(NULL)"
+    for (value, position), first_draw in sorted(_draws_at(drawn, buckets, fold_at).items()):
+        fold_no = f"IF({stratum} = {value} AND _draw >= {first_draw}, {fold_at[value, position]}, {fold_no})"
     rows = (
-        drawn.withColumn("_in_bucket", in_bucket)
-        .join(F.broadcast(small_table(spark, buckets, _BUCKET_SCHEMA)), ["_stratum", "_bucket"])
-        .select(*df.columns, *assignment)
+        df.select("*", *named(_draw=draw))
+        .select("*", *named(fold_no=fold_no))
+        .select(*df.columns, *named(split_name="IF(fold_no IS NULL, 'test', 'train')"), "fold_no")
     )
     n_test = sum(quotas.values())
     return Split(rows, strata.total() - n_test, n_test)
 
 
+def _fold_starts(strata: Mapping[int, int], quotas: Mapping[int, int], n_folds: int) -> dict[tuple[int, int], int]:
+    """The fold that begins at each stratum and position. Odd rows go to the smallest folds so far."""
+    starts, totals = {}, [0] * n_folds
+    for stratum, size in strata.items():
+        position = quotas[stratum]
+        even_size, n_odd = divmod(size - position, n_folds)
+        smallest = sorted(range(n_folds), key=totals.__getitem__)[:n_odd]
+        for fold in range(n_folds):
+            if fold_size := even_size + (fold in smallest):
+                starts[stratum, position] = fold
+            position += fold_size
+            totals[fold] += fold_size
+    return starts
+
+
+def _draws_at(drawn: DataFrame, buckets: Sequence[Row], places: Iterable[tuple[int, int]]) -> dict[tuple[int, int], int]:
+    """The draw at each stratum and position. Only the few buckets that hold one of them are sorted."""
+    wanted, passed = {}, Counter()
+    for stratum, bucket, size in buckets:
+        for place in places:
+            if place[0] == stratum and 0 <= place[1] - passed[stratum] < size:
+                wanted[stratum, bucket, place[1] - passed[stratum] + 1] = place
+        passed[stratum] += size
+    if not wanted:
+        return {}
+    found = (
+        drawn.where(one_of("bucket", {bucket for _, bucket, _ in wanted}))
+        .withColumn("row_no", F.row_number().over(Window.partitionBy("stratum", "bucket").orderBy("draw")))
+        .where(" OR ".join(f"(stratum = {s} AND bucket = {b} AND row_no = {r})" for s, b, r in wanted))
+    )
+    return {wanted[row.stratum, row.bucket, row.row_no]: row.draw for row in found.collect()}
+
+
 def holdout_quotas(strata: Mapping[int, int], test_share: Fraction) -> dict[int, int]:
     """Share the test rows among strata in proportion to their sizes; the largest remainders get the rest."""
     total = sum(strata.values())

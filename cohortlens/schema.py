@@ -40,7 +40,11 @@ OUTCOMES = (Field("placement_status", "int", 0, 1), Field("salary_package_lpa",
 INPUT_NAMES = tuple(field.name for field in INPUTS)
 OUTCOME_NAMES = tuple(field.name for field in OUTCOMES)
 NUMERIC_INPUTS = tuple(field.name for field in INPUTS if not field.choices)
-INDICATORS = tuple(f"{field.name}={choice}" for field in INPUTS for choice in field.choices)
+CATEGORIES = {field.name: field.choices for field in INPUTS if field.choices}
+INDICATORS = tuple(f"{name}={choice}" for name, choices in CATEGORIES.items() for choice in choices)
+
+# Of a student's updates the highest in these columns is the current one; a null is the oldest.
+UPDATE_VERSION = ("changed_at", "update_id")
 
 ORIGINAL_FEATURES = "original_features"
 ENGINEERED_FEATURES = "with_feature_engineering"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
@@ -90,7 +90,7 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that none waits for another's last task."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -46,7 +46,11 @@ class _Commit(NamedTuple):
 
 @dataclass
 class Table:
-    """A stored table. ``merge`` reduces appended rows to one per key; it must give the same in any grouping."""
+    """A stored table.
+
+    With ``merge`` it is a keyed table: each write has one row per key, and ``merge`` reduces several writes
+    to one row per key again. It must give the same result however the writes are grouped.
+    """
 
     spark: SparkSession
     path: str
@@ -57,6 +61,10 @@ class Table:
     def exists(self) -> bool:
         return bool(self._commits())
 
+    def version(self) -> int:
+        """The number of writes so far."""
+        return max((commit.last for commit in self._commits()), default=0)
+
     def folders(self) -> list[str]:
         """The folders that hold the current contents. The others are old versions and can be expired."""
         return [f"{self.path}/{commit.name}" for commit in self._current()]
@@ -69,7 +77,7 @@ class Table:
 
     def replace(self, df: DataFrame) -> Table:
         """Make ``df`` the table's whole contents. It may be computed from the current ones."""
-        self._write(df, 1, self._next_number())
+        self._write(df, 1, self.version() + 1)
         return self
 
     def append(self, df: DataFrame, batch_id: int | None = None) -> Table:
@@ -78,8 +86,8 @@ class Table:
             # A stream's state advances only when its batch is computed.
             df.write.format("noop").mode("append").save()
             return self
-        number = self._next_number()
-        self._write(self.merge(df) if self.merge else df, number, number, batch_id)
+        number = self.version() + 1
+        self._write(df, number, number, batch_id)
         self._fold_recent(number)
         return self
 
@@ -111,9 +119,6 @@ class Table:
                 current.insert(0, commit)
         return current
 
-    def _next_number(self) -> int:
-        return max((commit.last for commit in self._commits()), default=0) + 1
-
     def _read(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType.fromJson(json.loads(self._markers.read_text(commits[-1].name)))
         reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format]).schema(schema)

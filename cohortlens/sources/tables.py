@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.validity import VALID
-from cohortlens.schema import INPUT_NAMES, TABLE_SCHEMAS
+from cohortlens.schema import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,19 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table's files as a stream, as they arrive."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The braces make the path a glob. Unlike a plain path, a glob may match a single file too.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+def read_requests(spark: SparkSession, data_dir: str, where: str = VALID) -> DataFrame:
+    """Form submissions, by default the valid ones.
 
-
-def read_requests(spark: SparkSession, data_dir: str, *columns: str, where: str = VALID) -> DataFrame:
-    """Each form submission once, with its id, its inputs and any further ``columns``; by default the valid ones."""
-    requests = read_table(spark, data_dir, "prediction_requests")
-    return requests.where(where).selectExpr("request_id", *columns, *INPUT_NAMES).distinct()
+    Repeated rows are still there. They are exact copies, so callers drop them once rows are at their narrowest.
+    """
+    return read_table(spark, data_dir, "prediction_requests").where(where)
 
 
 def read_predictions(spark: SparkSession, data_dir: str, name: str, *columns: str, where: str) -> DataFrame:
