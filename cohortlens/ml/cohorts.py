@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from cohortlens.experiments import CLASSIFICATION, REGRESSION, TEST_SHARE, Experiment
+from cohortlens.experiments import CLASSIFICATION, LOGISTIC, REGRESSION, TEST_SHARE, Experiment
 from cohortlens.functions.features import LOG_SALARY
 from cohortlens.functions.labels import predicted_status
 from cohortlens.functions.sql import named
@@ -77,6 +78,11 @@ class Cohort:
     def training_rows(self) -> DataFrame:
         return self.rows.where("split_name = 'train'")
 
+    @cached_property
+    def target_varies(self) -> bool:
+        """Whether there is anything to learn; for placement, whether both classes occur among the training rows."""
+        return bool(self.training_rows.selectExpr("min(target) < max(target)").first()[0])
+
     def training_blocks(self, feature_sets: Sequence[str]) -> Blocks:
         """Blocks of the training rows. Test rows aren't in them, so they can't influence any fit."""
         return Blocks(self.training_rows, self.n_train, self.experiment.task, feature_sets)
@@ -84,7 +90,9 @@ class Cohort:
     def train(self, fit: Fit) -> Model:
         """Fit one model on the training rows, with MLlib if it has the model."""
         self.experiment.require_models(fit.model_name)
-        if self.n_train and mllib.has_forest(fit):
+        if mllib.has_model(fit) and self.target_varies:
+            if fit.model_name == LOGISTIC:
+                return mllib.fit_logistic_regression(self.training_rows, fit)
             return mllib.fit_random_forest(self.training_rows, self.experiment.task, fit)
         with self.training_blocks([fit.feature_set]) as blocks:
             return fit_models(blocks, [fit])[0]

@@ -26,7 +26,7 @@ from cohortlens.ml.blocks import MAX_BLOCK_ROWS, Block, Blocks, View
 from cohortlens.ml.models import TreeModel
 from cohortlens.ml.newton import sigmoid
 from cohortlens.ml.settings import Fit
-from cohortlens.ml.trees import Sample, TreeLimits, Trees, grow
+from cohortlens.ml.trees import VECTOR_LENGTH, Binned, Sample, TreeLimits, Trees, grow
 
 FIRST_BOOSTING_BATCH = 12.5
 MAX_FOREST_BATCH = 10
@@ -114,11 +114,12 @@ def _schedule(blocks: Blocks, fit: Fit) -> list[list[tuple[int, int]]]:
 def _limits(task: str, fit: Fit) -> TreeLimits:
     depth = MAX_BLOCK_ROWS if fit["max_depth"] in (None, -1) else fit["max_depth"]
     if fit.model_name == FOREST:
-        rule = {"sqrt": math.sqrt, "log2": math.log2, "auto": math.sqrt if task == "classification" else None}
+        is_classifier = task == "classification"
+        rule = {"sqrt": math.sqrt, "log2": math.log2, "auto": math.sqrt if is_classifier else None}
         shrink = rule.get(fit["max_features"])
         per_split = int(shrink(len(fit.features))) if shrink else None
         per_leaf = max(1, fit["min_samples_leaf"])
-        return TreeLimits(depth, fit["max_leaf_nodes"], fit["min_samples_split"], per_leaf, per_split)
+        return TreeLimits(depth, fit["max_leaf_nodes"], fit["min_samples_split"], per_leaf, per_split, is_classifier)
     limits = TreeLimits(depth, MAX_BLOCK_ROWS, l1=fit["reg_alpha"], l2=fit["reg_lambda"])
     if fit.model_name == GBT_LEAF:
         return limits._replace(max_leaves=fit["num_leaves"], min_rows_per_leaf=max(1, fit["min_child_samples"]))
@@ -152,21 +153,29 @@ def _shape(block: Block, batch: _Batch) -> tuple:
 
 def _shape_forest(block: Block, batch: _Batch, rng: np.random.Generator) -> Trees:
     x, y, weight, _ = batch.start(block)
-    bootstraps = np.array([np.bincount(rng.integers(len(y), size=len(y)), minlength=len(y)) for _ in range(batch.n_trees)])
-    tree, row = np.nonzero(bootstraps)
-    drawn = bootstraps[tree, row] * weight[row]
-    sample = Sample(tree, row, drawn * y[row], drawn)
-    return grow(block.binned(batch.view), sample, batch.n_trees, np.arange(x.shape[1]), batch.limits, rng)
+    width = batch.limits.features_per_split or x.shape[1]
+    at_once, shapes = max(1, 4 * VECTOR_LENGTH // max(1, len(y) * width)), []
+    for first in range(0, batch.n_trees, at_once):
+        draws = rng.integers(max(1, len(y)), size=(min(at_once, batch.n_trees - first), len(y)))
+        bootstraps = np.array([np.bincount(drawn, minlength=len(y)) for drawn in draws])
+        tree, row = np.nonzero(bootstraps)
+        hessian = bootstraps[tree, row] * weight[row]
+        sample = Sample(tree, row, np.array([hessian * y[row], hessian]))
+        shapes.append(grow(block.binned(batch.view), sample, len(draws), batch.limits, rng))
+    return Trees.concatenate(shapes)
 
 
 def _shape_boosted(block: Block, batch: _Batch, rng: np.random.Generator) -> Trees:
     x, y, weight, score = batch.start(block)
+    codes, edges = block.binned(batch.view)
     shapes = []
     for _ in range(batch.n_trees):
         rows, features = _share_of(len(y), batch.row_share, rng), _share_of(x.shape[1], batch.feature_share, rng)
         gradient, hessian = batch.slopes(y, weight, score)
-        sample = Sample(np.zeros_like(rows), rows, gradient[rows], hessian[rows])
-        tree = grow(block.binned(batch.view), sample, 1, features, batch.limits, rng)
+        terms = np.array([gradient[rows], hessian[rows]] if batch.log_loss else [gradient[rows]])
+        binned = Binned(codes if len(features) == x.shape[1] else codes.T[features].T.copy(), edges[features])
+        tree = grow(binned, Sample(np.zeros_like(rows), rows, terms), 1, batch.limits, rng)
+        tree.feature[:] = features[tree.feature]
         leaf = next(tree.leaves(x))
         score += batch.leaf_values(_sum_by_leaf(leaf, gradient, hessian, len(tree.left)))[leaf]
         shapes.append(tree)
@@ -183,10 +192,11 @@ def _leaf_sums(block: Block, batch: _Batch) -> np.ndarray:
     totals = np.zeros((2, len(batch.shapes.left)))
     slopes = batch.slopes(y, weight, score)
     for root, leaf in zip(batch.shapes.roots, batch.shapes.leaves(x)):
-        sums = _sum_by_leaf(leaf - root, *slopes, 1)
+        leaf -= root
+        sums = _sum_by_leaf(leaf, *slopes, 1)
         totals[:, root : root + sums.shape[1]] += sums
         if batch.learning_rate is not None:
-            score += batch.leaf_values(sums)[leaf - root]
+            score += batch.leaf_values(sums)[leaf]
             slopes = batch.slopes(y, weight, score)
     return totals
 

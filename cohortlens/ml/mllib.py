@@ -1,4 +1,4 @@
-"""Single fits with Spark MLlib, for the models and settings that it has: logistic regression and plain forests.
+"""Single fits with Spark MLlib, for the models that it has: l2-penalised logistic regression and plain forests.
 
 The fitted estimator is turned into one of this package's models, so it is saved and served like any other.
 """
@@ -27,11 +27,26 @@ from cohortlens.session import output_folder
 ROWS_PER_TASK = 500_000
 MAX_DEPTH = 30
 # MLlib stops when one iteration gains this share of ``tol``; its iterations are small steps.
-TOLERANCE_SHARE = 1e-3
+TOLERANCE_SHARE = 1e-2
 
 
-def fit_logistic_regression(students: DataFrame, fit: Fit) -> LinearModel | None:
-    """Minimise C times the weighted log loss plus the penalty; None unless ``target`` has both classes.
+def has_model(fit: Fit) -> bool:
+    """Whether MLlib is the tool for this fit.
+
+    Its trees know no leaf limit, no row minimum to split, no leaf penalty and no unlimited depth. Its l1
+    solver needs thousands of scans when features are linearly dependent, as the derived ones are.
+    """
+    if fit.model_name == FOREST:
+        return (
+            fit["max_depth"] in range(MAX_DEPTH + 1)
+            and fit["max_leaf_nodes"] >= 2 ** fit["max_depth"]
+            and fit["min_samples_split"] <= 2 * fit["min_samples_leaf"]
+        )
+    return fit.model_name == LOGISTIC and fit["penalty"] == "l2"
+
+
+def fit_logistic_regression(students: DataFrame, fit: Fit) -> LinearModel:
+    """Minimise C times the weighted log loss plus half the squared weights. ``target`` must have both classes.
 
     MLlib would scale the indicators too, and by the sample deviation, so its own standardisation is off.
     """
@@ -45,8 +60,6 @@ def fit_logistic_regression(students: DataFrame, fit: Fit) -> LinearModel | None
             occurs=array(f"max({feature_value(indicator)})" for indicator in INDICATORS),
         )
     ).first()
-    if not 0 < measured.n_placed < measured.n:
-        return None
     indicators = [indicator for indicator, occurs in zip(INDICATORS, measured.occurs) if occurs]
     features = (*FEATURE_SETS[fit.feature_set], *indicators)
     centre, spread = measured.centre + [0.0] * len(indicators), measured.spread + [1.0] * len(indicators)
@@ -54,7 +67,6 @@ def fit_logistic_regression(students: DataFrame, fit: Fit) -> LinearModel | None
     fitted = LogisticRegression(
         weightCol="weight",
         regParam=1 / (fit["C"] * measured.n),
-        elasticNetParam=float(fit["penalty"] == "l1"),
         standardization=False,
         maxIter=fit["max_iter"],
         tol=fit["tol"] * TOLERANCE_SHARE,
@@ -65,8 +77,6 @@ def fit_logistic_regression(students: DataFrame, fit: Fit) -> LinearModel | None
 
 def fit_random_forest(students: DataFrame, task: str, fit: Fit) -> TreeModel:
     """Grow a forest of limited depth, every tree from a bootstrap sample of all the students."""
-    if not has_forest(fit):
-        raise ValueError(f"MLlib's forests can't follow the settings {fit.settings}")
     is_classifier = task == CLASSIFICATION.task
     per_split = {None: "all", "auto": "sqrt" if is_classifier else "all"}.get(fit["max_features"], fit["max_features"])
     estimator = (RandomForestClassifier if is_classifier else RandomForestRegressor)(
@@ -103,16 +113,6 @@ def fit_random_forest(students: DataFrame, task: str, fit: Fit) -> TreeModel:
     return TreeModel(task, FOREST, fit.feature_set, features, 0.0, trees)
 
 
-def has_forest(fit: Fit) -> bool:
-    """Whether MLlib has this model. Its forests know no leaf limit, no row minimum to split and no unlimited depth."""
-    return (
-        fit.model_name == FOREST
-        and fit["max_depth"] in range(MAX_DEPTH + 1)
-        and fit["max_leaf_nodes"] >= 2 ** fit["max_depth"]
-        and fit["min_samples_split"] <= 2 * fit["min_samples_leaf"]
-    )
-
-
 def _training_rows(students: DataFrame, values: list[str], fit: Fit, n: int, n_placed: int) -> DataFrame:
     """Label, weight and features in a layout that follows from the ids, which makes MLlib's sampling repeatable."""
     n_tasks = max(students.sparkSession.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_TASK))
