@@ -1,3 +1,10 @@
 """Student placement analytics on Spark: ingest, profile, train, evaluate, rank and score."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the little code that they run, so executors need numpy and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,15 +1,14 @@
-"""Derived features. A feature is null when an input it needs is missing; sums of counts are 64-bit."""
+"""Derived features. A feature is null when an input it needs is null; sums of counts are 64-bit."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from cohortlens.functions.sql import literal
-from cohortlens.functions.validity import finite
 from cohortlens.schema import INPUT_NAMES, NUMERIC_INPUTS
 
-_SSC, _HSC, _DEGREE = finite("ssc_percentage"), finite("hsc_percentage"), finite("degree_percentage")
-_CGPA, _TECH, _SOFT = finite("cgpa"), finite("technical_skill_score"), finite("soft_skill_score")
+_SSC, _HSC, _DEGREE = "ssc_percentage", "hsc_percentage", "degree_percentage"
+_CGPA, _TECH, _SOFT = "cgpa", "technical_skill_score", "soft_skill_score"
 _INTERNS, _PROJECTS = "bigint(internship_count)", "bigint(live_projects)"
 _CERTS, _MONTHS = "bigint(certifications)", "bigint(work_experience_months)"
 

@@ -43,6 +43,7 @@ LABELLED = f"{VALID} AND {HAS_STATUS}"
 SALARIED = f"{VALID} AND {HAS_SALARY}"
 PLACED_WITH_SALARY = f"placement_status = 1 AND {is_finite('salary_package_lpa')}"
 
+PRESENT_INPUTS = {field.name: present(field) for field in INPUTS}
 IS_VALID = f"coalesce({VALID}, false)"
 MISSING_INPUTS = _inputs_where(lambda field: f"{present(field)} IS NULL")
 REJECTED_INPUTS = _inputs_where(lambda field: f"{present(field)} IS NOT NULL AND NOT {is_allowed(field)}")

@@ -20,11 +20,12 @@ from cohortlens.ml.scoring import ServedModels, outputs_by_model
 from cohortlens.ml.settings import Fit
 from cohortlens.plans.overview import placed_salary_range, typical_student
 from cohortlens.schema import INPUT_NAMES, INPUTS, ORIGINAL_FEATURES, SELECTED_FEATURES, TABLE_SCHEMAS, ddl
-from cohortlens.session import across_cores, in_parallel, output_folder, small_table
+from cohortlens.session import across_cores, in_parallel, output_folder, small_table, unless_set
 from cohortlens.sources.datasets import read_students
 from cohortlens.sources.store import Table
 from cohortlens.sources.tables import read_table, table_path
 
+MAX_OPEN_FILES = 8
 SERVED_CLASSIFIER = Fit(GBT_LEAF, ORIGINAL_FEATURES, {"n_estimators": 50, "learning_rate": 0.2, "max_depth": 5})
 SERVED_REGRESSOR = Fit(GBT_LEVEL, SELECTED_FEATURES, {"n_estimators": 50, "learning_rate": 0.2, "max_depth": 3})
 
@@ -59,7 +60,8 @@ def score_forms(
     if dataset_path:
         defaults = typical_student(read_students(spark, dataset_path)).first().asDict()
     filled = small_table(spark, [{**defaults, **form} for form in forms], ddl(*INPUTS))
-    if faults := [names for form in filled.selectExpr(MISSING_INPUTS, REJECTED_INPUTS).collect() for names in form if names]:
+    checked = filled.selectExpr(MISSING_INPUTS, REJECTED_INPUTS).collect()
+    if faults := [names for form in checked for names in form if names]:
         raise ValueError(f"The form doesn't accept the values given for {','.join(faults)}")
     return models.score(filled).select("*", *named(salary_band=_band(spark, dataset_path)))
 
@@ -79,10 +81,8 @@ def request_scoring_job(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def publish_best_models(spark: SparkSession, training_dir: str, serving_dir: str) -> None:
     """Hand the best classifier and regressor of a training folder over to serving, both or neither."""
-    loaded = in_parallel(
-        spark, *(partial(load_model, spark, best_model_path(training_dir, task), task.best_model_key) for task in EXPERIMENTS)
-    )
-    ServedModels(*loaded).publish(spark, serving_dir)
+    loads = (partial(load_model, spark, best_model_path(training_dir, e), e.best_model_key) for e in EXPERIMENTS)
+    ServedModels(*in_parallel(spark, *loads)).publish(spark, serving_dir)
 
 
 def train_publish_score_job(
@@ -110,11 +110,15 @@ def student_batch_scores(spark: SparkSession, data_dir: str, output_dir: str | N
     """Apply every saved model to every valid student in one scan, and store the scores partitioned by model."""
     models = load_models(spark, table_path(data_dir, "saved_models"))
     students = across_cores(read_table(spark, data_dir, "students").where(VALID).select("student_id", *INPUT_NAMES))
-    is_classifier = case("model_key", {key: literal(model.task == CLASSIFICATION.task) for key, model in models.items()})
+    tasks = case("model_key", {key: literal(model.task) for key, model in models.items()})
+    is_classifier = f"{tasks} = {literal(CLASSIFICATION.task)}"
     readings = named(
         predicted_status=f"IF({is_classifier}, {predicted_status('model_output')}, NULL)",
         predicted_lpa=f"IF({is_classifier}, NULL, {served_salary('model_output')})",
     )
-    scores = outputs_by_model(students, models, ["student_id"]).select("model_key", "student_id", "model_output", *readings)
+    outputs = outputs_by_model(students, models, ["student_id"])
+    scores = outputs.select("model_key", "student_id", "model_output", *readings)
     table = Table(spark, f"{output_folder(spark, output_dir)}/student_scores", partition_by=["model_key"])
-    return table.replace(scores).read()
+    # With a file open per model, a task needn't sort its scores by model first.
+    with unless_set(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}):
+        return table.replace(scores).read()

@@ -1,21 +1,2 @@
-WITH
-texts AS (
-    SELECT request_id, COLUMNS(* EXCLUDE (request_id))::VARCHAR
-    FROM (SELECT DISTINCT request_id, gender, $numeric_inputs, extracurricular_activities FROM prediction_requests)
-),
-checked AS (
-    SELECT
-        *,
-        text IS NULL OR (choices IS NULL AND NOT isfinite(try_cast(text AS DOUBLE))) AS is_missing,
-        coalesce(list_contains(choices, text), try_cast(text AS DOUBLE) BETWEEN low AND high, false) AS is_allowed
-    FROM texts UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (request_id))))
-    JOIN $form_fields USING (column_name)
-)
-SELECT
-    request_id,
-    bool_and(is_allowed) AS is_valid,
-    coalesce(string_agg(column_name, ',' ORDER BY field_no) FILTER (is_missing), '') AS missing_inputs,
-    coalesce(string_agg(column_name, ',' ORDER BY field_no) FILTER (NOT is_missing AND NOT is_allowed), '')
-        AS rejected_inputs
-FROM checked
-GROUP BY request_id
+WITH subjects AS (SELECT request_id AS id, * FROM prediction_requests)
+SELECT id AS request_id, is_valid, missing_inputs, rejected_inputs FROM $input_verdicts

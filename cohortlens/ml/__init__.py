@@ -3,10 +3,3 @@
 Training rows are shuffled once into cached blocks of bounded size (``blocks``). Each pass over the blocks
 serves all candidates and folds of a search together, so tuning costs a few scans, not a few per fit.
 """
-
-from pyspark import cloudpickle
-
-import cohortlens
-
-# Tasks carry the little code that they run, so executors need numpy and pyarrow but not this package.
-cloudpickle.register_pickle_by_value(cohortlens)

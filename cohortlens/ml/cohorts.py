@@ -35,16 +35,19 @@ def usable_students(students: DataFrame, experiment: Experiment) -> DataFrame:
     return usable.selectExpr("student_id", *INPUT_NAMES, experiment.target, f"{_TARGETS[experiment.task]} AS target")
 
 
-def unusable_students(records: DataFrame, experiment: Experiment) -> DataFrame:
-    """The records that the task can't learn from, each with its first ``reason`` in place of its ``read_error``."""
-    reasons = (
-        "'unreadable: ' || read_error",
-        f"'missing: ' || nullif({MISSING_INPUTS}, '')",
-        f"'not allowed: ' || nullif({REJECTED_INPUTS}, '')",
-        f"'no usable {experiment.target}'",
+def why_unusable(experiment: Experiment) -> str:
+    """The SQL of the first reason why a task can't learn from a student; null if it can."""
+    return (
+        f"IF({VALID}, IF({_HAS_OUTCOME[experiment.task]}, NULL, 'no usable {experiment.target}'), "
+        f"coalesce('missing: ' || nullif({MISSING_INPUTS}, ''), 'not allowed: ' || {REJECTED_INPUTS}))"
     )
+
+
+def unusable_students(records: DataFrame, experiment: Experiment) -> DataFrame:
+    """The records that the task can't learn from, each with a ``reason`` in place of its ``read_error``."""
     unusable = records.where(f"(read_error IS NULL AND {VALID} AND {_HAS_OUTCOME[experiment.task]}) IS NOT TRUE")
-    return unusable.select("*", *named(reason=f"coalesce({', '.join(reasons)})")).drop("read_error")
+    reason = f"coalesce('unreadable: ' || read_error, {why_unusable(experiment)})"
+    return unusable.select("*", *named(reason=reason)).drop("read_error")
 
 
 @dataclass(frozen=True)

@@ -20,8 +20,7 @@ from cohortlens.functions.sql import array, literal, named
 from cohortlens.ml.model_store import read_nodes
 from cohortlens.ml.models import LinearModel, TreeModel
 from cohortlens.ml.settings import Fit
-from cohortlens.operators.encoding import spread_of
-from cohortlens.schema import FEATURE_SETS, INDICATORS, INPUT_NAMES
+from cohortlens.operators.encoding import Preprocessing
 from cohortlens.session import output_folder
 
 ROWS_PER_TASK = 500_000
@@ -50,29 +49,17 @@ def fit_logistic_regression(students: DataFrame, fit: Fit) -> LinearModel:
 
     MLlib would scale the indicators too, and by the sample deviation, so its own standardisation is off.
     """
-    numeric = [feature_value(feature) for feature in FEATURE_SETS[fit.feature_set]]
-    measured = students.agg(
-        *named(
-            n="count(*)",
-            n_placed="count_if(target = 1)",
-            centre=array(f"avg({value})" for value in numeric),
-            spread=array(map(spread_of, numeric)),
-            occurs=array(f"max({feature_value(indicator)})" for indicator in INDICATORS),
-        )
-    ).first()
-    indicators = [indicator for indicator, occurs in zip(INDICATORS, measured.occurs) if occurs]
-    features = (*FEATURE_SETS[fit.feature_set], *indicators)
-    centre, spread = measured.centre + [0.0] * len(indicators), measured.spread + [1.0] * len(indicators)
-    scaled = [f"({feature_value(f)} - {literal(c)}) / {literal(s)}" for f, c, s in zip(features, centre, spread)]
+    preprocessing = Preprocessing.fit(students, fit.feature_set, scaled=True)
+    rows, n_rows = _training_rows(students, preprocessing.vector, fit.balanced)
     fitted = LogisticRegression(
         weightCol="weight",
-        regParam=1 / (fit["C"] * measured.n),
+        regParam=1 / (fit["C"] * n_rows),
         standardization=False,
         maxIter=fit["max_iter"],
         tol=fit["tol"] * TOLERANCE_SHARE,
-    ).fit(_training_rows(students, scaled, fit, measured.n, measured.n_placed))
-    terms = (np.array(centre), np.array(spread), fitted.coefficients.toArray())
-    return LinearModel(CLASSIFICATION.task, LOGISTIC, fit.feature_set, features, fitted.intercept, *terms)
+    ).fit(rows)
+    terms = (np.array(preprocessing.centre), np.array(preprocessing.spread), fitted.coefficients.toArray())
+    return LinearModel(CLASSIFICATION.task, LOGISTIC, fit.feature_set, preprocessing.features, fitted.intercept, *terms)
 
 
 def fit_random_forest(students: DataFrame, task: str, fit: Fit) -> TreeModel:
@@ -87,8 +74,8 @@ def fit_random_forest(students: DataFrame, task: str, fit: Fit) -> TreeModel:
         featureSubsetStrategy=per_split,
         seed=fit["random_state"],
     )
-    sizes = students.selectExpr("count(*)", "count_if(target = 1)").first()
-    forest = estimator.fit(_training_rows(students, [*map(feature_value, fit.features)], fit, *sizes))
+    rows, _ = _training_rows(students, array(map(feature_value, fit.features)), is_classifier and fit.balanced)
+    forest = estimator.fit(rows)
 
     # Saving is the one public way to read a forest's nodes.
     folder = output_folder(students.sparkSession, None)
@@ -113,13 +100,15 @@ def fit_random_forest(students: DataFrame, task: str, fit: Fit) -> TreeModel:
     return TreeModel(task, FOREST, fit.feature_set, features, 0.0, trees)
 
 
-def _training_rows(students: DataFrame, values: list[str], fit: Fit, n: int, n_placed: int) -> DataFrame:
-    """Label, weight and features in a layout that follows from the ids, which makes MLlib's sampling repeatable."""
-    n_tasks = max(students.sparkSession.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_TASK))
-    weight = f"{n} / (2D * IF(target = 1, {n_placed}, {n - n_placed}))" if fit.balanced else "1D"
-    return (
-        students.select("student_id", "target", *INPUT_NAMES)
+def _training_rows(students: DataFrame, vector: str, balanced: bool) -> tuple[DataFrame, int]:
+    """Label, weight and features, and their count. The layout follows from the ids, so MLlib samples repeatably."""
+    n_rows, n_placed = students.selectExpr("count(*)", "count_if(target = 1)").first()
+    n_tasks = max(students.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+    weight = f"{n_rows} / (2D * IF(target = 1, {n_placed}, {n_rows - n_placed}))" if balanced else "1D"
+    rows = (
+        students.select("student_id", *named(label="double(target)", weight=weight, values=vector))
         .repartition(n_tasks, "student_id")
         .sortWithinPartitions("student_id")
-        .select(*named(label="double(target)", weight=weight), array_to_vector(F.expr(array(values))).alias("features"))
+        .select("label", "weight", array_to_vector(F.col("values")).alias("features"))
     )
+    return rows, n_rows

@@ -70,7 +70,8 @@ def _to_row(key: str, model: Model, schema: pa.Schema) -> pa.Table:
     fields = list(schema.field(name).type.value_type)
     items = pa.StructArray.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, fields)], fields=fields)
     lists[name] = pa.ListArray.from_arrays([0, len(items)], items)
-    return pa.table([[key], [model.task], [model.name], [model.feature_set], [model.intercept], *lists.values()], schema)
+    described = [key, model.task, model.name, model.feature_set, model.intercept]
+    return pa.table([*([value] for value in described), *lists.values()], schema=schema)
 
 
 def _node_columns(model: TreeModel) -> list[pa.Array]:

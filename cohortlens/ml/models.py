@@ -36,7 +36,7 @@ class LinearModel:
     def output(self, formulas: Mapping[str, str] = TRAINING_FORMULAS) -> Column:
         """The probability of placement for rows with the 15 inputs, as a plain Spark expression."""
         terms = [
-            f"{literal(weight)} * ({feature_value(feature, formulas)} - {literal(centre)}) / {literal(spread)}"
+            f"{literal(weight / spread)} * ({feature_value(feature, formulas)} - {literal(centre)})"
             for feature, centre, spread, weight in zip(self.features, self.centre, self.spread, self.weight)
         ]
         return F.expr(f"1 / (1 + exp(-({' + '.join([literal(self.intercept), *terms])})))")

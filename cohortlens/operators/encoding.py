@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from cohortlens.functions.features import feature_value
-from cohortlens.functions.sql import array, identifier, literal, named
+from cohortlens.functions.sql import array, literal, named
 from cohortlens.operators.ordering import with_rank
-from cohortlens.operators.statistics import summary_rows
 from cohortlens.schema import FEATURE_SETS, INDICATORS
 from cohortlens.session import broadcast_if_small
 
@@ -36,40 +35,50 @@ def spread_of(value: str) -> str:
 
 
 def feature_scaling(students: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``feature``, ``n_students``, ``centre`` and ``spread`` for each feature, from one pass."""
-    values = students.select(named(**{feature: feature_value(feature) for feature in features}))
-    return summary_rows(
-        values,
-        (
-            {
-                "feature": literal(feature),
-                "n_students": "count(*)",
-                "centre": f"avg({identifier(feature)})",
-                "spread": spread_of(identifier(feature)),
-            }
-            for feature in features
-        ),
-    )
+    """``feature``, ``n_students``, ``centre`` and ``spread`` for each feature, from one pass; also without students.
 
+    Features are turned into rows first, because so many aggregates side by side are too wide for generated code.
+    """
+    values = students.selectExpr(f"posexplode({array(map(feature_value, features))}) AS (feature_no, value)")
+    placeholders = students.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id)", "double(NULL)")
+    return (
+        values.union(placeholders)
+        .groupBy("feature_no")
+        .agg(*named(n_students="count(value)", centre="avg(value)", spread=spread_of("value")))
+        .selectExpr(f"{array(map(literal, features))}[feature_no] AS feature", "n_students", "centre", "spread")
+    )
 
-def fit_feature_vector(students: DataFrame, feature_set: str, scaled: bool) -> str | None:
-    """Fit preprocessing on valid students and return the SQL that builds a row's vector; None without students.
 
-    The vector holds the set's numeric features, standardised for linear models and raw for trees, then
-    one indicator per category that occurs among the students.
-    """
-    numeric = FEATURE_SETS[feature_set]
-    measured = feature_scaling(students, [*numeric, *INDICATORS] if scaled else INDICATORS)
-    fitted = {row.feature: row for row in measured.collect()}
-    if not fitted[INDICATORS[0]].n_students:
-        return None
-    numbers = [
-        f"({feature_value(name)} - {literal(fitted[name].centre)}) / {literal(fitted[name].spread or 1.0)}"
-        if scaled
-        else feature_value(name)
-        for name in numeric
-    ]
-    return array(numbers + [feature_value(name) for name in INDICATORS if fitted[name].centre > 0])
+class Preprocessing(NamedTuple):
+    """What turns a row into a model's vector: each feature becomes ``(value - centre) / spread``."""
+
+    features: tuple[str, ...]
+    centre: tuple[float, ...]
+    spread: tuple[float, ...]
+
+    @classmethod
+    def fit(cls, students: DataFrame, feature_set: str, scaled: bool) -> Preprocessing | None:
+        """Fit on valid students; None without any.
+
+        The vector holds the set's numeric features, standardised for linear models and raw for trees, then
+        one unscaled indicator per category that occurs among the students.
+        """
+        numeric = FEATURE_SETS[feature_set]
+        measured = feature_scaling(students, [*numeric, *INDICATORS] if scaled else INDICATORS)
+        fitted = {row.feature: row for row in measured.collect()}
+        if not fitted[INDICATORS[0]].n_students:
+            return None
+        numbers = [(f, fitted[f].centre, fitted[f].spread or 1.0) if scaled else (f, 0.0, 1.0) for f in numeric]
+        indicators = [(indicator, 0.0, 1.0) for indicator in INDICATORS if fitted[indicator].centre > 0]
+        return cls(*zip(*numbers, *indicators))
+
+    @property
+    def vector(self) -> str:
+        """The SQL of a row's vector."""
+        return array(
+            value if (centre, spread) == (0, 1) else f"({value} - {literal(centre)}) / {literal(spread)}"
+            for value, centre, spread in zip(map(feature_value, self.features), self.centre, self.spread)
+        )
 
 
 def with_one_hot(df: DataFrame, fitted_on: DataFrame, **columns: str) -> DataFrame:

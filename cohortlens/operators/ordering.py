@@ -24,11 +24,11 @@ def with_running_totals(
     """
     # Range bounds are sampled anew by every action, so the slices are fixed before they are read twice.
     sliced = checkpointed(df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    n_slices = max(1, sliced.rdd.getNumPartitions())
-    summed = sliced.repartitionById(n_slices, _SLICE).withColumns(_sums([*keys, _SLICE], order, amounts))
-    if n_slices == 1:
-        return summed.drop(_SLICE)
+    n_slices, within_slice = sliced.rdd.getNumPartitions(), _sums([*keys, _SLICE], order, amounts)
+    if n_slices <= 1:
+        return sliced.withColumns(within_slice).drop(_SLICE)
 
+    summed = sliced.repartitionById(n_slices, _SLICE).withColumns(within_slice)
     pieces = sliced.groupBy(*keys, _SLICE).agg(*(F.sum(amount).alias(amount) for amount in amounts))
     elsewhere = {f"{a}_{kind}": f"{a}_{kind} - {a}" for a in amounts for kind in ("running", "total")}
     place = F.struct(*keys, _SLICE)

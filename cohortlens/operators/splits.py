@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -21,6 +21,9 @@ BUCKETS_PER_TASK = 8
 MAX_BUCKET_BITS = 16
 MAX_STRATA = 8
 
+# A stratum, and a position from 0 among its rows in the order of their draws.
+_Place = tuple[int, int]
+
 
 class Split(NamedTuple):
     """Rows with their ``split_name`` and ``fold_no``, and the size of both sides."""
@@ -71,8 +74,8 @@ def split_and_fold(
     return Split(rows, strata.total() - n_test, n_test)
 
 
-def _fold_starts(strata: Mapping[int, int], quotas: Mapping[int, int], n_folds: int) -> dict[tuple[int, int], int]:
-    """The fold that begins at each stratum and position. Odd rows go to the smallest folds so far."""
+def _fold_starts(strata: Mapping[int, int], quotas: Mapping[int, int], n_folds: int) -> dict[_Place, int]:
+    """The places where folds begin. Odd rows go to the smallest folds so far."""
     starts, totals = {}, [0] * n_folds
     for stratum, size in strata.items():
         position = quotas[stratum]
@@ -86,8 +89,8 @@ def _fold_starts(strata: Mapping[int, int], quotas: Mapping[int, int], n_folds:
     return starts
 
 
-def _draws_at(drawn: DataFrame, buckets: Sequence[Row], places: Iterable[tuple[int, int]]) -> dict[tuple[int, int], int]:
-    """The draw at each stratum and position. Only the few buckets that hold one of them are sorted."""
+def _draws_at(drawn: DataFrame, buckets: Sequence[Row], places: Collection[_Place]) -> dict[_Place, int]:
+    """The draw at each place. Only the few buckets that hold one of them are sorted."""
     wanted, passed = {}, Counter()
     for stratum, bucket, size in buckets:
         for place in places:

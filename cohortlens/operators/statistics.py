@@ -1,4 +1,4 @@
-"""Descriptive statistics over whole columns: summaries, exact quantiles, modes, histograms, correlations."""
+"""Descriptive statistics over whole columns: summaries, exact quantiles, modes and histograms."""
 
 from __future__ import annotations
 
@@ -45,7 +45,8 @@ def exact_quantiles(
 
 def medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name`` and the exact ``median`` of its finite values, for each column that has any."""
-    values = df.selectExpr(f"posexplode({_finite_doubles(columns)}) AS (column_no, value)")
+    numbers = array(finite(f"double({name})") for name in columns)
+    values = df.selectExpr(f"posexplode({numbers}) AS (column_no, value)")
     by_number = exact_quantiles(values, ["column_no"], "value", {"median": 0.5})
     return by_number.selectExpr(f"{array(map(literal, columns))}[column_no] AS column_name", "median")
 
@@ -73,42 +74,3 @@ def histogram(df: DataFrame, value: str, n_bins: int) -> DataFrame:
     counts = binned.union(empty_bins).groupBy("bin_no").agg(*named(n="sum(n)"))
     edges = named(bin_low=f"{low} + bin_no * {width}", bin_high=f"{low} + (bin_no + 1) * {width}")
     return counts.select("bin_no", *edges, "n")
-
-
-def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns, each over the rows where both are finite.
-
-    A row's column pairs are folded into running co-moments inside the scan, so the shuffle carries one
-    row per pair and task. Only one triangle of the matrix is computed; the other mirrors it.
-    """
-    width, names = len(columns), array(map(literal, columns))
-    pairs = (
-        df.selectExpr(f"{_finite_doubles(columns)} AS numbers")
-        .selectExpr("numbers", "posexplode(numbers) AS (i, a)")
-        .selectExpr("i", "a", "posexplode(numbers) AS (j, b)")
-        .where("i <= j AND a IS NOT NULL AND b IS NOT NULL")
-        .selectExpr(f"i * {width} + j AS cell", "a", "b")
-    )
-    empty_cells = (
-        df.sparkSession.range(width**2, numPartitions=1)
-        .where(f"id DIV {width} <= id % {width}")
-        .selectExpr("int(id)", "double(NULL)", "double(NULL)")
-    )
-    varies = "min(a) < max(a) AND min(b) < max(b)"
-    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    triangle = (
-        pairs.union(empty_cells)
-        .groupBy("cell")
-        .agg(*named(n_pairs="count(a)", varies=varies, r=finite(pearson)))
-        .select("*", *named(a=f"{names}[int(cell DIV {width})]", b=f"{names}[cell % {width}]"))
-    )
-    both_orders = array([struct(column_a="a", column_b="b"), struct(column_a="b", column_b="a")])
-    return triangle.selectExpr(
-        f"inline(array_distinct({both_orders}))",
-        "n_pairs",
-        "CASE WHEN NOT varies THEN NULL WHEN a = b THEN 1D WHEN abs(r) > 1 THEN sign(r) ELSE r END AS correlation",
-    )
-
-
-def _finite_doubles(columns: Sequence[str]) -> str:
-    return array(finite(f"double({name})") for name in columns)

@@ -129,7 +129,8 @@ def feature_set_paired_comparison(spark: SparkSession, data_dir: str) -> DataFra
     """Whether derived features help: a job's latest two runs of a classifier, compared on the students they share."""
     sides = {"original_run_id": ORIGINAL_FEATURES, "engineered_run_id": ENGINEERED_FEATURES}
     latest = {side: of_latest_run("run_id", f"feature_set = {literal(name)}") for side, name in sides.items()}
-    pairs = finished_runs(spark, data_dir, CLASSIFICATION).groupBy("job_id", "model_name").agg(*named(**latest)).dropna()
+    runs = finished_runs(spark, data_dir, CLASSIFICATION)
+    pairs = runs.groupBy("job_id", "model_name").agg(*named(**latest)).dropna()
     members = pairs.selectExpr("original_run_id", "explode(array(original_run_id, engineered_run_id)) AS run_id")
 
     # One grouping lines up the two runs' answers and absorbs repeated rows; predictions aren't joined to each other.

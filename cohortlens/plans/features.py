@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.features import FORM_FORMULAS, LOG_SALARY, TRAINING_FORMULAS, feature_value
 from cohortlens.functions.sql import literal, named
-from cohortlens.functions.validity import LABELLED, SALARIED, is_finite, present
-from cohortlens.operators.encoding import feature_scaling, fit_feature_vector, with_one_hot
+from cohortlens.functions.validity import LABELLED, PRESENT_INPUTS, SALARIED, is_finite
+from cohortlens.operators.encoding import Preprocessing, feature_scaling, with_one_hot
 from cohortlens.operators.statistics import summary_rows
 from cohortlens.plans.overview import typical_student
 from cohortlens.schema import (
@@ -16,7 +18,6 @@ from cohortlens.schema import (
     ENGINEERED_FEATURES,
     FEATURE_SETS,
     INPUT_NAMES,
-    INPUTS,
     NUMERIC_INPUTS,
     SELECTED_FEATURES,
 )
@@ -28,13 +29,18 @@ SKEW_TOLERANCE = 1e-9
 
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten academic, skill and experience features of every student, as training derives them."""
-    return read_table(spark, data_dir, "students").select("student_id", *named(**TRAINING_FORMULAS))
+    """The ten academic, skill and experience features of every student, valid or not, as training derives them."""
+    return _derived(read_table(spark, data_dir, "students"), "student_id", TRAINING_FORMULAS)
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five features of every submission as the prediction form derives them."""
-    return read_table(spark, data_dir, "prediction_requests").select("request_id", *named(**FORM_FORMULAS)).distinct()
+    """The five features of every submission, valid or not, as the prediction form derives them."""
+    return _derived(read_table(spark, data_dir, "prediction_requests"), "request_id", FORM_FORMULAS).distinct()
+
+
+def _derived(rows: DataFrame, key: str, formulas: Mapping[str, str]) -> DataFrame:
+    """A feature is null if an input that it needs is null, NaN or infinite."""
+    return rows.select(key, *named(**PRESENT_INPUTS)).select(key, *named(**formulas))
 
 
 def feature_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,17 +67,17 @@ def _skew(feature: str) -> dict[str, str]:
 def salary_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscaled feature vector and the target ln(1 + salary) of every salaried student."""
     salaried = read_table(spark, data_dir, "students").where(SALARIED)
-    vector = fit_feature_vector(salaried, SELECTED_FEATURES, scaled=False)
-    if vector is None:
+    preprocessing = Preprocessing.fit(salaried, SELECTED_FEATURES, scaled=False)
+    if preprocessing is None:
         return small_table(spark, [], "student_id bigint, features array<double>, log_salary double")
-    return salaried.select("student_id", *named(features=vector, log_salary=LOG_SALARY))
+    return salaried.select("student_id", *named(features=preprocessing.vector, log_salary=LOG_SALARY))
 
 
 def request_default_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions with every missing input replaced by the typical student's, and the number replaced."""
     typical = typical_student(read_table(spark, data_dir, "students")).first()
-    filled = {field.name: f"coalesce({present(field)}, {literal(typical[field.name])})" for field in INPUTS}
-    n_filled = " + ".join(f"int({present(field)} IS NULL)" for field in INPUTS)
+    filled = {name: f"coalesce({value}, {literal(typical[name])})" for name, value in PRESENT_INPUTS.items()}
+    n_filled = " + ".join(f"int({value} IS NULL)" for value in PRESENT_INPUTS.values())
     requests = read_table(spark, data_dir, "prediction_requests")
     return requests.select("request_id", *named(**filled, n_filled=n_filled)).distinct()
 
@@ -107,8 +113,9 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     Scaling and categories are fitted on the labelled students alone, so submissions can't influence each other.
     """
     labelled = read_table(spark, data_dir, "students").where(LABELLED)
-    vector = fit_feature_vector(labelled, ENGINEERED_FEATURES, scaled=True)
-    if vector is None:
+    preprocessing = Preprocessing.fit(labelled, ENGINEERED_FEATURES, scaled=True)
+    if preprocessing is None:
         return small_table(spark, [], "request_id bigint, features array<double>")
     complete = read_requests(spark, data_dir, where=" AND ".join(map(is_finite, NUMERIC_INPUTS)))
-    return complete.select("request_id", *INPUT_NAMES).distinct().select("request_id", *named(features=vector))
+    inputs = complete.select("request_id", *INPUT_NAMES).distinct()
+    return inputs.select("request_id", *named(features=preprocessing.vector))

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from cohortlens.functions.labels import choice_or, placement_label
 from cohortlens.functions.sql import array, literal, named, struct
 from cohortlens.functions.validity import HAS_STATUS, PLACED_WITH_SALARY, finite, is_allowed, is_finite
+from cohortlens.operators.correlation import correlations
+from cohortlens.operators.encoding import column_kinds
 from cohortlens.operators.splits import uniform_sample
-from cohortlens.operators.statistics import correlations, exact_quantiles, histogram, medians, modes, summary_rows
-from cohortlens.schema import CATEGORIES, INPUTS, NUMERIC_INPUTS, OUTCOME_NAMES
+from cohortlens.operators.statistics import exact_quantiles, histogram, medians, modes, summary_rows
+from cohortlens.schema import CATEGORIES, INPUT_NAMES, INPUTS, NUMERIC_INPUTS, OUTCOME_NAMES
 from cohortlens.session import across_cores
 from cohortlens.sources.tables import read_table
 
@@ -62,7 +64,8 @@ def label_counts(students: DataFrame) -> DataFrame:
 
 def typical_student(students: DataFrame) -> DataFrame:
     """One row of inputs: medians, cut to whole numbers for counts, and modes. An empty column takes its fallback."""
-    typical = medians(students, NUMERIC_INPUTS).unionByName(modes(students, list(CATEGORIES)), allowMissingColumns=True)
+    numeric, categorical = column_kinds(students.select(*INPUT_NAMES))
+    typical = medians(students, numeric).unionByName(modes(students, categorical), allowMissingColumns=True)
     values = {}
     for field in INPUTS:
         found = f"max({'mode' if field.choices else 'median'}) FILTER (WHERE column_name = {literal(field.name)})"

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.experiments import EXPERIMENTS
 from cohortlens.functions.csv_fields import VALUE_KINDS, value_kind
-from cohortlens.functions.sql import array, literal, named, utc_date
+from cohortlens.functions.sql import array, literal, named, struct, utc_date
 from cohortlens.functions.validity import LABELLED, is_allowed, present
+from cohortlens.ml.cohorts import why_unusable
 from cohortlens.operators.encoding import spread_of
 from cohortlens.operators.statistics import summary_rows
 from cohortlens.schema import INPUTS, NUMERIC_INPUTS, OUTCOMES, Field
-from cohortlens.sources.csv_exports import EXPECTED_FIELDS, REJECT_REASONS, data_lines, file_headers, parse_lines
+from cohortlens.sources.csv_exports import EXPECTED_NAMES, REJECT_REASONS, data_lines, file_headers, parse_lines
 from cohortlens.sources.tables import read_requests, read_table
 
 
@@ -35,6 +37,14 @@ def _audit(field: Field) -> dict[str, str]:
     }
 
 
+def set_aside_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students each training job would set aside, by the reason that it would give."""
+    students = read_table(spark, data_dir, "students")
+    reasons = array(struct(task=literal(task.task), reason=why_unusable(task)) for task in EXPERIMENTS)
+    set_aside = students.selectExpr(f"inline({reasons})").where("reason IS NOT NULL")
+    return set_aside.groupBy("task", "reason").agg(*named(n_students="count(*)"))
+
+
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: the lines that load, the others by their first fault, and the expected columns it lacks."""
     lines = read_table(spark, data_dir, "student_csv_lines")
@@ -45,7 +55,7 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
         **{f"n_{reason}": f"count_if(reason = {literal(reason)})" for reason in REJECT_REASONS},
     }
     counted = parse_lines(lines, headers).groupBy("file_id").agg(*named(**counts))
-    expected = array(literal(field.name) for field in EXPECTED_FIELDS)
+    expected = array(map(literal, EXPECTED_NAMES))
     return headers.join(counted, "file_id", "left").select(
         "file_id",
         *named(**{name: f"coalesce({name}, 0L)" for name in counts}),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.experiments import CLASSIFICATION, EXPERIMENTS, N_FOLDS
-from cohortlens.functions.csv_fields import typed_value
+from cohortlens.functions.csv_fields import is_decimal
 from cohortlens.functions.sql import named, one_of
 from cohortlens.functions.validity import finite
 from cohortlens.ml.spaces import FULL_GRIDS, NARROWINGS, UNLIMITED_DEPTHS
@@ -23,7 +23,7 @@ _SORTED_SUM = " + ".join(f"sorted_scores[{fold}]" for fold in range(N_FOLDS))
 _COMPLETE = "mean_score IS NOT NULL"
 
 
-def scored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored candidates with their ``mean_score`` and its rounded ``score``; null unless every fold has a score."""
     return (
         read_table(spark, data_dir, "search_candidates")
@@ -33,7 +33,7 @@ def scored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def winners(candidates: DataFrame) -> DataFrame:
+def _winners(candidates: DataFrame) -> DataFrame:
     """The complete candidate with the highest score of each search; ties go to the lowest number."""
     complete = candidates.where(_COMPLETE).select(*SEARCH_KEY, "candidate_no", "params", "mean_score", "score")
     return first_by(complete, SEARCH_KEY, ["-score", "candidate_no"])
@@ -41,7 +41,7 @@ def winners(candidates: DataFrame) -> DataFrame:
 
 def search_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning settings of every grid and trial search, with how many candidates it tried and completed."""
-    candidates = scored_candidates(spark, data_dir)
+    candidates = _scored_candidates(spark, data_dir)
     # Repeated rows can't change a winner, so they are dropped only for counting, without their wide settings.
     counts = (
         candidates.select(*SEARCH_KEY, "candidate_no", *named(complete=_COMPLETE))
@@ -54,7 +54,7 @@ def search_winners(spark: SparkSession, data_dir: str) -> DataFrame:
         best_score="mean_score",
         best_params="array_join(transform(sort_array(params), p -> concat(p.param_name, '=', p.param_value)), ', ')",
     )
-    return counts.join(winners(candidates), list(SEARCH_KEY), "left").select(*counts.columns, *best)
+    return counts.join(_winners(candidates), list(SEARCH_KEY), "left").select(*counts.columns, *best)
 
 
 def narrowed_trial_space(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +66,12 @@ def narrowed_trial_space(spark: SparkSession, data_dir: str) -> DataFrame:
             for model_name, by_name in NARROWINGS.items()
             for name, rule in by_name.items()
         ],
-        "model_name string, param_name string, down int, up int, floor double, ceiling double, step int, unlimited_as int",
+        "model_name string, param_name string, down int, up int, floor double, ceiling double, step int, "
+        "unlimited_as int",
     )
     runs = read_table(spark, data_dir, "tracked_runs").where(F.col("experiment") == CLASSIFICATION.name)
-    is_unlimited = one_of("param_value", map(str, UNLIMITED_DEPTHS))
+    is_unlimited = f"unlimited_as IS NOT NULL AND {one_of('param_value', map(str, UNLIMITED_DEPTHS))}"
+    won = f"CASE WHEN {is_unlimited} THEN unlimited_as WHEN {is_decimal('param_value')} THEN double(param_value) END"
     bounds = named(
         low_bound="greatest(IF(step IS NULL, won / down, won - down), floor)",
         high_bound="least(IF(step IS NULL, won * up, won + up), ceiling)",
@@ -77,11 +79,11 @@ def narrowed_trial_space(spark: SparkSession, data_dir: str) -> DataFrame:
         allows_unlimited="unlimited_as IS NOT NULL",
     )
     return (
-        winners(_grid_candidates(spark, data_dir))
+        _winners(_grid_candidates(spark, data_dir))
         .join(runs, "run_id")
         .selectExpr("run_id", "model_name", "inline(params)")
         .join(F.broadcast(rules), ["model_name", "param_name"])
-        .select("*", *named(won=f"IF({is_unlimited}, unlimited_as, {typed_value('param_value', 'double')})"))
+        .select("*", *named(won=won))
         .where("won IS NOT NULL")
         .select("run_id", "param_name", *bounds)
     )
@@ -142,4 +144,4 @@ def hyperparameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grid_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_candidates(spark, data_dir).where("search_stage = 'grid'")
+    return _scored_candidates(spark, data_dir).where("search_stage = 'grid'")

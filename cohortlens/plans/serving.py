@@ -95,7 +95,8 @@ def serving_skew_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         read_requests(spark, data_dir)
-        .select("request_id", regressor.output().alias("as_trained"), regressor.output(FORM_FORMULAS).alias("as_served"))
+        .withColumns({"as_trained": regressor.output(), "as_served": regressor.output(FORM_FORMULAS)})
+        .select("request_id", "as_trained", "as_served")
         .distinct()
         .select("request_id", *salaries)
         .select("*", *named(band_changed=f"{fixed_band('salary_training')} != {fixed_band('salary_serving')}"))
@@ -103,7 +104,7 @@ def serving_skew_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All saved classifiers ranked by F1 on today's labelled students, and how often each contradicts the served one."""
+    """All saved classifiers ranked by F1 on the labelled students, and how often each contradicts the served one."""
     models = load_models(spark, table_path(data_dir, "saved_models"), required=[CLASSIFICATION.best_model_key])
     keys = [key for key, model in models.items() if model.task == CLASSIFICATION.task]
     outputs = [models[key].output().alias(f"output_{at}") for at, key in enumerate(keys)]

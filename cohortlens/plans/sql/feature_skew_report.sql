@@ -14,6 +14,7 @@ SELECT
     avg(serving) AS mean_serving,
     avg(difference) AS mean_abs_diff,
     max(difference) AS max_abs_diff
-FROM unnest(['avg_skill', 'academic_skill', 'improvement_cgpa', 'improvement_degree', 'skill_experience']) AS f (feature)
+FROM unnest(['avg_skill', 'academic_skill', 'improvement_cgpa', 'improvement_degree', 'skill_experience'])
+    AS names (feature)
 LEFT JOIN compared USING (feature)
 GROUP BY feature

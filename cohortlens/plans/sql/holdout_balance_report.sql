@@ -1,7 +1,8 @@
 WITH
 labelled AS $labelled_students,
 holdouts AS (
-    SELECT run_id, count(*) AS n_ids, count(placement_status) AS n_test, count(*) FILTER (placement_status = 1) AS placed
+    SELECT
+        run_id, count(*) AS n_ids, count(placement_status) AS n_test, count(*) FILTER (placement_status = 1) AS placed
     FROM (SELECT DISTINCT run_id, student_id FROM class_predictions) LEFT JOIN labelled USING (student_id)
     GROUP BY run_id
 ),

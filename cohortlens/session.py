@@ -73,6 +73,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those of the SQL settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
     """Ask for a broadcast join if the measured size allows it; otherwise the join shuffles."""
     return F.broadcast(df) if n_bytes <= BROADCAST_BYTES else df

@@ -50,7 +50,7 @@ def request_scoring_stream(
 def request_monitor_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``daily_requests``: per UTC day and task, the submissions, the invalid and late ones, and about how many students."""
+    """Keep ``daily_requests``: per UTC day and task, all, invalid and late submissions, and about how many students."""
     described = named(
         request_day=utc_date("submitted_at"),
         task_group=choice_or("prediction_task", PREDICTION_TASKS, "Other"),
@@ -78,7 +78,7 @@ def request_monitor_stream(
 def request_outcome_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``request_outcomes``: each valid submission's prediction beside the student's first outcome in the next 30 days.
+    """Keep ``request_outcomes``: each valid submission's prediction beside its student's next outcome within 30 days.
 
     A join of the two streams would pair every submission of a busy student with every outcome. Instead both
     sides are stored, and a batch looks up the next outcome for the students that it mentions.

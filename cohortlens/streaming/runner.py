@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from cohortlens.operators.ordering import newest
 from cohortlens.schema import TABLE_SCHEMAS
+from cohortlens.session import unless_set
 from cohortlens.sources.store import Table
 
 # For a session that doesn't choose otherwise. State that is never evicted must not live on the heap.
@@ -20,6 +21,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,14 +44,8 @@ class Pace:
     def run(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
         """Start a stream and wait for its end."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, STATE_DEFAULTS[name])
+        with unless_set(spark, STATE_DEFAULTS):
             query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
         try:
             query.awaitTermination()
         finally:

@@ -1,4 +1,4 @@
-"""Following training runs live: their metrics while predictions are written, and the leaders while metrics are logged."""
+"""Following runs live: their metrics while predictions are written, and the leaders while metrics are logged."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.experiments import EXPERIMENTS
 from cohortlens.functions.metrics import KNOWN_CLASSES
-from cohortlens.functions.sql import literal, one_of
+from cohortlens.functions.sql import one_of
 from cohortlens.operators.evaluation import confusion_metrics
 from cohortlens.operators.ordering import newest, top_rows
-from cohortlens.plans.runs import ENTRY_VERSION, HAS_METRIC_VALUE, RUN_ORDER, best_first, finished_runs, per_experiment
+from cohortlens.plans.runs import ENTRY_VERSION, HAS_METRIC_VALUE, RUN_ORDER, TEST_SCORE_NAME, best_first, finished_runs
 from cohortlens.session import output_folder
 from cohortlens.sources.store import Table
 from cohortlens.streaming.runner import CATCH_UP, Pace
@@ -25,7 +25,7 @@ _MODEL_KIND = ("experiment", "model_name")
 def running_metrics_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``running_metrics``: each run's confusion counts and metrics, a prediction counting once however often it comes."""
+    """Keep ``running_metrics``: each run's confusion counts and metrics. A repeated prediction counts once."""
     predictions = (
         pace.table(spark, data_dir, "class_predictions")
         .where(KNOWN_CLASSES)
@@ -52,7 +52,7 @@ def best_runs_stream(
     def rank(entries: DataFrame, batch_id: int) -> None:
         scored = (
             runs.join(scores.append(current(entries), batch_id).read(), "run_id")
-            .where(f"metric_name = {per_experiment(lambda experiment: literal(experiment.test_score))}")
+            .where(f"metric_name = {TEST_SCORE_NAME}")
             .withColumnRenamed("metric_value", "score")
         )
         best = top_rows(scored, _MODEL_KIND, [F.expr(best_first("score")), *RUN_ORDER], N_LEADERS, "run_rank")

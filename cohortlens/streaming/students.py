@@ -38,7 +38,7 @@ _TOTALS_KEY = {"campus_id": "campus_id", "magnitude": "floor(log10(abs(salary))
 def csv_ingest_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``delivered_students``, each student's most recently delivered record, from a stream of whole files' lines."""
+    """Keep ``delivered_students``, each student's last delivered record, from a stream of whole files' lines."""
     lines = pace.table(spark, data_dir, "student_csv_lines")
     # Headers always pass: a file that is delivered again, with more lines, needs its header again.
     unseen = lines.where("line_no > 1").dropDuplicates(list(LINE_KEY)).union(lines.where("line_no = 1"))
@@ -66,7 +66,8 @@ def _keep_delivered_students(
                 lambda: quarantine.append(rejected_lines(parsed), batch_id),
             )
 
-    return pace.keep_table(stream, students, load).select("student_id", *LINE_KEY, "n_lines", *INPUT_NAMES, *OUTCOME_NAMES)
+    delivered = pace.keep_table(stream, students, load)
+    return delivered.select("student_id", *LINE_KEY, "n_lines", *INPUT_NAMES, *OUTCOME_NAMES)
 
 
 def _last_delivery(records: DataFrame) -> DataFrame:
