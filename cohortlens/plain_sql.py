@@ -21,12 +21,13 @@ def exists(query: Callable) -> bool:
 
 def of(query: Callable) -> str:
     """The query's statement, ready to run over views that are named like the input tables."""
-    return _expanded(_path(query))
+    return expanded(_path(query).read_text("utf-8"))
 
 
-def _path(query: Callable) -> Path:
-    return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+def expanded(statement: str) -> str:
+    """A statement with the shared definitions filled in."""
+    return re.sub(r"\$(\w+)", lambda match: expanded((_DEFINITIONS / f"{match[1]}.sql").read_text("utf-8")), statement)
 
 
-def _expanded(path: Path) -> str:
-    return re.sub(r"\$(\w+)", lambda match: _expanded(_DEFINITIONS / f"{match[1]}.sql"), path.read_text("utf-8"))
+def _path(query: Callable) -> Path:
+    return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"

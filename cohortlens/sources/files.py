@@ -11,6 +11,7 @@ class Folder:
     """A path on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -41,4 +42,4 @@ class Folder:
         finally:
             stream.close()
         if not self._fs.rename(draft, self._new_path(self._path, name)):
-            raise OSError(f"Could not create {name} in {self._path.toString()}")
+            raise OSError(f"Could not create {name} in {self.path}")

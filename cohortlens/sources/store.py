@@ -122,7 +122,7 @@ class Table:
     def _read(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType.fromJson(json.loads(self._markers.read_text(commits[-1].name)))
         reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format]).schema(schema)
-        rows = reduce(DataFrame.union, (reader.load(f"{self.path}/{commit.name}") for commit in commits))
+        rows = reduce(DataFrame.unionByName, (reader.load(f"{self.path}/{commit.name}") for commit in commits))
         if self.partition_by:
             rows = rows.select(schema.names)
         return self.merge(rows) if self.merge and len(commits) > 1 else rows

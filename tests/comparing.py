@@ -8,6 +8,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from cohortlens.schema import TABLE_SCHEMAS
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
+    sql = plain_sql.expanded(sql)
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             if name in sql:
@@ -26,6 +28,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def labelled_students(data_dir: str) -> pd.DataFrame:
+    """A folder's labelled students with every feature, computed without Spark."""
+    students = run_sql("SELECT * FROM $labelled_students", data_dir).to_pandas()
+    return pd.get_dummies(students, prefix_sep="=", dtype=float)
+
+
 def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> None:
     """The result has the columns, types and rows that the query's plain SQL gives."""
     expected = run_sql(plain_sql.of(query), data_dir)
