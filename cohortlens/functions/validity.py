@@ -10,7 +10,7 @@ from cohortlens.schema import INPUTS, Field
 
 def is_finite(number: str) -> str:
     """False for NaN, which Spark orders above infinity, and for both infinities; null for null."""
-    return f"({number} > double('-inf') AND {number} < double('inf'))"
+    return f"(abs(double({number})) < double('inf'))"
 
 
 def finite(number: str) -> str:
@@ -23,6 +23,11 @@ def present(field: Field) -> str:
     return finite(field.name) if field.dtype == "double" else field.name
 
 
+def is_present(field: Field) -> str:
+    """Whether the field has a value; never null."""
+    return f"({is_finite(field.name)} IS TRUE)" if field.dtype == "double" else f"({field.name} IS NOT NULL)"
+
+
 def is_allowed(field: Field) -> str:
     """Whether the form accepts an input's value; null for null."""
     if field.choices:
@@ -45,5 +50,8 @@ PLACED_WITH_SALARY = f"placement_status = 1 AND {is_finite('salary_package_lpa')
 
 PRESENT_INPUTS = {field.name: present(field) for field in INPUTS}
 IS_VALID = f"coalesce({VALID}, false)"
-MISSING_INPUTS = _inputs_where(lambda field: f"{present(field)} IS NULL")
-REJECTED_INPUTS = _inputs_where(lambda field: f"{present(field)} IS NOT NULL AND NOT {is_allowed(field)}")
+# The names of a row's missing and of its disallowed inputs, in form order and joined by commas.
+INPUT_FAULTS = {
+    "missing_inputs": _inputs_where(lambda field: f"NOT {is_present(field)}"),
+    "rejected_inputs": _inputs_where(lambda field: f"{is_present(field)} AND NOT {is_allowed(field)}"),
+}

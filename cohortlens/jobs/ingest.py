@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.features import TRAINING_FORMULAS
 from cohortlens.functions.sql import named
-from cohortlens.functions.validity import IS_VALID, MISSING_INPUTS, REJECTED_INPUTS, VALID
+from cohortlens.functions.validity import INPUT_FAULTS, IS_VALID, VALID
 from cohortlens.schema import INPUT_NAMES
 from cohortlens.session import cached, in_parallel, output_folder
 from cohortlens.sources.csv_exports import (
@@ -53,8 +53,8 @@ def student_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 def quarantine_requests(requests: DataFrame, output_dir: str) -> Table:
     """Store the submissions that the form wouldn't accept, naming their missing and their disallowed inputs."""
     invalid = requests.where(f"NOT {IS_VALID}").select("request_id", *INPUT_NAMES).distinct()
-    reasons = named(missing_inputs=MISSING_INPUTS, rejected_inputs=REJECTED_INPUTS)
-    return Table(requests.sparkSession, f"{output_dir}/invalid_requests").replace(invalid.select("*", *reasons))
+    explained = invalid.select("*", *named(**INPUT_FAULTS))
+    return Table(requests.sparkSession, f"{output_dir}/invalid_requests").replace(explained)
 
 
 def request_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.experiments import CLASSIFICATION, EXPERIMENTS, GBT_LEAF, GBT_LEVEL, REGRESSION, Experiment
 from cohortlens.functions.labels import dataset_band, fixed_band, predicted_status, served_salary
 from cohortlens.functions.sql import case, literal, named
-from cohortlens.functions.validity import MISSING_INPUTS, REJECTED_INPUTS, VALID
+from cohortlens.functions.validity import INPUT_FAULTS, VALID
 from cohortlens.jobs.ingest import quarantine_requests
 from cohortlens.jobs.training import best_model_path
 from cohortlens.ml.cohorts import Cohort
@@ -60,7 +60,7 @@ def score_forms(
     if dataset_path:
         defaults = typical_student(read_students(spark, dataset_path)).first().asDict()
     filled = small_table(spark, [{**defaults, **form} for form in forms], ddl(*INPUTS))
-    checked = filled.selectExpr(MISSING_INPUTS, REJECTED_INPUTS).collect()
+    checked = filled.select(named(**INPUT_FAULTS)).collect()
     if faults := [names for form in checked for names in form if names]:
         raise ValueError(f"The form doesn't accept the values given for {','.join(faults)}")
     return models.score(filled).select("*", *named(salary_band=_band(spark, dataset_path)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cache, cached_property, partial
+from functools import cached_property, partial
 from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame
 from cohortlens.experiments import N_FOLDS, SEED
 from cohortlens.functions.features import feature_value
 from cohortlens.functions.sql import array
-from cohortlens.ml.trees import Binned
 from cohortlens.schema import FEATURE_SETS, INDICATORS
 
 Work = TypeVar("Work")
 Result = TypeVar("Result")
 
 MAX_BLOCK_ROWS = 65_536
-BLOCKS_PER_TASK = 8
+BLOCKS_PER_TASK = 32
 MERGE_FAN_IN = 32
 MAX_COLLECTED_BYTES = 256 * 2**20
 
@@ -36,17 +35,31 @@ class View(NamedTuple):
 
 
 class Block:
-    """One block inside a task. Its matrix holds the features, then the target, then the fold."""
+    """One block inside a task. Its matrix holds the features, then the target, then the fold.
+
+    What a view sees of it is worked out once for all the fits that share the view.
+    """
 
     def __init__(self, matrix: np.ndarray) -> None:
         self._matrix = matrix
-        self.training = cache(partial(self._rows, left_out=False))
-        self.validation = cache(partial(self._rows, left_out=True))
-        self.binned = cache(lambda view: Binned.of(self.training(view)[0]))
+        self._shared: dict[tuple[View, str], Any] = {}
+
+    def training(self, view: View) -> tuple[np.ndarray, np.ndarray]:
+        """The features and targets of the rows that a fit learns from."""
+        return self.shared(view, "training", lambda: self._rows(view, left_out=False))
+
+    def validation(self, view: View) -> tuple[np.ndarray, np.ndarray]:
+        """The features and targets of the fold that it leaves out."""
+        return self.shared(view, "validation", lambda: self._rows(view, left_out=True))
+
+    def shared(self, view: View, name: str, compute: Callable[[], Result]) -> Result:
+        if (view, name) not in self._shared:
+            self._shared[view, name] = compute()
+        return self._shared[view, name]
 
     def _rows(self, view: View, left_out: bool) -> tuple[np.ndarray, np.ndarray]:
         rows = self._matrix[(self._matrix[:, -1] == (-1 if view.left_out is None else view.left_out)) == left_out]
-        return rows.take(view.columns, axis=1), rows[:, -2].copy()
+        return np.asfortranarray(rows[:, view.columns]), rows[:, -2].copy()
 
 
 class Moments(NamedTuple):
@@ -87,7 +100,7 @@ class Moments(NamedTuple):
 
 
 def count_blocks(n_rows: int) -> int:
-    """A power of two, at least 2. Blocks grow with the square root of the data until they reach their bound."""
+    """At least 2. Blocks and their number grow with the square root of the data until blocks reach their bound."""
     wanted = round(math.log2(max(math.sqrt(n_rows) / 48, 2)))
     return max(2**wanted, math.ceil(n_rows / MAX_BLOCK_ROWS))
 

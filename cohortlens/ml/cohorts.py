@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +12,7 @@ from cohortlens.experiments import CLASSIFICATION, LOGISTIC, REGRESSION, TEST_SH
 from cohortlens.functions.features import LOG_SALARY
 from cohortlens.functions.labels import predicted_status
 from cohortlens.functions.sql import named
-from cohortlens.functions.validity import HAS_SALARY, HAS_STATUS, MISSING_INPUTS, REJECTED_INPUTS, VALID
+from cohortlens.functions.validity import HAS_SALARY, HAS_STATUS, INPUT_FAULTS, VALID
 from cohortlens.ml import mllib
 from cohortlens.ml.blocks import Blocks
 from cohortlens.ml.models import Model
@@ -27,6 +26,7 @@ from cohortlens.session import across_cores
 
 _HAS_OUTCOME = {CLASSIFICATION.task: HAS_STATUS, REGRESSION.task: HAS_SALARY}
 _TARGETS = {CLASSIFICATION.task: CLASSIFICATION.target, REGRESSION.task: LOG_SALARY}
+_CLASSES = {CLASSIFICATION.task: CLASSIFICATION.target, REGRESSION.task: "0"}
 
 
 def usable_students(students: DataFrame, experiment: Experiment) -> DataFrame:
@@ -36,10 +36,11 @@ def usable_students(students: DataFrame, experiment: Experiment) -> DataFrame:
 
 
 def why_unusable(experiment: Experiment) -> str:
-    """The SQL of the first reason why a task can't learn from a student; null if it can."""
+    """The SQL of the first reason why a task can't learn from a student, given the columns of ``INPUT_FAULTS``."""
     return (
-        f"IF({VALID}, IF({_HAS_OUTCOME[experiment.task]}, NULL, 'no usable {experiment.target}'), "
-        f"coalesce('missing: ' || nullif({MISSING_INPUTS}, ''), 'not allowed: ' || {REJECTED_INPUTS}))"
+        "CASE WHEN missing_inputs != '' THEN 'missing: ' || missing_inputs "
+        "WHEN rejected_inputs != '' THEN 'not allowed: ' || rejected_inputs "
+        f"WHEN ({_HAS_OUTCOME[experiment.task]}) IS NOT TRUE THEN 'no usable {experiment.target}' END"
     )
 
 
@@ -47,30 +48,42 @@ def unusable_students(records: DataFrame, experiment: Experiment) -> DataFrame:
     """The records that the task can't learn from, each with a ``reason`` in place of its ``read_error``."""
     unusable = records.where(f"(read_error IS NULL AND {VALID} AND {_HAS_OUTCOME[experiment.task]}) IS NOT TRUE")
     reason = f"coalesce('unreadable: ' || read_error, {why_unusable(experiment)})"
-    return unusable.select("*", *named(reason=reason)).drop("read_error")
+    explained = unusable.select("*", *named(**INPUT_FAULTS)).select("*", *named(reason=reason))
+    return explained.drop("read_error", *INPUT_FAULTS)
 
 
 @dataclass(frozen=True)
 class Cohort:
-    """A task's usable students, each with a ``split_name`` and, unless held out, a ``fold_no``."""
+    """A task's usable students, each with a ``split_name`` and, unless held out, a ``fold_no``.
+
+    ``class_sizes`` counts the training rows of each class that has any. Salaried students form a single class.
+    """
 
     experiment: Experiment
     rows: DataFrame
-    n_train: int
+    class_sizes: Mapping[int, int]
     n_test: int
 
     @classmethod
     def split(cls, students: DataFrame, experiment: Experiment, test_share: Fraction = TEST_SHARE) -> Cohort:
         """Split once for all models; placement is stratified by class."""
-        stratify_by = experiment.target if experiment is CLASSIFICATION else None
         usable = usable_students(students, experiment)
-        return cls(experiment, *split_and_fold(usable, "student_id", stratify_by, test_share))
+        return cls(experiment, *split_and_fold(usable, "student_id", _CLASSES[experiment.task], test_share))
 
     @classmethod
     def whole(cls, students: DataFrame, experiment: Experiment) -> Cohort:
         """All usable students as training rows, for a final fit that holds nothing out."""
         usable = usable_students(students, experiment)
-        return cls(experiment, usable.select("*", *named(split_name="'train'", fold_no="0")), usable.count(), 0)
+        class_sizes = dict(usable.groupBy(named(stratum=f"int({_CLASSES[experiment.task]})")).count().take(2))
+        return cls(experiment, usable.select("*", *named(split_name="'train'", fold_no="0")), class_sizes, 0)
+
+    @property
+    def n_train(self) -> int:
+        return sum(self.class_sizes.values())
+
+    @property
+    def has_every_class(self) -> bool:
+        return len(self.class_sizes) == (2 if self.experiment is CLASSIFICATION else 1)
 
     @property
     def identity(self) -> tuple[str, ...]:
@@ -81,11 +94,6 @@ class Cohort:
     def training_rows(self) -> DataFrame:
         return self.rows.where("split_name = 'train'")
 
-    @cached_property
-    def target_varies(self) -> bool:
-        """Whether there is anything to learn; for placement, whether both classes occur among the training rows."""
-        return bool(self.training_rows.selectExpr("min(target) < max(target)").first()[0])
-
     def training_blocks(self, feature_sets: Sequence[str]) -> Blocks:
         """Blocks of the training rows. Test rows aren't in them, so they can't influence any fit."""
         return Blocks(self.training_rows, self.n_train, self.experiment.task, feature_sets)
@@ -93,10 +101,10 @@ class Cohort:
     def train(self, fit: Fit) -> Model:
         """Fit one model on the training rows, with MLlib if it has the model."""
         self.experiment.require_models(fit.model_name)
-        if mllib.has_model(fit) and self.target_varies:
+        if mllib.has_model(fit) and self.has_every_class:
             if fit.model_name == LOGISTIC:
-                return mllib.fit_logistic_regression(self.training_rows, fit)
-            return mllib.fit_random_forest(self.training_rows, self.experiment.task, fit)
+                return mllib.fit_logistic_regression(self.training_rows, self.class_sizes, fit)
+            return mllib.fit_random_forest(self.training_rows, self.class_sizes, fit, self.experiment.task)
         with self.training_blocks([fit.feature_set]) as blocks:
             return fit_models(blocks, [fit])[0]
 

@@ -56,6 +56,9 @@ class _Batch(NamedTuple):
         score = sum((trees.total(x) for trees in self.earlier), np.full(len(y), self.intercept))
         return x, y, np.where(y == 1, self.class_weights[1], self.class_weights[0]), score
 
+    def binned(self, block: Block) -> Binned:
+        return block.shared(self.view, "binned", lambda: Binned.of(block.training(self.view)[0]))
+
     def slopes(self, y: np.ndarray, weight: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The negated gradient and the Hessian of each row's loss."""
         if not self.log_loss:
@@ -161,13 +164,13 @@ def _shape_forest(block: Block, batch: _Batch, rng: np.random.Generator) -> Tree
         tree, row = np.nonzero(bootstraps)
         hessian = bootstraps[tree, row] * weight[row]
         sample = Sample(tree, row, np.array([hessian * y[row], hessian]))
-        shapes.append(grow(block.binned(batch.view), sample, len(draws), batch.limits, rng))
+        shapes.append(grow(batch.binned(block), sample, len(draws), batch.limits, rng))
     return Trees.concatenate(shapes)
 
 
 def _shape_boosted(block: Block, batch: _Batch, rng: np.random.Generator) -> Trees:
     x, y, weight, score = batch.start(block)
-    codes, edges = block.binned(batch.view)
+    codes, edges = batch.binned(block)
     shapes = []
     for _ in range(batch.n_trees):
         rows, features = _share_of(len(y), batch.row_share, rng), _share_of(x.shape[1], batch.feature_share, rng)

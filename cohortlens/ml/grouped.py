@@ -18,7 +18,7 @@ from cohortlens.ml.blocks import MAX_BLOCK_ROWS, Moments, to_matrix
 from cohortlens.ml.newton import Descent, loss_terms, standardised
 from cohortlens.operators.encoding import spread_of
 from cohortlens.schema import INDICATORS, NUMERIC_INPUTS
-from cohortlens.session import broadcast_if_small, cached, checkpointed
+from cohortlens.session import BYTES_PER_KEY, broadcast_if_small, cached, checkpointed
 
 TOLERANCE = 1e-7
 MAX_STEPS = 100
@@ -39,7 +39,7 @@ def fit_logistic_per_group(labelled: DataFrame, group: str, block_rows: int = MA
     sizes = rows.groupBy("group_id").agg(*named(n_blocks=f"ceil(count(*) / {block_rows})"))
     large = checkpointed(sizes.where("n_blocks > 1"))
     n_large = large.count()
-    large = broadcast_if_small(large, 32 * n_large)
+    large = broadcast_if_small(large, BYTES_PER_KEY * n_large)
 
     fitted = rows.join(large, "group_id", "left_anti").groupBy("group_id").applyInArrow(_fit_small_group, _FITTED)
     if n_large:

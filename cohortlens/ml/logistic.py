@@ -27,7 +27,8 @@ class _Problem(NamedTuple):
 
     def rows(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         x, y = block.training(self.view)
-        return standardised(x, self.centre, self.spread), y, self.class_costs[y.astype(int)]
+        design = block.shared(self.view, "standardised", lambda: standardised(x, self.centre, self.spread))
+        return design, y, self.class_costs[y.astype(int)]
 
 
 def fit_logistic(blocks: Blocks, fits: Sequence[Fit]) -> list[LinearModel]:

@@ -6,6 +6,7 @@ The fitted estimator is turned into one of this package's models, so it is saved
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -16,14 +17,15 @@ from pyspark.sql import functions as F
 
 from cohortlens.experiments import CLASSIFICATION, FOREST, LOGISTIC
 from cohortlens.functions.features import feature_value
-from cohortlens.functions.sql import array, literal, named
+from cohortlens.functions.sql import array, case, literal, named
 from cohortlens.ml.model_store import read_nodes
 from cohortlens.ml.models import LinearModel, TreeModel
 from cohortlens.ml.settings import Fit
 from cohortlens.operators.encoding import Preprocessing
 from cohortlens.session import output_folder
 
-ROWS_PER_TASK = 500_000
+# Every task of a forest ships a histogram for every open node, so tasks are few and large.
+ROWS_PER_TASK = 4_000_000
 MAX_DEPTH = 30
 # MLlib stops when one iteration gains this share of ``tol``; its iterations are small steps.
 TOLERANCE_SHARE = 1e-2
@@ -44,25 +46,24 @@ def has_model(fit: Fit) -> bool:
     return fit.model_name == LOGISTIC and fit["penalty"] == "l2"
 
 
-def fit_logistic_regression(students: DataFrame, fit: Fit) -> LinearModel:
+def fit_logistic_regression(students: DataFrame, class_sizes: Mapping[int, int], fit: Fit) -> LinearModel:
     """Minimise C times the weighted log loss plus half the squared weights. ``target`` must have both classes.
 
     MLlib would scale the indicators too, and by the sample deviation, so its own standardisation is off.
     """
     preprocessing = Preprocessing.fit(students, fit.feature_set, scaled=True)
-    rows, n_rows = _training_rows(students, preprocessing.vector, fit.balanced)
     fitted = LogisticRegression(
         weightCol="weight",
-        regParam=1 / (fit["C"] * n_rows),
+        regParam=1 / (fit["C"] * sum(class_sizes.values())),
         standardization=False,
         maxIter=fit["max_iter"],
         tol=fit["tol"] * TOLERANCE_SHARE,
-    ).fit(rows)
+    ).fit(_training_rows(students, class_sizes, preprocessing.vector, fit.balanced))
     terms = (np.array(preprocessing.centre), np.array(preprocessing.spread), fitted.coefficients.toArray())
     return LinearModel(CLASSIFICATION.task, LOGISTIC, fit.feature_set, preprocessing.features, fitted.intercept, *terms)
 
 
-def fit_random_forest(students: DataFrame, task: str, fit: Fit) -> TreeModel:
+def fit_random_forest(students: DataFrame, class_sizes: Mapping[int, int], fit: Fit, task: str) -> TreeModel:
     """Grow a forest of limited depth, every tree from a bootstrap sample of all the students."""
     is_classifier = task == CLASSIFICATION.task
     per_split = {None: "all", "auto": "sqrt" if is_classifier else "all"}.get(fit["max_features"], fit["max_features"])
@@ -74,8 +75,8 @@ def fit_random_forest(students: DataFrame, task: str, fit: Fit) -> TreeModel:
         featureSubsetStrategy=per_split,
         seed=fit["random_state"],
     )
-    rows, _ = _training_rows(students, array(map(feature_value, fit.features)), is_classifier and fit.balanced)
-    forest = estimator.fit(rows)
+    vector = array(map(feature_value, fit.features))
+    forest = estimator.fit(_training_rows(students, class_sizes, vector, is_classifier and fit.balanced))
 
     # Saving is the one public way to read a forest's nodes.
     folder = output_folder(students.sparkSession, None)
@@ -100,15 +101,14 @@ def fit_random_forest(students: DataFrame, task: str, fit: Fit) -> TreeModel:
     return TreeModel(task, FOREST, fit.feature_set, features, 0.0, trees)
 
 
-def _training_rows(students: DataFrame, vector: str, balanced: bool) -> tuple[DataFrame, int]:
-    """Label, weight and features, and their count. The layout follows from the ids, so MLlib samples repeatably."""
-    n_rows, n_placed = students.selectExpr("count(*)", "count_if(target = 1)").first()
+def _training_rows(students: DataFrame, class_sizes: Mapping[int, int], vector: str, balanced: bool) -> DataFrame:
+    """Label, weight and features, in a layout that follows from the ids so that MLlib samples repeatably."""
+    n_rows = sum(class_sizes.values())
     n_tasks = max(students.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
-    weight = f"{n_rows} / (2D * IF(target = 1, {n_placed}, {n_rows - n_placed}))" if balanced else "1D"
-    rows = (
-        students.select("student_id", *named(label="double(target)", weight=weight, values=vector))
+    weights = case("target", {label: literal(n_rows / (2 * size)) for label, size in class_sizes.items()})
+    return (
+        students.select("student_id", *named(label="double(target)", weight=weights if balanced else "1D", x=vector))
         .repartition(n_tasks, "student_id")
         .sortWithinPartitions("student_id")
-        .select("label", "weight", array_to_vector(F.col("values")).alias("features"))
+        .select("label", "weight", array_to_vector(F.col("x")).alias("features"))
     )
-    return rows, n_rows

@@ -51,9 +51,8 @@ def load_model(spark: SparkSession, path: str, key: str) -> Model:
 
 
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
-    location = Folder(spark, path)
     folders = Table(spark, path).folders()
-    if not folders and not any(name.endswith(".parquet") for name in location.names()):
+    if not folders and not Folder(spark, path).exists():
         raise ModelNotFoundError(f"No models are saved at {path}; train and publish them first")
     folders = folders or [path]
     if sum(Folder(spark, folder).n_bytes() for folder in folders) > MAX_STORED_BYTES:

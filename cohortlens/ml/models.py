@@ -68,7 +68,7 @@ class TreeModel:
 
         @F.arrow_udf("double")
         def walk_trees(*columns: pa.Array) -> pa.Array:
-            return pa.array(self.predict(np.column_stack([c.to_numpy(zero_copy_only=False) for c in columns])))
+            return pa.array(self.predict(np.array([column.to_numpy(zero_copy_only=False) for column in columns]).T))
 
         return walk_trees(*(F.expr(feature_value(feature, formulas)) for feature in self.features))
 

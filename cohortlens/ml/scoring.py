@@ -6,12 +6,15 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.experiments import EXPERIMENTS
+from cohortlens.functions.features import feature_value
 from cohortlens.functions.labels import predicted_label, served_salary
 from cohortlens.functions.sql import array, literal, named, struct
 from cohortlens.ml.model_store import load_models, save_models
-from cohortlens.ml.models import Model
+from cohortlens.ml.models import LinearModel, Model
+from cohortlens.session import small_table
 
 _SERVED_KEYS = [experiment.best_model_key for experiment in EXPERIMENTS]
 
@@ -46,3 +49,21 @@ def outputs_by_model(rows: DataFrame, models: Mapping[str, Model], keep: Sequenc
     outputs = [model.output().alias(f"output_{at}") for at, model in enumerate(models.values())]
     labelled = array(struct(model_key=literal(key), model_output=f"output_{at}") for at, key in enumerate(models))
     return rows.select(*keep, *outputs).selectExpr(*keep, f"inline({labelled})")
+
+
+def with_own_folds_output(rows: DataFrame, models: Mapping[int, LinearModel]) -> DataFrame:
+    """Add the ``model_output`` of the model listed for each row's ``fold_no``; null for a fold without one.
+
+    The few sets of coefficients are joined as a table, so one formula serves all folds.
+    """
+    features = sorted({feature for model in models.values() for feature in model.features})
+    coefficients = []
+    for fold_no, model in models.items():
+        slopes = model.weight / model.spread
+        by_feature = dict.fromkeys(features, 0.0) | dict(zip(model.features, slopes))
+        offset = model.intercept - slopes @ model.centre
+        coefficients.append({"fold_no": fold_no, "intercept": offset, "slopes": list(by_feature.values())})
+    table = small_table(rows.sparkSession, coefficients, "fold_no int, intercept double, slopes array<double>")
+    z = " + ".join(["intercept", *(f"get(slopes, {at}) * {feature_value(name)}" for at, name in enumerate(features))])
+    joined = rows.join(F.broadcast(table), "fold_no", "left")
+    return joined.select(*rows.columns, *named(model_output=f"1 / (1 + exp(-({z})))"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,9 @@ MIN_GAIN = 1e-7
 MIN_LEAF_HESSIAN = 1e-3
 # Row-tree pairs handled per numpy call: enough to hide call overhead, few enough to stay in cache.
 VECTOR_LENGTH = 16_000
+# For small trees and many rows, testing all rows at every split is faster than following each row's path.
+MAX_NODES_TO_SWEEP = 400
+ROWS_PER_NODE_TO_SWEEP = 24
 
 _UP_TO_BIN = np.triu(np.ones((N_BINS, N_BINS)))
 
@@ -36,25 +40,46 @@ class Trees(NamedTuple):
         return cls(*(np.concatenate(column) for column in zip(*moved)))
 
     def leaves(self, x: np.ndarray) -> Iterator[np.ndarray]:
-        """Yield, tree by tree, the leaf that each row of ``x`` reaches."""
-        values, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
-        left, feature = self.left.astype(np.intp), self.feature.astype(np.intp)
-        step = max(1, VECTOR_LENGTH // max(1, len(x)))
+        """Yield, tree by tree, the leaf that each row of ``x`` reaches. ``x`` is best stored column by column."""
+        are_small = len(self.left) / len(self.roots) <= min(MAX_NODES_TO_SWEEP, len(x) / ROWS_PER_NODE_TO_SWEEP)
+        return (self._sweep if are_small else self._walk)(np.ascontiguousarray(x.T))
+
+    def total(self, x: np.ndarray) -> np.ndarray:
+        """Sum, for each row of ``x``, the values of the leaves that it reaches."""
+        return sum((self.value[leaf] for leaf in self.leaves(x)), np.zeros(len(x)))
+
+    def _walk(self, columns: np.ndarray) -> Iterator[np.ndarray]:
+        """Move every row down its own path, a level at a time."""
+        values, n_rows = columns.ravel(), columns.shape[1]
+        left, column_start = self.left.astype(np.intp), self.feature.astype(np.intp) * n_rows
+        step = max(1, VECTOR_LENGTH // max(1, n_rows))
         for first in range(0, len(self.roots), step):
             roots = self.roots[first : first + step].astype(np.intp)
-            reached = node = roots.repeat(len(x))
-            pair, start = np.arange(len(node)), np.tile(row_starts, len(roots))
+            reached = node = roots.repeat(n_rows)
+            pair, row = np.arange(len(node)), np.tile(np.arange(n_rows), len(roots))
             while len(node):
                 for _ in range(3):
-                    node = left[node] + (values[start + feature[node]] > self.threshold[node])
+                    node = left[node] + (values[column_start[node] + row] > self.threshold[node])
                 reached[pair] = node
                 moving = np.flatnonzero(left[node] != node)
-                pair, node, start = pair[moving], node[moving], start[moving]
-            yield from reached.reshape(len(roots), len(x))
-
-    def total(self, x: np.ndarray) -> np.ndarray:
-        """Sum, for each row of ``x``, the values of the leaves that it reaches."""
-        return sum((self.value[leaf] for leaf in self.leaves(x)), np.zeros(len(x)))
+                pair, node, row = pair[moving], node[moving], row[moving]
+            yield from reached.reshape(len(roots), n_rows)
+
+    def _sweep(self, columns: np.ndarray) -> Iterator[np.ndarray]:
+        """Let every split, from the bottom up, choose for all rows between the leaves of its two sides."""
+        is_above = lru_cache(512)(lambda feature, threshold: (columns[feature] > threshold).view(np.uint8))
+        left, feature, threshold = self.left.tolist(), self.feature.tolist(), self.threshold.tolist()
+        for root in self.roots.tolist():
+            nodes = [root]
+            for node in nodes:
+                nodes += (left[node], left[node] + 1) if left[node] != node else ()
+            leaves = [node for node in nodes if left[node] == node]
+            reached = dict(zip(leaves, np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))))
+            for node in reversed(nodes):
+                if node not in reached:
+                    low, high = reached.pop(left[node]), reached.pop(left[node] + 1)
+                    reached[node] = low ^ (low ^ high) * is_above(feature[node], threshold[node])
+            yield np.array(leaves)[np.full(columns.shape[1], reached[root], np.intp)]
 
 
 class TreeLimits(NamedTuple):

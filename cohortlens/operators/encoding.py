@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from cohortlens.functions.features import feature_value
 from cohortlens.functions.sql import array, literal, named
 from cohortlens.operators.ordering import with_rank
+from cohortlens.operators.statistics import per_column
 from cohortlens.schema import FEATURE_SETS, INDICATORS
 from cohortlens.session import broadcast_if_small
 
@@ -35,18 +36,11 @@ def spread_of(value: str) -> str:
 
 
 def feature_scaling(students: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``feature``, ``n_students``, ``centre`` and ``spread`` for each feature, from one pass; also without students.
-
-    Features are turned into rows first, because so many aggregates side by side are too wide for generated code.
-    """
-    values = students.selectExpr(f"posexplode({array(map(feature_value, features))}) AS (feature_no, value)")
-    placeholders = students.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id)", "double(NULL)")
-    return (
-        values.union(placeholders)
-        .groupBy("feature_no")
-        .agg(*named(n_students="count(value)", centre="avg(value)", spread=spread_of("value")))
-        .selectExpr(f"{array(map(literal, features))}[feature_no] AS feature", "n_students", "centre", "spread")
-    )
+    """``feature``, ``n_students``, ``centre`` and ``spread`` for each feature, from one pass; also without students."""
+    figures = named(n_students="count(value)", centre="avg(value)", spread=spread_of("value"))
+    columns = {feature: feature_value(feature) for feature in features}
+    scaling = per_column(students, columns, lambda values: values.groupBy("column_no").agg(*figures))
+    return scaling.withColumnRenamed("column_name", "feature")
 
 
 class Preprocessing(NamedTuple):

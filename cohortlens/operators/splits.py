@@ -26,10 +26,10 @@ _Place = tuple[int, int]
 
 
 class Split(NamedTuple):
-    """Rows with their ``split_name`` and ``fold_no``, and the size of both sides."""
+    """Rows with their ``split_name`` and ``fold_no``, the training rows per stratum, and the test rows."""
 
     rows: DataFrame
-    n_train: int
+    train_sizes: Mapping[int, int]
     n_test: int
 
 
@@ -70,8 +70,7 @@ def split_and_fold(
         .select("*", *named(fold_no=fold_no))
         .select(*df.columns, *named(split_name="IF(fold_no IS NULL, 'test', 'train')"), "fold_no")
     )
-    n_test = sum(quotas.values())
-    return Split(rows, strata.total() - n_test, n_test)
+    return Split(rows, strata - Counter(quotas), sum(quotas.values()))
 
 
 def _fold_starts(strata: Mapping[int, int], quotas: Mapping[int, int], n_folds: int) -> dict[_Place, int]:

@@ -1,8 +1,8 @@
-"""Descriptive statistics over whole columns: summaries, exact quantiles, modes and histograms."""
+"""Descriptive statistics over whole columns: summaries, quantiles, modes and histograms."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ from cohortlens.functions.sql import array, literal, named, struct
 from cohortlens.functions.validity import finite
 from cohortlens.operators.ordering import first_by, with_running_totals
 
+# Sketches of this size misplace a quantile by less than 0.04% of the ranks, with 99% confidence.
+SKETCH_SIZE = 8_192
+SKETCH_LANES = 256
+
 
 def summary_rows(df: DataFrame, rows: Iterable[Mapping[str, str]], keys: Sequence[str] = ()) -> DataFrame:
     """Compute several rows of aggregates in one pass, typically one row per column of ``df``.
@@ -43,12 +47,41 @@ def exact_quantiles(
     return placed.groupBy(*keys).agg(*named(**aggregates, **{name: quantile(p) for name, p in quantiles.items()}))
 
 
+def sketched_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """``n_values`` and estimated quantiles of each group's non-null values, from one scan into KLL sketches.
+
+    Sketches are merged in two steps, so that no task receives one from every task of the scan.
+    """
+    estimates = {
+        name: f"IF(n_values > 0, kll_sketch_get_quantile_double(sketch, {literal(float(p))}), NULL)"
+        for name, p in quantiles.items()
+    }
+    return (
+        df.withColumn("lane", F.spark_partition_id() % SKETCH_LANES)
+        .groupBy(*keys, "lane")
+        .agg(*named(n=f"count({value})", sketch=f"kll_sketch_agg_double({value}, {SKETCH_SIZE})"))
+        .groupBy(*keys)
+        .agg(*named(n_values="sum(n)", sketch=f"kll_merge_agg_double(sketch, {SKETCH_SIZE})"))
+        .select(*keys, "n_values", *named(**estimates))
+    )
+
+
+def per_column(df: DataFrame, columns: Mapping[str, str], summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Summarise many numeric expressions in one pass, one row per ``column_name``.
+
+    ``summarise`` groups rows of ``column_no`` and ``value``; every column has at least one, null if need be.
+    Side by side, the aggregates of so many columns would be too wide for generated code.
+    """
+    values = df.selectExpr(f"posexplode({array(f'double({sql})' for sql in columns.values())}) AS (column_no, value)")
+    placeholders = df.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "double(NULL)")
+    summaries = summarise(values.union(placeholders))
+    return summaries.selectExpr(f"{array(map(literal, columns))}[column_no] AS column_name", "* EXCEPT (column_no)")
+
+
 def medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name`` and the exact ``median`` of its finite values, for each column that has any."""
-    numbers = array(finite(f"double({name})") for name in columns)
-    values = df.selectExpr(f"posexplode({numbers}) AS (column_no, value)")
-    by_number = exact_quantiles(values, ["column_no"], "value", {"median": 0.5})
-    return by_number.selectExpr(f"{array(map(literal, columns))}[column_no] AS column_name", "median")
+    numbers = {name: finite(name) for name in columns}
+    return per_column(df, numbers, lambda values: exact_quantiles(values, ["column_no"], "value", {"median": 0.5}))
 
 
 def modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:

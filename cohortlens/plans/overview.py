@@ -16,15 +16,13 @@ from cohortlens.functions.validity import HAS_STATUS, PLACED_WITH_SALARY, finite
 from cohortlens.operators.correlation import correlations
 from cohortlens.operators.encoding import column_kinds
 from cohortlens.operators.splits import uniform_sample
-from cohortlens.operators.statistics import exact_quantiles, histogram, medians, modes, summary_rows
+from cohortlens.operators.statistics import exact_quantiles, histogram, medians, modes, per_column, sketched_quantiles
 from cohortlens.schema import CATEGORIES, INPUT_NAMES, INPUTS, NUMERIC_INPUTS, OUTCOME_NAMES
 from cohortlens.session import across_cores
 from cohortlens.sources.tables import read_table
 
 HISTOGRAM_BINS = 30
 SCATTER_SAMPLE_SIZE = 5_000
-# A sketched quantile is off by at most one in this many ranks.
-SKETCH_ACCURACY = 4_000
 
 _SALARY = "salary_package_lpa"
 _QUARTILES = {"salary_q1": 0.25, "salary_median": 0.5, "salary_q3": 0.75}
@@ -87,8 +85,7 @@ def numeric_correlations(students: DataFrame) -> DataFrame:
 
 def scatter_points(students: DataFrame) -> DataFrame:
     """Each student's point in the chart of cgpa against technical score."""
-    drawable = students.where(" AND ".join(map(is_finite, _SCATTER_AXES)))
-    return drawable.select("student_id", *_SCATTER_AXES, *named(placement_label=placement_label("placement_status")))
+    return students.select("student_id", *_SCATTER_AXES, *named(placement_label=placement_label("placement_status")))
 
 
 def placed_salary_range(students: DataFrame) -> SalaryRange:
@@ -140,8 +137,9 @@ def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scatter_sample(spark: SparkSession, data_dir: str, size: int = SCATTER_SAMPLE_SIZE) -> DataFrame:
-    """A uniform sample of the scatter chart's points that is the same on every run."""
-    return uniform_sample(scatter_points(read_table(spark, data_dir, "students")), "student_id", size)
+    """A uniform sample, the same on every run, of the students whom the scatter chart can show."""
+    drawable = read_table(spark, data_dir, "students").where(" AND ".join(map(is_finite, _SCATTER_AXES)))
+    return uniform_sample(scatter_points(drawable), "student_id", size)
 
 
 def placed_salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,16 +151,10 @@ def placed_salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_input_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles of every numeric input and of placed students' salaries, from one scan into mergeable sketches."""
-    values = {name: finite(f"double({name})") for name in NUMERIC_INPUTS}
-    values[_SALARY] = f"IF({PLACED_WITH_SALARY}, {_SALARY}, NULL)"
-
-    def quartiles(name: str, value: str) -> dict[str, str]:
-        sketched = f"percentile_approx({value}, array(0.25, 0.5, 0.75), {SKETCH_ACCURACY})"
-        estimates = {f"q{at + 1}": f"{sketched}[{at}]" for at in range(3)}
-        return {"column_name": literal(name), "n_values": f"count({value})", **estimates}
-
-    return summary_rows(read_table(spark, data_dir, "students"), (quartiles(*column) for column in values.items()))
+    """Quartiles of every numeric input and of placed students' salaries, within a thousandth of the ranks."""
+    columns = {name: finite(name) for name in NUMERIC_INPUTS} | {_SALARY: f"IF({PLACED_WITH_SALARY}, {_SALARY}, NULL)"}
+    students, quartiles = read_table(spark, data_dir, "students"), {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+    return per_column(students, columns, lambda values: sketched_quantiles(values, ["column_no"], "value", quartiles))
 
 
 def _salary_summary(placed: DataFrame, *keys: str) -> DataFrame:

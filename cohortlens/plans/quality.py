@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.experiments import EXPERIMENTS
 from cohortlens.functions.csv_fields import VALUE_KINDS, value_kind
 from cohortlens.functions.sql import array, literal, named, struct, utc_date
-from cohortlens.functions.validity import LABELLED, is_allowed, present
+from cohortlens.functions.validity import INPUT_FAULTS, LABELLED, is_allowed, present
 from cohortlens.ml.cohorts import why_unusable
 from cohortlens.operators.encoding import spread_of
 from cohortlens.operators.statistics import summary_rows
@@ -39,7 +39,7 @@ def _audit(field: Field) -> dict[str, str]:
 
 def set_aside_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many students each training job would set aside, by the reason that it would give."""
-    students = read_table(spark, data_dir, "students")
+    students = read_table(spark, data_dir, "students").select("*", *named(**INPUT_FAULTS))
     reasons = array(struct(task=literal(task.task), reason=why_unusable(task)) for task in EXPERIMENTS)
     set_aside = students.selectExpr(f"inline({reasons})").where("reason IS NOT NULL")
     return set_aside.groupBy("task", "reason").agg(*named(n_students="count(*)"))

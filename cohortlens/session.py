@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 BROADCAST_BYTES = 32 * 2**20
+# What a 64-bit key takes up in a broadcast.
+BYTES_PER_KEY = 32
 MAX_PARALLEL_ACTIONS = 8
 
 SESSION_DEFAULTS = {
@@ -28,6 +30,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

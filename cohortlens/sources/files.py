@@ -19,9 +19,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names inside the folder; none if it doesn't exist."""
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
+    def last_name(self, pattern: str) -> str | None:
+        """The last, in sorted order, of the names inside the folder that match a glob; None if there is none."""
+        matches = self._fs.globStatus(self._new_path(self._path, pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def n_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()

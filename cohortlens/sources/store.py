@@ -1,14 +1,13 @@
 """Output tables whose writes are all-or-nothing.
 
-``mode("overwrite")`` deletes before it writes and ``mode("append")`` doubles rows on a retry. Here each
-write goes to a folder of its own and counts only once its marker exists in ``_commits``, so a job that
+``mode("overwrite")`` deletes before it writes and ``mode("append")`` doubles rows on a retry. Here each write
+goes to a folder of its own and counts only once the newest manifest in ``_commits`` lists it, so a job that
 stops midway leaves the previous contents readable. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -22,7 +21,6 @@ from cohortlens.sources.files import Folder
 
 FOLD_EVERY = 8
 
-_COMMIT_NAME = re.compile(r"v(\d+)-(\d+)(?:-batch(\d+))?-[0-9a-f]{8}")
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -35,13 +33,13 @@ _FORMAT_OPTIONS = {
 }
 
 
-class _Commit(NamedTuple):
-    """A folder that stands for the writes numbered ``first`` to ``last``."""
+class _Manifest(NamedTuple):
+    """A table's contents: its folders, each with the number of appends that it holds, and its last stream batch."""
 
-    name: str
-    first: int
-    last: int
-    batch_id: int | None
+    version: int
+    folders: dict[str, int]
+    schema: dict | None = None
+    batch_id: int | None = None
 
 
 @dataclass
@@ -59,77 +57,70 @@ class Table:
     format: str = "parquet"
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return self.version() > 0
 
     def version(self) -> int:
-        """The number of writes so far."""
-        return max((commit.last for commit in self._commits()), default=0)
+        """A number that rises with every write, from 0 before the first."""
+        return self._manifest().version
 
     def folders(self) -> list[str]:
         """The folders that hold the current contents. The others are old versions and can be expired."""
-        return [f"{self.path}/{commit.name}" for commit in self._current()]
+        return [f"{self.path}/{name}" for name in self._manifest().folders]
 
     def read(self) -> DataFrame:
-        current = self._current()
-        if not current:
+        manifest = self._manifest()
+        if not manifest.version:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return self._read(current)
+        return self._read(manifest, list(manifest.folders))
 
     def replace(self, df: DataFrame) -> Table:
         """Make ``df`` the table's whole contents. It may be computed from the current ones."""
-        self._write(df, 1, self.version() + 1)
+        self._add(df, self._manifest()._replace(folders={}))
         return self
 
     def append(self, df: DataFrame, batch_id: int | None = None) -> Table:
         """Add rows. A stream's batch that is replayed after a restart is stored only once."""
-        if batch_id is not None and any(commit.batch_id == batch_id for commit in self._commits()):
+        manifest = self._manifest()
+        if batch_id is not None and batch_id == manifest.batch_id:
             # A stream's state advances only when its batch is computed.
             df.write.format("noop").mode("append").save()
-            return self
-        number = self.version() + 1
-        self._write(df, number, number, batch_id)
-        self._fold_recent(number)
+        else:
+            self._fold(self._add(df, manifest._replace(batch_id=batch_id)))
         return self
 
     def append_new(self, df: DataFrame, keys: Sequence[str]) -> Table:
         """Add the rows whose keys aren't stored yet, so that loading the same input again doubles nothing."""
         return self.append(df.join(self.read(), list(keys), "left_anti").select(df.columns) if self.exists() else df)
 
-    def _fold_recent(self, number: int) -> None:
-        """Rewrite every 8 appends as one folder, every 64 as one, and so on, to keep reads narrow."""
-        span = 1
-        while number % (span * FOLD_EVERY) == 0:
-            span *= FOLD_EVERY
-        if span > 1:
-            recent = [commit for commit in self._current() if commit.first > number - span]
-            self._write(self._read(recent), recent[0].first, number)
+    def _fold(self, manifest: _Manifest) -> None:
+        """Rewrite every 8 appends as one folder, every 8 of those as one, and so on, to keep reads narrow."""
+        smallest = min(manifest.folders.values())
+        alike = [name for name, n_appends in manifest.folders.items() if n_appends == smallest]
+        if len(alike) >= FOLD_EVERY:
+            others = manifest._replace(folders={name: n for name, n in manifest.folders.items() if name not in alike})
+            self._fold(self._add(self._read(manifest, alike), others, smallest * FOLD_EVERY))
 
     @cached_property
-    def _markers(self) -> Folder:
+    def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_commits")
 
-    def _commits(self) -> list[_Commit]:
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, self._markers.names()))
-        return [_Commit(m[0], int(m[1]), int(m[2]), int(m[3]) if m[3] else None) for m in matches]
+    def _manifest(self) -> _Manifest:
+        newest = self._commits.last_name("*.json")
+        return _Manifest(**json.loads(self._commits.read_text(newest))) if newest else _Manifest(0, {})
 
-    def _current(self) -> list[_Commit]:
-        current: list[_Commit] = []
-        for commit in sorted(self._commits(), key=lambda commit: (-commit.last, commit.first)):
-            if not current or commit.last < current[0].first:
-                current.insert(0, commit)
-        return current
-
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._markers.read_text(commits[-1].name)))
+    def _read(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
         reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format]).schema(schema)
-        rows = reduce(DataFrame.unionByName, (reader.load(f"{self.path}/{commit.name}") for commit in commits))
+        rows = reduce(DataFrame.unionByName, (reader.load(f"{self.path}/{name}") for name in folders))
         if self.partition_by:
             rows = rows.select(schema.names)
-        return self.merge(rows) if self.merge and len(commits) > 1 else rows
+        return self.merge(rows) if self.merge and len(folders) > 1 else rows
 
-    def _write(self, df: DataFrame, first: int, last: int, batch_id: int | None = None) -> None:
-        batch = "" if batch_id is None else f"-batch{batch_id}"
-        name = f"v{first:06d}-{last:06d}{batch}-{uuid.uuid4().hex[:8]}"
+    def _add(self, df: DataFrame, to: _Manifest, n_appends: int = 1) -> _Manifest:
+        version = to.version + 1
+        name = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.format(self.format).options(**_FORMAT_OPTIONS[self.format])
         writer.partitionBy(*self.partition_by).save(f"{self.path}/{name}")
-        self._markers.publish_text(name, df.schema.json())
+        manifest = _Manifest(version, {**to.folders, name: n_appends}, df.schema.jsonValue(), to.batch_id)
+        self._commits.publish_text(f"{version:012d}.json", json.dumps(manifest._asdict()))
+        return manifest

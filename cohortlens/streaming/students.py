@@ -11,14 +11,13 @@ from cohortlens.functions.sql import named
 from cohortlens.functions.validity import HAS_STATUS, finite
 from cohortlens.operators.ordering import newest
 from cohortlens.schema import INPUT_NAMES, OUTCOME_NAMES, UPDATE_VERSION
-from cohortlens.session import broadcast_if_small, cached, in_parallel, output_folder
+from cohortlens.session import BYTES_PER_KEY, broadcast_if_small, cached, in_parallel, output_folder
 from cohortlens.sources.csv_exports import LINE_KEY, file_headers, number_lines, parse_lines, rejected_lines, scan_text
 from cohortlens.sources.store import Table
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming.runner import CATCH_UP, Pace
 
 _DELIVERY_ORDER = ("delivered_at", *LINE_KEY)
-_BYTES_PER_KEY = 16
 
 _CARD_RECORD = f"struct(campus_id, placement_status, {finite('salary_package_lpa')} AS salary) AS record"
 # What one student adds to a campus's totals.
@@ -95,7 +94,7 @@ def overview_cards_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(latest(batch)) as updates:
-            mentioned = broadcast_if_small(updates.select("student_id"), _BYTES_PER_KEY * updates.count())
+            mentioned = broadcast_if_small(updates.select("student_id"), BYTES_PER_KEY * updates.count())
             known = original.unionByName(updated.read(), allowMissingColumns=True) if updated.exists() else original
             # The totals go first: they must be computed from the records as they were before this batch.
             totals.append(_totals(_replacements(known.join(mentioned, "student_id", "left_semi"), updates)), batch_id)

@@ -89,9 +89,10 @@ def csv_line(row: dict, header: str = CSV_HEADER) -> str:
 
 def stump(tree_no: int, feature: str, threshold: float, low: float, high: float) -> list[dict]:
     """A tree of one split, with its nodes out of order and numbered with gaps."""
+    split = {"feature": feature, "threshold": threshold, "left_child": 9, "right_child": 3}
     return [
         {"tree_no": tree_no, "node_no": 3, "leaf_value": high},
-        {"tree_no": tree_no, "node_no": 0, "feature": feature, "threshold": threshold, "left_child": 9, "right_child": 3},
+        {"tree_no": tree_no, "node_no": 0, **split},
         {"tree_no": tree_no, "node_no": 9, "leaf_value": low},
     ]
 
@@ -199,7 +200,7 @@ def _odd_csv_lines() -> list[dict]:
     quoted = ['"1","8","0","say ""hi"", twice"', '2,8,0,"' + 'long, ""remark"" ' * 2_000 + '"']
     header = "student_id,cgpa,backlogs,gender"
     return [
-        *csv_file(1, "﻿" + CSV_HEADER + "\r", *(line + "\r" for line in whole), CSV_HEADER, hours=5),
+        *csv_file(1, "\ufeff" + CSV_HEADER + "\r", *(line + "\r" for line in whole), CSV_HEADER, hours=5),
         *csv_file(2, header, *odd_values, *odd_counts, *odd_ids, *odd_shapes, *quoted, hours=5),
         *csv_file(3, 'cgpa,"student_id",cgpa,Gender,extra', "6,1,oops,Male,2.0", "6,20,,Male,3"),
         *csv_file(4, header),
@@ -233,7 +234,8 @@ def _odd_history(rng: random.Random) -> dict[str, list[dict]]:
             metrics.append(metric(len(metrics), run_id, value, name, hours=rng.randrange(2)))
         grid = FULL_GRIDS[experiment.task][planned.model_name].candidates()
         for number in rng.sample([*range(6), len(grid) - 1, len(grid), -1, 10**6], rng.randrange(5)):
-            params = [(name, rng.choice([str(value)] * 5 + ["-1", "1e-3"])) for name, value in grid.get(number, {}).items()]
+            texts = {name: [str(value)] * 5 + ["-1", "1e-3"] for name, value in grid.get(number, {}).items()}
+            params = [(name, rng.choice(options)) for name, options in texts.items()]
             last_fold = rng.choice([[0.3], [0.3], [rng.random()], [None], [NAN], [-INF], [], [0.3, 0.3]])
             scores = None if rng.random() < 0.1 else rng.sample([0.1, 0.2, 0.7, 0.6], 4) + last_fold
             stage = rng.choice(["grid", "grid", "trial"])

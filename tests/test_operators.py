@@ -100,7 +100,8 @@ def test_split_sizes_are_exact_and_folds_even(spark, sizes):
     split = split_and_fold(spark.range(n).selectExpr("id", f"int(id >= {sizes[0]}) AS label"), "id", "label")
     counts = Counter((label, fold) for _, label, _, fold in rows_of(split.rows))
 
-    assert (split.n_test, split.n_train, counts.total()) == (math.ceil(n / 5), n - math.ceil(n / 5), n)
+    assert (split.n_test, counts.total()) == (math.ceil(n / 5), n)
+    assert split.train_sizes == Counter(label for label, fold in counts.elements() if fold is not None)
     assert counts[0, None] + counts[1, None] == split.n_test
     assert abs(counts[1, None] * n - sizes[1] * split.n_test) < max(n, 1)
     for labels in ([0], [1], [0, 1]):

@@ -69,7 +69,8 @@ def test_the_overview_job_publishes_every_chart(spark, odd_dir, out):
     }
     for name, query in charts.items():
         assert_matches_sql(stored(spark, out, name), query, odd_dir)
-    assert_same_rows(rows_of(stored(spark, out, "scatter")), rows_of(overview.scatter_sample(spark, odd_dir)))
+    points = rows_of(stored(spark, out, "scatter"))
+    assert len(points) == figures.total_records and set(points) > set(rows_of(overview.scatter_sample(spark, odd_dir)))
     cards = stored(spark, out, "cards").first()
     assert cards.dataset_path == table_path(odd_dir, "students")
     assert cards.placement_rate_text == f"{figures.placement_rate_pct:.2f}%"

@@ -62,7 +62,8 @@ def test_a_tree_equals_the_one_grown_by_brute_force(limits):
     binned = Binned.of(x)
     tree = grow(binned, Sample(np.zeros(600, int), np.arange(600), np.array([gradient, hessian])), 1, limits, rng)
 
-    reached = next(tree.leaves(x))
+    reached = next(tree.leaves(np.tile(x, (10, 1))))[:600]
+    assert reached.tolist() == [next(tree.leaves(row[None]))[0] for row in x]
     grown = {frozenset(np.flatnonzero(reached == leaf)) for leaf in np.unique(reached)}
     assert grown == leaves_by_brute_force(binned.codes, gradient, hessian, limits)
 
