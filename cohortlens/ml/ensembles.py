@@ -31,6 +31,7 @@ from cohortlens.ml.trees import VECTOR_LENGTH, Binned, Sample, TreeLimits, Trees
 FIRST_BOOSTING_BATCH = 12.5
 MAX_FOREST_BATCH = 10
 MAX_LEAF_STEP = 10.0
+SMALL_BLOCK_ROWS = 2_500
 
 
 class _Batch(NamedTuple):
@@ -159,12 +160,13 @@ def _shape_forest(block: Block, batch: _Batch, rng: np.random.Generator) -> Tree
     width = batch.limits.features_per_split or x.shape[1]
     at_once, shapes = max(1, 4 * VECTOR_LENGTH // max(1, len(y) * width)), []
     for first in range(0, batch.n_trees, at_once):
-        draws = rng.integers(max(1, len(y)), size=(min(at_once, batch.n_trees - first), len(y)))
-        bootstraps = np.array([np.bincount(drawn, minlength=len(y)) for drawn in draws])
+        n_trees = min(at_once, batch.n_trees - first)
+        # A small block can't spare the third of its rows that a plain bootstrap leaves out, so it is reweighted.
+        bootstraps = (rng.exponential if len(y) < SMALL_BLOCK_ROWS else rng.poisson)(1.0, (n_trees, len(y)))
         tree, row = np.nonzero(bootstraps)
         hessian = bootstraps[tree, row] * weight[row]
         sample = Sample(tree, row, np.array([hessian * y[row], hessian]))
-        shapes.append(grow(batch.binned(block), sample, len(draws), batch.limits, rng))
+        shapes.append(grow(batch.binned(block), sample, n_trees, batch.limits, rng))
     return Trees.concatenate(shapes)
 
 

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import salary_from_log
 from cohortlens.functions.metrics import CONFUSION_CELLS, CONFUSION_METRICS, confusion_counts, share
 from cohortlens.functions.sql import literal, named
-from cohortlens.operators.ordering import with_running_totals
+from cohortlens.operators.ordering import window_totals, with_running_totals
 from cohortlens.session import checkpointed
 
 BINS_PER_LOGIT = 2_048
@@ -24,6 +24,8 @@ _CLASS_COUNTS = {
     "pos": "count_if(y_true = 1 AND y_proba IS NOT NULL)",
     "neg": "count_if(y_true = 0 AND y_proba IS NOT NULL)",
 }
+_CLASS_SIZES = {"n_positive": "sum(pos)", "n_negative": "sum(neg)"}
+_HAS_BOTH_CLASSES = "n_positive > 0 AND n_negative > 0"
 _N_PAIRS = "(double(sum(pos)) * sum(neg))"
 _AREAS = {
     "roc_auc": f"try_divide(sum(neg * (pos_running - pos / 2)), {_N_PAIRS})",
@@ -31,10 +33,14 @@ _AREAS = {
 }
 
 
-def threshold_counts(predictions: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """One row per distinct ``y_proba``: its ``pos`` and ``neg`` rows, running from the highest probability down."""
+def threshold_counts(predictions: DataFrame, keys: Sequence[str], sliced: bool = True, **aggregates: str) -> DataFrame:
+    """One row per distinct ``y_proba``: its ``pos`` and ``neg`` rows, running from the highest probability down.
+
+    Groups that are known to fit in a task needn't be ``sliced``.
+    """
     tied = predictions.groupBy(*keys, "y_proba").agg(*named(**_CLASS_COUNTS, **aggregates))
-    return with_running_totals(tied, keys, [F.desc("y_proba")], ["pos", "neg"])
+    totals = keys, [F.desc("y_proba")], list(_CLASS_COUNTS)
+    return with_running_totals(tied, *totals) if sliced else tied.withColumns(window_totals(*totals))
 
 
 def confusion_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,7 +48,7 @@ def confusion_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return predictions.groupBy(*keys).agg(*named(**confusion_counts())).select("*", *named(**CONFUSION_METRICS))
 
 
-def evaluate_classifiers(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def evaluate_classifiers(predictions: DataFrame, keys: Sequence[str], sliced: bool = True) -> DataFrame:
     """Confusion counts and all seven metrics, exactly.
 
     ROC AUC counts ties half and average precision doesn't interpolate. A row without a probability
@@ -50,15 +56,21 @@ def evaluate_classifiers(predictions: DataFrame, keys: Sequence[str]) -> DataFra
     """
     cells = {cell: f"sum({cell})" for cell in CONFUSION_CELLS}
     return (
-        threshold_counts(predictions, keys, **confusion_counts())
+        threshold_counts(predictions, keys, sliced, **confusion_counts())
         .groupBy(*keys)
         .agg(*named(**cells, **_AREAS))
         .select(*keys, *cells, *named(**CONFUSION_METRICS), *_AREAS)
     )
 
 
+def exact_areas(predictions: DataFrame, keys: Sequence[str], sliced: bool = True) -> DataFrame:
+    """The size of both classes, ROC AUC and average precision, for groups with both classes."""
+    areas = threshold_counts(predictions, keys, sliced).groupBy(*keys).agg(*named(**_CLASS_SIZES, **_AREAS))
+    return areas.where(_HAS_BOTH_CLASSES)
+
+
 def estimate_areas(predictions: DataFrame, keys: Sequence[str], roc_error: float, pr_error: float) -> DataFrame:
-    """ROC AUC and average precision within the given errors, for groups with both classes.
+    """What ``exact_areas`` gives, with ROC AUC and average precision within the given errors.
 
     Probabilities are counted in a fixed grid of log-odds bins instead of being sorted. The order inside
     a bin is unknown, which bounds how far off each estimate can be. The rare group whose probabilities
@@ -70,8 +82,7 @@ def estimate_areas(predictions: DataFrame, keys: Sequence[str], roc_error: float
         *named(**_CLASS_COUNTS, unordered="int(min(y_proba) < max(y_proba))")
     )
     # The grid bounds the rows of a group here, so a plain window is safe.
-    from_top = Window.partitionBy(*keys).orderBy(F.desc("bin_no")).rowsBetween(Window.unboundedPreceding, 0)
-    running = bins.withColumns({f"{count}_running": F.sum(count).over(from_top) for count in _CLASS_COUNTS})
+    running = bins.withColumns(window_totals(keys, [F.desc("bin_no")], list(_CLASS_COUNTS)))
 
     best_precision = "try_divide(pos_running, pos_running + neg_running - neg)"
     worst_precision = "(pos_running - pos + 1) / (pos_running - pos + 1 + neg_running)"
@@ -79,15 +90,12 @@ def estimate_areas(predictions: DataFrame, keys: Sequence[str], roc_error: float
         f"sum(unordered * (pos / 2) * neg) < {literal(roc_error)} * {_N_PAIRS} AND "
         f"sum(unordered * pos * ({best_precision} - {worst_precision})) < {literal(pr_error)} * sum(pos)"
     )
-    results = named(n_positive="sum(pos)", n_negative="sum(neg)", **_AREAS)
-    estimates = checkpointed(
-        running.groupBy(*keys).agg(*results, *named(close=close_enough)).where("n_positive > 0 AND n_negative > 0")
-    )
+    results = named(**_CLASS_SIZES, **_AREAS, close=close_enough)
+    estimates = checkpointed(running.groupBy(*keys).agg(*results).where(_HAS_BOTH_CLASSES))
     close, crowded = estimates.where("close").drop("close"), estimates.where("NOT close").select(*keys)
     if crowded.isEmpty():
         return close
-    exact = threshold_counts(predictions.join(crowded, list(keys), "left_semi"), keys)
-    return close.unionByName(exact.groupBy(*keys).agg(*results))
+    return close.unionByName(exact_areas(predictions.join(crowded, list(keys), "left_semi"), keys))
 
 
 def evaluate_regressors(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ def with_running_totals(
     """
     # Range bounds are sampled anew by every action, so the slices are fixed before they are read twice.
     sliced = checkpointed(df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    n_slices, within_slice = sliced.rdd.getNumPartitions(), _sums([*keys, _SLICE], order, amounts)
+    n_slices, within_slice = sliced.rdd.getNumPartitions(), window_totals([*keys, _SLICE], order, amounts)
     if n_slices <= 1:
         return sliced.withColumns(within_slice).drop(_SLICE)
 
@@ -34,7 +34,7 @@ def with_running_totals(
     place = F.struct(*keys, _SLICE)
     # Only a slice's first and last group can continue in another slice: at most two rows per slice.
     spanning = (
-        pieces.withColumns(_sums(keys, [_SLICE], amounts))
+        pieces.withColumns(window_totals(keys, [_SLICE], amounts))
         .withColumn("_n_slices", F.count("*").over(Window.partitionBy(*keys)))
         .where("_n_slices > 1")
         .select(place.alias("_place"), *named(_elsewhere=struct(**elsewhere)))
@@ -46,7 +46,8 @@ def with_running_totals(
     )
 
 
-def _sums(keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]) -> dict[str, Column]:
+def window_totals(keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]) -> dict[str, Column]:
+    """The same columns from a plain window, for groups that are known to fit in a task."""
     ordered = Window.partitionBy(*keys).orderBy(*order)
     frames = {
         "running": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),

@@ -1,11 +1,14 @@
 """How good past runs were, judged by the test predictions that they stored.
 
 Repeated predictions count once and unusable ones are ignored. One run may hold a large share of all
-predictions, so nothing here sorts or collects a run in a single task.
+predictions; such a run is never sorted or collected in a single task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.experiments import CLASSIFICATION
@@ -26,9 +29,11 @@ from cohortlens.operators.evaluation import (
     estimate_areas,
     evaluate_classifiers,
     evaluate_regressors,
+    exact_areas,
     threshold_counts,
 )
 from cohortlens.operators.ordering import with_running_totals
+from cohortlens.operators.skew import by_group_size
 from cohortlens.plans.runs import finished_runs, of_latest_run
 from cohortlens.schema import CATEGORIES, ENGINEERED_FEATURES, ORIGINAL_FEATURES
 from cohortlens.sources.tables import read_predictions, read_table
@@ -36,12 +41,19 @@ from cohortlens.sources.tables import read_predictions, read_table
 ROC_AUC_ERROR = 0.005
 PR_AUC_ERROR = 0.01
 
+_RANKABLE = f"y_true IN (0, 1) AND {USABLE_PROBABILITY}"
+_RANKED_COLUMNS = ("y_true", "y_proba")
+
+
+def classifier_metrics(spark: SparkSession, data_dir: str, usable: str) -> DataFrame:
+    """Confusion counts and seven metrics of each run's ``usable`` rows. Bad probabilities enter neither area."""
+    columns = ("y_true", "y_pred", f"IF({USABLE_PROBABILITY}, y_proba, NULL) AS y_proba")
+    return _per_run(spark, data_dir, usable, columns, evaluate_classifiers)
+
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and all seven metrics of every classification run, exactly."""
-    usable = f"{KNOWN_CLASSES} AND {USABLE_PROBABILITY}"
-    predictions = read_predictions(spark, data_dir, "class_predictions", "y_true", "y_pred", "y_proba", where=usable)
-    return evaluate_classifiers(predictions, ["run_id"])
+    return classifier_metrics(spark, data_dir, f"{KNOWN_CLASSES} AND {USABLE_PROBABILITY}")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +63,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each run's ROC and precision-recall curves: one per distinct probability, none thinned out."""
-    return threshold_counts(_probabilities(spark, data_dir), ["run_id"]).select(
+    return _per_run(spark, data_dir, _RANKABLE, _RANKED_COLUMNS, threshold_counts).select(
         "run_id",
         *named(
             threshold="y_proba",
@@ -67,7 +79,7 @@ def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's probability cut with the highest class-1 F1, the highest cut among equals, beside the default's F1."""
     cuts = (
-        threshold_counts(_probabilities(spark, data_dir), ["run_id"])
+        _per_run(spark, data_dir, _RANKABLE, _RANKED_COLUMNS, threshold_counts)
         .where("pos_total > 0")
         .select("*", *named(tp="pos_running", fp="neg_running", fn="pos_total - pos_running"))
     )
@@ -86,15 +98,16 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC AUC within 0.005 and average precision within 0.01, without sorting each run's probabilities."""
-    return estimate_areas(_probabilities(spark, data_dir), ["run_id"], ROC_AUC_ERROR, PR_AUC_ERROR)
+    """ROC AUC within 0.005 and average precision within 0.01. Runs too large to sort cheaply are binned instead."""
+    binned = partial(estimate_areas, roc_error=ROC_AUC_ERROR, pr_error=PR_AUC_ERROR)
+    return _per_run(spark, data_dir, _RANKABLE, _RANKED_COLUMNS, exact_areas, for_hot_runs=binned)
 
 
 def classification_metrics_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's metrics for female and male students, and for those whose gender or record is unknown."""
     genders = read_table(spark, data_dir, "students").select("student_id", "gender")
     grouped = (
-        _predicted_classes(spark, data_dir)
+        read_predictions(spark, data_dir, "class_predictions", "y_true", "y_pred", where=KNOWN_CLASSES)
         .join(genders, "student_id", "left")
         .select("*", *named(gender_group=choice_or("gender", CATEGORIES["gender"], "Unknown")))
     )
@@ -202,13 +215,25 @@ def holdout_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _predicted_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_predictions(spark, data_dir, "class_predictions", "y_true", "y_pred", where=KNOWN_CLASSES)
+def _per_run(
+    spark: SparkSession,
+    data_dir: str,
+    usable: str,
+    columns: Sequence[str],
+    evaluate: Callable[..., DataFrame],
+    for_hot_runs: Callable[..., DataFrame] | None = None,
+) -> DataFrame:
+    """Apply an operator that orders each run's class predictions. Ordinary runs take a single shuffle in all."""
 
+    def each_once(rows: DataFrame) -> DataFrame:
+        return rows.where(usable).selectExpr("run_id", "student_id", *columns).distinct()
 
-def _probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable = f"y_true IN (0, 1) AND {USABLE_PROBABILITY}"
-    return read_predictions(spark, data_dir, "class_predictions", "y_true", "y_proba", where=usable)
+    return by_group_size(
+        read_table(spark, data_dir, "class_predictions"),
+        "run_id",
+        ordinary=lambda rows: evaluate(each_once(rows), ["run_id"], sliced=False),
+        hot=lambda rows: (for_hot_runs or evaluate)(each_once(rows), ["run_id"]),
+    )
 
 
 def _salary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

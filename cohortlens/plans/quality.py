@@ -98,7 +98,7 @@ def request_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             {
                 "column_name": literal(name),
                 "training_mean": f"avg({name})",
-                "training_std": f"stddev_pop({name})",
+                "training_std": f"IF(min({name}) = max({name}), 0D, stddev_pop({name}))",
                 "spread": spread_of(name),
             }
             for name in NUMERIC_INPUTS

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.experiments import CLASSIFICATION, EXPERIMENTS, N_FOLDS
 from cohortlens.functions.csv_fields import is_decimal
 from cohortlens.functions.sql import named, one_of
-from cohortlens.functions.validity import finite
+from cohortlens.functions.validity import is_finite
 from cohortlens.ml.spaces import FULL_GRIDS, NARROWINGS, UNLIMITED_DEPTHS
 from cohortlens.operators.ordering import first_by
 from cohortlens.session import small_table
@@ -19,24 +19,9 @@ SEARCH_KEY = ("run_id", "search_stage")
 SCORE_DECIMALS = 9
 CANDIDATES_PER_CHUNK = 100_000
 
-_SORTED_SUM = " + ".join(f"sorted_scores[{fold}]" for fold in range(N_FOLDS))
-_COMPLETE = "mean_score IS NOT NULL"
-
-
-def _scored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored candidates with their ``mean_score`` and its rounded ``score``; null unless every fold has a score."""
-    return (
-        read_table(spark, data_dir, "search_candidates")
-        .select("*", *named(sorted_scores=f"IF(size(fold_scores) = {N_FOLDS}, sort_array(fold_scores), NULL)"))
-        .select("*", *named(mean_score=finite(f"({_SORTED_SUM}) / {N_FOLDS}")))
-        .select("*", *named(score=f"round(mean_score, {SCORE_DECIMALS})"))
-    )
-
-
-def _winners(candidates: DataFrame) -> DataFrame:
-    """The complete candidate with the highest score of each search; ties go to the lowest number."""
-    complete = candidates.where(_COMPLETE).select(*SEARCH_KEY, "candidate_no", "params", "mean_score", "score")
-    return first_by(complete, SEARCH_KEY, ["-score", "candidate_no"])
+_FOLD_SUM = " + ".join(f"get({{scores}}, {fold})" for fold in range(N_FOLDS))
+# A sum is finite only if every fold has a finite score.
+_COMPLETE = f"size(fold_scores) = {N_FOLDS} AND {is_finite(_FOLD_SUM.format(scores='fold_scores'))}"
 
 
 def search_winners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,5 +128,21 @@ def hyperparameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _scored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored candidates with their ``mean_score``, the same in any order of folds, and its rounded ``score``."""
+    return (
+        read_table(spark, data_dir, "search_candidates")
+        .select("*", *named(sorted_scores="sort_array(fold_scores)"))
+        .select("*", *named(mean_score=f"({_FOLD_SUM.format(scores='sorted_scores')}) / {N_FOLDS}"))
+        .select("*", *named(score=f"round(mean_score, {SCORE_DECIMALS})"))
+    )
+
+
+def _winners(candidates: DataFrame) -> DataFrame:
+    """The complete candidate with the highest score of each search; ties go to the lowest number."""
+    complete = candidates.where(_COMPLETE).select(*SEARCH_KEY, "candidate_no", "params", "mean_score", "score")
+    return first_by(complete, SEARCH_KEY, ["-score", "candidate_no"])
+
+
 def _grid_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_candidates(spark, data_dir).where("search_stage = 'grid'")

@@ -94,6 +94,11 @@ def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(df) if n_bytes <= BROADCAST_BYTES else df
 
 
+def keys_to_broadcast(df: DataFrame, key: str) -> DataFrame | None:
+    """The distinct values of a 64-bit key, marked for broadcast, or None if ``df`` has too many rows for that."""
+    return F.broadcast(df.select(key).distinct()) if df.count() * BYTES_PER_KEY <= BROADCAST_BYTES else None
+
+
 def across_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of a few small files over all cores ahead of costly row work. Large scans are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.experiments import CLASSIFICATION
 from cohortlens.functions.labels import choice_or, fixed_band, predicted_status
@@ -15,7 +14,7 @@ from cohortlens.ml.scoring import ServedModels
 from cohortlens.operators.asof import join_next_event
 from cohortlens.operators.ordering import first_by
 from cohortlens.plans.serving import served_model
-from cohortlens.session import BROADCAST_BYTES, BYTES_PER_KEY, cached, in_parallel, output_folder
+from cohortlens.session import cached, in_parallel, keys_to_broadcast, output_folder
 from cohortlens.sources.store import Table
 from cohortlens.sources.tables import table_path
 from cohortlens.streaming.runner import CATCH_UP, Pace
@@ -120,12 +119,11 @@ def request_outcome_stream(
 def _related(history: DataFrame, new: DataFrame) -> DataFrame:
     """Narrow the history to the times that the new rows can reach and, if these are few enough, to their students."""
     time, reach = "unix_micros(coalesce(submitted_at, changed_at))", OUTCOME_WITHIN_HOURS * MICROS_PER_HOUR
-    n_rows, first, last = new.selectExpr("count(*)", f"min({time}) - {reach}", f"max({time}) + {reach}").first()
+    first, last = new.selectExpr(f"min({time}) - {reach}", f"max({time}) + {reach}").first()
     in_reach = f"BETWEEN timestamp_micros({literal(first)}) AND timestamp_micros({literal(last)})"
     nearby = history.where(f"submitted_at {in_reach} OR changed_at {in_reach}")
-    if n_rows * BYTES_PER_KEY > BROADCAST_BYTES:
-        return nearby
-    return nearby.join(F.broadcast(new.select("student_id").distinct()), "student_id", "left_semi")
+    mentioned = keys_to_broadcast(new, "student_id")
+    return nearby if mentioned is None else nearby.join(mentioned, "student_id", "left_semi")
 
 
 def _next_outcomes(asking: DataFrame, answering: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ from cohortlens.schema import TABLE_SCHEMAS
 from cohortlens.session import unless_set
 from cohortlens.sources.store import Table
 
+BYTES_PER_CORE = 256 * 2**20
+# By default Spark skips a file that arrives with a modification time a week behind the others.
+ANY_AGE = "36500d"
+
 # For a session that doesn't choose otherwise. State that is never evicted must not live on the heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,8 +37,11 @@ class Pace:
     every: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream
-        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+        """Batches are always bounded, so that a long backlog is worked off in steps that a stop can't undo."""
+        reader = spark.readStream.option("maxFileAge", ANY_AGE)
+        if self.files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
     def table(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         """A table's files as a stream, with its declared schema."""

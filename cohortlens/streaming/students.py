@@ -37,10 +37,8 @@ _TOTALS_KEY = {"campus_id": "campus_id", "magnitude": "floor(log10(abs(salary))
 def csv_ingest_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``delivered_students``, each student's last delivered record, from a stream of whole files' lines."""
-    lines = pace.table(spark, data_dir, "student_csv_lines")
-    # Headers always pass: a file that is delivered again, with more lines, needs its header again.
-    unseen = lines.where("line_no > 1").dropDuplicates(list(LINE_KEY)).union(lines.where("line_no = 1"))
+    """Keep ``delivered_students``, each student's last delivered record, from a stream of CSV lines."""
+    unseen = pace.table(spark, data_dir, "student_csv_lines").dropDuplicates(list(LINE_KEY))
     return _keep_delivered_students(unseen, lambda batch: batch, output_folder(spark, output_dir), pace)
 
 
@@ -55,15 +53,27 @@ def _keep_delivered_students(
     spark = stream.sparkSession
     students = Table(spark, f"{output_dir}/delivered_students", merge=_last_delivery)
     quarantine = Table(spark, f"{output_dir}/delivered_quarantine")
+    headers = Table(spark, f"{output_dir}/delivered_headers")
+
+    def with_earlier_lines(new: DataFrame) -> DataFrame:
+        """A file may be cut across batches: add its stored header, or the lines that have been waiting for it."""
+        if not headers.exists():
+            return new
+        known = headers.read().join(new.select("file_id").distinct(), "file_id", "left_semi")
+        waiting = quarantine.read().where("reason = 'no_header'").join(new.where("line_no = 1"), "file_id", "left_semi")
+        return new.unionByName(known).unionByName(waiting.drop("reason"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(as_lines(batch)) as lines, cached(parse_lines(lines, file_headers(lines))) as parsed:
-            records = _last_delivery(parsed.where("reason IS NULL").selectExpr("*", "1L AS n_lines"))
-            in_parallel(
-                spark,
-                lambda: students.append(records, batch_id),
-                lambda: quarantine.append(rejected_lines(parsed), batch_id),
-            )
+        with cached(as_lines(batch)) as new:
+            lines = with_earlier_lines(new)
+            with cached(parse_lines(lines, file_headers(lines))) as parsed:
+                records = _last_delivery(parsed.where("reason IS NULL").selectExpr("*", "1L AS n_lines"))
+                in_parallel(
+                    spark,
+                    lambda: students.append(records, batch_id),
+                    lambda: quarantine.append(rejected_lines(parsed), batch_id),
+                )
+            headers.append(new.where("line_no = 1"), batch_id)
 
     delivered = pace.keep_table(stream, students, load)
     return delivered.select("student_id", *LINE_KEY, "n_lines", *INPUT_NAMES, *OUTCOME_NAMES)

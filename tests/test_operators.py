@@ -15,6 +15,7 @@ from cohortlens.operators.asof import join_next_event
 from cohortlens.operators.correlation import correlations
 from cohortlens.operators.encoding import column_kinds
 from cohortlens.operators.ordering import with_running_totals
+from cohortlens.operators.skew import hot_keys
 from cohortlens.operators.splits import holdout_quotas, split_and_fold
 from cohortlens.operators.statistics import exact_quantiles, histogram, modes
 from cohortlens.session import small_table, unless_set
@@ -38,6 +39,12 @@ def test_running_totals_spread_a_hot_group_over_tasks(spark, as_if_large):
     assert max(Counter(row[-1] for row in found).values()) < len(rows) / 4
 
 
+def test_only_groups_beyond_a_tasks_share_count_as_hot(spark):
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key")
+    assert hot_keys(rows, "key") == [-1]
+    assert hot_keys(rows.limit(900), "key") == []
+
+
 def test_quantiles_interpolate_like_numpy(spark, as_if_large):
     rng = np.random.default_rng(0)
     groups = dict(enumerate([rng.normal(size=1_001), rng.integers(3, size=400) * 1.0, [7.0], [1.0, 2.0]]))

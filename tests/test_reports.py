@@ -8,6 +8,7 @@ import pytest
 
 from cohortlens import session
 from cohortlens.functions.labels import label_or_code
+from cohortlens.jobs.students import student_upsert
 from cohortlens.plans import evaluation, features, overview, quality, serving
 from cohortlens.session import small_table
 from tests import tables
@@ -105,7 +106,7 @@ def test_identical_students_of_whom_none_is_placed(spark, data, query):
     assert_matches_sql(query(spark, folder), query, folder)
 
 
-@pytest.mark.parametrize("query", [features.category_one_hot, quality.csv_load_report])
+@pytest.mark.parametrize("query", [features.category_one_hot, quality.csv_load_report, student_upsert])
 def test_sides_too_large_to_broadcast_are_shuffled(spark, odd_dir, as_if_large, monkeypatch, query):
     monkeypatch.setattr(session, "BROADCAST_BYTES", 0)
     assert_matches_sql(query(spark, odd_dir), query, odd_dir)
@@ -122,3 +123,8 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir, capsys):
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<cgpa:double,technical_skill_score:double,placement_status:int>" in plan
     assert "LessThanOrEqual(cgpa,10.0)" in plan
+
+
+def test_ordinary_runs_are_evaluated_with_a_single_shuffle(spark, small_dir, capsys):
+    evaluation.classification_metrics(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

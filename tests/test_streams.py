@@ -1,5 +1,7 @@
 """Streams give the same result however their input is cut into batches, and wherever they are stopped."""
 
+import os
+
 import pytest
 
 from cohortlens.ml.model_store import ModelNotFoundError
@@ -27,8 +29,8 @@ DAILY_REQUESTS = """
 
 
 def delivery(tables: dict[str, list[dict]], names: list[str], part: int) -> dict[str, list[dict]]:
-    """A third of each named table. CSV files stay whole."""
-    return {name: [row for at, row in enumerate(tables[name]) if row.get("file_id", at) % 3 == part] for name in names}
+    """A third of each named table. The cut goes right through CSV files."""
+    return {name: tables[name][part::3] for name in names}
 
 
 @pytest.mark.parametrize(
@@ -38,7 +40,7 @@ def delivery(tables: dict[str, list[dict]], names: list[str], part: int) -> dict
         (request_outcome_stream, ["prediction_requests", "student_updates"], ["request_outcomes", "request_history"]),
         (running_metrics_stream, ["class_predictions"], ["running_metrics"]),
         (best_runs_stream, ["run_metrics"], ["best_runs", "run_scores"]),
-        (csv_ingest_stream, ["student_csv_lines"], ["delivered_quarantine", "delivered_students"]),
+        (csv_ingest_stream, ["student_csv_lines"], ["delivered_headers", "delivered_students"]),
         (overview_cards_stream, ["student_updates"], ["updated_records", "campus_cards"]),
     ],
 )
@@ -101,8 +103,10 @@ def test_a_watched_folder_keeps_the_last_delivered_record(spark, tmp_path, out):
     (inbox / "first.csv").write_text("student_id,cgpa,gender\n1,6,Male\n2,7,Male\n")
     watch_csv_folder(spark, str(inbox), out)
     (inbox / "second.csv").write_text("cgpa,student_id\n8,1\n9,1\n")
+    (inbox / "old.csv").write_text("student_id,cgpa\n2,5\n")
+    os.utime(inbox / "old.csv", (86_400, 86_400))
     kept = watch_csv_folder(spark, str(inbox), out).select("student_id", "n_lines", "cgpa", "gender")
-    assert_same_rows(rows_of(kept), [(1, 3, 9.0, None), (2, 1, 7.0, "Male")])
+    assert_same_rows(rows_of(kept), [(1, 3, 9.0, None), (2, 2, 7.0, "Male")])
 
 
 def test_scoring_does_not_start_without_models(spark, data, out):

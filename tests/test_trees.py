@@ -17,6 +17,7 @@ from cohortlens.ml.training import cross_validate, fit_models
 from cohortlens.ml.trees import Binned, Sample, TreeLimits, grow
 from cohortlens.schema import ORIGINAL_FEATURES, TABLE_SCHEMAS
 from cohortlens.session import small_table
+from cohortlens.sources.tables import read_table
 from tests.comparing import rows_of
 from tests.tables import random_students
 
@@ -96,6 +97,26 @@ def test_every_leaf_of_a_forest_is_the_weighted_mean_of_all_rows_that_reach_it(s
         assert sums.n.min() >= 4
 
 
+FEW_ROWS = pytest.mark.xfail(reason="With 1,200 training rows, choosing splits on half of them costs about 0.03 of R2")
+
+
+@pytest.mark.parametrize(
+    ("experiment", "score", "folder"),
+    [
+        (CLASSIFICATION, "roc_auc", "medium_dir"),
+        (REGRESSION, "r2", "large_dir"),
+        pytest.param(REGRESSION, "r2", "medium_dir", marks=FEW_ROWS),
+    ],
+)
+def test_a_forest_shaped_on_blocks_is_about_as_good_as_mllibs(spark, request, experiment, score, folder):
+    cohort = Cohort.split(read_table(spark, request.getfixturevalue(folder), "students"), experiment)
+    fit = Fit(FOREST, ORIGINAL_FEATURES, {"n_estimators": 40, "max_depth": 6})
+    with cohort.training_blocks([ORIGINAL_FEATURES]) as blocks:
+        models = {"blocks": fit_models(blocks, [fit])[0], "mllib": cohort.train(fit)}
+    scores = dict(rows_of(cohort.test_metrics(models).select("model_key", score)))
+    assert scores["blocks"] > scores["mllib"] - 0.02
+
+
 def test_fold_scores_equal_those_of_models_fitted_one_by_one(students):
     cohort = Cohort.split(students, REGRESSION)
     candidates = [Fit(GBT_LEAF, ORIGINAL_FEATURES, {"n_estimators": n, "subsample": 0.8}) for n in (8, 30)]
