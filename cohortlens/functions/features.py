@@ -16,6 +16,7 @@ _SKILL_TOTAL = f"({_TECH} + {_SOFT})"
 _AVG_SKILL = f"({_SKILL_TOTAL} / 2)"
 _AVG_ACADEMIC = f"(({_SSC} + {_HSC} + {_DEGREE} + {_CGPA} * 10) / 4)"
 
+# The ten derived features as the models learn them.
 TRAINING_FORMULAS = {
     "improvement_degree": f"{_DEGREE} - {_HSC}",
     "improvement_cgpa": f"{_CGPA} * 10 - {_DEGREE}",

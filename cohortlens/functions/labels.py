@@ -8,6 +8,7 @@ from cohortlens.functions.sql import case, literal, one_of
 
 PLACEMENT_LABELS = {0: "Not Placed", 1: "Placed"}
 DECISION_THRESHOLD = 0.5
+# The limits of the fixed salary bands, in lakh per year.
 MEDIUM_SALARY_FROM = 5
 HIGH_SALARY_FROM = 9
 

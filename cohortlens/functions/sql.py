@@ -25,7 +25,8 @@ def literal(value: str | float | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would replace ${...} by a setting or an environment variable even inside quotes.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
     return f"double('{float(value)!r}')" if isinstance(value, float) else str(value)
 
 

@@ -10,6 +10,7 @@ from cohortlens.functions.validity import INPUT_FAULTS, IS_VALID, VALID
 from cohortlens.schema import INPUT_NAMES
 from cohortlens.session import cached, in_parallel, output_folder
 from cohortlens.sources.csv_exports import (
+    DELIVERY_ORDER,
     EXPECTED_NAMES,
     LINE_KEY,
     file_headers,
@@ -30,7 +31,7 @@ def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     students, quarantine = Table(spark, f"{output_dir}/students"), Table(spark, f"{output_dir}/quarantine")
     with cached(parse_lines(lines, file_headers(lines))) as parsed:
         enriched = named(is_valid=IS_VALID, **TRAINING_FORMULAS)
-        typed = parsed.where("reason IS NULL").select(*LINE_KEY, *EXPECTED_NAMES, *enriched)
+        typed = parsed.where("reason IS NULL").select(*DELIVERY_ORDER, *EXPECTED_NAMES, *enriched)
         in_parallel(
             spark,
             lambda: students.append_new(typed, LINE_KEY),
@@ -47,7 +48,7 @@ def ingest_csv_folder(spark: SparkSession, csv_path: str, output_dir: str) -> Da
 def student_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered CSV lines into the typed student table, and return its rows without the derived features."""
     lines = read_table(spark, data_dir, "student_csv_lines")
-    return ingest_lines(lines, output_folder(spark, output_dir)).drop(*TRAINING_FORMULAS)
+    return ingest_lines(lines, output_folder(spark, output_dir)).drop("delivered_at", *TRAINING_FORMULAS)
 
 
 def quarantine_requests(requests: DataFrame, output_dir: str) -> Table:

@@ -13,6 +13,7 @@ from cohortlens.schema import FEATURE_SETS, INDICATORS
 
 Settings = Mapping[str, Any]
 
+# Every setting of each model, with the value that an untuned model has.
 _BOOSTING = {
     "n_estimators": 100,
     "subsample": 1.0,

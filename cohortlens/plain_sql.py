@@ -16,12 +16,12 @@ _DEFINITIONS = Path(__file__).parent / "functions" / "definitions"
 
 def exists(query: Callable) -> bool:
     """Whether SQL states this query's result. It can't for samples, estimates and trained models."""
-    return _path(query).is_file()
+    return _path(query, query.__name__).is_file()
 
 
-def of(query: Callable) -> str:
-    """The query's statement, ready to run over views that are named like the input tables."""
-    return expanded(_path(query).read_text("utf-8"))
+def of(query: Callable, name: str | None = None) -> str:
+    """The query's statement, or another beside it, ready to run over views that are named like the input tables."""
+    return expanded(_path(query, name or query.__name__).read_text("utf-8"))
 
 
 def expanded(statement: str) -> str:
@@ -29,5 +29,5 @@ def expanded(statement: str) -> str:
     return re.sub(r"\$(\w+)", lambda match: expanded((_DEFINITIONS / f"{match[1]}.sql").read_text("utf-8")), statement)
 
 
-def _path(query: Callable) -> Path:
-    return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+def _path(query: Callable, name: str) -> Path:
+    return Path(inspect.getfile(query)).parent / "sql" / f"{name}.sql"

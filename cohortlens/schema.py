@@ -17,6 +17,7 @@ class Field:
     fallback: str | float | None = None
 
 
+# The fields of the prediction form, in its order, with their inclusive ranges.
 INPUTS = (
     Field("gender", "string", choices=("Female", "Male"), fallback="Male"),
     Field("ssc_percentage", "double", 0, 100, fallback=70.0),

@@ -12,13 +12,19 @@ from cohortlens.functions.validity import HAS_STATUS, finite
 from cohortlens.operators.ordering import newest
 from cohortlens.schema import INPUT_NAMES, OUTCOME_NAMES, UPDATE_VERSION
 from cohortlens.session import BYTES_PER_KEY, broadcast_if_small, cached, in_parallel, output_folder
-from cohortlens.sources.csv_exports import LINE_KEY, file_headers, number_lines, parse_lines, rejected_lines, scan_text
+from cohortlens.sources.csv_exports import (
+    DELIVERY_ORDER,
+    LINE_KEY,
+    file_headers,
+    number_lines,
+    parse_lines,
+    rejected_lines,
+    scan_text,
+)
 from cohortlens.sources.store import Table
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming.runner import CATCH_UP, Pace
 
-_DELIVERY_ORDER = ("delivered_at", *LINE_KEY)
-
 _CARD_RECORD = f"struct(campus_id, placement_status, {finite('salary_package_lpa')} AS salary) AS record"
 # What one student adds to a campus's totals.
 _CONTRIBUTIONS = {
@@ -80,7 +86,7 @@ def _keep_delivered_students(
 
 
 def _last_delivery(records: DataFrame) -> DataFrame:
-    order, values = ", ".join(_DELIVERY_ORDER), ", ".join((*INPUT_NAMES, *OUTCOME_NAMES))
+    order, values = ", ".join(DELIVERY_ORDER), ", ".join((*INPUT_NAMES, *OUTCOME_NAMES))
     merged = named(n_lines="sum(n_lines)", last=f"max_by(struct({order}, {values}), struct({order}))")
     return records.groupBy("student_id").agg(*merged).select("student_id", "n_lines", "last.*")
 

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.functions.sql import literal
 from cohortlens.operators.asof import join_next_event
 from cohortlens.operators.correlation import correlations
 from cohortlens.operators.encoding import column_kinds
@@ -59,6 +60,11 @@ def test_mode_ties_go_to_the_first_text_and_nulls_never_win(spark):
     assert rows_of(modes(small_table(spark, rows, "text string"), ["text"])) == [("text", "a")]
 
 
+def test_any_text_or_number_survives_as_a_constant(spark):
+    values = ("it's", "back\\slash\\", "${env:HOME}", "100%_\n\x00😀", "", 0.1 + 0.2, -INF, 5e-324, -(2**63), None)
+    assert rows_of(spark.range(1).selectExpr(*map(literal, values))) == [values]
+
+
 def test_equal_values_make_one_bin(spark):
     values = small_table(spark, [{"x": x} for x in (4.0, 4.0, NAN, None)], "x double")
     assert rows_of(histogram(values, "x", 30)) == [(0, 4.0, 4.0, 2)]

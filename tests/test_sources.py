@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from cohortlens.jobs.ingest import ingest_csv_folder
 from cohortlens.ml import model_store
 from cohortlens.ml.model_store import ModelNotFoundError, load_model, load_models, save_models
 from cohortlens.ml.scoring import outputs_by_model
@@ -82,6 +83,14 @@ def test_a_csv_dataset_needs_no_ids_and_reports_unreadable_lines(spark, tmp_path
     assert_same_rows(rows_of(readable), [(row["cgpa"], row["gender"], row["backlogs"]) for row in students])
 
 
+def test_a_student_delivered_twice_is_one_record_in_the_files_and_in_the_loaded_table(spark, tmp_path, out):
+    path = tmp_path / "intake.csv"
+    path.write_text("student_id,cgpa\n1,6\n2,7\n1,8\n")
+    ingest_csv_folder(spark, str(path), out)
+    for dataset in (str(path), f"{out}/students"):
+        assert_same_rows(rows_of(read_students(spark, dataset).select("student_id", "cgpa")), [(1, 8.0), (2, 7.0)])
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_models_score_the_same_after_saving_and_loading(spark, request, data, out, folder):
     models = load_models(spark, table_path(request.getfixturevalue(folder), "saved_models"))

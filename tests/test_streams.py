@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cohortlens import plain_sql
 from cohortlens.ml.model_store import ModelNotFoundError
 from cohortlens.plans.quality import csv_load_report
 from cohortlens.sources.store import Table
@@ -15,18 +16,6 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_s
 from tests.stopping import stopped_before_committing
 from tests.tables import metric, odd_tables, request, run, student, update
 
-DAILY_REQUESTS = """
-    SELECT
-        make_timestamp(epoch_us(submitted_at))::DATE AS request_day,
-        if(prediction_task IN ('Classification', 'Regression'), prediction_task, 'Other') AS task_group,
-        count(*),
-        count(*) FILTER (NOT $is_valid),
-        count(*) FILTER (epoch_us(received_at) - epoch_us(submitted_at) > 3600e6),
-        count(DISTINCT student_id)
-    FROM (SELECT DISTINCT * FROM prediction_requests WHERE submitted_at IS NOT NULL)
-    GROUP BY request_day, task_group
-"""
-
 
 def delivery(tables: dict[str, list[dict]], names: list[str], part: int) -> dict[str, list[dict]]:
     """A third of each named table. The cut goes right through CSV files."""
@@ -65,7 +54,8 @@ def test_the_monitor_counts_each_request_once_across_a_stop(spark, data, odd_dir
     data(prediction_requests=tables["prediction_requests"])
     with stopped_before_committing("daily_requests"):
         request_monitor_stream(spark, folder, out)
-    assert_same_rows(rows_of(request_monitor_stream(spark, folder, out)), rows_of(run_sql(DAILY_REQUESTS, odd_dir)))
+    exact = run_sql(plain_sql.of(request_monitor_stream, "exact_daily_requests"), odd_dir)
+    assert_same_rows(rows_of(request_monitor_stream(spark, folder, out)), rows_of(exact))
 
 
 def test_the_monitor_estimates_many_students_closely(spark, data):
