@@ -1,5 +1,6 @@
 """Training, tuning and applying placement and salary models.
 
-Training rows are shuffled once into cached blocks of bounded size (``blocks``). Each pass over the blocks
-serves all candidates and folds of a search together, so tuning costs a few scans, not a few per fit.
+A single fit goes to MLlib if MLlib has the model (``mllib``). Otherwise, and for every search, the training rows
+are shuffled once into cached blocks of bounded size (``blocks``). Each pass over the blocks serves all candidates
+and folds together, so tuning costs a few scans, not hundreds per fit.
 """

@@ -23,6 +23,7 @@ Result = TypeVar("Result")
 
 MAX_BLOCK_ROWS = 65_536
 BLOCKS_PER_TASK = 32
+MAX_LANES = 32
 MERGE_FAN_IN = 32
 MAX_COLLECTED_BYTES = 256 * 2**20
 
@@ -124,7 +125,7 @@ class Blocks:
         self._features = [*dict.fromkeys(name for key in feature_sets for name in FEATURE_SETS[key]), *INDICATORS]
 
         cores = self.spark.sparkContext.defaultParallelism
-        self._n_lanes = max(1, cores // self.n_blocks)
+        self._n_lanes = max(1, min(cores // self.n_blocks, MAX_LANES))
         self._n_tasks = max(min(self.n_blocks * self._n_lanes, cores), math.ceil(self.n_blocks / BLOCKS_PER_TASK))
         first_slot = f"int(pmod(xxhash64('block', {SEED}, student_id), {self.n_blocks})) * {self._n_lanes}"
         self._slots = (

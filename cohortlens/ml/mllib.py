@@ -25,7 +25,10 @@ from cohortlens.operators.encoding import Preprocessing
 from cohortlens.session import output_folder
 
 # Every task of a forest ships a histogram for every open node, so tasks are few and large.
-ROWS_PER_TASK = 4_000_000
+MIN_ROWS_PER_TASK = 400
+MAX_ROWS_PER_TASK = 4_000_000
+# With the default of 256 MB of histograms per task, a forest on all features overflows a small executor.
+HISTOGRAM_MB_PER_TASK = 32
 MAX_DEPTH = 30
 # MLlib stops when one iteration gains this share of ``tol``; its iterations are small steps.
 TOLERANCE_SHARE = 1e-2
@@ -73,6 +76,7 @@ def fit_random_forest(students: DataFrame, class_sizes: Mapping[int, int], fit:
         maxDepth=fit["max_depth"],
         minInstancesPerNode=fit["min_samples_leaf"],
         featureSubsetStrategy=per_split,
+        maxMemoryInMB=HISTOGRAM_MB_PER_TASK,
         seed=fit["random_state"],
     )
     vector = array(map(feature_value, fit.features))
@@ -104,7 +108,8 @@ def fit_random_forest(students: DataFrame, class_sizes: Mapping[int, int], fit:
 def _training_rows(students: DataFrame, class_sizes: Mapping[int, int], vector: str, balanced: bool) -> DataFrame:
     """Label, weight and features, in a layout that follows from the ids so that MLlib samples repeatably."""
     n_rows = sum(class_sizes.values())
-    n_tasks = max(students.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+    cores = students.sparkSession.sparkContext.defaultParallelism
+    n_tasks = math.ceil(n_rows / min(max(n_rows // cores + 1, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK))
     weights = case("target", {label: literal(n_rows / (2 * size)) for label, size in class_sizes.items()})
     return (
         students.select("student_id", *named(label="double(target)", weight=weights if balanced else "1D", x=vector))

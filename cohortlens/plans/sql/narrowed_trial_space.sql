@@ -1,22 +1,22 @@
 WITH
-won AS (
-    SELECT run_id, model_name, unnest(params, recursive := true)
-    FROM $winning_candidates JOIN tracked_runs USING (run_id)
-    WHERE search_stage = 'grid' AND experiment = 'classification_experiment'
-),
+won AS (SELECT run_id, unnest(params, recursive := true) FROM $winning_candidates WHERE search_stage = 'grid'),
 numbers AS (
-    SELECT
-        *,
+    SELECT DISTINCT
+        run_id,
+        param_name,
+        concat(model_name, '.', param_name) AS setting,
         CASE
-            WHEN param_name = 'max_depth' AND param_value IN ('None', '-1') THEN if(model_name = 'gbt_leaf', 8, 10)
+            WHEN setting = 'random_forest.max_depth' AND param_value IN ('None', '-1') THEN 10
+            WHEN setting = 'gbt_leaf.max_depth' AND param_value IN ('None', '-1') THEN 8
             WHEN regexp_full_match(param_value, '-?[0-9]+(\.[0-9]+)?') THEN param_value::DOUBLE
         END AS v
-    FROM won
+    FROM won JOIN tracked_runs USING (run_id)
+    WHERE experiment = 'classification_experiment'
 ),
 narrowed AS (
     SELECT
         *,
-        CASE model_name || '.' || param_name
+        CASE setting
             WHEN 'logistic_regression.C' THEN [greatest(v / 5, 0.0001), 5 * v, NULL]
             WHEN 'logistic_regression.tol' THEN [v / 10, 10 * v, NULL]
             WHEN 'random_forest.n_estimators' THEN [greatest(v - 100, 100), v + 100, 50]

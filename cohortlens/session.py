@@ -69,9 +69,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached while several actions read it."""
+    """Keep ``df`` cached while several actions read it, in no more partitions than its size calls for."""
+    with unless_set(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()
 

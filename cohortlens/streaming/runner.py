@@ -15,7 +15,8 @@ from cohortlens.schema import TABLE_SCHEMAS
 from cohortlens.session import unless_set
 from cohortlens.sources.store import Table
 
-BYTES_PER_CORE = 256 * 2**20
+BYTES_PER_TASK = 256 * 2**20
+MIN_CLUSTER_TASKS = 200
 # By default Spark skips a file that arrives with a modification time a week behind the others.
 ANY_AGE = "36500d"
 
@@ -41,7 +42,7 @@ class Pace:
         reader = spark.readStream.option("maxFileAge", ANY_AGE)
         if self.files_per_batch:
             return reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        return reader.option("maxBytesPerTrigger", BYTES_PER_TASK * _tasks_per_batch(spark))
 
     def table(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         """A table's files as a stream, with its declared schema."""
@@ -51,7 +52,7 @@ class Pace:
     def run(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
         """Start a stream and wait for its end."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with unless_set(spark, STATE_DEFAULTS):
+        with unless_set(spark, {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(_tasks_per_batch(spark))}):
             query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -82,3 +83,9 @@ class Pace:
 
 
 CATCH_UP = Pace()
+
+
+def _tasks_per_batch(spark: SparkSession) -> int:
+    """One per core. A stream keeps its number of state partitions for good, and a cluster may have yet to grow."""
+    context = spark.sparkContext
+    return max(context.defaultParallelism, 1 if context.master.startswith("local") else MIN_CLUSTER_TASKS)

@@ -13,7 +13,7 @@ from cohortlens.functions.sql import one_of
 from cohortlens.operators.evaluation import confusion_metrics
 from cohortlens.operators.ordering import newest, top_rows
 from cohortlens.plans.runs import ENTRY_VERSION, HAS_METRIC_VALUE, RUN_ORDER, TEST_SCORE_NAME, best_first, finished_runs
-from cohortlens.session import output_folder
+from cohortlens.session import keys_to_broadcast, output_folder
 from cohortlens.sources.store import Table
 from cohortlens.streaming.runner import CATCH_UP, Pace
 
@@ -41,7 +41,8 @@ def best_runs_stream(
 ) -> DataFrame:
     """Keep ``best_runs``: the three finished runs with the best current test score for each kind of model.
 
-    Every run's score is kept, not only the leaders', because a correction can bring any run back to the top.
+    A batch's runs usually compete with the leaders alone. Every run's score is kept all the same, because
+    correcting a leader can bring any run back to the top.
     """
     output_dir = output_folder(spark, output_dir)
     current = partial(newest, keys=["run_id", "metric_name"], version=ENTRY_VERSION)
@@ -50,8 +51,12 @@ def best_runs_stream(
     runs = finished_runs(spark, data_dir).where("model_name IS NOT NULL")
 
     def rank(entries: DataFrame, batch_id: int) -> None:
+        contenders = scores.append(current(entries), batch_id).read()
+        if leaders.exists() and entries.join(leaders.read(), "run_id", "left_semi").isEmpty():
+            mentioned = keys_to_broadcast(entries.select("run_id").union(leaders.read().select("run_id")), "run_id")
+            contenders = contenders if mentioned is None else contenders.join(mentioned, "run_id", "left_semi")
         scored = (
-            runs.join(scores.append(current(entries), batch_id).read(), "run_id")
+            runs.join(contenders, "run_id")
             .where(f"metric_name = {TEST_SCORE_NAME}")
             .withColumnRenamed("metric_value", "score")
         )

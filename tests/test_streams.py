@@ -73,6 +73,7 @@ def test_a_correction_brings_an_earlier_run_back_and_a_late_entry_does_not(spark
     assert leaders(*(metric(number, number, number / 10) for number in range(1, 5))) == [4, 3, 2]
     assert leaders(metric(5, 4, 0.0, hours=2)) == [3, 2, 1]
     assert leaders(metric(6, 4, 0.9, hours=1)) == [3, 2, 1]
+    assert leaders(metric(7, 4, 0.25, hours=3)) == [3, 4, 2]
 
 
 def test_correcting_an_absurd_salary_leaves_no_trace_and_an_emptied_campus_disappears(spark, data, out):

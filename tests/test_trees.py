@@ -5,9 +5,13 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from cohortlens.experiments import CLASSIFICATION, FOREST, GBT_LEAF, GBT_LEVEL, LOGISTIC, REGRESSION
 from cohortlens.functions.features import feature_value
+from cohortlens.functions.sql import array
 from cohortlens.ml import blocks as blocks_module
 from cohortlens.ml import training
 from cohortlens.ml.blocks import MAX_BLOCK_ROWS, count_blocks
@@ -117,6 +121,18 @@ def test_a_forest_shaped_on_blocks_is_about_as_good_as_mllibs(spark, request, ex
     assert scores["blocks"] > scores["mllib"] - 0.02
 
 
+def test_boosted_trees_shaped_on_blocks_are_about_as_good_as_mllibs(spark, medium_dir):
+    cohort = Cohort.split(read_table(spark, medium_dir, "students"), REGRESSION)
+    fit = Fit(GBT_LEVEL, ORIGINAL_FEATURES, {"n_estimators": 30, "max_depth": 3, "learning_rate": 0.2})
+    rows = cohort.rows.withColumn("features", array_to_vector(F.expr(array(map(feature_value, fit.features)))))
+    # MLlib's gradient of the squared error is twice the residual, so half the step makes the same model.
+    estimator = GBTRegressor(labelCol="target", maxIter=30, maxDepth=3, stepSize=0.1)
+    predicted = estimator.fit(rows.where("split_name = 'train'")).transform(rows.where("split_name = 'test'"))
+    y, *outputs = np.array(rows_of(predicted.select("target", cohort.train(fit).output(), "prediction"))).T
+    on_blocks, by_mllib = (1 - np.mean((output - y) ** 2) / y.var() for output in outputs)
+    assert on_blocks > by_mllib - 0.02
+
+
 def test_fold_scores_equal_those_of_models_fitted_one_by_one(students):
     cohort = Cohort.split(students, REGRESSION)
     candidates = [Fit(GBT_LEAF, ORIGINAL_FEATURES, {"n_estimators": n, "subsample": 0.8}) for n in (8, 30)]
