@@ -23,10 +23,11 @@ import numpy as np
 
 from cohortlens.experiments import FOREST, GBT_LEAF
 from cohortlens.ml.blocks import MAX_BLOCK_ROWS, Block, Blocks, View
+from cohortlens.ml.growing import Binned, Sample, TreeLimits, grow_by_leaf, grow_by_level
 from cohortlens.ml.models import TreeModel
 from cohortlens.ml.newton import sigmoid
 from cohortlens.ml.settings import Fit
-from cohortlens.ml.trees import VECTOR_LENGTH, Binned, Sample, TreeLimits, Trees, grow
+from cohortlens.ml.trees import VECTOR_LENGTH, Trees
 
 FIRST_BOOSTING_BATCH = 12.5
 MAX_FOREST_BATCH = 10
@@ -41,6 +42,7 @@ class _Batch(NamedTuple):
     limits: TreeLimits
     class_weights: tuple[float, float]
     seed: int
+    by_leaf: bool = False
     log_loss: bool = False
     intercept: float = 0.0
     learning_rate: float | None = None
@@ -142,6 +144,7 @@ def _blank_batch(blocks: Blocks, fit: Fit) -> _Batch:
         share = min(max(intercept * weights[1], 1e-12), 1 - 1e-12)
         intercept = math.log(share / (1 - share))
     return batch._replace(
+        by_leaf=fit.model_name == GBT_LEAF,
         log_loss=is_classifier,
         intercept=intercept,
         learning_rate=fit["learning_rate"],
@@ -166,7 +169,7 @@ def _shape_forest(block: Block, batch: _Batch, rng: np.random.Generator) -> Tree
         tree, row = np.nonzero(bootstraps)
         hessian = bootstraps[tree, row] * weight[row]
         sample = Sample(tree, row, np.array([hessian * y[row], hessian]))
-        shapes.append(grow(batch.binned(block), sample, n_trees, batch.limits, rng))
+        shapes.append(grow_by_level(batch.binned(block), sample, n_trees, batch.limits, rng))
     return Trees.concatenate(shapes)
 
 
@@ -179,7 +182,11 @@ def _shape_boosted(block: Block, batch: _Batch, rng: np.random.Generator) -> Tre
         gradient, hessian = batch.slopes(y, weight, score)
         terms = np.array([gradient[rows], hessian[rows]] if batch.log_loss else [gradient[rows]])
         binned = Binned(codes if len(features) == x.shape[1] else codes.T[features].T.copy(), edges[features])
-        tree = grow(binned, Sample(np.zeros_like(rows), rows, terms), 1, batch.limits, rng)
+        sample = Sample(np.zeros_like(rows), rows, terms)
+        if batch.by_leaf:
+            tree = grow_by_leaf(binned, sample, batch.limits)
+        else:
+            tree = grow_by_level(binned, sample, 1, batch.limits, rng)
         tree.feature[:] = features[tree.feature]
         leaf = next(tree.leaves(x))
         score += batch.leaf_values(_sum_by_leaf(leaf, gradient, hessian, len(tree.left)))[leaf]

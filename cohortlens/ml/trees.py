@@ -1,4 +1,4 @@
-"""What a task does with one block of rows: choose the splits of trees, and send rows down to their leaves."""
+"""Fitted decision trees, and how a task sends a batch of rows down them."""
 
 from __future__ import annotations
 
@@ -8,17 +8,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-N_BINS = 32
-MIN_GAIN = 1e-7
-MIN_LEAF_HESSIAN = 1e-3
 # Row-tree pairs handled per numpy call: enough to hide call overhead, few enough to stay in cache.
 VECTOR_LENGTH = 16_000
 # For small trees and many rows, testing all rows at every split is faster than following each row's path.
 MAX_NODES_TO_SWEEP = 400
 ROWS_PER_NODE_TO_SWEEP = 24
 
-_UP_TO_BIN = np.triu(np.ones((N_BINS, N_BINS)))
-
 
 class Trees(NamedTuple):
     """Decision trees as parallel node arrays.
@@ -80,163 +75,3 @@ class Trees(NamedTuple):
                     low, high = reached.pop(left[node]), reached.pop(left[node] + 1)
                     reached[node] = low ^ (low ^ high) * is_above(feature[node], threshold[node])
             yield np.array(leaves)[np.full(columns.shape[1], reached[root], np.intp)]
-
-
-class TreeLimits(NamedTuple):
-    """What a single tree may do. With ``stop_when_pure`` targets are 0 or 1, and a node of one class is a leaf."""
-
-    max_depth: int
-    max_leaves: int
-    min_rows_to_split: int = 2
-    min_rows_per_leaf: int = 1
-    features_per_split: int | None = None
-    stop_when_pure: bool = False
-    l1: float = 0.0
-    l2: float = 0.0
-
-    def leaf_value(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        """The value that minimises the penalised loss of a leaf with these sums."""
-        return np.copysign(self._shrunk(gradient), gradient) / np.maximum(hessian + self.l2, MIN_LEAF_HESSIAN)
-
-    def leaf_gain(self, sums: np.ndarray) -> np.ndarray:
-        """Twice the loss that a leaf saves."""
-        return self._shrunk(sums[0]) ** 2 / (sums[1] + (self.l2 + 1e-9))
-
-    def may_split(self, sums: np.ndarray) -> np.ndarray:
-        large = sums[-1] >= max(self.min_rows_to_split, 2 * self.min_rows_per_leaf)
-        return large & (sums[0] * (sums[1] - sums[0]) > MIN_GAIN) if self.stop_when_pure else large
-
-    def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(gradient) - self.l1, 0) if self.l1 else gradient
-
-
-class Binned(NamedTuple):
-    """Feature values replaced by the number of their quantile bin; ``edges`` are the upper bounds."""
-
-    codes: np.ndarray
-    edges: np.ndarray
-
-    @classmethod
-    def of(cls, x: np.ndarray) -> Binned:
-        codes, edges = np.empty(x.shape, np.uint8), np.full((x.shape[1], N_BINS), np.inf)
-        for column, ordered in enumerate(np.sort(x.T)):
-            steps = np.flatnonzero(ordered[1:] > ordered[:-1])
-            if len(steps) >= N_BINS:
-                nearest = steps.searchsorted(np.arange(1, N_BINS) * len(x) // N_BINS)
-                steps = np.unique(steps.take(nearest, mode="clip"))
-            edges[column, : len(steps)] = (ordered[steps] + ordered[steps + 1]) / 2
-            codes[:, column] = edges[column].searchsorted(x[:, column])
-        return cls(codes, edges)
-
-
-class Sample(NamedTuple):
-    """The rows that trees are grown from, each with its tree or open node.
-
-    ``terms`` has a row of gradients and, unless they are all 1, a row of Hessians. The *sums* of a node
-    are those of the terms followed by its number of rows, so the second is its Hessian either way.
-    """
-
-    node: np.ndarray
-    row: np.ndarray
-    terms: np.ndarray
-
-    def where(self, keep: np.ndarray) -> Sample:
-        kept = keep.nonzero()[0]
-        return Sample(self.node[kept], self.row[kept], self.terms.take(kept, axis=1, mode="wrap"))
-
-
-def grow(binned: Binned, sample: Sample, n_trees: int, limits: TreeLimits, rng: np.random.Generator) -> Trees:
-    """Grow ``n_trees`` trees side by side, one level at a time; leaf values are left at zero.
-
-    Under a leaf budget a split is worth the smallest gain on its path, which is the order in which
-    best-first growth reaches it, so only each tree's ``max_leaves - 1`` worthiest splits are kept.
-    """
-    n_features = binned.codes.shape[1]
-    node, tree, worth = np.arange(n_trees), np.arange(n_trees), np.full(n_trees, np.inf)
-    splits, n_nodes = np.empty((6, 0)), n_trees
-    tried, running = _running_sums(binned.codes, sample, n_trees, limits.features_per_split, rng)
-    for depth in range(1, limits.max_depth + 1):
-        gain, best, sides = _best_splits(running, limits)
-        opened = np.arange(len(node))
-        feature, code = best // N_BINS if tried is None else tried[opened, best // N_BINS], best % N_BINS
-        worth, left = np.minimum(worth, gain), n_nodes + 2 * opened
-        level = np.array([tree, worth, node, left, feature, binned.edges[feature, code]])
-        by_gain = (-gain).argsort(kind="stable")[: np.count_nonzero(gain > MIN_GAIN)]
-        splits = _worthiest(np.concatenate([splits, level[:, by_gain]], axis=1), limits.max_leaves - 1)
-        parents = (splits[3, splits[3] >= n_nodes].astype(np.intp) - n_nodes) // 2
-
-        # Children are numbered 2 * parent + side here. The smaller one of each pair is listed first.
-        smaller = 2 * parents + (sides[-1, 2 * parents] > sides[-1, 2 * parents + 1])
-        children = np.concatenate([smaller, smaller ^ 1])
-        stays_open = limits.may_split(sides)[children]
-        if depth == limits.max_depth or not stays_open.any():
-            break
-        goes_right = binned.codes.ravel()[sample.row * n_features + feature[sample.node]] > code[sample.node]
-        routed = sample._replace(node=2 * sample.node + goes_right)
-        children = children[stays_open]
-        sample = _rows_of(routed, children, 2 * len(node))
-        if tried is None and len(sample.row) > N_BINS * len(children):
-            # The larger child's sums are its parent's less the smaller child's, so most rows aren't visited.
-            _, counted = _running_sums(binned.codes, _rows_of(routed, smaller, 2 * len(node)), len(smaller), None, rng)
-            running = np.concatenate([counted, running.take(parents, axis=1) - counted], axis=1).compress(stays_open, 1)
-        else:
-            tried, running = _running_sums(binned.codes, sample, len(children), limits.features_per_split, rng)
-        node, n_nodes = n_nodes + children, n_nodes + 2 * len(node)
-        tree, worth = tree[children // 2], worth[children // 2]
-    return _assemble(n_trees, *splits[2:5].astype(np.intp), splits[5])
-
-
-def _rows_of(sample: Sample, nodes: np.ndarray, n_nodes: int) -> Sample:
-    """The rows of the listed nodes, which are renumbered in that order."""
-    number = np.full(n_nodes, -1)
-    number[nodes] = np.arange(len(nodes))
-    node = number[sample.node]
-    return Sample(node, sample.row, sample.terms).where(node >= 0)
-
-
-def _running_sums(
-    codes: np.ndarray, sample: Sample, n_open: int, n_tried: int | None, rng: np.random.Generator
-) -> tuple[np.ndarray | None, np.ndarray]:
-    """The features that each node tries (None for all), and its sums up to each bin of each of them."""
-    if n_tried is None:
-        tried, bins = None, codes.take(sample.row, axis=0)
-    else:
-        tried = rng.random((n_open, codes.shape[1])).argsort(axis=1)[:, :n_tried].copy()
-        bins = codes.ravel()[tried.take(sample.node, axis=0).ravel() + (sample.row * codes.shape[1]).repeat(n_tried)]
-    width = n_tried or codes.shape[1]
-    size = n_open * width * N_BINS
-    cells = np.arange(0, size, N_BINS).reshape(n_open, width).take(sample.node, axis=0).ravel()
-    cells += bins.ravel()
-    running = np.empty((len(sample.terms) + 1, n_open * width, N_BINS))
-    for sums, weights in zip(running, [*(term.repeat(width) for term in sample.terms), None]):
-        np.matmul(np.bincount(cells, weights, size).reshape(-1, N_BINS), _UP_TO_BIN, out=sums)
-    return tried, running.reshape(len(running), n_open, -1)
-
-
-def _best_splits(running: np.ndarray, limits: TreeLimits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's best split: its gain, its place in ``running``, and the sums of its left and right side."""
-    totals = running[:, :, -1]
-    beyond = totals[:, :, None] - running
-    gains = limits.leaf_gain(running) + limits.leaf_gain(beyond)
-    gains *= np.minimum(running[-1], beyond[-1]) >= limits.min_rows_per_leaf
-    nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
-    sides = np.empty((len(running), 2 * len(nodes)))
-    sides[:, ::2], sides[:, 1::2] = running[:, nodes, best], beyond[:, nodes, best]
-    return (gains[nodes, best] - limits.leaf_gain(totals)) * limits.may_split(totals), best, sides
-
-
-def _worthiest(splits: np.ndarray, per_tree: int) -> np.ndarray:
-    if splits.shape[1] <= per_tree:
-        return splits
-    splits = splits.take(np.lexsort((-splits[1], splits[0])), axis=1)
-    return splits.compress(np.arange(splits.shape[1]) - splits[0].searchsorted(splits[0]) < per_tree, axis=1)
-
-
-def _assemble(n_trees: int, node: np.ndarray, left: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> Trees:
-    """Number the roots and the children of the kept splits without gaps."""
-    kept = np.sort(np.concatenate([np.arange(n_trees), left, left + 1]))
-    size, inner = len(kept), kept.searchsorted(node)
-    numbers = np.arange(size, dtype=np.int32)
-    trees = Trees(numbers[:n_trees].copy(), np.zeros(size, np.int16), np.full(size, np.inf), numbers, np.zeros(size))
-    trees.feature[inner], trees.threshold[inner], trees.left[inner] = feature, threshold, kept.searchsorted(left)
-    return trees

@@ -159,6 +159,13 @@ def test_scoring_stops_before_writing_if_a_model_is_absent(spark, data, out):
     assert not Path(out).exists()
 
 
+def test_a_stopped_first_handover_leaves_nothing_to_serve(spark, odd_dir, out):
+    with stopped_before_committing("serving"):
+        ServedModels.load(spark, table_path(odd_dir, "saved_models")).publish(spark, f"{out}/serving")
+    with pytest.raises(ModelNotFoundError):
+        ServedModels.load(spark, f"{out}/serving")
+
+
 def test_retrained_models_serve_accurate_scores_and_survive_a_stopped_handover(spark, medium_dir, odd_dir, out):
     scores = scoring.train_publish_score_job(spark, medium_dir, out).toPandas()
     asked = pd.read_parquet(table_path(medium_dir, "prediction_requests"), columns=["request_id", "student_id"])

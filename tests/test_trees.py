@@ -16,9 +16,9 @@ from cohortlens.ml import blocks as blocks_module
 from cohortlens.ml import training
 from cohortlens.ml.blocks import MAX_BLOCK_ROWS, count_blocks
 from cohortlens.ml.cohorts import Cohort
+from cohortlens.ml.growing import Binned, Sample, TreeLimits, grow_by_leaf, grow_by_level
 from cohortlens.ml.settings import Fit
 from cohortlens.ml.training import cross_validate, fit_models
-from cohortlens.ml.trees import Binned, Sample, TreeLimits, grow
 from cohortlens.schema import ORIGINAL_FEATURES, TABLE_SCHEMAS
 from cohortlens.session import small_table
 from cohortlens.sources.tables import read_table
@@ -26,8 +26,8 @@ from tests.comparing import rows_of
 from tests.tables import random_students
 
 
-def leaves_by_brute_force(codes, gradient, hessian, limits: TreeLimits) -> set[frozenset]:
-    """Grow one tree best split first, trying every split of every leaf, and return its leaves' rows."""
+def leaves_by_brute_force(codes, gradient, hessian, limits: TreeLimits, by_level: bool) -> set[frozenset]:
+    """Grow one tree a split at a time, trying every split of every leaf, and return its leaves' rows."""
 
     def score(rows) -> float:
         return max(abs(gradient[rows].sum()) - limits.l1, 0) ** 2 / (hessian[rows].sum() + limits.l2)
@@ -42,9 +42,10 @@ def leaves_by_brute_force(codes, gradient, hessian, limits: TreeLimits) -> set[f
             for left, right in ((rows[column <= code], rows[column > code]) for code in np.unique(column))
             if min(len(left), len(right)) >= limits.min_rows_per_leaf
         ]
-        gain, at, *sides = max(options, key=lambda option: option[0], default=(0, None))
-        if gain < 1e-7:
+        gainful = [option for option in options if option[0] > 1e-7]
+        if not gainful:
             break
+        _, at, *sides = max(gainful, key=lambda option: (-leaves[option[1]][0] * by_level, option[0]))
         depth, _ = leaves.pop(at)
         leaves += [(depth + 1, side) for side in sides]
     return {frozenset(rows) for _, rows in leaves}
@@ -60,17 +61,18 @@ def leaves_by_brute_force(codes, gradient, hessian, limits: TreeLimits) -> set[f
         TreeLimits(max_depth=5, max_leaves=1),
     ],
 )
-def test_a_tree_equals_the_one_grown_by_brute_force(limits):
+@pytest.mark.parametrize("by_level", [False, True])
+def test_a_tree_equals_the_one_grown_by_brute_force(limits, by_level):
     rng = np.random.default_rng(0)
     x = np.column_stack([rng.normal(size=(600, 2)), rng.integers(4, size=600), np.ones(600)])
     gradient, hessian = np.sin(2 * x[:, 0]) * x[:, 2] + rng.normal(size=600), rng.uniform(0.5, 1.5, 600)
-    binned = Binned.of(x)
-    tree = grow(binned, Sample(np.zeros(600, int), np.arange(600), np.array([gradient, hessian])), 1, limits, rng)
+    binned, sample = Binned.of(x), Sample(np.zeros(600, int), np.arange(600), np.array([gradient, hessian]))
+    tree = grow_by_level(binned, sample, 1, limits, rng) if by_level else grow_by_leaf(binned, sample, limits)
 
     reached = next(tree.leaves(np.tile(x, (10, 1))))[:600]
     assert reached.tolist() == [next(tree.leaves(row[None]))[0] for row in x]
     grown = {frozenset(np.flatnonzero(reached == leaf)) for leaf in np.unique(reached)}
-    assert grown == leaves_by_brute_force(binned.codes, gradient, hessian, limits)
+    assert grown == leaves_by_brute_force(binned.codes, gradient, hessian, limits, by_level)
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 10**4, 10**7, 10**12])
