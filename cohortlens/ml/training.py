@@ -58,8 +58,8 @@ def _waves(blocks: Blocks, fits: Sequence[Fit]) -> Iterator[list[dict[int, Fit]]
     for at, fit in enumerate(fits):
         groups.setdefault((fit.family, fit.left_out), {})[at] = fit
     wave, n_nodes = [], 0
-    # Boosted models go last and so mostly together: they are small, and it is they that take many scans.
-    for group in sorted(groups.values(), key=lambda group: _longest(group).model_name != FOREST):
+    # Forests go last. That keeps the other models, which are small and take many scans, together in one wave.
+    for group in sorted(groups.values(), key=lambda group: _longest(group).model_name == FOREST):
         longest = _longest(group)
         size = 0 if longest.model_name == LOGISTIC else max_nodes(blocks, longest)
         if wave and n_nodes + size > MAX_NODES_PER_WAVE:
