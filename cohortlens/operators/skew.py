@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortlens.functions.sql import one_of
+from cohortlens.functions.sql import named, one_of
+from cohortlens.session import BROADCAST_BYTES, BYTES_PER_KEY
 
 MIN_HOT_ROWS = 50_000
+MIN_ROWS_PER_SALT = 64
+SALT = "_salt"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -31,3 +35,49 @@ def by_group_size(rows: DataFrame, key: str, ordinary: Transform, hot: Transform
         return ordinary(rows.repartition(key))
     is_hot = one_of(key, keys)
     return ordinary(rows.where(f"NOT {is_hot}").repartition(key)).unionByName(hot(rows.where(is_hot)))
+
+
+def with_salts(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join a ``SALT`` that deals the rows of frequent keys out over many tasks.
+
+    A row's salt is a hash of ``spread_by``, so a retried task deals alike. ``lookup`` is repeated once per salt.
+    Two keys per shuffle partition are salted, the most frequent ones; any other key holds less than half a
+    task's share. ``counts`` saves a scan if the ``count`` of rows per key is already known.
+    """
+    spark = rows.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frequent = (
+        (rows.groupBy(key).count() if counts is None else counts)
+        .where(f"count > {MIN_ROWS_PER_SALT}")
+        .orderBy(F.desc("count"))
+        .limit(2 * n_tasks)
+        .select(named(_hot=f"xxhash64({key})", _n_salts=f"least(ceil(count / {MIN_ROWS_PER_SALT}), {4 * n_tasks})"))
+    )
+    salts = F.broadcast(spark.createDataFrame(frequent.toArrow()))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(salts, F.expr(f"xxhash64({key}) = _hot"), "left")
+        return marked.withColumn(SALT, F.expr(salt)).drop(*salts.columns)
+
+    return (
+        salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_n_salts, 1))"),
+        salted(lookup, "explode(sequence(0L, coalesce(_n_salts, 1) - 1))"),
+    )
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join by shuffle in which no key of ``rows`` overloads a task."""
+    rows, lookup = with_salts(rows, lookup, key, spread_by, counts)
+    return rows.join(lookup, [key, SALT], how).drop(SALT)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Measure ``lookup`` and broadcast it if it is small; otherwise do a ``salted_join``. It is read twice."""
+    n_bytes = lookup.selectExpr(f"sum(octet_length(to_json(struct(*))) + {BYTES_PER_KEY})").first()[0] or 0
+    if n_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, spread_by, how)
