@@ -1,4 +1,4 @@
-"""The students that a task learns from: their target, their split, their blocks and their test metrics."""
+"""The students that a task learns from: their target, their split, their models and their test metrics."""
 
 from __future__ import annotations
 
@@ -14,11 +14,11 @@ from cohortlens.functions.labels import predicted_status
 from cohortlens.functions.sql import named
 from cohortlens.functions.validity import HAS_SALARY, HAS_STATUS, INPUT_FAULTS, VALID
 from cohortlens.ml import mllib
-from cohortlens.ml.blocks import Blocks
 from cohortlens.ml.models import Model
 from cohortlens.ml.scoring import outputs_by_model
 from cohortlens.ml.settings import Fit
 from cohortlens.ml.training import fit_models
+from cohortlens.ml.training_set import TrainingSet
 from cohortlens.operators.evaluation import evaluate_classifiers, evaluate_regressors
 from cohortlens.operators.splits import split_and_fold
 from cohortlens.schema import INPUT_NAMES
@@ -94,19 +94,23 @@ class Cohort:
     def training_rows(self) -> DataFrame:
         return self.rows.where("split_name = 'train'")
 
-    def training_blocks(self, feature_sets: Sequence[str]) -> Blocks:
-        """Blocks of the training rows. Test rows aren't in them, so they can't influence any fit."""
-        return Blocks(self.training_rows, self.n_train, self.experiment.task, feature_sets)
+    def training_set(self, feature_sets: Sequence[str]) -> TrainingSet:
+        """The training rows as cached vectors. Test rows aren't among them, so they can't influence any fit."""
+        return TrainingSet(self.training_rows, self.n_train, self.experiment.task, feature_sets)
 
     def train(self, fit: Fit) -> Model:
-        """Fit one model on the training rows, with MLlib if it has the model."""
+        """Fit one model on all training rows with MLlib.
+
+        There are two exceptions. MLlib refuses rows that lack a class, for which the model is a constant. And its l1
+        solver needs thousands of scans when features are linearly dependent, as the derived ones are.
+        """
         self.experiment.require_models(fit.model_name)
-        if mllib.has_model(fit) and self.has_every_class:
-            if fit.model_name == LOGISTIC:
-                return mllib.fit_logistic_regression(self.training_rows, self.class_sizes, fit)
-            return mllib.fit_random_forest(self.training_rows, self.class_sizes, fit, self.experiment.task)
-        with self.training_blocks([fit.feature_set]) as blocks:
-            return fit_models(blocks, [fit])[0]
+        if self.has_every_class and fit.model_name != LOGISTIC:
+            return mllib.fit_trees(self.training_rows, self.class_sizes, fit, self.experiment.task)
+        if self.has_every_class and fit["penalty"] == "l2":
+            return mllib.fit_logistic_regression(self.training_rows, self.class_sizes, fit)
+        with self.training_set([fit.feature_set]) as data:
+            return fit_models(data, [fit])[0]
 
     def test_metrics(self, models: Mapping[str, Model]) -> DataFrame:
         """One row of metrics per ``model_key``, from one pass over the test rows."""

@@ -1,217 +1,231 @@
-"""Random forests and boosted trees for many settings and folds at once, in a few scans of the blocks.
+"""Random forests and boosted trees for all candidates and folds of a search at once, each on all its rows.
 
-Choosing every split from all rows takes one scan per tree level, thousands per boosted model. Trees are
-therefore added in batches, each by two Spark jobs:
-
-1. *Shape.* A block, which is a uniform sample of the rows, chooses the batch's splits. Blocks take turns.
-2. *Leaves.* Every block sends its rows down those trees, and the summed gradients of all rows set the
-   leaf values.
-
-A forest's batches are independent and share one scan. Boosting batches follow one another and double in
-length, so 100 trees take four scans and 500 take seven. A row minimum per leaf is met within the shaping
-block, and so in the whole.
+MLlib runs one Spark job per tree level and fit, about 90,000 for a five-trial search of the salary models. Here a
+single job sums the histograms of the next level of every fit. If the rows make just one block there is nothing to
+sum between tasks, so each fit gets a copy of the block and a task of its own. Both plans give the same trees.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import pairwise, zip_longest
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
-from cohortlens.experiments import FOREST, GBT_LEAF
-from cohortlens.ml.blocks import MAX_BLOCK_ROWS, Block, Blocks, View
-from cohortlens.ml.growing import Binned, Sample, TreeLimits, grow_by_leaf, grow_by_level
-from cohortlens.ml.models import TreeModel
-from cohortlens.ml.newton import sigmoid
+from cohortlens.experiments import CLASSIFICATION, FOREST, GBT_LEAF
+from cohortlens.ml.growing import FOREST_TREES_AT_ONCE, NODES_AT_ONCE, Level, Recipe, Sample, grow
+from cohortlens.ml.models import TreeModel, score_terms
 from cohortlens.ml.settings import Fit
-from cohortlens.ml.trees import VECTOR_LENGTH, Trees
+from cohortlens.ml.training_set import Block, TrainingSet, View, array_sum, to_lists, to_matrix
+from cohortlens.ml.trees import MAX_MODEL_NODES, Trees
+from cohortlens.session import checkpointed
 
-FIRST_BOOSTING_BATCH = 12.5
-MAX_FOREST_BATCH = 10
-MAX_LEAF_STEP = 10.0
-SMALL_BLOCK_ROWS = 2_500
+# Each row's scores are checkpointed after so many boosting rounds, so a scan walks only the trees since then.
+ROUNDS_PER_CHECKPOINT = 10
 
+_BINNED = "fit_no int, draw array<bigint>, fold_no array<int>, target array<double>, codes binary"
+_TREES = "fit_no int, roots array<int>, feature array<int>, threshold array<double>, left array<int>, value array<double>"
 
-class _Batch(NamedTuple):
-    """Some trees to add to one model, with all that a task needs to shape them and fit their leaves."""
 
+class _Problem(NamedTuple):
+    fit: Fit
+    task: str
     view: View
-    limits: TreeLimits
-    class_weights: tuple[float, float]
-    seed: int
-    by_leaf: bool = False
-    log_loss: bool = False
-    intercept: float = 0.0
-    learning_rate: float | None = None
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    number: int = 0
-    n_trees: int = 0
-    earlier: tuple[Trees, ...] = ()
-    shapes: Trees | None = None
-
-    def start(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """A block's features, targets and row weights, and the scores that the earlier trees give."""
-        x, y = block.training(self.view)
-        score = sum((trees.total(x) for trees in self.earlier), np.full(len(y), self.intercept))
-        return x, y, np.where(y == 1, self.class_weights[1], self.class_weights[0]), score
-
-    def binned(self, block: Block) -> Binned:
-        return block.shared(self.view, "binned", lambda: Binned.of(block.training(self.view)[0]))
-
-    def slopes(self, y: np.ndarray, weight: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The negated gradient and the Hessian of each row's loss."""
-        if not self.log_loss:
-            return weight * (y - score), weight
-        p = sigmoid(score)
-        return weight * (y - p), weight * p * (1 - p)
-
-    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        values = self.limits.leaf_value(*sums)
-        if self.learning_rate is None:
-            return values
-        return self.learning_rate * values.clip(-MAX_LEAF_STEP, MAX_LEAF_STEP)
-
-
-def fit_ensembles(blocks: Blocks, fits: Sequence[Fit]) -> list[TreeModel]:
-    """Train forests and boosted trees side by side. The caller bounds their total size with ``max_nodes``."""
-    blanks = [_blank_batch(blocks, fit) for fit in fits]
-    grown: list[list[Trees]] = [[] for _ in fits]
-    for scan in zip_longest(*(_schedule(blocks, fit) for fit in fits), fillvalue=()):
-        owners = [at for at, numbered in enumerate(scan) for _ in numbered]
-        batches = [
-            blanks[at]._replace(number=number, n_trees=n_trees, earlier=tuple(grown[at]))
-            for at, numbered in enumerate(scan)
-            for number, n_trees in numbered
-        ]
-        turns = [fits[at].first_turn + batch.number for at, batch in zip(owners, batches)]
-        shapes = blocks.on_one_block(_shape, batches, turns)
-        batches = [batch._replace(shapes=Trees(*shape)) for batch, shape in zip(batches, shapes)]
-        for at, batch, sums in zip(owners, batches, blocks.on_all_blocks(_leaf_sums, batches)):
-            grown[at].append(batch.shapes._replace(value=batch.leaf_values(sums)))
-    return [
-        TreeModel(blocks.task, fit.model_name, fit.feature_set, fit.features, blank.intercept, Trees.concatenate(parts))
-        for fit, blank, parts in zip(fits, blanks, grown)
-    ]
-
-
-def max_nodes(blocks: Blocks, fit: Fit) -> int:
-    """The most nodes that a fit's model can have; bounded whatever the number of rows."""
-    limits = _limits(blocks.task, fit)
-    by_rows = math.ceil(blocks.n_rows / blocks.n_blocks / limits.min_rows_per_leaf)
-    return 2 * fit["n_estimators"] * max(1, min(limits.max_leaves, 2 ** min(limits.max_depth, 30), by_rows))
-
-
-def _schedule(blocks: Blocks, fit: Fit) -> list[list[tuple[int, int]]]:
-    """The number and length of the batches in each scan. A longer model only adds to a shorter one's trees."""
-    n_trees = fit["n_estimators"]
-    if fit.model_name == FOREST:
-        length = max(1, min(MAX_FOREST_BATCH, 100 // blocks.n_blocks))
-        return [[(number, length) for number in range(math.ceil(n_trees / length))]]
-    ends = [0]
-    while ends[-1] < n_trees:
-        ends.append(min(n_trees, int(FIRST_BOOSTING_BATCH * 2 ** (len(ends) - 1))))
-    return [[(number, end - start)] for number, (start, end) in enumerate(pairwise(ends))]
-
-
-def _limits(task: str, fit: Fit) -> TreeLimits:
-    depth = MAX_BLOCK_ROWS if fit["max_depth"] in (None, -1) else fit["max_depth"]
-    if fit.model_name == FOREST:
-        is_classifier = task == "classification"
-        rule = {"sqrt": math.sqrt, "log2": math.log2, "auto": math.sqrt if is_classifier else None}
-        shrink = rule.get(fit["max_features"])
-        per_split = int(shrink(len(fit.features))) if shrink else None
-        per_leaf = max(1, fit["min_samples_leaf"])
-        return TreeLimits(depth, fit["max_leaf_nodes"], fit["min_samples_split"], per_leaf, per_split, is_classifier)
-    limits = TreeLimits(depth, MAX_BLOCK_ROWS, l1=fit["reg_alpha"], l2=fit["reg_lambda"])
-    if fit.model_name == GBT_LEAF:
-        return limits._replace(max_leaves=fit["num_leaves"], min_rows_per_leaf=max(1, fit["min_child_samples"]))
-    return limits
-
-
-def _blank_batch(blocks: Blocks, fit: Fit) -> _Batch:
-    view = blocks.view(fit.features, fit.left_out)
-    moments, is_classifier = blocks.moments(view), blocks.task == "classification"
-    weights = moments.class_weights(is_classifier and fit.balanced)
-    batch = _Batch(view, _limits(blocks.task, fit), weights, fit["random_state"])
+    edges: np.ndarray
+    recipe: Recipe
+
+    def codes(self, block: Block) -> np.ndarray:
+        """The bin numbers of a block's rows, a feature per row."""
+        columns = zip(self.edges, self.view.columns)
+        return np.array([edges.searchsorted(block.values[:, column]) for edges, column in columns], np.uint8)
+
+    def model(self, trees: Trees, binned: bool = False) -> TreeModel:
+        """The model of the grown trees, for feature values or for their bin numbers."""
+        if not binned:
+            bins = np.minimum(trees.threshold, self.recipe.n_bins - 1).astype(int)
+            trees = trees._replace(threshold=self.edges[trees.feature, bins])
+        names = self.task, self.fit.model_name, self.fit.feature_set, self.fit.features
+        return TreeModel(*names, self.recipe.intercept, trees).first_trees(self.recipe.n_trees)
+
+
+def fit_ensembles(data: TrainingSet, fits: Sequence[Fit]) -> list[TreeModel]:
+    """Train forests and boosted trees side by side."""
+    models = {}
+    for wave in _waves(data, fits):
+        grown = _grow_together(data.rows, wave) if data.n_blocks != 1 else _grow_apart(data.rows, wave)
+        models |= {at: problem.model(grown[at]) for at, problem in wave.items()}
+    return [models[at] for at in range(len(fits))]
+
+
+def validate_ensembles(data: TrainingSet, fits: Sequence[Fit], lengths: Sequence[Sequence[int]]) -> list[np.ndarray]:
+    """For each fit, the ``score_terms`` on its left-out fold when it is cut to each of its numbers of trees."""
+
+    def terms(at: int, model: TreeModel, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.concatenate([score_terms(model.first_trees(n_trees), x, y) for n_trees in lengths[at]])
+
+    sums = {}
+    if data.n_blocks != 1:
+        for wave in _waves(data, fits):
+            models = {at: wave[at].model(trees) for at, trees in _grow_together(data.rows, wave).items()}
+            sums |= data.sums(lambda rows: ((at, terms(at, models[at], *rows.part(wave[at].view, True))) for at in wave))
+    elif fits:
+        problems = {at: _problem(data, fit) for at, fit in enumerate(fits)}
+
+        def validate(rows: pa.Table) -> pa.Table:
+            at = rows["fit_no"][0].as_py()
+            trees, codes, y = _grow_in_task(problems[at], rows)
+            return pa.table({"fit_no": [at], "terms": [terms(at, problems[at].model(trees, binned=True), codes, y)]})
+
+        sums = dict(_copies(data.rows, problems).applyInArrow(validate, "fit_no bigint, terms array<double>").collect())
+    return [np.reshape(sums.get(at, np.zeros(2 * len(own))), (-1, 2)) for at, own in enumerate(lengths)]
+
+
+def _problem(data: TrainingSet, fit: Fit) -> _Problem:
+    view, n_features = data.view(fit.features, fit.left_out), len(fit.features)
+    moments, is_classifier = data.moments(view), data.task == CLASSIFICATION.task
+    weights = moments.class_weights(fit.balanced) if is_classifier else None
     if fit.model_name == FOREST:
-        return batch
-    intercept = float(moments.mean[-1])
-    if is_classifier:
-        share = min(max(intercept * weights[1], 1e-12), 1 - 1e-12)
-        intercept = math.log(share / (1 - share))
-    return batch._replace(
-        by_leaf=fit.model_name == GBT_LEAF,
-        log_loss=is_classifier,
-        intercept=intercept,
-        learning_rate=fit["learning_rate"],
-        row_share=fit["subsample"],
-        feature_share=fit["colsample_bytree"],
+        shrink = {"sqrt": math.sqrt, "log2": math.log2, "all": int}[fit.features_per_split(data.task)]
+        limits = {"min_rows_to_split": fit["min_samples_split"], "n_tried": int(shrink(n_features))}
+    else:
+        intercept = float(moments.mean[-1])
+        if is_classifier:
+            share = min(max(intercept * weights[1], 1e-12), 1 - 1e-12)
+            intercept = math.log(share / (1 - share))
+        limits = {
+            "n_tried": min(max(1, round(n_features * fit["colsample_bytree"])), n_features),
+            "max_leaves": fit["num_leaves"] if fit.model_name == GBT_LEAF else None,
+            "l1": fit["reg_alpha"],
+            "l2": fit["reg_lambda"],
+            "learning_rate": fit["learning_rate"],
+            "row_share": fit["subsample"],
+            "intercept": intercept,
+        }
+    recipe = Recipe(
+        n_trees=fit["n_estimators"],
+        n_features=n_features,
+        n_bins=fit["max_bins"],
+        max_depth=fit.max_depth,
+        min_rows_per_leaf=fit.min_rows_per_leaf,
+        class_weights=weights,
+        seed=fit["random_state"],
+        **limits,
     )
-
-
-def _shape(block: Block, batch: _Batch) -> tuple:
-    shape_trees = _shape_forest if batch.learning_rate is None else _shape_boosted
-    return tuple(shape_trees(block, batch, np.random.default_rng([batch.seed, batch.number])))
-
-
-def _shape_forest(block: Block, batch: _Batch, rng: np.random.Generator) -> Trees:
-    x, y, weight, _ = batch.start(block)
-    width = batch.limits.features_per_split or x.shape[1]
-    at_once, shapes = max(1, 4 * VECTOR_LENGTH // max(1, len(y) * width)), []
-    for first in range(0, batch.n_trees, at_once):
-        n_trees = min(at_once, batch.n_trees - first)
-        # A small block can't spare the third of its rows that a plain bootstrap leaves out, so it is reweighted.
-        bootstraps = (rng.exponential if len(y) < SMALL_BLOCK_ROWS else rng.poisson)(1.0, (n_trees, len(y)))
-        tree, row = np.nonzero(bootstraps)
-        hessian = bootstraps[tree, row] * weight[row]
-        sample = Sample(tree, row, np.array([hessian * y[row], hessian]))
-        shapes.append(grow_by_level(batch.binned(block), sample, n_trees, batch.limits, rng))
-    return Trees.concatenate(shapes)
-
-
-def _shape_boosted(block: Block, batch: _Batch, rng: np.random.Generator) -> Trees:
-    x, y, weight, score = batch.start(block)
-    codes, edges = batch.binned(block)
-    shapes = []
-    for _ in range(batch.n_trees):
-        rows, features = _share_of(len(y), batch.row_share, rng), _share_of(x.shape[1], batch.feature_share, rng)
-        gradient, hessian = batch.slopes(y, weight, score)
-        terms = np.array([gradient[rows], hessian[rows]] if batch.log_loss else [gradient[rows]])
-        binned = Binned(codes if len(features) == x.shape[1] else codes.T[features].T.copy(), edges[features])
-        sample = Sample(np.zeros_like(rows), rows, terms)
-        if batch.by_leaf:
-            tree = grow_by_leaf(binned, sample, batch.limits)
-        else:
-            tree = grow_by_level(binned, sample, 1, batch.limits, rng)
-        tree.feature[:] = features[tree.feature]
-        leaf = next(tree.leaves(x))
-        score += batch.leaf_values(_sum_by_leaf(leaf, gradient, hessian, len(tree.left)))[leaf]
-        shapes.append(tree)
-    return Trees.concatenate(shapes)
-
-
-def _share_of(n: int, share: float, rng: np.random.Generator) -> np.ndarray:
-    return np.arange(n) if share >= 1 else np.sort(rng.permutation(n)[: max(1, round(n * share))])
-
-
-def _leaf_sums(block: Block, batch: _Batch) -> np.ndarray:
-    """Each leaf's gradient and Hessian sums. Within a boosting batch, a block follows its own leaf values."""
-    x, y, weight, score = batch.start(block)
-    totals = np.zeros((2, len(batch.shapes.left)))
-    slopes = batch.slopes(y, weight, score)
-    for root, leaf in zip(batch.shapes.roots, batch.shapes.leaves(x)):
-        leaf -= root
-        sums = _sum_by_leaf(leaf, *slopes, 1)
-        totals[:, root : root + sums.shape[1]] += sums
-        if batch.learning_rate is not None:
-            score += batch.leaf_values(sums)[leaf]
-            slopes = batch.slopes(y, weight, score)
-    return totals
-
-
-def _sum_by_leaf(leaf: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, n_nodes: int) -> np.ndarray:
-    return np.array([np.bincount(leaf, gradient, n_nodes), np.bincount(leaf, hessian, n_nodes)])
+    return _Problem(fit, data.task, view, data.bin_edges(view, recipe.n_bins), recipe)
+
+
+def _waves(data: TrainingSet, fits: Sequence[Fit]) -> Iterator[dict[int, _Problem]]:
+    """Group the fits so that the models of a wave, at their largest, are together as large as one may be."""
+    wave, n_nodes = {}, 0
+    for at, fit in enumerate(fits):
+        problem = _problem(data, fit)
+        n_leaves = min(problem.recipe.max_leaves or math.inf, 2**fit.max_depth, data.n_rows / fit.min_rows_per_leaf)
+        size = 2 * n_leaves * (problem.recipe.n_trees + FOREST_TREES_AT_ONCE)
+        if wave and n_nodes + size > MAX_MODEL_NODES:
+            yield wave
+            wave, n_nodes = {}, 0
+        wave[at], n_nodes = problem, n_nodes + size
+    if wave:
+        yield wave
+
+
+def _grow_together(rows: DataFrame, problems: Mapping[int, _Problem]) -> dict[int, Trees]:
+    """Advance every fit by one level per scan. ``scores`` holds, per fit, the sum of its first ``n_scored`` trees."""
+    rows = rows.selectExpr("*", f"array_repeat(0D, {len(problems)}) AS scores")
+    growths = {at: grow(problem.recipe) for at, problem in problems.items()}
+    levels, n_scored, grown = {at: next(growth) for at, growth in growths.items()}, dict.fromkeys(problems, 0), {}
+    while levels:
+        recent = {at: level._replace(earlier=level.earlier[n_scored[at] :]) for at, level in levels.items()}
+        if max(len(level.earlier) for level in recent.values()) >= ROUNDS_PER_CHECKPOINT:
+            rows = checkpointed(_with_scores(rows, problems, recent))
+            n_scored = {at: len(level.earlier) for at, level in levels.items()}
+            continue
+        for at, splits in _best_splits(rows, problems, recent).items():
+            try:
+                levels[at] = growths[at].send(splits)
+            except StopIteration as finished:
+                grown[at] = finished.value
+                del levels[at]
+    return grown
+
+
+def _with_scores(rows: DataFrame, problems: Mapping[int, _Problem], levels: Mapping[int, Level]) -> DataFrame:
+    def add_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block, scores = Block.of(batch), to_matrix(batch["scores"]).copy()
+            for score, (at, problem) in zip(scores.T, problems.items()):
+                if at in levels and levels[at].earlier:
+                    score += Trees.concatenate(levels[at].earlier).total(problem.codes(block).T)
+            yield batch.drop_columns("scores").append_column("scores", to_lists(scores))
+
+    return rows.mapInArrow(add_trees, rows.schema.toNullable())
+
+
+def _best_splits(rows: DataFrame, problems: Mapping[int, _Problem], levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
+    """One job: tasks emit histograms, Spark sums them per fit and node, and only the best splits are collected."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block, scores = Block.of(batch), dict(zip(problems, to_matrix(batch["scores"]).T))
+            for at, level in levels.items():
+                problem = problems[at]
+                own = block.fold_no != problem.view.left_out
+                columns = problem.codes(block), block.values[:, -1], block.draw, scores[at]
+                sample = Sample(problem.recipe, *(column[..., own] for column in columns))
+                for number, sums in enumerate(sample.histograms(level)):
+                    reached = np.flatnonzero(sums[:, 2, 0].any(axis=1))
+                    keys = {"fit_no": np.full(len(reached), at), "node_no": number * NODES_AT_ONCE + reached}
+                    yield pa.record_batch({**keys, "terms": to_lists(sums.reshape(len(sums), -1)[reached])})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in np.unique(fit_nos := batch["fit_no"].to_numpy()):
+                own, recipe = batch.filter(fit_nos == at), problems[at].recipe
+                splits = recipe.best_splits(to_matrix(own["terms"]).reshape(len(own), 3, -1, recipe.n_bins))
+                yield own.drop_columns("terms").append_column("terms", to_lists(splits))
+
+    schema = "fit_no bigint, node_no bigint, terms array<double>"
+    summed = rows.mapInArrow(emit, schema).groupBy("fit_no", "node_no").agg(array_sum("terms"))
+    splits = {at: np.zeros((len(level.open_nodes), 8)) for at, level in levels.items()}
+    for at, node_no, split in zip(*summed.mapInArrow(choose, schema).toArrow().to_pydict().values()):
+        splits[at][node_no] = split
+    return splits
+
+
+def _grow_apart(rows: DataFrame, problems: Mapping[int, _Problem]) -> dict[int, Trees]:
+    def fit_one(copy: pa.Table) -> pa.Table:
+        trees, *_ = _grow_in_task(problems[copy["fit_no"][0].as_py()], copy)
+        return pa.table([copy["fit_no"][:1], *(to_lists(column[None]) for column in trees)], ["fit_no", *trees._fields])
+
+    grown = _copies(rows, problems).applyInArrow(fit_one, _TREES).toArrow()
+    return {at.as_py(): Trees(*(column.values.to_numpy() for column in own)) for at, *own in zip(*grown.columns)}
+
+
+def _copies(rows: DataFrame, problems: Mapping[int, _Problem]) -> GroupedData:
+    """The rows of a single block, binned for each fit, in one group per fit."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(Block.of, batches):
+            shared = [to_lists(column[None]) for column in (block.draw, block.fold_no, block.values[:, -1])]
+            for at, problem in problems.items():
+                columns = [pa.array([at], pa.int32()), *shared, pa.array([problem.codes(block).T.tobytes()])]
+                yield pa.record_batch(columns, ["fit_no", "draw", "fold_no", "target", "codes"])
+
+    return rows.mapInArrow(copy, _BINNED).repartitionById(len(problems), "fit_no").groupBy("fit_no")
+
+
+def _grow_in_task(problem: _Problem, copy: pa.Table) -> tuple[Trees, np.ndarray, np.ndarray]:
+    """The trees, and the bin numbers and targets of the rows left out."""
+    draw, fold_no, y = (copy[name].combine_chunks().flatten().to_numpy() for name in ("draw", "fold_no", "target"))
+    codes = np.frombuffer(b"".join(copy["codes"].to_pylist()), np.uint8).reshape(len(y), -1)
+    own, recipe = fold_no != problem.view.left_out, problem.recipe
+    sample, growth = Sample(recipe, codes[own].T, y[own], draw[own], np.zeros(own.sum())), grow(recipe)
+    try:
+        level = next(growth)
+        while True:
+            level = growth.send(np.concatenate(list(map(recipe.best_splits, sample.histograms(level)))))
+    except StopIteration as finished:
+        return finished.value, codes[~own], y[~own]

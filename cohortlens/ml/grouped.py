@@ -7,19 +7,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.features import feature_value
 from cohortlens.functions.sql import array, literal, named
-from cohortlens.ml.blocks import MAX_BLOCK_ROWS, Moments, to_matrix
 from cohortlens.ml.newton import Descent, loss_terms, standardised
+from cohortlens.ml.training_set import Moments, array_sum, to_matrix
 from cohortlens.operators.encoding import spread_of
 from cohortlens.schema import INDICATORS, NUMERIC_INPUTS
 from cohortlens.session import BYTES_PER_KEY, broadcast_if_small, cached, checkpointed
 
+BLOCK_ROWS = 65_536
 TOLERANCE = 1e-7
 MAX_STEPS = 100
 
@@ -28,7 +27,7 @@ _IS_NUMERIC = np.arange(len(_FEATURES)) < len(NUMERIC_INPUTS)
 _FITTED = "group_id bigint, n_students bigint, centre array<double>, spread array<double>, weights array<double>"
 
 
-def fit_logistic_per_group(labelled: DataFrame, group: str, block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+def fit_logistic_per_group(labelled: DataFrame, group: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Fit an l2-penalised model, with its own scaling, for each value of the bigint column ``group``.
 
     Null groups and groups with one class get none. A group of at most ``block_rows`` students is solved
@@ -58,7 +57,7 @@ def fit_logistic_per_group(labelled: DataFrame, group: str, block_rows: int = MA
 
 
 def _fit_small_group(rows: pa.Table) -> pa.Table:
-    matrix = to_matrix(rows)
+    matrix = to_matrix(rows.sort_by("student_id")["values"].combine_chunks())
     moments = Moments.of(matrix)
     centre, spread = np.where(_IS_NUMERIC, moments.mean[:-1], 0.0), np.where(_IS_NUMERIC, moments.spread[:-1], 1.0)
     start = Descent(np.zeros(matrix.shape[1]), False, TOLERANCE, MAX_STEPS, done=not moments.target_varies)
@@ -94,7 +93,7 @@ def _fit_large_groups(rows: DataFrame) -> DataFrame:
                 blocks.join(per_block, block_key)
                 .select("group_id", terms.alias("terms"))
                 .groupBy("group_id")
-                .agg(vector_to_array(Summarizer.sum(array_to_vector("terms"))).alias("terms"))
+                .agg(array_sum("terms"))
             )
             state = checkpointed(state.join(sums, "group_id", "left").mapInPandas(_advance, state.schema.toNullable()))
     return state

@@ -1,202 +1,208 @@
-"""How a task chooses the splits of trees from its block of rows.
+"""Growing trees from histograms, a level at a time.
 
-Splits are read off histograms. A larger child's histograms are its parent's less its sibling's, which saves
-visiting most rows.
+Rows enter only through ``Sample.histograms``, whose results add up over any division of the rows. Bootstraps and
+subsamples are functions of a row's id, and terms are rounded so that their sums are exact; so the trees are the
+same however the rows are divided among tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Generator, Iterator, Sequence
 from heapq import heappop, heappush
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-from cohortlens.ml.trees import Trees
+from cohortlens.ml.newton import sigmoid
+from cohortlens.ml.trees import Trees, require_servable
 
-N_BINS = 32
+FOREST_TREES_AT_ONCE = 10
+NODES_AT_ONCE = 256
 MIN_GAIN = 1e-7
 MIN_LEAF_HESSIAN = 1e-3
 
-_UP_TO_BIN = np.triu(np.ones((N_BINS, N_BINS)))
+_TERM_UNIT = 2.0**-20
+# A row is in a bootstrap sample as often as this distribution function, Poisson with mean 1, says.
+_POISSON = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
 
 
-class TreeLimits(NamedTuple):
-    """What a single tree may do. With ``stop_when_pure`` targets are 0 or 1, and a node of one class is a leaf."""
+class Recipe(NamedTuple):
+    """How to grow one model. A forest has no ``learning_rate``, and draws its features per split, not per tree."""
 
-    max_depth: int
-    max_leaves: int
+    n_trees: int
+    n_features: int
+    n_tried: int
+    n_bins: int = 32
+    max_depth: float = math.inf
+    max_leaves: int | None = None
     min_rows_to_split: int = 2
     min_rows_per_leaf: int = 1
-    features_per_split: int | None = None
-    stop_when_pure: bool = False
     l1: float = 0.0
     l2: float = 0.0
-
-    def leaf_value(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        """The value that minimises the penalised loss of a leaf with these sums."""
-        return np.copysign(self._shrunk(gradient), gradient) / np.maximum(hessian + self.l2, MIN_LEAF_HESSIAN)
-
-    def leaf_gain(self, sums: np.ndarray) -> np.ndarray:
-        """Twice the loss that a leaf saves."""
-        return self._shrunk(sums[0]) ** 2 / (sums[1] + (self.l2 + 1e-9))
-
-    def split_gains(self, running: np.ndarray) -> np.ndarray:
-        """The gain of both sides of every split together, from running sums; 0 if a side has too few rows."""
-        beyond = running[:, :, -1:] - running
-        gains = self.leaf_gain(running) + self.leaf_gain(beyond)
-        gains *= np.minimum(running[-1], beyond[-1]) >= self.min_rows_per_leaf
-        return gains
+    learning_rate: float | None = None
+    row_share: float = 1.0
+    intercept: float = 0.0
+    class_weights: tuple[float, float] | None = None
+    seed: int = 0
+
+    @property
+    def is_forest(self) -> bool:
+        return self.learning_rate is None
+
+    def best_splits(self, histograms: np.ndarray) -> np.ndarray:
+        """Per node: the best split's gain, its place in the histogram, the sums left of it, and the node's sums.
+
+        Histograms are indexed by node, sum (gradient, Hessian, rows), tried feature and bin.
+        """
+        left = histograms.cumsum(axis=3).reshape(len(histograms), 3, -1).swapaxes(0, 1)
+        whole = left[:, :, -1]
+        right = whole[:, :, None] - left
+        gains = self._saving(left) + self._saving(right)
+        gains *= np.minimum(left[2], right[2]) >= self.min_rows_per_leaf
+        best = np.arange(len(gains)), gains.argmax(axis=1)
+        return np.column_stack([gains[best] - self._saving(whole), best[1], *left[:, *best], *whole])
+
+    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        """What minimises the penalised loss of leaves with these sums, times the learning rate."""
+        return (self.learning_rate or 1) * np.copysign(self._shrunk(sums[0]), sums[0]) / self._damped(sums[1])
 
     def may_split(self, sums: np.ndarray) -> np.ndarray:
-        large = sums[-1] >= max(self.min_rows_to_split, 2 * self.min_rows_per_leaf)
-        return large & (sums[0] * (sums[1] - sums[0]) > MIN_GAIN) if self.stop_when_pure else large
+        is_large = sums[2] >= max(self.min_rows_to_split, 2 * self.min_rows_per_leaf)
+        has_both_classes = (0 < sums[0]) & (sums[0] < sums[1])
+        return is_large & has_both_classes if self.is_forest and self.class_weights else is_large
+
+    def _saving(self, sums: np.ndarray) -> np.ndarray:
+        return self._shrunk(sums[0]) ** 2 / self._damped(sums[1])
 
     def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
         return np.maximum(np.abs(gradient) - self.l1, 0) if self.l1 else gradient
 
+    def _damped(self, hessian: np.ndarray) -> np.ndarray:
+        return np.maximum(hessian + self.l2, MIN_LEAF_HESSIAN)
 
-class Binned(NamedTuple):
-    """Feature values replaced by the number of their quantile bin; ``edges`` are the upper bounds."""
 
-    codes: np.ndarray
-    edges: np.ndarray
+class Level(NamedTuple):
+    """Unfinished trees, whose thresholds are bin numbers, and the nodes whose histograms are needed next.
 
-    @classmethod
-    def of(cls, x: np.ndarray) -> Binned:
-        codes, edges = np.empty(x.shape, np.uint8), np.full((x.shape[1], N_BINS), np.inf)
-        for column, ordered in enumerate(np.sort(x.T)):
-            steps = np.flatnonzero(ordered[1:] > ordered[:-1])
-            if len(steps) >= N_BINS:
-                nearest = steps.searchsorted(np.arange(1, N_BINS) * len(x) // N_BINS)
-                steps = np.unique(steps.take(nearest, mode="clip"))
-            edges[column, : len(steps)] = (ordered[steps] + ordered[steps + 1]) / 2
-            codes[:, column] = edges[column].searchsorted(x[:, column])
-        return cls(codes, edges)
+    ``tried`` lists the features of each open node, or of all alike. ``salts`` decide each tree's sample, and
+    ``earlier`` are the finished trees of a boosted model.
+    """
 
+    trees: Trees
+    depth: int
+    open_nodes: np.ndarray
+    tried: np.ndarray
+    salts: np.ndarray
+    earlier: Sequence[Trees]
 
-class Sample(NamedTuple):
-    """The rows that trees are grown from, each with its tree or open node.
 
-    ``terms`` has a row of gradients and, unless they are all 1, a row of Hessians. The *sums* of a node
-    are those of the terms followed by its number of rows, so the second is its Hessian either way.
-    """
+Growth = Generator[Level, np.ndarray, Trees]
+
 
-    node: np.ndarray
-    row: np.ndarray
-    terms: np.ndarray
-
-
-def grow_by_leaf(binned: Binned, sample: Sample, limits: TreeLimits) -> Trees:
-    """Grow one tree by always splitting the leaf that gains most; leaf values are left at zero."""
-    codes = binned.codes.take(sample.row, axis=0)
-    width = codes.shape[1]
-    cells = codes + np.arange(width) * N_BINS
-    waiting, splits = [], []
-
-    def consider(first_node: int, depth: int, rows: Sequence[np.ndarray], running: np.ndarray) -> None:
-        gains = limits.split_gains(running)
-        for at, best in enumerate(gains.argmax(axis=1).tolist()):
-            gain = gains.item(at, best) - limits.leaf_gain(running[:, at, -1].tolist())
-            if gain > MIN_GAIN and len(rows[at]) >= limits.min_rows_to_split:
-                heappush(waiting, (-gain, first_node + at, depth, best, rows[at], running[:, at : at + 1]))
-
-    consider(0, 1, [np.arange(len(codes))], _histograms(cells.ravel(), sample.terms, 1, width))
-    while waiting and len(splits) < limits.max_leaves - 1:
-        _, node, depth, best, rows, running = heappop(waiting)
-        left, (feature, code) = 2 * len(splits) + 1, divmod(best, N_BINS)
-        splits.append((node, left, feature, code))
-        goes_right = codes[:, feature][rows] > code
-        sides = rows.compress(~goes_right), rows.compress(goes_right)
-        if depth < limits.max_depth and max(map(len, sides)) >= 2 * limits.min_rows_per_leaf:
-            fewer = min(sides, key=len)
-            smaller = _histograms(cells.take(fewer, axis=0).ravel(), sample.terms.take(fewer, axis=1), 1, width)
-            both = [smaller, running - smaller] if fewer is sides[0] else [running - smaller, smaller]
-            consider(left, depth + 1, sides, np.concatenate(both, axis=1))
-    return _assemble(1, np.array(splits, np.intp).reshape(-1, 4).T, binned.edges)
-
-
-def grow_by_level(binned: Binned, sample: Sample, n_trees: int, limits: TreeLimits, rng: np.random.Generator) -> Trees:
-    """Grow ``n_trees`` trees side by side, one level at a time; leaf values are left at zero."""
-    n_features = binned.codes.shape[1]
-    node, tree, n_leaves = np.arange(n_trees), np.arange(n_trees), np.ones(n_trees, np.intp)
-    splits, n_nodes = [np.empty((4, 0), np.intp)], n_trees
-    tried, running = _running_sums(binned.codes, sample, n_trees, limits.features_per_split, rng)
-    for depth in range(1, limits.max_depth + 1):
-        gain, best, sides = _best_splits(running, limits)
-        feature, code = best // N_BINS if tried is None else tried[np.arange(len(node)), best // N_BINS], best % N_BINS
-        # A tree that runs out of leaves spends its last ones on the level's largest gains.
-        ranked = np.lexsort((-gain, tree))
-        place = np.arange(len(node)) - tree[ranked].searchsorted(tree[ranked])
-        parents = ranked[(gain[ranked] > MIN_GAIN) & (n_leaves[tree[ranked]] + place < limits.max_leaves)]
-        n_leaves += np.bincount(tree[parents], minlength=n_trees)
-        splits.append(np.array([node[parents], n_nodes + 2 * parents, feature[parents], code[parents]]))
-
-        # Children are numbered 2 * parent + side here. The smaller one of each pair is listed first.
-        smaller = 2 * parents + (sides[-1, 2 * parents] > sides[-1, 2 * parents + 1])
-        children = np.concatenate([smaller, smaller ^ 1])
-        stays_open = limits.may_split(sides)[children] & (n_leaves < limits.max_leaves)[tree[children // 2]]
-        if depth == limits.max_depth or not stays_open.any():
-            break
-        goes_right = binned.codes.ravel()[sample.row * n_features + feature[sample.node]] > code[sample.node]
-        routed = sample._replace(node=2 * sample.node + goes_right)
-        children = children[stays_open]
-        sample = _rows_of(routed, children, 2 * len(node))
-        if tried is None and len(sample.row) > N_BINS * len(children):
-            _, counted = _running_sums(binned.codes, _rows_of(routed, smaller, 2 * len(node)), len(smaller), None, rng)
-            running = np.concatenate([counted, running.take(parents, axis=1) - counted], axis=1).compress(stays_open, 1)
-        else:
-            tried, running = _running_sums(binned.codes, sample, len(children), limits.features_per_split, rng)
-        node, tree, n_nodes = n_nodes + children, tree[children // 2], n_nodes + 2 * len(node)
-    return _assemble(n_trees, np.concatenate(splits, axis=1), binned.edges)
-
-
-def _rows_of(sample: Sample, nodes: np.ndarray, n_nodes: int) -> Sample:
-    """The rows of the listed nodes, which are renumbered in that order."""
-    number = np.full(n_nodes, -1)
-    number[nodes] = np.arange(len(nodes))
-    node = number[sample.node]
-    kept = (node >= 0).nonzero()[0]
-    return Sample(node[kept], sample.row[kept], sample.terms.take(kept, axis=1, mode="wrap"))
-
-
-def _running_sums(
-    codes: np.ndarray, sample: Sample, n_open: int, n_tried: int | None, rng: np.random.Generator
-) -> tuple[np.ndarray | None, np.ndarray]:
-    """The features that each node tries (None for all), and its sums up to each bin of each of them."""
-    if n_tried is None:
-        tried, bins = None, codes.take(sample.row, axis=0)
-    else:
-        tried = rng.random((n_open, codes.shape[1])).argsort(axis=1)[:, :n_tried].copy()
-        bins = codes.ravel()[tried.take(sample.node, axis=0).ravel() + (sample.row * codes.shape[1]).repeat(n_tried)]
-    width = n_tried or codes.shape[1]
-    cells = np.arange(0, n_open * width * N_BINS, N_BINS).reshape(n_open, width).take(sample.node, axis=0).ravel()
-    cells += bins.ravel()
-    return tried, _histograms(cells, sample.terms, n_open, width)
-
-
-def _histograms(cells: np.ndarray, terms: np.ndarray, n_nodes: int, width: int) -> np.ndarray:
-    """Each node's sums up to each bin of each of ``width`` features, given the ``width`` cells of every row."""
-    sums = [np.bincount(cells, weights, n_nodes * width * N_BINS) for weights in (*terms.repeat(width, axis=1), None)]
-    return (np.concatenate(sums).reshape(-1, N_BINS) @ _UP_TO_BIN).reshape(len(sums), n_nodes, -1)
-
-
-def _best_splits(running: np.ndarray, limits: TreeLimits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's best split: its gain, its place in ``running``, and the sums of its left and right side."""
-    totals, gains = running[:, :, -1], limits.split_gains(running)
-    nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
-    sides = running[:, nodes, best].repeat(2, axis=1)
-    sides[:, 1::2] = totals - sides[:, ::2]
-    return (gains[nodes, best] - limits.leaf_gain(totals)) * limits.may_split(totals), best, sides
-
-
-def _assemble(n_trees: int, splits: np.ndarray, edges: np.ndarray) -> Trees:
-    """Number the roots and the children of the splits without gaps."""
-    node, left, feature, code = splits
-    kept = np.sort(np.concatenate([np.arange(n_trees), left, left + 1]))
-    size, inner = len(kept), kept.searchsorted(node)
-    numbers = np.arange(size, dtype=np.int32)
-    trees = Trees(numbers[:n_trees].copy(), np.zeros(size, np.int16), np.full(size, np.inf), numbers, np.zeros(size))
-    trees.feature[inner], trees.threshold[inner] = feature, edges[feature, code]
-    trees.left[inner] = kept.searchsorted(left)
-    return trees
+def grow(recipe: Recipe) -> Growth:
+    """Yield each level, take the ``best_splits`` of its summed histograms, and in the end return the trees.
+
+    A longer model only adds to the trees of a shorter one.
+    """
+    finished, n_nodes, at_once = [], 0, FOREST_TREES_AT_ONCE if recipe.is_forest else 1
+    for first in range(0, recipe.n_trees, at_once):
+        rng = np.random.default_rng([recipe.seed, first])
+        finished.append((yield from _grow_side_by_side(recipe, at_once, () if recipe.is_forest else finished, rng)))
+        n_nodes += len(finished[-1].left)
+        require_servable(n_nodes)
+    return Trees.concatenate(finished)
+
+
+def _grow_side_by_side(recipe: Recipe, n_trees: int, earlier: Sequence[Trees], rng: np.random.Generator) -> Growth:
+    def draw_features(n_nodes: int) -> np.ndarray:
+        return rng.random((n_nodes, recipe.n_features)).argsort(axis=1)[:, : recipe.n_tried]
+
+    salts, tried = rng.integers(2**64, size=n_trees, dtype=np.uint64) | np.uint64(1), draw_features(1)
+    trees, gain, nodes = Trees.of_leaves(np.zeros(n_trees)), np.zeros(n_trees), np.arange(n_trees)
+    for depth in count():
+        if recipe.is_forest and recipe.n_tried < recipe.n_features:
+            tried = draw_features(len(nodes))
+        splits = yield Level(trees, depth, nodes, tried, salts, earlier)
+        gain[nodes], trees.value[nodes] = splits[:, 0] * (depth < recipe.max_depth), recipe.leaf_values(splits.T[5:])
+        if recipe.max_leaves:
+            _keep_best_splits(trees, gain, recipe.max_leaves - 1)
+
+        chosen = np.flatnonzero(gain[nodes] > MIN_GAIN)
+        parents, children = nodes[chosen], len(gain) + np.arange(2 * len(chosen))
+        place, trees.threshold[parents] = np.divmod(splits[chosen, 1].astype(int), recipe.n_bins)
+        trees.feature[parents], trees.left[parents] = tried[chosen % len(tried), place], children[::2]
+        sums = np.hstack([splits[chosen, 2:5], splits[chosen, 5:] - splits[chosen, 2:5]]).reshape(-1, 3).T
+        trees = Trees.concatenate([trees, Trees.of_leaves(recipe.leaf_values(sums))])._replace(roots=trees.roots)
+        gain, nodes = np.append(gain, np.zeros(len(children))), children[recipe.may_split(sums)]
+        if depth + 1 >= recipe.max_depth or not len(nodes):
+            return trees
+
+
+def _keep_best_splits(tree: Trees, gain: np.ndarray, n_splits: int) -> None:
+    """Undo all splits but those made by always splitting the leaf that gains most. Deeper levels can't revive one."""
+    waiting, is_undone = [(-gain[0], 0)], np.ones(len(gain), bool)
+    for _ in range(n_splits):
+        if waiting:
+            node = heappop(waiting)[1]
+            is_undone[node], left = False, tree.left.item(node)
+            for child in (left, left + 1) if left != node else ():
+                heappush(waiting, (-gain.item(child), child))
+    gain[is_undone], tree.threshold[is_undone], tree.left[is_undone] = 0, np.inf, np.flatnonzero(is_undone)
+
+
+class Sample:
+    """Some of a fit's rows on their way down the trees. ``codes`` holds their bin numbers, a feature per row."""
+
+    def __init__(self, recipe: Recipe, codes: np.ndarray, y: np.ndarray, draw: np.ndarray, score: np.ndarray) -> None:
+        self._recipe, self._codes, self._y, self._draw = recipe, np.ascontiguousarray(codes), y, draw.view(np.uint64)
+        self._weight = np.take(recipe.class_weights, y.astype(int)) if recipe.class_weights else np.ones(len(y))
+        self._score, self._n_scored = recipe.intercept + score, 0
+        self._salts = None
+
+    def histograms(self, level: Level) -> Iterator[np.ndarray]:
+        """The histograms of the level's open nodes over these rows, in order, a few nodes at a time."""
+        if level.salts is not self._salts:
+            self._start(level)
+        slot, n_bins = self._descend(level), self._recipe.n_bins
+        firsts = range(0, len(level.open_nodes), NODES_AT_ONCE)
+        bounds = [0, *slot.searchsorted(firsts[1:]), len(slot)]
+        for first, start, end in zip(firsts, bounds, bounds[1:]):
+            n_nodes, rows = min(NODES_AT_ONCE, len(level.open_nodes) - first), self._row[start:end]
+            sums, node_cell = np.empty((n_nodes, 3, self._recipe.n_tried, n_bins)), (slot[start:end] - first) * n_bins
+            for place, features in enumerate(level.tried.T * len(self._y)):
+                cell = node_cell + self._codes.take(rows + (features[slot[start:end]] if len(features) > 1 else features))
+                for kind, terms in enumerate([*self._terms[:, start:end], None]):
+                    sums[:, kind, place] = np.bincount(cell, terms, n_nodes * n_bins).reshape(n_nodes, n_bins)
+            yield sums
+
+    def _start(self, level: Level) -> None:
+        """Draw the rows of new trees, with the negated gradient and the Hessian of their loss."""
+        for tree in level.earlier[self._n_scored :]:
+            self._score += tree.total(self._codes.T)
+        self._salts, self._depth, self._n_scored = level.salts, 0, len(level.earlier)
+        chance, recipe = level.salts[:, None] * self._draw * 2.0**-64, self._recipe
+        times = _POISSON.searchsorted(chance) if recipe.is_forest else chance <= recipe.row_share
+        self._node, self._row = np.nonzero(times)
+        output, curvature = self._score, np.ones(len(self._y))
+        if recipe.class_weights and not recipe.is_forest:
+            output = sigmoid(self._score)
+            curvature = output * (1 - output)
+        terms = np.rint(np.array([self._y - output, curvature]) * self._weight / _TERM_UNIT) * _TERM_UNIT
+        self._terms = terms.take(self._row, axis=1) * times[self._node, self._row]
+
+    def _descend(self, level: Level) -> np.ndarray:
+        """Keep the rows that reach an open node, and return its number among these; sorted if there are many."""
+        trees = level.trees
+        for _ in range(level.depth - self._depth):
+            codes = self._codes.take(trees.feature.astype(np.intp).take(self._node) * len(self._y) + self._row)
+            self._node = trees.left.astype(np.intp).take(self._node) + (codes > trees.threshold.take(self._node))
+        slots, self._depth = np.full(len(trees.left), -1), level.depth
+        slots[level.open_nodes] = np.arange(len(level.open_nodes))
+        slot = slots.take(self._node)
+        kept = np.flatnonzero(slot >= 0)
+        if len(level.open_nodes) > NODES_AT_ONCE:
+            kept = kept[slot[kept].argsort()]
+        self._node, self._row, self._terms = self._node.take(kept), self._row.take(kept), self._terms.take(kept, axis=1)
+        return slot.take(kept)

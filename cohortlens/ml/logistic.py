@@ -1,17 +1,18 @@
-"""Logistic regression for many settings and folds at once: one scan of the blocks per Newton step."""
+"""Logistic regression for many settings and folds at once: one scan per Newton step, with the terms summed by Spark."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 
-from cohortlens.ml.blocks import Block, Blocks, View
-from cohortlens.ml.models import LinearModel
+from cohortlens.ml.models import LinearModel, score_terms
 from cohortlens.ml.newton import Descent, loss_terms, standardised
 from cohortlens.ml.settings import Fit
+from cohortlens.ml.training_set import Block, TrainingSet, View
 
 # With a single class the loss has no minimum; such a fit predicts that class at these log odds.
 CERTAIN_LOG_ODDS = 30.0
@@ -22,35 +23,37 @@ class _Problem(NamedTuple):
     centre: np.ndarray
     spread: np.ndarray
     class_costs: np.ndarray
-    n_rows: int
     descent: Descent
 
-    def rows(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        x, y = block.training(self.view)
-        design = block.shared(self.view, "standardised", lambda: standardised(x, self.centre, self.spread))
-        return design, y, self.class_costs[y.astype(int)]
 
-
-def fit_logistic(blocks: Blocks, fits: Sequence[Fit]) -> list[LinearModel]:
+def fit_logistic(data: TrainingSet, fits: Sequence[Fit]) -> list[LinearModel]:
     """Minimise C times the weighted log loss plus an l1 or l2 penalty, over all training rows of each fit.
 
-    Numeric features are standardised by the fit's own rows; indicators stay 0 or 1. A first guess from
-    one block leaves about three scans to convergence. A fit stops when a step promises to save less than
-    ``tol`` times its objective.
+    Numeric features are standardised by the fit's own rows; indicators stay 0 or 1. A fit stops when a step
+    promises to save less than ``tol`` times its objective, which takes about seven scans.
     """
-    problems = [_problem(blocks, fit) for fit in fits]
-    guesses = blocks.on_one_block(_first_guess, problems, [fit.first_turn for fit in fits])
-    descents = [problem.descent._replace(weights=guess) for problem, guess in zip(problems, guesses)]
-    while running := [at for at, descent in enumerate(descents) if not descent.done]:
-        sums = blocks.on_all_blocks(_loss_terms, [problems[at]._replace(descent=descents[at]) for at in running])
-        for at, terms in zip(running, sums):
-            descents[at] = descents[at].advance(terms)
-    return [_model(blocks, fit, problem, descent.weights) for fit, problem, descent in zip(fits, problems, descents)]
-
-
-def _problem(blocks: Blocks, fit: Fit) -> _Problem:
-    view = blocks.view(fit.features, fit.left_out)
-    moments = blocks.moments(view)
+    problems = [_problem(data, fit) for fit in fits]
+    while running := {at: problem for at, problem in enumerate(problems) if not problem.descent.done}:
+        for at, terms in data.sums(partial(_loss_terms, running)).items():
+            problems[at] = problems[at]._replace(descent=problems[at].descent.advance(terms))
+    return [_model(data, fit, problem) for fit, problem in zip(fits, problems)]
+
+
+def validate_logistic(data: TrainingSet, fits: Sequence[Fit]) -> list[np.ndarray]:
+    """For each fit, the ``score_terms`` on the fold that it leaves out."""
+    models = fit_logistic(data, fits)
+    views = [data.view(model.features, fit.left_out) for fit, model in zip(fits, models)]
+
+    def terms(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+        return enumerate(score_terms(model, *block.part(view, left_out=True)) for model, view in zip(models, views))
+
+    sums = data.sums(terms) if fits else {}
+    return [sums.get(at, np.zeros(2)) for at in range(len(fits))]
+
+
+def _problem(data: TrainingSet, fit: Fit) -> _Problem:
+    view = data.view(fit.features, fit.left_out)
+    moments = data.moments(view)
     is_numeric = np.array(["=" not in feature for feature in fit.features])
     weights = np.zeros(len(fit.features) + 1)
     if not moments.target_varies:
@@ -60,25 +63,23 @@ def _problem(blocks: Blocks, fit: Fit) -> _Problem:
         centre=np.where(is_numeric, moments.mean[:-1], 0.0),
         spread=np.where(is_numeric, moments.spread[:-1], 1.0),
         class_costs=fit["C"] * np.array(moments.class_weights(fit.balanced)),
-        n_rows=moments.n,
         descent=Descent(weights, fit["penalty"] == "l1", fit["tol"], fit["max_iter"], done=not moments.target_varies),
     )
 
 
-def _first_guess(block: Block, problem: _Problem) -> np.ndarray:
-    design, y, costs = problem.rows(block)
-    if len(np.unique(y)) < 2:
-        return problem.descent.weights
-    return problem.descent.finish_on(design, y, costs * problem.n_rows / len(y))
-
-
-def _loss_terms(block: Block, problem: _Problem) -> np.ndarray:
-    return loss_terms(*problem.rows(block), problem.descent.weights)
+def _loss_terms(problems: Mapping[int, _Problem], block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    designs = {}
+    for at, problem in problems.items():
+        if problem.view not in designs:
+            x, y = block.part(problem.view)
+            designs[problem.view] = standardised(x, problem.centre, problem.spread), y
+        design, y = designs[problem.view]
+        yield at, loss_terms(design, y, problem.class_costs[y.astype(int)], problem.descent.weights)
 
 
-def _model(blocks: Blocks, fit: Fit, problem: _Problem, weights: np.ndarray) -> LinearModel:
-    highest = blocks.moments(problem.view).high
+def _model(data: TrainingSet, fit: Fit, problem: _Problem) -> LinearModel:
+    highest, weights = data.moments(problem.view).high, problem.descent.weights
     occurs = ["=" not in feature or high > 0 for feature, high in zip(fit.features, highest)]
     terms = (column[occurs] for column in (problem.centre, problem.spread, weights[:-1]))
     features = tuple(compress(fit.features, occurs))
-    return LinearModel(blocks.task, fit.model_name, fit.feature_set, features, float(weights[-1]), *terms)
+    return LinearModel(data.task, fit.model_name, fit.feature_set, features, float(weights[-1]), *terms)

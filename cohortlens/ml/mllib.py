@@ -1,4 +1,4 @@
-"""Single fits with Spark MLlib, for the models that it has: l2-penalised logistic regression and plain forests.
+"""Single fits with Spark MLlib: forests, boosted trees and l2-penalised logistic regression.
 
 The fitted estimator is turned into one of this package's models, so it is saved and served like any other.
 """
@@ -9,46 +9,35 @@ import math
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.experiments import CLASSIFICATION, FOREST, LOGISTIC
+from cohortlens.experiments import CLASSIFICATION, FOREST, GBT_LEAF, LOGISTIC
 from cohortlens.functions.features import feature_value
 from cohortlens.functions.sql import array, case, literal, named
 from cohortlens.ml.model_store import read_nodes
 from cohortlens.ml.models import LinearModel, TreeModel
 from cohortlens.ml.settings import Fit
+from cohortlens.ml.trees import require_servable
 from cohortlens.operators.encoding import Preprocessing
 from cohortlens.session import output_folder
 
-# Every task of a forest ships a histogram for every open node, so tasks are few and large.
-MIN_ROWS_PER_TASK = 400
+# Every task ships a histogram for every open node, so tasks are few and large.
+MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 4_000_000
 # With the default of 256 MB of histograms per task, a forest on all features overflows a small executor.
 HISTOGRAM_MB_PER_TASK = 32
 MAX_DEPTH = 30
+# An l2 penalty p shrinks a leaf of n rows to n / (n + p) of its value.
+ROWS_PER_L2_PENALTY = 9
 # MLlib stops when one iteration gains this share of ``tol``; its iterations are small steps.
 TOLERANCE_SHARE = 1e-2
 
 
-def has_model(fit: Fit) -> bool:
-    """Whether MLlib is the tool for this fit.
-
-    Its trees know no leaf limit, no row minimum to split, no leaf penalty and no unlimited depth. Its l1
-    solver needs thousands of scans when features are linearly dependent, as the derived ones are.
-    """
-    if fit.model_name == FOREST:
-        return (
-            fit["max_depth"] in range(MAX_DEPTH + 1)
-            and fit["max_leaf_nodes"] >= 2 ** fit["max_depth"]
-            and fit["min_samples_split"] <= 2 * fit["min_samples_leaf"]
-        )
-    return fit.model_name == LOGISTIC and fit["penalty"] == "l2"
-
-
 def fit_logistic_regression(students: DataFrame, class_sizes: Mapping[int, int], fit: Fit) -> LinearModel:
     """Minimise C times the weighted log loss plus half the squared weights. ``target`` must have both classes.
 
@@ -66,43 +55,70 @@ def fit_logistic_regression(students: DataFrame, class_sizes: Mapping[int, int],
     return LinearModel(CLASSIFICATION.task, LOGISTIC, fit.feature_set, preprocessing.features, fitted.intercept, *terms)
 
 
-def fit_random_forest(students: DataFrame, class_sizes: Mapping[int, int], fit: Fit, task: str) -> TreeModel:
-    """Grow a forest of limited depth, every tree from a bootstrap sample of all the students."""
-    is_classifier = task == CLASSIFICATION.task
-    per_split = {None: "all", "auto": "sqrt" if is_classifier else "all"}.get(fit["max_features"], fit["max_features"])
-    estimator = (RandomForestClassifier if is_classifier else RandomForestRegressor)(
-        weightCol="weight",
-        numTrees=fit["n_estimators"],
-        maxDepth=fit["max_depth"],
-        minInstancesPerNode=fit["min_samples_leaf"],
-        featureSubsetStrategy=per_split,
-        maxMemoryInMB=HISTOGRAM_MB_PER_TASK,
-        seed=fit["random_state"],
+def fit_trees(students: DataFrame, class_sizes: Mapping[int, int], fit: Fit, task: str) -> TreeModel:
+    """Grow a forest or boosted trees, every split chosen from all the students.
+
+    MLlib limits trees by depth alone, to 30 at most, so a leaf limit becomes the deepest tree that keeps it, and a
+    row minimum to split becomes half as many rows per leaf. It draws features per split rather than per tree, and
+    doesn't shrink the first boosted tree. It has no penalty on leaf values: an l2 penalty instead forbids the leaves
+    so small that it would shrink them by over a tenth, and an l1 penalty is an error.
+    """
+    spark, is_classifier = students.sparkSession, task == CLASSIFICATION.task
+    # Naming the folder first also gives boosting a place for its checkpoints.
+    folder = output_folder(spark, None)
+    estimator = _forest(fit, task) if fit.model_name == FOREST else _boosting(fit, is_classifier)
+    estimator.setParams(
+        weightCol="weight", maxBins=fit["max_bins"], maxMemoryInMB=HISTOGRAM_MB_PER_TASK, seed=fit["random_state"]
     )
     vector = array(map(feature_value, fit.features))
-    forest = estimator.fit(_training_rows(students, class_sizes, vector, is_classifier and fit.balanced))
-
-    # Saving is the one public way to read a forest's nodes.
-    folder = output_folder(students.sparkSession, None)
-    forest.save(folder)
-    leaf_value = "impurityStats[1] / (impurityStats[0] + impurityStats[1])" if is_classifier else "prediction"
-    nodes = (
-        students.sparkSession.read.parquet(f"{folder}/data")
-        .select("treeID", "nodeData.*")
-        .select(
-            named(
-                tree_no="treeID",
-                node_no="id",
-                feature=f"get({array(map(literal, fit.features))}, split.featureIndex)",
-                threshold="get(split.leftCategoriesOrThreshold, 0)",
-                left_child="leftChild",
-                right_child="rightChild",
-                leaf_value=leaf_value,
-            )
-        )
+    fitted = estimator.fit(_training_rows(students, class_sizes, vector, is_classifier and fit.balanced))
+    require_servable(fitted.totalNumNodes)
+
+    if fit.model_name == FOREST:
+        placed_share = "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0)"
+        leaf_value = placed_share if is_classifier else "prediction"
+    else:
+        # A boosted classifier's trees add up to half the log odds.
+        weights = array(literal(weight * (1 + is_classifier)) for weight in fitted.treeWeights)
+        leaf_value = f"prediction * get({weights}, treeID)"
+    columns = named(
+        tree_no="treeID",
+        node_no="id",
+        feature=f"get({array(map(literal, fit.features))}, split.featureIndex)",
+        threshold="get(split.leftCategoriesOrThreshold, 0)",
+        left_child="leftChild",
+        right_child="rightChild",
+        leaf_value=leaf_value,
     )
+    # Saving is the one public way to read the nodes.
+    fitted.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").select(columns)
     features, trees = read_nodes(nodes.toArrow().to_struct_array().combine_chunks())
-    return TreeModel(task, FOREST, fit.feature_set, features, 0.0, trees)
+    return TreeModel(task, fit.model_name, fit.feature_set, features, 0.0, trees)
+
+
+def _forest(fit: Fit, task: str) -> Estimator:
+    return (RandomForestClassifier if task == CLASSIFICATION.task else RandomForestRegressor)(
+        numTrees=fit["n_estimators"],
+        maxDepth=min(fit.max_depth, MAX_DEPTH),
+        minInstancesPerNode=max(fit.min_rows_per_leaf, math.ceil(fit["min_samples_split"] / 2)),
+        featureSubsetStrategy=fit.features_per_split(task),
+    )
+
+
+def _boosting(fit: Fit, is_classifier: bool) -> Estimator:
+    if fit["reg_alpha"]:
+        raise ValueError("MLlib can't penalise leaf values; search a grid of this one candidate instead")
+    by_leaves = int(math.log2(fit["num_leaves"])) if fit.model_name == GBT_LEAF else MAX_DEPTH
+    return (GBTClassifier if is_classifier else GBTRegressor)(
+        maxIter=fit["n_estimators"],
+        # MLlib's gradient of the squared error is twice the residual.
+        stepSize=fit["learning_rate"] / (1 if is_classifier else 2),
+        maxDepth=min(fit.max_depth, by_leaves, MAX_DEPTH),
+        minInstancesPerNode=max(fit.min_rows_per_leaf, math.ceil(ROWS_PER_L2_PENALTY * fit["reg_lambda"])),
+        subsamplingRate=fit["subsample"],
+        featureSubsetStrategy=str(float(fit["colsample_bytree"])),
+    )
 
 
 def _training_rows(students: DataFrame, class_sizes: Mapping[int, int], vector: str, balanced: bool) -> DataFrame:

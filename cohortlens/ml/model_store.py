@@ -11,15 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortlens.experiments import LOGISTIC
+from cohortlens.functions.sql import one_of
 from cohortlens.ml.models import LinearModel, Model, TreeModel
-from cohortlens.ml.trees import Trees
+from cohortlens.ml.trees import Trees, require_servable
 from cohortlens.schema import NUMERIC_INPUTS, TABLE_SCHEMAS
 from cohortlens.sources.files import Folder
 from cohortlens.sources.store import Table
 
-# Loaded models are sent to every task, so a folder that holds more than this is refused.
-MAX_STORED_BYTES = 256 * 2**20
-
 _SCHEMA = TABLE_SCHEMAS["saved_models"]
 
 
@@ -27,17 +25,25 @@ class ModelNotFoundError(FileNotFoundError):
     """A model that a job needs hasn't been saved."""
 
 
-def save_models(spark: SparkSession, path: str, models: Mapping[str, Model]) -> None:
-    """Replace the models stored at ``path``. Readers see all the new ones or all the old ones."""
+def save_models(spark: SparkSession, path: str, models: Mapping[str, Model]) -> str:
+    """Replace the models stored at ``path``. Readers see all the new ones or all the old ones.
+
+    Returns the folder of this version, from which these models can be loaded even after others replace them.
+    """
     struct = StructType.fromDDL(_SCHEMA)
     schema = to_arrow_schema(struct)
     rows = pa.concat_tables(_to_row(key, model, schema) for key, model in models.items())
-    Table(spark, path).replace(spark.createDataFrame(rows, struct))
+    return Table(spark, path).replace(spark.createDataFrame(rows, struct)).folders()[0]
+
 
+def load_models(spark: SparkSession, path: str, required: Sequence[str] = (), others: bool = True) -> dict[str, Model]:
+    """The models stored at ``path`` by key: the ``required`` ones, whose absence is an error, and any ``others``.
 
-def load_models(spark: SparkSession, path: str, required: Sequence[str] = ()) -> dict[str, Model]:
-    """All models stored at ``path`` by key. It is an error if one of the ``required`` keys is absent."""
-    table = _stored_rows(spark, path).toArrow().sort_by("model_key")
+    Those to load are measured first, because they go to every executor; the rest of the folder may have any size.
+    """
+    rows = _stored_rows(spark, path).where("true" if others else one_of("model_key", required))
+    require_servable(rows.selectExpr("sum(size(nodes.node_no))").first()[0] or 0)
+    table = rows.toArrow().sort_by("model_key")
     models = {key: _from_row(table.slice(at, 1)) for at, key in enumerate(table["model_key"].to_pylist())}
     absent = [key for key in required if key not in models]
     if absent:
@@ -47,17 +53,14 @@ def load_models(spark: SparkSession, path: str, required: Sequence[str] = ()) ->
 
 def load_model(spark: SparkSession, path: str, key: str) -> Model:
     """The one model with the given key."""
-    return load_models(spark, path, [key])[key]
+    return load_models(spark, path, [key], others=False)[key]
 
 
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
     folders = Table(spark, path).folders()
     if not folders and not Folder(spark, path).exists():
         raise ModelNotFoundError(f"No models are saved at {path}; train and publish them first")
-    folders = folders or [path]
-    if sum(Folder(spark, folder).n_bytes() for folder in folders) > MAX_STORED_BYTES:
-        raise ValueError(f"{path} holds over {MAX_STORED_BYTES} bytes of models; publish the ones to serve apart")
-    return spark.read.schema(_SCHEMA).parquet(*folders)
+    return spark.read.schema(_SCHEMA).parquet(*folders or [path])
 
 
 def _to_row(key: str, model: Model, schema: pa.Schema) -> pa.Table:

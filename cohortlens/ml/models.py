@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.experiments import FOREST
 from cohortlens.functions.features import TRAINING_FORMULAS, feature_value
+from cohortlens.functions.labels import DECISION_THRESHOLD
 from cohortlens.functions.sql import literal
 from cohortlens.ml.newton import sigmoid
-from cohortlens.ml.trees import Trees
+from cohortlens.ml.trees import Trees, require_servable
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,8 +31,16 @@ class LinearModel:
     spread: np.ndarray
     weight: np.ndarray
 
+    @property
+    def used_features(self) -> set[str]:
+        return set(self.features)
+
+    def score(self, x: np.ndarray) -> np.ndarray:
+        """The log odds of placement."""
+        return self.intercept + (x - self.centre) @ (self.weight / self.spread)
+
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return sigmoid(self.intercept + (x - self.centre) @ (self.weight / self.spread))
+        return sigmoid(self.score(x))
 
     def output(self, formulas: Mapping[str, str] = TRAINING_FORMULAS) -> Column:
         """The probability of placement for rows with the 15 inputs, as a plain Spark expression."""
@@ -53,11 +62,17 @@ class TreeModel:
     intercept: float
     trees: Trees
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
+    @property
+    def used_features(self) -> set[str]:
+        return {self.features[at] for at in np.unique(self.trees.feature[np.isfinite(self.trees.threshold)])}
+
+    def score(self, x: np.ndarray) -> np.ndarray:
+        """The prediction on the scale on which the trees add up: log odds for a boosted classifier."""
         total = self.trees.total(x)
-        if self.name == FOREST:
-            return total / len(self.trees.roots)
-        return sigmoid(self.intercept + total) if self.task == "classification" else self.intercept + total
+        return total / len(self.trees.roots) if self.name == FOREST else self.intercept + total
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return sigmoid(self.score(x)) if self.task == "classification" and self.name != FOREST else self.score(x)
 
     def output(self, formulas: Mapping[str, str] = TRAINING_FORMULAS) -> Column:
         """The probability of placement, or ln(1 + salary), for rows with the 15 inputs.
@@ -65,6 +80,7 @@ class TreeModel:
         Spark computes the features. The trees are walked over Arrow batches, because thousands of nested
         CASE branches make a generated method too large for the JVM to compile.
         """
+        require_servable(len(self.trees.left))
 
         @F.arrow_udf("double")
         def walk_trees(*columns: pa.Array) -> pa.Array:
@@ -78,3 +94,12 @@ class TreeModel:
 
 
 Model = LinearModel | TreeModel
+
+
+def score_terms(model: Model, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The numerator and denominator of F1, or of the mean squared error. Both add up over rows."""
+    output = model.predict(x)
+    if model.task == "classification":
+        predicted = output > DECISION_THRESHOLD
+        return np.array([2 * y[predicted].sum(), y.sum() + predicted.sum()])
+    return np.array([np.square(output - y).sum(), len(y)])

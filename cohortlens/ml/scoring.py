@@ -30,7 +30,7 @@ class ServedModels(NamedTuple):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ServedModels:
         """Load both, or raise ``ModelNotFoundError`` naming what is absent."""
-        models = load_models(spark, path, required=_SERVED_KEYS)
+        models = load_models(spark, path, required=_SERVED_KEYS, others=False)
         return cls(*(models[key] for key in _SERVED_KEYS))
 
     def publish(self, spark: SparkSession, path: str) -> None:

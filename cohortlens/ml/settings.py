@@ -3,45 +3,40 @@
 from __future__ import annotations
 
 import json
-import zlib
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from cohortlens.experiments import FOREST, GBT_LEAF, GBT_LEVEL, LOGISTIC, SEED
+from cohortlens.experiments import CLASSIFICATION, FOREST, GBT_LEAF, GBT_LEVEL, LOGISTIC, SEED
 from cohortlens.schema import FEATURE_SETS, INDICATORS
 
 Settings = Mapping[str, Any]
 
 # Every setting of each model, with the value that an untuned model has.
-_BOOSTING = {
-    "n_estimators": 100,
-    "subsample": 1.0,
-    "colsample_bytree": 1.0,
-    "reg_alpha": 0.0,
-    "reg_lambda": 0.0,
-    "class_weight": None,
-    "random_state": SEED,
-}
+_TREES = {"n_estimators": 100, "max_bins": 32, "class_weight": None, "random_state": SEED}
+_BOOSTING = {**_TREES, "subsample": 1.0, "colsample_bytree": 1.0, "reg_alpha": 0.0, "reg_lambda": 0.0}
 DEFAULTS: dict[str, Settings] = {
     LOGISTIC: {"C": 1.0, "penalty": "l2", "class_weight": None, "max_iter": 1000, "tol": 1e-4},
     FOREST: {
-        "n_estimators": 100,
+        **_TREES,
         "max_depth": None,
-        # Keeps a forest of unlimited depth from growing with the data; as many leaves as depth 10 allows.
-        "max_leaf_nodes": 1024,
         "min_samples_split": 2,
         "min_samples_leaf": 1,
         # The square root of the features for classification, all of them for regression.
         "max_features": "auto",
-        "class_weight": None,
-        "random_state": SEED,
     },
     GBT_LEVEL: {**_BOOSTING, "learning_rate": 0.3, "max_depth": 6, "reg_lambda": 1.0},
     GBT_LEAF: {**_BOOSTING, "learning_rate": 0.1, "max_depth": -1, "num_leaves": 31, "min_child_samples": 20},
 }
-_CHOICES = {"penalty": ("l1", "l2"), "class_weight": (None, "balanced"), "max_features": ("auto", "sqrt", "log2", None)}
-_POSITIVE = ("C", "n_estimators", "learning_rate", "subsample", "colsample_bytree", "num_leaves", "max_leaf_nodes")
+UNLIMITED_DEPTHS = (None, -1)
+_CHOICES = {
+    "penalty": ("l1", "l2"),
+    "class_weight": (None, "balanced"),
+    "max_features": ("auto", "sqrt", "log2", None),
+    "max_bins": range(2, 257),
+}
+_POSITIVE = ("C", "n_estimators", "learning_rate", "subsample", "colsample_bytree", "num_leaves")
 
 
 @dataclass(frozen=True)
@@ -82,6 +77,15 @@ class Fit:
         return json.dumps([self.model_name, self.feature_set, settings], sort_keys=True)
 
     @property
-    def first_turn(self) -> int:
-        """Picks the block that the fit starts on, which spreads a search over the cluster in a repeatable way."""
-        return zlib.crc32(self.family.encode()) + (self.left_out or 0)
+    def max_depth(self) -> float:
+        return math.inf if self["max_depth"] in UNLIMITED_DEPTHS else self["max_depth"]
+
+    @property
+    def min_rows_per_leaf(self) -> int:
+        name = {FOREST: "min_samples_leaf", GBT_LEAF: "min_child_samples"}.get(self.model_name)
+        return max(1, self[name]) if name else 1
+
+    def features_per_split(self, task: str) -> str:
+        """How many of the features a forest's split may try: 'sqrt', 'log2' or 'all'."""
+        rules = {None: "all", "auto": "sqrt" if task == CLASSIFICATION.task else "all"}
+        return rules.get(self["max_features"], self["max_features"])

@@ -1,90 +1,51 @@
-"""Fitting and cross-validating any mix of models on shared blocks."""
+"""Fitting and cross-validating any mix of models on a shared training set."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
-import numpy as np
-
-from cohortlens.experiments import FOREST, LOGISTIC, N_FOLDS
-from cohortlens.functions.labels import DECISION_THRESHOLD
-from cohortlens.ml.blocks import Block, Blocks, View
-from cohortlens.ml.ensembles import fit_ensembles, max_nodes
-from cohortlens.ml.logistic import fit_logistic
+from cohortlens.experiments import CLASSIFICATION, LOGISTIC, N_FOLDS
+from cohortlens.ml.ensembles import fit_ensembles, validate_ensembles
+from cohortlens.ml.logistic import fit_logistic, validate_logistic
 from cohortlens.ml.models import Model
 from cohortlens.ml.settings import Fit
+from cohortlens.ml.training_set import TrainingSet
 from cohortlens.session import in_parallel
 
-# Trees in training are broadcast, at 22 bytes a node. Larger searches go through in several waves.
-MAX_NODES_PER_WAVE = 6_000_000
-
 
-def fit_models(blocks: Blocks, fits: Sequence[Fit]) -> list[Model]:
+def fit_models(data: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
     """Train the fits, sharing scans among them."""
-    models = {at: model for wave in _waves(blocks, fits) for at, model in _fit_wave(blocks, wave).items()}
-    return [models[at] for at in range(len(fits))]
-
-
-def cross_validate(blocks: Blocks, candidates: Sequence[Fit]) -> list[list[float]]:
-    """Each candidate's score on each left-out fold: class-1 F1, or negated RMSE in the target's units."""
-    fits = [replace(candidate, left_out=fold) for candidate in candidates for fold in range(N_FOLDS)]
-    scores: dict[int, float] = {}
-    for wave in _waves(blocks, fits):
-        models = _fit_wave(blocks, wave)
-        checks = [(model, blocks.view(model.features, fits[at].left_out)) for at, model in models.items()]
-        for at, (part, whole) in zip(models, blocks.on_all_blocks(_validation_sums, checks)):
-            ratio = float(part / whole) if whole else 0.0
-            scores[at] = ratio if blocks.task == "classification" else -math.sqrt(ratio)
-    return [[scores[first + fold] for fold in range(N_FOLDS)] for first in range(0, len(fits), N_FOLDS)]
-
+    linear, trees = in_parallel(
+        data.spark,
+        lambda: iter(fit_logistic(data, [fit for fit in fits if fit.model_name == LOGISTIC])),
+        lambda: iter(fit_ensembles(data, [fit for fit in fits if fit.model_name != LOGISTIC])),
+    )
+    return [next(linear if fit.model_name == LOGISTIC else trees) for fit in fits]
 
-def _validation_sums(block: Block, check: tuple[Model, View]) -> np.ndarray:
-    """The numerator and denominator of F1, or of the mean squared error."""
-    model, view = check
-    x, y = block.validation(view)
-    output = model.predict(x)
-    if model.task == "classification":
-        predicted = output > DECISION_THRESHOLD
-        return np.array([2 * y[predicted].sum(), y.sum() + predicted.sum()])
-    return np.array([np.square(output - y).sum(), len(y)])
 
+def cross_validate(data: TrainingSet, candidates: Sequence[Fit]) -> list[list[float]]:
+    """Each candidate's score on each left-out fold: class-1 F1, or negated RMSE in the target's units.
 
-def _waves(blocks: Blocks, fits: Sequence[Fit]) -> Iterator[list[dict[int, Fit]]]:
-    """Group fits that differ only in their number of trees, and cut the groups into waves of bounded size."""
-    groups: dict[tuple, dict[int, Fit]] = {}
+    Of candidates that differ only in their number of trees, the longest is grown; the others are its first trees.
+    """
+    fits = [replace(candidate, left_out=fold) for candidate in candidates for fold in range(N_FOLDS)]
+    linear = [at for at, fit in enumerate(fits) if fit.model_name == LOGISTIC]
+    families: dict[tuple, dict[int, int]] = {}
     for at, fit in enumerate(fits):
-        groups.setdefault((fit.family, fit.left_out), {})[at] = fit
-    wave, n_nodes = [], 0
-    # Forests go last. That keeps the other models, which are small and take many scans, together in one wave.
-    for group in sorted(groups.values(), key=lambda group: _longest(group).model_name == FOREST):
-        longest = _longest(group)
-        size = 0 if longest.model_name == LOGISTIC else max_nodes(blocks, longest)
-        if wave and n_nodes + size > MAX_NODES_PER_WAVE:
-            yield wave
-            wave, n_nodes = [], 0
-        wave.append(group)
-        n_nodes += size
-    if wave:
-        yield wave
-
-
-def _longest(group: dict[int, Fit]) -> Fit:
-    return max(group.values(), key=lambda fit: 0 if fit.model_name == LOGISTIC else fit["n_estimators"])
-
-
-def _fit_wave(blocks: Blocks, wave: Sequence[dict[int, Fit]]) -> dict[int, Model]:
-    """Train each group's longest model; the shorter ones are its first trees."""
-    linear = [group for group in wave if _longest(group).model_name == LOGISTIC]
-    trees = [group for group in wave if _longest(group).model_name != LOGISTIC]
-    linear_models, tree_models = in_parallel(
-        blocks.spark,
-        partial(fit_logistic, blocks, [_longest(group) for group in linear]),
-        partial(fit_ensembles, blocks, [_longest(group) for group in trees]),
+        if fit.model_name != LOGISTIC:
+            families.setdefault((fit.family, fit.left_out), {})[at] = fit["n_estimators"]
+    longest = [fits[max(lengths, key=lengths.get)] for lengths in families.values()]
+
+    of_linear, of_families = in_parallel(
+        data.spark,
+        lambda: validate_logistic(data, [fits[at] for at in linear]),
+        lambda: validate_ensembles(data, longest, [list(lengths.values()) for lengths in families.values()]),
     )
-    models = {at: model for group, model in zip(linear, linear_models) for at in group}
-    for group, model in zip(trees, tree_models):
-        models.update({at: model.first_trees(fit["n_estimators"]) for at, fit in group.items()})
-    return models
+    terms = dict(zip(linear, of_linear))
+    for members, own in zip(families.values(), of_families):
+        terms.update(zip(members, own))
+    ratios = [float(part / whole) if whole else 0.0 for part, whole in map(terms.get, range(len(fits)))]
+    scores = ratios if data.task == CLASSIFICATION.task else [-math.sqrt(ratio) for ratio in ratios]
+    return [scores[first : first + N_FOLDS] for first in range(0, len(fits), N_FOLDS)]

@@ -13,6 +13,14 @@ VECTOR_LENGTH = 16_000
 # For small trees and many rows, testing all rows at every split is faster than following each row's path.
 MAX_NODES_TO_SWEEP = 400
 ROWS_PER_NODE_TO_SWEEP = 24
+# Models are sent to every executor, at under 32 bytes a node.
+MAX_MODEL_NODES = 8_000_000
+
+
+def require_servable(n_nodes: int) -> None:
+    """Refuse trees that are too large to send to every executor, rather than cutting them short."""
+    if n_nodes > MAX_MODEL_NODES:
+        raise ValueError(f"The trees have over {MAX_MODEL_NODES} nodes; limit max_depth or raise the rows per leaf")
 
 
 class Trees(NamedTuple):
@@ -28,6 +36,12 @@ class Trees(NamedTuple):
     left: np.ndarray
     value: np.ndarray
 
+    @classmethod
+    def of_leaves(cls, value: np.ndarray) -> Trees:
+        """A tree without splits for each value."""
+        nodes = np.arange(len(value), dtype=np.int32)
+        return cls(nodes, np.zeros_like(nodes), np.full(len(value), np.inf), nodes.copy(), value)
+
     @classmethod
     def concatenate(cls, parts: Sequence[Trees]) -> Trees:
         offsets = np.cumsum([0] + [len(part.left) for part in parts], dtype=np.int32)

@@ -9,7 +9,8 @@ from cohortlens.experiments import CLASSIFICATION, EXPERIMENTS, N_FOLDS
 from cohortlens.functions.csv_fields import is_decimal
 from cohortlens.functions.sql import named, one_of
 from cohortlens.functions.validity import is_finite
-from cohortlens.ml.spaces import FULL_GRIDS, NARROWINGS, UNLIMITED_DEPTHS
+from cohortlens.ml.settings import UNLIMITED_DEPTHS
+from cohortlens.ml.spaces import FULL_GRIDS, NARROWINGS
 from cohortlens.operators.ordering import first_by
 from cohortlens.session import small_table
 from cohortlens.sources.tables import read_table

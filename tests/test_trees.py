@@ -1,24 +1,18 @@
-"""Tree growing against a slow, obvious tree, and what ensembles learn from all their blocks."""
+"""Tree growing against a slow, obvious tree, and that every model learns from all its training rows."""
 
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import functions as F
 
 from cohortlens.experiments import CLASSIFICATION, FOREST, GBT_LEAF, GBT_LEVEL, LOGISTIC, REGRESSION
 from cohortlens.functions.features import feature_value
-from cohortlens.functions.sql import array
-from cohortlens.ml import blocks as blocks_module
-from cohortlens.ml import training
-from cohortlens.ml.blocks import MAX_BLOCK_ROWS, count_blocks
+from cohortlens.ml import ensembles, growing, training_set, trees
 from cohortlens.ml.cohorts import Cohort
-from cohortlens.ml.growing import Binned, Sample, TreeLimits, grow_by_leaf, grow_by_level
+from cohortlens.ml.growing import Recipe, Sample, grow
 from cohortlens.ml.settings import Fit
 from cohortlens.ml.training import cross_validate, fit_models
+from cohortlens.ml.trees import Trees
 from cohortlens.schema import ORIGINAL_FEATURES, TABLE_SCHEMAS
 from cohortlens.session import small_table
 from cohortlens.sources.tables import read_table
@@ -26,58 +20,88 @@ from tests.comparing import rows_of
 from tests.tables import random_students
 
 
-def leaves_by_brute_force(codes, gradient, hessian, limits: TreeLimits, by_level: bool) -> set[frozenset]:
+def grown(recipe: Recipe, codes: np.ndarray, y: np.ndarray) -> Trees:
+    """Grow from three parts of the rows, as three tasks would."""
+    draw, growth = np.random.default_rng(1).integers(2**64, size=len(y), dtype=np.uint64), grow(recipe)
+    parts = [Sample(recipe, codes[at::3].T, y[at::3], draw[at::3].copy(), 0 * y[at::3]) for at in range(3)]
+    level = next(growth)
+    try:
+        while True:
+            level = growth.send(recipe.best_splits(sum(np.concatenate([*part.histograms(level)]) for part in parts)))
+    except StopIteration as finished:
+        return finished.value
+
+
+def noisy_rows(n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(0)
+    codes = rng.integers([32, 32, 4, 1], size=(n_rows, 4)).astype(np.uint8)
+    return codes, np.sin(codes[:, 0] / 4) * codes[:, 2] + rng.normal(size=n_rows)
+
+
+def leaves_by_brute_force(codes, gradient, hessian, recipe: Recipe) -> list[np.ndarray]:
     """Grow one tree a split at a time, trying every split of every leaf, and return its leaves' rows."""
 
     def score(rows) -> float:
-        return max(abs(gradient[rows].sum()) - limits.l1, 0) ** 2 / (hessian[rows].sum() + limits.l2)
+        return max(abs(gradient[rows].sum()) - recipe.l1, 0) ** 2 / (hessian[rows].sum() + recipe.l2)
 
     leaves = [(0, np.arange(len(codes)))]
-    while len(leaves) < limits.max_leaves:
+    while len(leaves) != recipe.max_leaves:
         options = [
             (score(left) + score(right) - score(rows), at, left, right)
             for at, (depth, rows) in enumerate(leaves)
-            if depth < limits.max_depth and len(rows) >= limits.min_rows_to_split
+            if depth < recipe.max_depth and len(rows) >= recipe.min_rows_to_split
             for column in codes[rows].T
             for left, right in ((rows[column <= code], rows[column > code]) for code in np.unique(column))
-            if min(len(left), len(right)) >= limits.min_rows_per_leaf
+            if min(len(left), len(right)) >= recipe.min_rows_per_leaf
         ]
         gainful = [option for option in options if option[0] > 1e-7]
         if not gainful:
             break
-        _, at, *sides = max(gainful, key=lambda option: (-leaves[option[1]][0] * by_level, option[0]))
+        _, at, *sides = max(gainful, key=lambda option: option[0])
         depth, _ = leaves.pop(at)
         leaves += [(depth + 1, side) for side in sides]
-    return {frozenset(rows) for _, rows in leaves}
+    return [rows for _, rows in leaves]
 
 
 @pytest.mark.parametrize(
     "limits",
     [
-        TreeLimits(max_depth=3, max_leaves=99),
-        TreeLimits(max_depth=99, max_leaves=9, min_rows_per_leaf=20),
-        TreeLimits(max_depth=4, max_leaves=12, l1=2.0, l2=5.0),
-        TreeLimits(max_depth=6, max_leaves=99, min_rows_to_split=60, min_rows_per_leaf=5),
-        TreeLimits(max_depth=5, max_leaves=1),
+        {"max_depth": 3, "min_rows_per_leaf": 15},
+        {"max_leaves": 9, "min_rows_per_leaf": 20},
+        {"max_depth": 4, "max_leaves": 12, "l1": 2.0, "l2": 5.0},
+        {"max_depth": 6, "min_rows_to_split": 90, "min_rows_per_leaf": 15},
+        {"max_leaves": 1},
     ],
 )
-@pytest.mark.parametrize("by_level", [False, True])
-def test_a_tree_equals_the_one_grown_by_brute_force(limits, by_level):
+@pytest.mark.parametrize("class_weights", [None, (0.7, 1.9)])
+def test_every_boosting_round_equals_the_one_done_by_brute_force(limits, class_weights, monkeypatch):
+    monkeypatch.setattr(growing, "NODES_AT_ONCE", 3)
+    codes, y = noisy_rows(600)
+    y = (y > 0.5).astype(float) if class_weights else y
+    recipe = Recipe(3, 4, 4, learning_rate=0.5, intercept=0.1, class_weights=class_weights, **limits)
+    score, weight = np.full(600, 0.1), np.where(y, *class_weights[::-1]) if class_weights else np.ones(600)
+    for _ in range(3):
+        p = 1 / (1 + np.exp(-score))
+        gradient, hessian = (weight * (y - p), weight * p * (1 - p)) if class_weights else (y - score, weight)
+        for rows in leaves_by_brute_force(codes, gradient, hessian, recipe):
+            total = gradient[rows].sum()
+            score[rows] += 0.5 * np.sign(total) * max(abs(total) - recipe.l1, 0) / (hessian[rows].sum() + recipe.l2)
+    assert 0.1 + grown(recipe, codes, y).total(codes) == pytest.approx(score, abs=1e-4)
+
+
+def test_an_unlimited_forest_memorises_each_bootstrap_sample():
     rng = np.random.default_rng(0)
-    x = np.column_stack([rng.normal(size=(600, 2)), rng.integers(4, size=600), np.ones(600)])
-    gradient, hessian = np.sin(2 * x[:, 0]) * x[:, 2] + rng.normal(size=600), rng.uniform(0.5, 1.5, 600)
-    binned, sample = Binned.of(x), Sample(np.zeros(600, int), np.arange(600), np.array([gradient, hessian]))
-    tree = grow_by_level(binned, sample, 1, limits, rng) if by_level else grow_by_leaf(binned, sample, limits)
-
-    reached = next(tree.leaves(np.tile(x, (10, 1))))[:600]
-    assert reached.tolist() == [next(tree.leaves(row[None]))[0] for row in x]
-    grown = {frozenset(np.flatnonzero(reached == leaf)) for leaf in np.unique(reached)}
-    assert grown == leaves_by_brute_force(binned.codes, gradient, hessian, limits, by_level)
+    codes, y = rng.integers(32, size=(5000, 6)).astype(np.uint8), rng.permutation(5000).astype(float)
+    forest = grown(Recipe(10, 6, 6), codes, y)
+    in_sample = np.array([forest.value[leaf] == y for leaf in forest.leaves(codes)])
+    assert in_sample.mean(axis=1) == pytest.approx(1 - np.exp(-1), abs=0.025)
+    assert np.corrcoef(in_sample) == pytest.approx(np.eye(10), abs=0.06)
 
 
-@pytest.mark.parametrize("n_rows", [0, 1, 10**4, 10**7, 10**12])
-def test_no_block_outgrows_its_bound(n_rows):
-    assert count_blocks(n_rows) >= 2 and n_rows / count_blocks(n_rows) <= MAX_BLOCK_ROWS
+def test_a_model_too_large_to_serve_is_refused_rather_than_cut(monkeypatch):
+    monkeypatch.setattr(trees, "MAX_MODEL_NODES", 1000)
+    with pytest.raises(ValueError, match="limit max_depth"):
+        grown(Recipe(10, 4, 4), *noisy_rows(600))
 
 
 @pytest.fixture(scope="module")
@@ -85,63 +109,78 @@ def students(spark):
     return small_table(spark, random_students(900), TABLE_SCHEMAS["students"])
 
 
-def local_rows(cohort: Cohort, fit: Fit) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    matrix = np.array(rows_of(cohort.training_rows.selectExpr(*map(feature_value, fit.features), "target", "fold_no")))
+def local_rows(cohort: Cohort, features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    matrix = np.array(rows_of(cohort.training_rows.selectExpr(*map(feature_value, features), "target", "fold_no")))
     return matrix[:, :-2].copy(), matrix[:, -2], matrix[:, -1]
 
 
-def test_every_leaf_of_a_forest_is_the_weighted_mean_of_all_rows_that_reach_it(students):
-    cohort = Cohort.split(students, CLASSIFICATION)
-    fit = Fit(FOREST, ORIGINAL_FEATURES, {"n_estimators": 13, "min_samples_leaf": 4, "class_weight": "balanced"})
-    model, (x, y, _) = cohort.train(fit), local_rows(cohort, fit)
-    weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
-
-    assert len(model.trees.roots) == 13
-    for leaf in model.trees.leaves(x):
-        sums = pd.DataFrame({"placed": weight * y, "weight": weight, "n": 1}).groupby(leaf).sum()
-        assert model.trees.value[sums.index] == pytest.approx((sums.placed / sums.weight).to_numpy())
-        assert sums.n.min() >= 4
-
-
-FEW_ROWS = pytest.mark.xfail(reason="With 1,200 training rows, choosing splits on half of them costs about 0.03 of R2")
+def searched(cohort: Cohort, *fits: Fit) -> list:
+    with cohort.training_set([ORIGINAL_FEATURES]) as data:
+        return fit_models(data, fits)
+
+
+def test_flipping_the_labels_of_any_part_of_the_rows_changes_the_splits(students):
+    cohort, splits = Cohort.split(students, CLASSIFICATION), []
+    fits = [Fit(name, ORIGINAL_FEATURES, {"n_estimators": 1, "max_depth": 4}) for name in (FOREST, GBT_LEAF)]
+    for part in (-1, 0, 1, 2):
+        target = f"IF(student_id % 3 = {part}, 1 - target, target) AS target"
+        flipped = replace(cohort, rows=cohort.rows.selectExpr("* EXCEPT (target)", target))
+        models = [*map(flipped.train, fits), *searched(flipped, *fits)]
+        splits.append([tuple(model.trees.threshold) for model in models])
+    assert [len(set(of_one_model)) for of_one_model in zip(*splits)] == [4] * 4
+
+
+def test_summing_histograms_over_many_tasks_gives_the_same_trees_and_scores(spark, students, monkeypatch):
+    cohort, shared = Cohort.split(students, CLASSIFICATION), {"n_estimators": 3, "max_depth": 3}
+    boosting = {"num_leaves": 5, "learning_rate": 0.5, "subsample": 0.8, "colsample_bytree": 0.8}
+    fits = [
+        Fit(FOREST, ORIGINAL_FEATURES, {**shared, "class_weight": "balanced"}),
+        Fit(GBT_LEAF, ORIGINAL_FEATURES, {**shared, **boosting}),
+    ]
+    x, outcomes = local_rows(cohort, fits[0].features)[0], []
+    monkeypatch.setattr(ensembles, "ROUNDS_PER_CHECKPOINT", 2)
+    for block_rows in (1000, 200):
+        monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", block_rows)
+        with cohort.training_set([ORIGINAL_FEATURES]) as data:
+            predictions = [model.predict(x).tolist() for model in fit_models(data, fits)]
+            spark.catalog.clearCache()
+            outcomes.append((predictions, cross_validate(data, fits)))
+    assert data.n_blocks == 4 and outcomes[0] == outcomes[1]
 
 
 @pytest.mark.parametrize(
-    ("experiment", "score", "folder"),
+    ("experiment", "score", "model_name", "settings"),
     [
-        (CLASSIFICATION, "roc_auc", "medium_dir"),
-        (REGRESSION, "r2", "large_dir"),
-        pytest.param(REGRESSION, "r2", "medium_dir", marks=FEW_ROWS),
+        (CLASSIFICATION, "roc_auc", FOREST, {"n_estimators": 40, "max_depth": 6}),
+        (REGRESSION, "r2", FOREST, {"n_estimators": 40, "max_depth": 6}),
+        (REGRESSION, "r2", GBT_LEVEL, {"n_estimators": 30, "max_depth": 3, "learning_rate": 0.2}),
     ],
 )
-def test_a_forest_shaped_on_blocks_is_about_as_good_as_mllibs(spark, request, experiment, score, folder):
-    cohort = Cohort.split(read_table(spark, request.getfixturevalue(folder), "students"), experiment)
-    fit = Fit(FOREST, ORIGINAL_FEATURES, {"n_estimators": 40, "max_depth": 6})
-    with cohort.training_blocks([ORIGINAL_FEATURES]) as blocks:
-        models = {"blocks": fit_models(blocks, [fit])[0], "mllib": cohort.train(fit)}
+def test_a_searchs_trees_are_as_good_as_mllibs(spark, medium_dir, experiment, score, model_name, settings):
+    cohort = Cohort.split(read_table(spark, medium_dir, "students"), experiment)
+    fit = Fit(model_name, ORIGINAL_FEATURES, settings)
+    models = {"search": searched(cohort, fit)[0], "mllib": cohort.train(fit)}
     scores = dict(rows_of(cohort.test_metrics(models).select("model_key", score)))
-    assert scores["blocks"] > scores["mllib"] - 0.02
+    assert scores["search"] > scores["mllib"] - 0.02
 
 
-def test_boosted_trees_shaped_on_blocks_are_about_as_good_as_mllibs(spark, medium_dir):
-    cohort = Cohort.split(read_table(spark, medium_dir, "students"), REGRESSION)
-    fit = Fit(GBT_LEVEL, ORIGINAL_FEATURES, {"n_estimators": 30, "max_depth": 3, "learning_rate": 0.2})
-    rows = cohort.rows.withColumn("features", array_to_vector(F.expr(array(map(feature_value, fit.features)))))
-    # MLlib's gradient of the squared error is twice the residual, so half the step makes the same model.
-    estimator = GBTRegressor(labelCol="target", maxIter=30, maxDepth=3, stepSize=0.1)
-    predicted = estimator.fit(rows.where("split_name = 'train'")).transform(rows.where("split_name = 'test'"))
-    y, *outputs = np.array(rows_of(predicted.select("target", cohort.train(fit).output(), "prediction"))).T
-    on_blocks, by_mllib = (1 - np.mean((output - y) ** 2) / y.var() for output in outputs)
-    assert on_blocks > by_mllib - 0.02
+def test_a_single_boosted_fit_keeps_its_limits_on_leaves(students):
+    cohort = Cohort.split(students, CLASSIFICATION)
+    model = cohort.train(Fit(GBT_LEAF, ORIGINAL_FEATURES, {"n_estimators": 3, "num_leaves": 7, "min_child_samples": 30}))
+    for leaf in model.trees.leaves(local_rows(cohort, model.features)[0]):
+        sizes = np.unique(leaf, return_counts=True)[1]
+        assert 1 < len(sizes) <= 7 and sizes.min() >= 30
+    with pytest.raises(ValueError, match="can't penalise"):
+        cohort.train(Fit(GBT_LEAF, ORIGINAL_FEATURES, {"reg_alpha": 1.0}))
 
 
 def test_fold_scores_equal_those_of_models_fitted_one_by_one(students):
     cohort = Cohort.split(students, REGRESSION)
     candidates = [Fit(GBT_LEAF, ORIGINAL_FEATURES, {"n_estimators": n, "subsample": 0.8}) for n in (8, 30)]
-    x, y, fold_no = local_rows(cohort, candidates[0])
-    with cohort.training_blocks([ORIGINAL_FEATURES]) as blocks:
-        short, long = cross_validate(blocks, candidates)
-        (alone,) = fit_models(blocks, [replace(candidates[0], left_out=2)])
+    x, y, fold_no = local_rows(cohort, candidates[0].features)
+    with cohort.training_set([ORIGINAL_FEATURES]) as data:
+        short, long = cross_validate(data, candidates)
+        (alone,) = fit_models(data, [replace(candidates[0], left_out=2)])
     assert short[2] == pytest.approx(-np.sqrt(np.mean((alone.predict(x) - y)[fold_no == 2] ** 2)))
     assert np.mean(long) > np.mean(short)
 
@@ -154,19 +193,7 @@ def test_neither_test_rows_nor_the_left_out_fold_influence_a_fit(students):
     )
     settings = {LOGISTIC: {}, FOREST: {"n_estimators": 5}, GBT_LEAF: {"n_estimators": 5}}
     fits = [Fit(name, ORIGINAL_FEATURES, {**own, "class_weight": "balanced"}, 1) for name, own in settings.items()]
-    x, outputs = local_rows(cohort, fits[0])[0], []
+    x, outputs = local_rows(cohort, fits[0].features)[0], []
     for rows in (cohort.rows, spoilt.repartition(3)):
-        with replace(cohort, rows=rows).training_blocks([ORIGINAL_FEATURES]) as blocks:
-            outputs.append([model.predict(x).tolist() for model in fit_models(blocks, fits)])
+        outputs.append([model.predict(x).tolist() for model in searched(replace(cohort, rows=rows), *fits)])
     assert outputs[0] == outputs[1]
-
-
-def test_scores_do_not_depend_on_waves_merging_in_stages_or_a_lost_cache(spark, students, monkeypatch):
-    monkeypatch.setattr(blocks_module, "MAX_BLOCK_ROWS", 50)
-    candidates = [Fit(name, ORIGINAL_FEATURES, {"n_estimators": 6, "max_depth": 3}) for name in (FOREST, GBT_LEVEL)]
-    with Cohort.split(students, REGRESSION).training_blocks([ORIGINAL_FEATURES]) as blocks:
-        at_once = cross_validate(blocks, candidates)
-        monkeypatch.setattr(blocks_module, "MERGE_FAN_IN", 2)
-        monkeypatch.setattr(training, "MAX_NODES_PER_WAVE", 500)
-        spark.catalog.clearCache()
-        assert np.array(cross_validate(blocks, candidates)) == pytest.approx(np.array(at_once))

@@ -105,6 +105,15 @@ def test_trials_stay_in_bounds_and_are_drawn_from_the_seed(spark, odd_dir, out,
     assert set(load_models(spark, f"{out}/models")) == set(bounds)
 
 
+def test_already_the_first_trial_of_each_search_is_accurate(spark, medium_dir):
+    """Trials are drawn in a fixed order, so the best of five is at least as good."""
+    f1 = tuning.placement_trial_search(spark, medium_dir, n_trials=1).toPandas().set_index("model_name").mean_f1
+    assert f1[LOGISTIC] > 0.55 and f1[FOREST] > 0.78 and f1[GBT_LEAF] > 0.78
+    salaries = labelled_students(medium_dir).query("salary_package_lpa > 0").salary_package_lpa
+    errors = -tuning.salary_trial_search(spark, medium_dir, n_trials=1).toPandas().mean_neg_rmse
+    assert len(errors) == 3 and errors.max() < 0.7 * np.log1p(salaries).std()
+
+
 def test_the_adaptive_search_improves_on_its_random_start(spark, small_dir):
     trials = tuning.adaptive_trial_search(spark, small_dir).toPandas()
     assert trials.trial_no.tolist() == list(range(20)) and trials.is_steered.sum() == 10
