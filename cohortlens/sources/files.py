@@ -24,8 +24,9 @@ class Folder:
         matches = self._fs.globStatus(self._new_path(self._path, pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def n_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
+    def depth(self) -> int:
+        """How many names lead from the root of the file system to here."""
+        return self._fs.makeQualified(self._path).depth()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))

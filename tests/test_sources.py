@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from cohortlens.jobs.ingest import ingest_csv_folder
-from cohortlens.ml import model_store
+from cohortlens.ml import trees
 from cohortlens.ml.model_store import ModelNotFoundError, load_model, load_models, save_models
 from cohortlens.ml.scoring import outputs_by_model
 from cohortlens.operators.ordering import newest
@@ -91,6 +91,33 @@ def test_a_student_delivered_twice_is_one_record_in_the_files_and_in_the_loaded_
         assert_same_rows(rows_of(read_students(spark, dataset).select("student_id", "cgpa")), [(1, 8.0), (2, 7.0)])
 
 
+def test_a_new_export_under_an_old_name_is_loaded_whole_and_an_unchanged_one_only_once(spark, tmp_path, out):
+    path = tmp_path / "export.csv"
+    for ids in ("1\n2", "3\n4\n5", "3\n4\n5"):
+        path.write_text(f"student_id\n{ids}\n")
+        stored = ingest_csv_folder(spark, str(path), out).toPandas()
+    assert sorted(stored.student_id) == [1, 2, 3, 4, 5]
+    with unless_set(spark, {"spark.sql.files.maxPartitionBytes": "6"}):
+        assert read_csv_lines(spark, str(path)).first().file_id in set(stored.file_id)
+
+
+def test_files_of_one_name_in_different_subfolders_hold_different_students(spark, tmp_path):
+    ids = []
+    for root in (tmp_path / "here", tmp_path / "moved on" / "there"):
+        for year in (1, 2):
+            (root / f"year={year}").mkdir(parents=True)
+            (root / f"year={year}" / "export.csv").write_text("cgpa\n" + "7\n" * 50)
+        ids.append(set(read_students(spark, str(root)).toPandas().student_id))
+    assert len(ids[0]) == 100 and ids[0] == ids[1]
+
+
+@pytest.mark.parametrize("column", ["id AS campus_id", "id DIV 2 AS student_id"])
+def test_parquet_without_distinct_ids_is_refused(spark, out, column):
+    spark.range(300).selectExpr(column).write.parquet(out)
+    with pytest.raises(ValueError, match="student_id of their own"):
+        read_students(spark, out)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_models_score_the_same_after_saving_and_loading(spark, request, data, out, folder):
     models = load_models(spark, table_path(request.getfixturevalue(folder), "saved_models"))
@@ -106,9 +133,13 @@ def test_absent_and_oversized_models_are_refused(spark, odd_dir, out, monkeypatc
         load_models(spark, out)
     with pytest.raises(ModelNotFoundError, match="no model named champion"):
         load_model(spark, path, "champion")
-    monkeypatch.setattr(model_store, "MAX_STORED_BYTES", 100)
-    with pytest.raises(ValueError, match="over 100 bytes"):
+    monkeypatch.setattr(trees, "MAX_MODEL_NODES", 5)
+    with pytest.raises(ValueError, match="over 5 nodes"):
         load_models(spark, path)
+    small = load_model(spark, path, "Twin")
+    monkeypatch.setattr(trees, "MAX_MODEL_NODES", 2)
+    with pytest.raises(ValueError, match="over 2 nodes"):
+        small.output()
 
 
 def test_outputs_default_to_the_shared_folder_which_a_cluster_must_name(spark):
