@@ -101,6 +101,11 @@ def keys_to_broadcast(df: DataFrame, key: str) -> DataFrame | None:
     return F.broadcast(df.select(key).distinct()) if df.count() * BYTES_PER_KEY <= BROADCAST_BYTES else None
 
 
+def keys_to_join(df: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a 64-bit key, marked for broadcast if ``df`` has few enough rows for that."""
+    return broadcast_if_small(df.select(key).distinct(), df.count() * BYTES_PER_KEY)
+
+
 def across_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of a few small files over all cores ahead of costly row work. Large scans are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

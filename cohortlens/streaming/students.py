@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from cohortlens.functions.sql import named
 from cohortlens.functions.validity import HAS_STATUS, finite
-from cohortlens.operators.ordering import newest
-from cohortlens.schema import INPUT_NAMES, OUTCOME_NAMES, UPDATE_VERSION
-from cohortlens.session import BYTES_PER_KEY, broadcast_if_small, cached, in_parallel, output_folder
+from cohortlens.schema import INPUT_NAMES, OUTCOME_NAMES
+from cohortlens.session import cached, in_parallel, output_folder
 from cohortlens.sources.csv_exports import (
     DELIVERY_ORDER,
     LINE_KEY,
@@ -22,10 +23,14 @@ from cohortlens.sources.csv_exports import (
     scan_text,
 )
 from cohortlens.sources.store import Table
-from cohortlens.sources.tables import read_table
 from cohortlens.streaming.runner import CATCH_UP, Pace
 
-_CARD_RECORD = f"struct(campus_id, placement_status, {finite('salary_package_lpa')} AS salary) AS record"
+# Neighbouring ids share one entry of the state, because each entry that a batch touches costs a Python call.
+IDS_PER_STATE = 128
+
+_STATE = "student_id array<bigint>, changed array<bigint>, update_id array<bigint>, record array<string>"
+_CARD_RECORD = f"struct(campus_id, placement_status, {finite('salary_package_lpa')} AS salary)"
+_CARD_SCHEMA = "campus_id bigint, placement_status int, salary double"
 # What one student adds to a campus's totals.
 _CONTRIBUTIONS = {
     "n_records": "1",
@@ -96,42 +101,51 @@ def overview_cards_stream(
 ) -> DataFrame:
     """Keep ``campus_cards`` current while updates replace student records, or add students.
 
-    A batch takes the replaced records out of their campuses' totals and adds the new ones, so it shuffles
-    only the students that it mentions.
+    Each student's current record is keyed state, seeded by reading ``students`` as a stream, once. A batch emits the
+    records that it replaces and adds, and only these differences go into the campuses' totals.
     """
     output_dir = output_folder(spark, output_dir)
-    original = read_table(spark, data_dir, "students").selectExpr("student_id", _CARD_RECORD)
-    latest = partial(newest, keys=["student_id"], version=UPDATE_VERSION)
-    updated = Table(spark, f"{output_dir}/updated_records", merge=latest)
     totals = Table(spark, f"{output_dir}/campus_totals", merge=_add_up)
     cards = Table(spark, f"{output_dir}/campus_cards")
-    if not totals.exists():
-        totals.append(_totals(original.selectExpr("record", "1 AS sign")))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(latest(batch)) as updates:
-            mentioned = broadcast_if_small(updates.select("student_id"), BYTES_PER_KEY * updates.count())
-            known = original.unionByName(updated.read(), allowMissingColumns=True) if updated.exists() else original
-            # The totals go first: they must be computed from the records as they were before this batch.
-            totals.append(_totals(_replacements(known.join(mentioned, "student_id", "left_semi"), updates)), batch_id)
-            in_parallel(spark, lambda: updated.append(updates, batch_id), lambda: cards.replace(_cards(totals.read())))
-
-    stream = pace.table(spark, data_dir, "student_updates").selectExpr("student_id", *UPDATE_VERSION, _CARD_RECORD)
-    return pace.keep_table(stream, cards, apply)
-
-
-def _replacements(known: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each record that the updates replace, with ``sign`` -1, and each that takes a place, with ``sign`` 1."""
-    current = f"max_by(record, struct({', '.join(UPDATE_VERSION)}))"
-    return (
-        known.selectExpr("*", "true AS is_known")
-        .unionByName(updates, allowMissingColumns=True)
-        .groupBy("student_id")
-        .agg(*named(before=f"{current} FILTER (WHERE is_known)", after=current))
-        .where("NOT before <=> after")
-        .selectExpr("stack(2, before, -1, after, 1) AS (record, sign)")
-        .where("record IS NOT NULL")
+
+    def versions(table: str, changed: str, update_id: str) -> DataFrame:
+        keys = named(id_range=f"student_id DIV {IDS_PER_STATE}", student_id="student_id")
+        record = named(changed=changed, update_id=update_id, record=f"to_json({_CARD_RECORD})")
+        return pace.table(spark, data_dir, table).select(*keys, *record)
+
+    def apply(differences: DataFrame, batch_id: int) -> None:
+        totals.append(_totals(differences.withColumn("record", F.from_json("record", _CARD_SCHEMA))), batch_id)
+        cards.replace(_cards(totals.read()))
+
+    # A first record is older than any update, and an update without a time older than any with one.
+    first = versions("students", f"{-(2**63)}L", "0L")
+    updates = versions("student_updates", f"coalesce(unix_micros(changed_at), {1 - 2**63}L)", "update_id")
+    # Keeping the newest of each task's versions first spares the shuffle a student who changes all the time.
+    thinned = updates.mapInPandas(lambda frames: map(_newest_of, frames), updates.schema)
+    differences = (
+        first.union(thinned)
+        .groupBy("id_range")
+        .applyInPandasWithState(_replace_records, "record string, sign int", _STATE, "append", "NoTimeout")
     )
+    return pace.keep_table(differences, cards, apply)
+
+
+def _newest_of(versions: pd.DataFrame) -> pd.DataFrame:
+    return versions.sort_values(["changed", "update_id"]).drop_duplicates("student_id", keep="last")
+
+
+def _replace_records(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Each record that newer versions replace, with ``sign`` -1, and each that takes a place, with ``sign`` 1."""
+    before = {version[0]: tuple(version) for version in zip(*state.get)} if state.exists else {}
+    after = dict(before)
+    for frame in frames:
+        for version in zip(*(frame[name].tolist() for name in ("student_id", "changed", "update_id", "record"))):
+            after[version[0]] = max(version, after.get(version[0], version))
+    state.update(tuple(map(list, zip(*after.values()))))
+    old, new = set(before.values()), set(after.values())
+    signed = [(version[-1], sign) for sign, versions in ((-1, old - new), (1, new - old)) for version in versions]
+    if signed:
+        yield pd.DataFrame(signed, columns=["record", "sign"])
 
 
 def _totals(signed: DataFrame) -> DataFrame:

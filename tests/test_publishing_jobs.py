@@ -20,7 +20,7 @@ from cohortlens.sources.store import Table
 from cohortlens.sources.tables import table_path
 from tests.comparing import assert_matches_sql, assert_same_rows, labelled_students, rows_of
 from tests.stopping import stopped_before_committing
-from tests.tables import CSV_HEADER, TYPICAL_INPUTS, csv_line, odd_tables, request, saved_models, student
+from tests.tables import CSV_HEADER, TYPICAL_INPUTS, csv_line, odd_tables, request, saved_models, student, update
 
 
 def stored(spark, out: str, name: str):
@@ -47,7 +47,7 @@ def test_updates_merged_in_batches_twice_and_after_a_stop_give_the_same_students
     before = rows_of(students.student_upsert(spark, first, out))
     with stopped_before_committing("students"):
         students.student_upsert(spark, odd_dir, out)
-    assert_same_rows(rows_of(stored(spark, out, "students").drop("changed_at")), before)
+    assert_same_rows(rows_of(students.student_table(spark, out).read().drop("changed_at")), before)
     students.student_upsert(spark, odd_dir, out)
     assert_matches_sql(students.student_upsert(spark, first, out), students.student_upsert, odd_dir)
 
@@ -56,7 +56,18 @@ def test_the_refreshed_feature_table_equals_one_built_from_scratch(spark, odd_di
     rebuilt = students.student_upsert(spark, odd_dir).where(VALID).select("student_id", *named(**TRAINING_FORMULAS))
     for _ in range(2):
         students.feature_table_refresh(spark, odd_dir, out)
-        assert_same_rows(rows_of(stored(spark, out, "features")), rows_of(rebuilt))
+        assert_same_rows(rows_of(students.read_features(spark, out)), rows_of(rebuilt))
+
+
+@pytest.mark.parametrize(
+    ("job", "name"), [(students.student_upsert, "students"), (students.feature_table_refresh, "features")]
+)
+def test_only_what_advances_a_student_is_written(spark, data, out, job, name):
+    folder = data(students=[student(n) for n in range(50)])
+    for new in ([update(1, 7, 5, cgpa=None), update(2, 8, 5)], [update(3, 7, 1), update(4, 99, 1)], []):
+        result = job(spark, data(student_updates=new), out)
+    assert [spark.read.parquet(path).count() for path in Table(spark, f"{out}/{name}").folders()] == [50, 2, 1, 0]
+    assert_matches_sql(result, job, folder)
 
 
 def test_the_overview_job_publishes_every_chart(spark, odd_dir, out):

@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut into batches, and wherever they are stopped."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -82,6 +83,15 @@ def test_correcting_an_absurd_salary_leaves_no_trace_and_an_emptied_campus_disap
     assert rows_of(overview_cards_stream(spark, folder, out)) == [(1, 3, 0, 0.0, 2.0, 0.0)]
 
 
+def test_a_later_batch_of_card_updates_does_not_read_the_students(spark, data, out):
+    folder = data(students=[student(1), student(2)], student_updates=[update(1, 1, 0, placement_status=1)])
+    overview_cards_stream(spark, folder, out)
+    for path in Path(folder, "students.parquet").iterdir():
+        path.write_text("made unreadable for the test")
+    data(student_updates=[update(2, 2, 0, campus_id=9)])
+    assert sorted(row[:3] for row in rows_of(overview_cards_stream(spark, folder, out))) == [(1, 1, 1), (9, 1, 0)]
+
+
 def test_the_csv_stream_quarantines_what_the_load_report_rejects(spark, odd_dir, out):
     csv_ingest_stream(spark, odd_dir, out)
     n_rejected = csv_load_report(spark, odd_dir).selectExpr("sum(n_data_lines - n_accepted)").first()[0]
