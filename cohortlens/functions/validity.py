@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from cohortlens.functions.sql import literal, one_of
 from cohortlens.schema import INPUTS, Field
@@ -55,3 +55,9 @@ INPUT_FAULTS = {
     "missing_inputs": _inputs_where(lambda field: f"NOT {is_present(field)}"),
     "rejected_inputs": _inputs_where(lambda field: f"{is_present(field)} AND NOT {is_allowed(field)}"),
 }
+
+
+def with_defaults(defaults: Mapping[str, str | float]) -> dict[str, str]:
+    """Every input with a missing value replaced by its default, and as ``n_filled`` the number replaced."""
+    filled = {name: f"coalesce({value}, {literal(defaults[name])})" for name, value in PRESENT_INPUTS.items()}
+    return {**filled, "n_filled": " + ".join(f"int({value} IS NULL)" for value in PRESENT_INPUTS.values())}

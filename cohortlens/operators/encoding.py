@@ -12,9 +12,9 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from cohortlens.functions.features import feature_value
 from cohortlens.functions.sql import array, literal, named
 from cohortlens.operators.ordering import with_rank
+from cohortlens.operators.skew import lookup_join
 from cohortlens.operators.statistics import per_column
 from cohortlens.schema import FEATURE_SETS, INDICATORS
-from cohortlens.session import broadcast_if_small
 
 
 class ColumnKinds(NamedTuple):
@@ -75,21 +75,20 @@ class Preprocessing(NamedTuple):
         )
 
 
-def with_one_hot(df: DataFrame, fitted_on: DataFrame, **columns: str) -> DataFrame:
+def with_one_hot(df: DataFrame, fitted_on: DataFrame, row_id: str, **columns: str) -> DataFrame:
     """Add one array of 0/1 flags per keyword, over the sorted texts that its column holds in ``fitted_on``.
 
     Null and unseen texts give all zeros. Free text can make a vocabulary of any size, so it stays a
-    table and is broadcast only if it measures small.
+    table. It is broadcast if it measures small; otherwise the rows of a common text are spread by ``row_id``.
     """
     texts = fitted_on.unpivot([], list(columns.values()), "_column", "_text").dropna().distinct()
     vocabulary = with_rank(texts, ["_column"], ["_text"], "_slot")
-    measured = vocabulary.groupBy("_column").agg(*named(n="count(*)", n_bytes="sum(octet_length(_text) + 32)"))
-    sizes = {column: (n, n_bytes) for column, n, n_bytes in measured.collect()}
+    sizes = dict(vocabulary.groupBy("_column").count().collect())
     for name, column in columns.items():
-        n, n_bytes = sizes.get(column, (0, 0))
+        n = sizes.get(column, 0)
         slots = vocabulary.where(F.col("_column") == column).select(F.col("_text").alias(column), "_slot")
         flagged = f"concat(array_repeat(0, _slot - 1), array(1), array_repeat(0, {n} - _slot))"
-        df = df.join(broadcast_if_small(slots, n_bytes), column, "left").select(
+        df = lookup_join(df, slots, column, row_id, "left").select(
             *df.columns, *named(**{name: f"IF(_slot IS NULL, array_repeat(0, {n}), {flagged})"})
         )
     return df

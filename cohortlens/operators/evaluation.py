@@ -15,6 +15,7 @@ from cohortlens.functions.labels import salary_from_log
 from cohortlens.functions.metrics import CONFUSION_CELLS, CONFUSION_METRICS, confusion_counts, share
 from cohortlens.functions.sql import literal, named
 from cohortlens.operators.ordering import window_totals, with_running_totals
+from cohortlens.operators.skew import lookup_join
 from cohortlens.session import checkpointed
 
 BINS_PER_LOGIT = 2_048
@@ -63,9 +64,9 @@ def evaluate_classifiers(predictions: DataFrame, keys: Sequence[str], sliced: bo
     )
 
 
-def exact_areas(predictions: DataFrame, keys: Sequence[str], sliced: bool = True) -> DataFrame:
+def exact_areas(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The size of both classes, ROC AUC and average precision, for groups with both classes."""
-    areas = threshold_counts(predictions, keys, sliced).groupBy(*keys).agg(*named(**_CLASS_SIZES, **_AREAS))
+    areas = threshold_counts(predictions, keys).groupBy(*keys).agg(*named(**_CLASS_SIZES, **_AREAS))
     return areas.where(_HAS_BOTH_CLASSES)
 
 
@@ -95,7 +96,9 @@ def estimate_areas(predictions: DataFrame, keys: Sequence[str], roc_error: float
     close, crowded = estimates.where("close").drop("close"), estimates.where("NOT close").select(*keys)
     if crowded.isEmpty():
         return close
-    return close.unionByName(exact_areas(predictions.join(crowded, list(keys), "left_semi"), keys))
+    group = F.struct(*keys).alias("group")
+    their_rows = lookup_join(predictions.select("*", group), crowded.select(group), "group", "y_proba", "left_semi")
+    return close.unionByName(exact_areas(their_rows, keys))
 
 
 def evaluate_regressors(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:

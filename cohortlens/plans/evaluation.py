@@ -7,7 +7,6 @@ predictions; such a run is never sorted or collected in a single task.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +23,7 @@ from cohortlens.functions.metrics import (
 )
 from cohortlens.functions.sql import literal, named
 from cohortlens.functions.validity import LABELLED
+from cohortlens.operators.calibration import isotonic_steps
 from cohortlens.operators.evaluation import (
     confusion_metrics,
     estimate_areas,
@@ -32,8 +32,8 @@ from cohortlens.operators.evaluation import (
     exact_areas,
     threshold_counts,
 )
-from cohortlens.operators.ordering import with_running_totals
-from cohortlens.operators.skew import by_group_size
+from cohortlens.operators.ordering import window_totals
+from cohortlens.operators.skew import by_group_size, lookup_join
 from cohortlens.plans.runs import finished_runs, of_latest_run
 from cohortlens.schema import CATEGORIES, ENGINEERED_FEATURES, ORIGINAL_FEATURES
 from cohortlens.sources.tables import read_predictions, read_table
@@ -98,9 +98,13 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC AUC within 0.005 and average precision within 0.01. Runs too large to sort cheaply are binned instead."""
-    binned = partial(estimate_areas, roc_error=ROC_AUC_ERROR, pr_error=PR_AUC_ERROR)
-    return _per_run(spark, data_dir, _RANKABLE, _RANKED_COLUMNS, exact_areas, for_hot_runs=binned)
+    """ROC AUC within 0.005 and average precision within 0.01, from binned probabilities instead of sorted ones."""
+    return estimate_areas(_rankable(spark, data_dir), ["run_id"], ROC_AUC_ERROR, PR_AUC_ERROR)
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's rising map from its probabilities to real placement rates, as steps; class weights distort them."""
+    return isotonic_steps(_rankable(spark, data_dir), "run_id")
 
 
 def classification_metrics_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,10 +162,9 @@ def feature_set_paired_comparison(spark: SparkSession, data_dir: str) -> DataFra
         "both_wrong": "count_if(NOT original AND NOT engineered)",
         "accuracy_gain": "avg(int(engineered) - int(original))",
     }
+    predictions = read_table(spark, data_dir, "class_predictions").where(KNOWN_CLASSES)
     compared = (
-        read_table(spark, data_dir, "class_predictions")
-        .where(KNOWN_CLASSES)
-        .join(members, "run_id")
+        lookup_join(predictions, members, "run_id", spread_by="student_id")
         .groupBy("original_run_id", "student_id")
         .agg(*answers)
         .dropna()
@@ -179,7 +182,7 @@ def predicted_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(placement_label=label_or_code("y_pred"), n_students="count(*)", label="1"))
     )
     order = [counts["n_students"].desc(), "placement_label"]
-    return with_running_totals(counts, ["run_id"], order, ["n_students", "label"]).select(
+    return counts.withColumns(window_totals(["run_id"], order, ["n_students", "label"])).select(
         "run_id",
         "placement_label",
         "n_students",
@@ -216,12 +219,7 @@ def holdout_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_run(
-    spark: SparkSession,
-    data_dir: str,
-    usable: str,
-    columns: Sequence[str],
-    evaluate: Callable[..., DataFrame],
-    for_hot_runs: Callable[..., DataFrame] | None = None,
+    spark: SparkSession, data_dir: str, usable: str, columns: Sequence[str], evaluate: Callable[..., DataFrame]
 ) -> DataFrame:
     """Apply an operator that orders each run's class predictions. Ordinary runs take a single shuffle in all."""
 
@@ -232,9 +230,13 @@ def _per_run(
         read_table(spark, data_dir, "class_predictions"),
         "run_id",
         ordinary=lambda rows: evaluate(each_once(rows), ["run_id"], sliced=False),
-        hot=lambda rows: (for_hot_runs or evaluate)(each_once(rows), ["run_id"]),
+        hot=lambda rows: evaluate(each_once(rows), ["run_id"]),
     )
 
 
+def _rankable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_predictions(spark, data_dir, "class_predictions", *_RANKED_COLUMNS, where=_RANKABLE)
+
+
 def _salary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_predictions(spark, data_dir, "salary_predictions", "actual_lpa", "pred_log", where=USABLE_SALARY_PAIR)

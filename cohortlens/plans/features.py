@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.features import FORM_FORMULAS, LOG_SALARY, TRAINING_FORMULAS, feature_value
 from cohortlens.functions.sql import literal, named
-from cohortlens.functions.validity import LABELLED, PRESENT_INPUTS, SALARIED, is_finite
+from cohortlens.functions.validity import LABELLED, PRESENT_INPUTS, SALARIED, is_finite, with_defaults
 from cohortlens.operators.encoding import Preprocessing, feature_scaling, with_one_hot
 from cohortlens.operators.statistics import summary_rows
 from cohortlens.plans.overview import typical_student
@@ -76,10 +76,8 @@ def salary_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_default_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions with every missing input replaced by the typical student's, and the number replaced."""
     typical = typical_student(read_table(spark, data_dir, "students")).first()
-    filled = {name: f"coalesce({value}, {literal(typical[name])})" for name, value in PRESENT_INPUTS.items()}
-    n_filled = " + ".join(f"int({value} IS NULL)" for value in PRESENT_INPUTS.values())
     requests = read_table(spark, data_dir, "prediction_requests")
-    return requests.select("request_id", *named(**filled, n_filled=n_filled)).distinct()
+    return requests.select("request_id", *named(**with_defaults(typical.asDict()))).distinct()
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +101,8 @@ def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both text inputs of every submission as flags over the texts that occur among the students."""
     requests = read_table(spark, data_dir, "prediction_requests").select("request_id", *CATEGORIES).distinct()
     students = read_table(spark, data_dir, "students")
-    encoded = with_one_hot(requests, students, gender_flags="gender", activity_flags="extracurricular_activities")
-    return encoded.drop(*CATEGORIES)
+    flags = {"gender_flags": "gender", "activity_flags": "extracurricular_activities"}
+    return with_one_hot(requests, students, "request_id", **flags).drop(*CATEGORIES)
 
 
 def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from cohortlens.functions.validity import LABELLED, VALID
 from cohortlens.ml.model_store import load_model, load_models
 from cohortlens.ml.models import Model
 from cohortlens.ml.scoring import ServedModels
-from cohortlens.operators.ordering import with_rank
+from cohortlens.operators.ordering import top_rows
 from cohortlens.operators.statistics import summary_rows
 from cohortlens.plans.overview import placed_salary_range
 from cohortlens.session import small_table
@@ -70,21 +70,22 @@ def salary_benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     typical = placed_salary_range(read_table(spark, data_dir, "students"))
     if typical.mean is None:
         return small_table(spark, [], "request_id bigint, category string, salary_lpa double")
-    salaries = {
-        "Predicted Salary": served_salary("pred_log"),
-        "Placed Students Mean Salary": literal(typical.mean),
-        "Placed Students Median Salary": literal(typical.median),
-    }
-    bars = array(struct(category=literal(category), salary_lpa=salary) for category, salary in salaries.items())
+    bars = salary_bars(served_salary("pred_log"), literal(typical.mean), literal(typical.median))
     return (
         read_requests(spark, data_dir)
         .where("prediction_task = 'Regression'")
         .select("request_id", regressor.output().alias("pred_log"))
         .distinct()
-        .selectExpr("request_id", f"inline({bars})")
+        .selectExpr("request_id", bars)
     )
 
 
+def salary_bars(predicted: str, mean: str, median: str) -> str:
+    """The SQL that turns a row into the three bars of the comparison chart: ``category`` and ``salary_lpa``."""
+    bars = {"Predicted Salary": predicted, "Placed Students Mean Salary": mean, "Placed Students Median Salary": median}
+    return f"inline({array(struct(category=literal(name), salary_lpa=salary) for name, salary in bars.items())})"
+
+
 def serving_skew_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid submission's salary with the training features, with the form's, and if left in log units."""
     regressor = served_model(spark, data_dir, REGRESSION)
@@ -122,7 +123,7 @@ def saved_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     )
     metrics = named(**{name: CONFUSION_METRICS[name] for name in ("accuracy", "f1_class_1")}, exact_f1=F1_AS_FRACTION)
     rated = counts.where("tp + fp + tn + fn > 0").select("model_key", "tp", "fp", "tn", "fn", *metrics, "n_disagree")
-    return with_rank(rated, [], [rated["exact_f1"].desc(), "model_key"], "model_rank").drop("exact_f1")
+    return top_rows(rated, [], [rated["exact_f1"].desc(), "model_key"], len(keys), "model_rank").drop("exact_f1")
 
 
 def pending_students_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

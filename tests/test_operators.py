@@ -16,7 +16,7 @@ from cohortlens.operators.asof import join_next_event
 from cohortlens.operators.correlation import correlations
 from cohortlens.operators.encoding import column_kinds
 from cohortlens.operators.ordering import with_running_totals
-from cohortlens.operators.skew import hot_keys
+from cohortlens.operators.skew import hot_keys, lookup_join
 from cohortlens.operators.splits import holdout_quotas, split_and_fold
 from cohortlens.operators.statistics import exact_quantiles, histogram, modes
 from cohortlens.session import small_table, unless_set
@@ -135,3 +135,12 @@ def test_split_follows_the_seed_and_neither_layout_nor_ids(spark, monkeypatch):
 def test_test_rows_are_shared_out_by_largest_remainder():
     assert holdout_quotas({0: 4_135, 1: 865}, Fraction(1, 5)) == {0: 827, 1: 173}
     assert holdout_quotas({0: 3, 1: 3, 2: 5}, Fraction(1, 5)) == {0: 1, 1: 1, 2: 1}
+
+
+def test_a_lookup_too_large_to_broadcast_deals_a_hot_key_over_all_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("cohortlens.operators.skew.BROADCAST_BYTES", 0)
+    rows = spark.range(9000).selectExpr("id", "CASE WHEN id % 3 > 0 THEN 0 WHEN id % 2 = 0 THEN id % 500 END AS key")
+    lookup = spark.range(400).selectExpr("id AS key", "-id AS value")
+    joined = lookup_join(rows, lookup, "key", "id", "left").withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(joined.id) == list(range(9000)) and joined.value.equals(-joined.key.where(joined.key < 400))
+    assert joined.task.value_counts().max() < 9000 / 3

@@ -12,7 +12,7 @@ from cohortlens.jobs.students import student_upsert
 from cohortlens.plans import evaluation, features, overview, quality, serving
 from cohortlens.session import small_table
 from tests import tables
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import prediction, student
 
 
@@ -128,3 +128,21 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir, capsys):
 def test_ordinary_runs_are_evaluated_with_a_single_shuffle(spark, small_dir, capsys):
     evaluation.classification_metrics(spark, small_dir).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_estimated_areas_do_not_depend_on_the_shuffle_width(spark, odd_dir, as_if_large):
+    estimates = []
+    for width in ("4", "200"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", width)
+        estimates.append(rows_of(evaluation.approx_ranking_metrics(session, odd_dir)))
+    assert_same_rows(*estimates)
+
+
+@pytest.mark.parametrize("query", [evaluation.feature_set_paired_comparison, features.category_one_hot])
+def test_joins_on_a_hot_key_are_salted_when_nothing_can_be_broadcast(spark, odd_dir, query, monkeypatch, capsys):
+    monkeypatch.setattr("cohortlens.operators.skew.BROADCAST_BYTES", 0)
+    result = query(spark, odd_dir)
+    assert_matches_sql(result, query, odd_dir)
+    result.explain()
+    assert [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "_salt#" in line]
