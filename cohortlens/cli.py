@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 
 from cohortlens.catalog import all_queries
 from cohortlens.experiments import EXPERIMENTS
+from cohortlens.jobs.forms import ANSWER_COLUMNS, Form
 from cohortlens.jobs.ingest import ingest_csv_folder
 from cohortlens.jobs.overview import publish_overview
-from cohortlens.jobs.scoring import publish_best_models, score_forms, score_requests
+from cohortlens.jobs.scoring import publish_best_models, score_requests
 from cohortlens.jobs.training import SELECTION_RULES, TrainingPlan, run_training
 from cohortlens.ml.spaces import Grid, parse_dimension
 from cohortlens.schema import INPUT_NAMES, INPUTS
@@ -71,10 +72,13 @@ def _score(options: argparse.Namespace) -> DataFrame:
     return score_requests(get_session(), options.requests, options.models, options.output, options.dataset)
 
 
-def _predict(options: argparse.Namespace) -> DataFrame:
-    """Score one student. Inputs that are left out take typical values."""
-    form = {name: value for name, value in vars(options).items() if name in INPUT_NAMES and value is not None}
-    return score_forms(get_session(), [form], options.models, options.dataset).drop(*INPUT_NAMES)
+def _predict(options: argparse.Namespace) -> None:
+    """Answer one form: label, probabilities, salary and comparison. Inputs that are left out take typical values."""
+    fields = {name: value for name, value in vars(options).items() if name in INPUT_NAMES}
+    answer = Form.load(get_session(), options.models, options.dataset).answer(fields, "Regression")
+    for table in (answer.summary.select(*ANSWER_COLUMNS), answer.probabilities, answer.comparison):
+        if not table.isEmpty():
+            table.show(truncate=40)
 
 
 def _overview(options: argparse.Namespace) -> DataFrame:

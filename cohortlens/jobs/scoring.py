@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.experiments import CLASSIFICATION, EXPERIMENTS, GBT_LEAF, GBT_LEVEL, REGRESSION, Experiment
 from cohortlens.functions.labels import dataset_band, fixed_band, predicted_status, served_salary
 from cohortlens.functions.sql import case, literal, named
-from cohortlens.functions.validity import INPUT_FAULTS, VALID
+from cohortlens.functions.validity import VALID
 from cohortlens.jobs.ingest import quarantine_requests
 from cohortlens.jobs.training import best_model_path
 from cohortlens.ml.cohorts import Cohort
 from cohortlens.ml.model_store import load_model, load_models, save_models
 from cohortlens.ml.scoring import ServedModels, outputs_by_model
 from cohortlens.ml.settings import Fit
-from cohortlens.plans.overview import placed_salary_range, typical_student
-from cohortlens.schema import INPUT_NAMES, INPUTS, ORIGINAL_FEATURES, SELECTED_FEATURES, TABLE_SCHEMAS, ddl
-from cohortlens.session import across_cores, in_parallel, output_folder, small_table, unless_set
+from cohortlens.plans.overview import placed_salary_range
+from cohortlens.schema import INPUT_NAMES, ORIGINAL_FEATURES, SELECTED_FEATURES, TABLE_SCHEMAS
+from cohortlens.session import across_cores, in_parallel, output_folder, unless_set
 from cohortlens.sources.datasets import read_students
 from cohortlens.sources.store import Table
 from cohortlens.sources.tables import read_table, table_path
@@ -49,27 +47,10 @@ def score_requests(
     return scores.read()
 
 
-def score_forms(
-    spark: SparkSession, forms: Sequence[Mapping[str, Any]], models_path: str, dataset_path: str | None = None
-) -> DataFrame:
-    """Score a few hand-filled forms. A field that is left out takes the typical student's value."""
-    if unknown := {name for form in forms for name in form} - set(INPUT_NAMES):
-        raise ValueError(f"The form has no fields named {sorted(unknown)}")
-    models = ServedModels.load(spark, models_path)
-    defaults = {field.name: field.fallback for field in INPUTS}
-    if dataset_path:
-        defaults = typical_student(read_students(spark, dataset_path)).first().asDict()
-    filled = small_table(spark, [{**defaults, **form} for form in forms], ddl(*INPUTS))
-    checked = filled.select(named(**INPUT_FAULTS)).collect()
-    if faults := [names for form in checked for names in form if names]:
-        raise ValueError(f"The form doesn't accept the values given for {','.join(faults)}")
-    return models.score(filled).select("*", *named(salary_band=_band(spark, dataset_path)))
-
-
 def _band(spark: SparkSession, dataset_path: str | None) -> str:
     if dataset_path is None:
         return fixed_band("salary_lpa")
-    typical = placed_salary_range(read_students(spark, dataset_path))
+    typical = placed_salary_range(read_students(spark, dataset_path, check_ids=False))
     return dataset_band("salary_lpa", typical.q1, typical.q3)
 
 
