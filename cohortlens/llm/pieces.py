@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -17,10 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from cohortlens.llm.corpus import TEXT, unpacked
 from cohortlens.llm.piece_model import CONTROL, METASPACE, PieceModel
-from cohortlens.llm.words import WordCache, list_array, sliced_udf
-
-_SPACES_THEN_WORD = re.compile(f"[ {METASPACE}]+[^ {METASPACE}]*|[^ {METASPACE}]+")
-WORDS_PER_BATCH = 10_000
+from cohortlens.llm.words import WordCache, sliced_udf
 
 
 def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False, threads: int = 2) -> DataFrame:
@@ -81,13 +76,20 @@ class PieceCodec:
         model = PieceModel.parse(serialized)
         self._serialized = serialized
         self._normalise, self._tokenizer = model.normaliser().normalize_str, model.tokenizer()
-        self._split = _SPACES_THEN_WORD.findall if model.keeps_words_apart else lambda text: [text]
+        self._by_word = model.keeps_words_apart
         self._n_pieces, self._control_ids = len(model.pieces), model.ids_of(CONTROL)
         self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = self._cache.encode([self._split(self._normalise(text)) for text in texts.to_pylist()])
-        return list_array([np.frombuffer(ids, np.int32) for ids in packed])
+        """Normalise whole texts, then cut them before each run of spaces if no piece spans such a cut."""
+        normalised = [self._normalise(text).replace(METASPACE, " ").encode() for text in texts.to_pylist()]
+        joined, starts = b"".join(normalised), np.cumsum([0, *map(len, normalised)])
+        is_space, is_cut = np.frombuffer(joined, np.uint8) == ord(" "), np.zeros(len(joined) + 1, bool)
+        is_cut[1:-1] = is_space[1:] & ~is_space[:-1] & self._by_word
+        is_cut[starts] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+        return self._cache.encode(pa.ListArray.from_arrays(cuts.searchsorted(starts).astype(np.int32), words))
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         ids, ends = sequences.flatten().to_numpy(), np.cumsum(sequences.value_lengths().to_numpy())
@@ -104,8 +106,6 @@ class PieceCodec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._serialized)
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(words), WORDS_PER_BATCH):
-            batch = words[first : first + WORDS_PER_BATCH]
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                yield np.array(encoding.ids, np.int32).tobytes()
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))

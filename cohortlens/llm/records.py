@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from cohortlens.llm.crc32c import crc32c
 from cohortlens.llm.words import SLICE_BYTES, slices
 from cohortlens.session import checkpointed
 from cohortlens.sources.files import Folder
 
+Convert = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 _LENGTH_BYTES, _CHECKSUM_BYTES = 8, 4
 # The format adds this to the rotated checksum, so that data which holds checksums is itself checked well.
 _MASK_DELTA = 0xA282EAD8
@@ -42,10 +43,11 @@ def frame(payloads: Sequence[bytes]) -> list[bytes]:
     return list(map(b"".join, zip(lengths, masked, payloads, masked[len(payloads) :])))
 
 
-def write_records(rows: DataFrame, folder: str) -> DataFrame:
-    """Write each partition's non-null ``payload`` values, in their order, as one file of a new folder.
+def write_records(rows: DataFrame, folder: str, start: Callable[[], Convert], described: str) -> DataFrame:
+    """Write each partition's rows, in their order, as the records of one file in a new folder.
 
-    Returns the offset index: the other columns with each record's ``shard``, ``offset`` and ``length``.
+    ``start`` runs once per file and gives the function that turns rows into a ``payload`` and the columns that are
+    ``described`` in DDL. Returns the offset index: those columns and each record's ``shard``, ``offset``, ``length``.
     A file gets its name only when it is whole, so a retried task leaves one copy of each record.
     """
     if Folder(rows.sparkSession, folder).exists():
@@ -60,7 +62,7 @@ def write_records(rows: DataFrame, folder: str) -> DataFrame:
         files.create_dir(path)
         draft = f"{path}/.draft-{uuid.uuid4().hex}"
         with files.open_output_stream(draft) as stream:
-            for part in chain([first], parts):
+            for part in map(start(), chain([first], parts)):
                 records = frame(part["payload"].to_pylist())
                 bounds = np.cumsum([n_written, *map(len, records)])
                 n_written += stream.write(b"".join(records))
@@ -69,11 +71,11 @@ def write_records(rows: DataFrame, folder: str) -> DataFrame:
                 yield pa.record_batch([*others.columns, *place.values()], [*others.schema.names, *place])
         files.move(draft, f"{path}/{shard_name(shard)}")
 
-    return checkpointed(rows.mapInArrow(write, _plus(rows.drop("payload"), "shard int, offset bigint, length bigint")))
+    return checkpointed(rows.mapInArrow(write, f"{described}, shard int, offset bigint, length bigint"))
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """Add the ``payload`` to any rows of an offset index, in their order. A damaged record raises an error."""
+def read_records(index: DataFrame, folder: str, parse: Convert, returns: str) -> DataFrame:
+    """Hand any rows of an offset index to ``parse`` in their order, with their ``payload``. Damage raises an error."""
     uri = _uri(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +83,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for rows in _runs(np.arange(len(batch)), np.cumsum(batch["length"].to_numpy()) // SLICE_BYTES):
                 part = batch.take(rows)
-                yield part.append_column("payload", _fetch(files, path, part))
+                yield parse(part.append_column("payload", _fetch(files, path, part)))
 
-    return index.mapInArrow(read, _plus(index, "payload binary"))
+    return index.mapInArrow(read, returns)
 
 
 def _fetch(files: FileSystem, path: str, index: pa.RecordBatch) -> pa.Array:
@@ -111,7 +113,3 @@ def _runs(rows: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
 
 def _uri(folder: str) -> str:
     return folder if ":/" in folder else os.path.abspath(folder)
-
-
-def _plus(df: DataFrame, columns: str) -> StructType:
-    return StructType([*df.schema, *StructType.fromDDL(columns)])

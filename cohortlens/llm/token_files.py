@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +23,14 @@ from tokenizers import Tokenizer
 from cohortlens.functions.sql import named
 from cohortlens.llm.corpus import TEXT, count_parts
 from cohortlens.llm.records import read_records, write_records
-from cohortlens.llm.words import WordCache, list_array, sliced_udf
+from cohortlens.llm.words import WordCache, list_array
 from cohortlens.operators.ordering import with_running_totals
 
 SHARD_TEXT_BYTES = 64 * 2**20
-WORDS_PER_CALL = 200
 
 _HEAD = "<q?B"
 # A tokenizer that encodes this as it encodes its words one by one drops white space and looks at words alone.
 _PROBE = " It's  a\ttest,\r\nof 12 34\x0b\x0cwords - \N{COMBINING ACUTE ACCENT}e New York's . . \n"
-_SEPARATOR = "\x01"
 
 
 def write_token_files(
@@ -43,26 +43,27 @@ def write_token_files(
     completes the folder; for an empty table it is all there is.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
-    serialize = sliced_udf(lambda: _Serializer(definition, end_id), "payload binary, n_tokens bigint")
     # Texts are ordered before they are encoded, because finding range bounds computes its input an extra time.
     order = ["doc_id", F.xxhash64("text")]
-    sequences = (
+    ordered = (
         docs.select(named(doc_id="bigint(doc_id)", text=TEXT))
         .repartitionByRange(count_parts(docs, shard_text_bytes), *order)
         .sortWithinPartitions(*order)
-        .select("doc_id", serialize(F.struct("doc_id", "text")).alias("sequence"))
-        .select("doc_id", "sequence.*")
     )
-    index = with_running_totals(write_records(sequences, folder), [], ["shard", "offset"], ["n_tokens"])
+    written = write_records(ordered, folder, lambda: _Serializer(definition, end_id), "doc_id bigint, n_tokens bigint")
+    index = with_running_totals(written, [], ["shard", "offset"], ["n_tokens"])
     columns = ["doc_id", "n_tokens_running - n_tokens AS start", "n_tokens", "shard", "offset", "length"]
     index.selectExpr(*columns).write.parquet(f"{folder}/index")
 
 
-def read_token_files(spark: SparkSession, folder: str, shuffle_seed: int | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, shuffle_seed: int | None = None, packed: bool = False
+) -> DataFrame:
     """Each record's ``doc_id`` and ``ids``, and as ``start`` the number of ids in all records before it.
 
     Rows come in the order of the files, or with a ``shuffle_seed`` in a repeatable random order. Only the index is
-    shuffled; each task then fetches its records by offset and verifies their checksums.
+    shuffled; each task then fetches its records by offset and verifies their checksums. ``ids`` is an array of
+    integers or, if ``packed``, their bytes as little-endian unsigned 32-bit numbers.
     """
     index = spark.read.parquet(f"{folder}/index")
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
@@ -71,18 +72,18 @@ def read_token_files(spark: SparkSession, folder: str, shuffle_seed: int | None
     else:
         order = [F.xxhash64(F.lit(shuffle_seed), "shard", "offset"), "shard", "offset"]
         ordered = index.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
-    sequence = sliced_udf(lambda: _deserialize, "doc_id bigint, ids array<int>")(F.col("payload"))
-    records = read_records(ordered, folder).select("start", sequence.alias("sequence"))
-    return records.select("sequence.doc_id", "start", "sequence.ids")
+    returns = f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}"
+    return read_records(ordered, folder, partial(_deserialize, packed=packed), returns)
 
 
-def _deserialize(payloads: pa.Array) -> pa.Array:
+def _deserialize(records: pa.RecordBatch, packed: bool) -> pa.RecordBatch:
     doc_ids, sequences = [], []
-    for payload in payloads.to_pylist():
+    for payload in records["payload"].to_pylist():
         doc_id, has_id, width = struct.unpack_from(_HEAD, payload)
         doc_ids.append(doc_id if has_id else None)
-        sequences.append(np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_HEAD)).astype(np.int32))
-    return pa.StructArray.from_arrays([pa.array(doc_ids, pa.int64()), list_array(sequences)], ["doc_id", "ids"])
+        sequences.append(np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_HEAD)).astype("<i4"))
+    ids = pa.array([own.tobytes() for own in sequences]) if packed else list_array(sequences)
+    return pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "start": records["start"], "ids": ids})
 
 
 class _Serializer:
@@ -95,36 +96,26 @@ class _Serializer:
         self._tokenizer.no_padding()
         self._type = np.dtype("<u2" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "<u4")
         self._end = np.array(end_id, self._type).tobytes()
-        self._separator, whole, *words = self._encode([_SEPARATOR, _PROBE, *_PROBE.split()])
-        self._cache = WordCache(self._encode_words) if np.array_equal(whole, np.concatenate(words)) else None
-
-    def __call__(self, docs: pa.StructArray) -> pa.Array:
-        texts = docs.field("text")
-        if self._cache:
-            encoded = self._cache.encode([text.split() for text in texts.cast(pa.large_binary()).to_pylist()])
-        else:
-            encoded = [ids.tobytes() for ids in self._encode(texts.to_pylist())]
-        width, doc_ids = self._type.itemsize, docs.field("doc_id").to_pylist()
-        heads = (struct.pack(_HEAD, doc_id or 0, doc_id is not None, width) for doc_id in doc_ids)
-        payloads = pa.array([head + ids + self._end for head, ids in zip(heads, encoded)], pa.binary())
-        n_tokens = pa.array([len(ids) // width + 1 for ids in encoded])
-        return pa.StructArray.from_arrays([payloads, n_tokens], ["payload", "n_tokens"])
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        is_by_word = self._encode([_PROBE]).flatten() == self._encode(_PROBE.split()).flatten()
+        self._cache = WordCache(self._encode_words) if is_by_word else None
+
+    def __call__(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        texts, payloads = docs["text"], []
+        ids = self._cache.encode(pc.ascii_split_whitespace(texts)) if self._cache else self._encode(texts.to_pylist())
+        for doc_id, own in zip(docs["doc_id"].to_pylist(), ids):
+            head = struct.pack(_HEAD, doc_id or 0, doc_id is not None, self._type.itemsize)
+            payloads.append(head + own.values.to_numpy().astype(self._type).tobytes() + self._end)
+        n_tokens = ids.value_lengths().to_numpy().astype(np.int64) + 1
+        return pa.record_batch({"doc_id": docs["doc_id"], "n_tokens": n_tokens, "payload": payloads})
+
+    def _encode(self, texts: list[str]) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self._type) for encoding in encodings]
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        """Encode many words as one text, which costs half as much, and cut at the separators between them.
-
-        If the cuts don't come out even, as when a word holds the separator, those words are encoded one by one.
-        """
-        for first in range(0, len(words), WORDS_PER_CALL):
-            group = [word.decode() for word in words[first : first + WORDS_PER_CALL]]
-            (ids,) = self._encode([f" {_SEPARATOR} ".join(group)])
-            cuts = (np.flatnonzero(np.isin(ids, self._separator)) * ids.itemsize).tolist()
-            if len(self._separator) == 1 and len(cuts) == len(group) - 1:
-                packed, starts = ids.tobytes(), [0, *(cut + ids.itemsize for cut in cuts)]
-                yield from (packed[start:end] for start, end in zip(starts, [*cuts, len(packed)]))
-            else:
-                yield from (ids.tobytes() for ids in self._encode(group))
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """Encode many words as one text, which costs half as much, and tell their tokens apart by where they begin."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        token_starts = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[::2]
+        spaces = np.cumsum([-1, *(len(word) + 1 for word in words)])
+        firsts = token_starts.searchsorted(spaces).astype(np.int32)
+        return pa.ListArray.from_arrays(firsts, np.array(encoding.ids, np.int32))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
-from typing import AnyStr, Generic, Iterator, NamedTuple, TypeVar
+from typing import Iterator, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 SLICE_BYTES = 2 * 2**20
-MAX_CACHED_WORDS = 1_000_000
-MAX_CACHED_BYTES = 32 * 2**20
+MAX_CACHED_BYTES = 48 * 2**20
+WORDS_PER_CALL = 500
 
 
 def slices(rows: Rows) -> Iterator[Rows]:
@@ -104,22 +104,29 @@ class Words(NamedTuple):
         return hashes, ends
 
 
-class WordCache(Generic[AnyStr]):
+class WordCache:
     """Encodes texts word by word, asking the tokenizer only about words that it hasn't met lately.
 
-    That is exact wherever no token spans two words. ``encode`` gives each word's ids as packed bytes.
+    That is exact wherever no token spans two words. ``encode`` gives a list of ids for each of a few words.
     """
 
-    def __init__(self, encode: Callable[[list[AnyStr]], Iterable[bytes]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray]) -> None:
         self._encode = encode
-        self._ids: dict[AnyStr, bytes] = {}
-        self._n_bytes = 0
-
-    def encode(self, texts: Sequence[Sequence[AnyStr]]) -> list[bytes]:
-        """The packed ids of each text, which is given as its words."""
-        if len(self._ids) > MAX_CACHED_WORDS or self._n_bytes > MAX_CACHED_BYTES:
-            self._ids, self._n_bytes = {}, 0
-        new = list(set(chain.from_iterable(texts)).difference(self._ids))
-        self._ids.update(zip(new, self._encode(new), strict=True))
-        self._n_bytes += sum(map(len, new))
-        return [b"".join(map(self._ids.__getitem__, words)) for words in texts]
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.ListArray) -> pa.ListArray:
+        """The ids of each text, which is given as its words."""
+        if self._words.nbytes + self._ids.nbytes > MAX_CACHED_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        coded = texts.flatten().cast(pa.large_string()).dictionary_encode()
+        met = pc.index_in(self._words, coded.dictionary)
+        place = np.full(len(coded.dictionary), -1)
+        place[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+
+        new = coded.dictionary.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new))
+        groups = (new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL))
+        encoded = [self._encode(group.to_numpy(zero_copy_only=False).tolist()) for group in groups]
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        ids = self._ids.take(place).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(texts.offsets), ids.values)

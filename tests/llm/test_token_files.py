@@ -8,6 +8,7 @@ import zlib
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -46,11 +47,17 @@ def test_checksums_of_every_length():
 
 
 def test_the_word_cache_starts_afresh_when_full(monkeypatch):
-    monkeypatch.setattr(words, "MAX_CACHED_WORDS", 2)
     asked = []
-    cache = words.WordCache(lambda new: [asked.append(word) or word.upper() for word in new])
-    assert [cache.encode([text.split()]) for text in (b"a b a", b"b c", b"c")] == [[b"ABA"], [b"BC"], [b"C"]]
-    assert sorted(asked) == [b"a", b"b", b"c", b"c"]
+
+    def encode(new: list[str]) -> pa.ListArray:
+        asked.extend(new)
+        return pa.array([list(word.encode()) for word in new], pa.list_(pa.int32()))
+
+    cache = words.WordCache(encode)
+    assert cache.encode(pa.array([["a", "bb", "a"], [], ["bb"]])).to_pylist() == [[97, 98, 98, 97], [], [98, 98]]
+    assert cache.encode(pa.array([["c", "bb"]])).to_pylist() == [[99, 98, 98]]
+    monkeypatch.setattr(words, "MAX_CACHED_BYTES", 10)
+    assert cache.encode(pa.array([["c"]])).to_pylist() == [[99]] and asked == ["a", "bb", "c", "c"]
 
 
 @pytest.mark.parametrize(("name", "end_id"), [(WORD_TOKENIZER, 2), ("byte_bpe_50k.json", 70_000)])
