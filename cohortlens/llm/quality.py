@@ -122,7 +122,9 @@ def _judged(rows: DataFrame) -> DataFrame:
 
 
 def _counts(text: Column) -> Column:
-    return sliced_udf(lambda: _count, ", ".join(f"{name} bigint" for name in COUNTS))(text)
+    count = sliced_udf(lambda: _count, ", ".join(f"{name} bigint" for name in COUNTS))
+    # Without the mark, Spark copies the call into every filter that it moves, and counts twice.
+    return count.asNondeterministic()(text)
 
 
 def _count(texts: pa.Array) -> pa.Array:
