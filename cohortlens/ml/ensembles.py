@@ -27,7 +27,7 @@ from cohortlens.session import checkpointed
 ROUNDS_PER_CHECKPOINT = 10
 
 _BINNED = "fit_no int, draw array<bigint>, fold_no array<int>, target array<double>, codes binary"
-_TREES = "fit_no int, roots array<int>, feature array<int>, threshold array<double>, left array<int>, value array<double>"
+_TREES = "roots array<int>, feature array<int>, threshold array<double>, left array<int>, value array<double>"
 
 
 class _Problem(NamedTuple):
@@ -38,9 +38,9 @@ class _Problem(NamedTuple):
     recipe: Recipe
 
     def codes(self, block: Block) -> np.ndarray:
-        """The bin numbers of a block's rows, a feature per row."""
+        """The bin numbers of a block's rows."""
         columns = zip(self.edges, self.view.columns)
-        return np.array([edges.searchsorted(block.values[:, column]) for edges, column in columns], np.uint8)
+        return np.array([edges.searchsorted(block.values[:, column]) for edges, column in columns], np.uint8).T
 
     def model(self, trees: Trees, binned: bool = False) -> TreeModel:
         """The model of the grown trees, for feature values or for their bin numbers."""
@@ -70,7 +70,9 @@ def validate_ensembles(data: TrainingSet, fits: Sequence[Fit], lengths: Sequence
     if data.n_blocks != 1:
         for wave in _waves(data, fits):
             models = {at: wave[at].model(trees) for at, trees in _grow_together(data.rows, wave).items()}
-            sums |= data.sums(lambda rows: ((at, terms(at, models[at], *rows.part(wave[at].view, True))) for at in wave))
+            sums |= data.sums(
+                lambda block: [(at, terms(at, models[at], *block.part(wave[at].view, left_out=True))) for at in wave]
+            )
     elif fits:
         problems = {at: _problem(data, fit) for at, fit in enumerate(fits)}
 
@@ -143,7 +145,7 @@ def _grow_together(rows: DataFrame, problems: Mapping[int, _Problem]) -> dict[in
             rows = checkpointed(_with_scores(rows, problems, recent))
             n_scored = {at: len(level.earlier) for at, level in levels.items()}
             continue
-        for at, splits in _best_splits(rows, problems, recent).items():
+        for at, splits in _splits(rows, problems, recent).items():
             try:
                 levels[at] = growths[at].send(splits)
             except StopIteration as finished:
@@ -158,13 +160,13 @@ def _with_scores(rows: DataFrame, problems: Mapping[int, _Problem], levels: Mapp
             block, scores = Block.of(batch), to_matrix(batch["scores"]).copy()
             for score, (at, problem) in zip(scores.T, problems.items()):
                 if at in levels and levels[at].earlier:
-                    score += Trees.concatenate(levels[at].earlier).total(problem.codes(block).T)
+                    score += Trees.concatenate(levels[at].earlier).total(problem.codes(block))
             yield batch.drop_columns("scores").append_column("scores", to_lists(scores))
 
     return rows.mapInArrow(add_trees, rows.schema.toNullable())
 
 
-def _best_splits(rows: DataFrame, problems: Mapping[int, _Problem], levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
+def _splits(rows: DataFrame, problems: Mapping[int, _Problem], levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
     """One job: tasks emit histograms, Spark sums them per fit and node, and only the best splits are collected."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +176,7 @@ def _best_splits(rows: DataFrame, problems: Mapping[int, _Problem], levels: Mapp
                 problem = problems[at]
                 own = block.fold_no != problem.view.left_out
                 columns = problem.codes(block), block.values[:, -1], block.draw, scores[at]
-                sample = Sample(problem.recipe, *(column[..., own] for column in columns))
+                sample = Sample(problem.recipe, *(column[own] for column in columns))
                 for number, sums in enumerate(sample.histograms(level)):
                     reached = np.flatnonzero(sums[:, 2, 0].any(axis=1))
                     keys = {"fit_no": np.full(len(reached), at), "node_no": number * NODES_AT_ONCE + reached}
@@ -200,7 +202,7 @@ def _grow_apart(rows: DataFrame, problems: Mapping[int, _Problem]) -> dict[int,
         trees, *_ = _grow_in_task(problems[copy["fit_no"][0].as_py()], copy)
         return pa.table([copy["fit_no"][:1], *(to_lists(column[None]) for column in trees)], ["fit_no", *trees._fields])
 
-    grown = _copies(rows, problems).applyInArrow(fit_one, _TREES).toArrow()
+    grown = _copies(rows, problems).applyInArrow(fit_one, f"fit_no int, {_TREES}").toArrow()
     return {at.as_py(): Trees(*(column.values.to_numpy() for column in own)) for at, *own in zip(*grown.columns)}
 
 
@@ -211,7 +213,7 @@ def _copies(rows: DataFrame, problems: Mapping[int, _Problem]) -> GroupedData:
         for block in map(Block.of, batches):
             shared = [to_lists(column[None]) for column in (block.draw, block.fold_no, block.values[:, -1])]
             for at, problem in problems.items():
-                columns = [pa.array([at], pa.int32()), *shared, pa.array([problem.codes(block).T.tobytes()])]
+                columns = [pa.array([at], pa.int32()), *shared, pa.array([problem.codes(block).tobytes()])]
                 yield pa.record_batch(columns, ["fit_no", "draw", "fold_no", "target", "codes"])
 
     return rows.mapInArrow(copy, _BINNED).repartitionById(len(problems), "fit_no").groupBy("fit_no")
@@ -222,7 +224,7 @@ def _grow_in_task(problem: _Problem, copy: pa.Table) -> tuple[Trees, np.ndarray,
     draw, fold_no, y = (copy[name].combine_chunks().flatten().to_numpy() for name in ("draw", "fold_no", "target"))
     codes = np.frombuffer(b"".join(copy["codes"].to_pylist()), np.uint8).reshape(len(y), -1)
     own, recipe = fold_no != problem.view.left_out, problem.recipe
-    sample, growth = Sample(recipe, codes[own].T, y[own], draw[own], np.zeros(own.sum())), grow(recipe)
+    sample, growth = Sample(recipe, codes[own], y[own], draw[own], np.zeros(own.sum())), grow(recipe)
     try:
         level = next(growth)
         while True:

@@ -19,7 +19,8 @@ from cohortlens.ml.newton import sigmoid
 from cohortlens.ml.trees import Trees, require_servable
 
 FOREST_TREES_AT_ONCE = 10
-NODES_AT_ONCE = 256
+NODES_AT_ONCE = 128
+ROWS_AT_ONCE = 4_096
 MIN_GAIN = 1e-7
 MIN_LEAF_HESSIAN = 1e-3
 
@@ -153,7 +154,7 @@ def _keep_best_splits(tree: Trees, gain: np.ndarray, n_splits: int) -> None:
 
 
 class Sample:
-    """Some of a fit's rows on their way down the trees. ``codes`` holds their bin numbers, a feature per row."""
+    """Some of a fit's rows on their way down the trees. ``codes`` holds the bin numbers of their features."""
 
     def __init__(self, recipe: Recipe, codes: np.ndarray, y: np.ndarray, draw: np.ndarray, score: np.ndarray) -> None:
         self._recipe, self._codes, self._y, self._draw = recipe, np.ascontiguousarray(codes), y, draw.view(np.uint64)
@@ -165,23 +166,22 @@ class Sample:
         """The histograms of the level's open nodes over these rows, in order, a few nodes at a time."""
         if level.salts is not self._salts:
             self._start(level)
-        slot, n_bins = self._descend(level), self._recipe.n_bins
-        firsts = range(0, len(level.open_nodes), NODES_AT_ONCE)
-        bounds = [0, *slot.searchsorted(firsts[1:]), len(slot)]
-        for first, start, end in zip(firsts, bounds, bounds[1:]):
-            n_nodes, rows = min(NODES_AT_ONCE, len(level.open_nodes) - first), self._row[start:end]
-            sums, node_cell = np.empty((n_nodes, 3, self._recipe.n_tried, n_bins)), (slot[start:end] - first) * n_bins
-            for place, features in enumerate(level.tried.T * len(self._y)):
-                cell = node_cell + self._codes.take(rows + (features[slot[start:end]] if len(features) > 1 else features))
-                for kind, terms in enumerate([*self._terms[:, start:end], None]):
-                    sums[:, kind, place] = np.bincount(cell, terms, n_nodes * n_bins).reshape(n_nodes, n_bins)
-            yield sums
+        self._descend(level)
+        nodes, above, self._above = level.open_nodes, self._above, None
+        if self._recipe.is_forest or len(nodes) > NODES_AT_ONCE:
+            yield from self._count(nodes, level)
+        else:
+            self._above = nodes, self._by_subtraction(*above, level) if above else next(self._count(nodes, level))
+            yield self._above[1]
+        kept = np.flatnonzero(self._slots(nodes, level) >= 0)
+        if 4 * len(kept) < 3 * len(self._row):
+            self._node, self._row, self._terms = (held.take(kept, -1) for held in (self._node, self._row, self._terms))
 
     def _start(self, level: Level) -> None:
         """Draw the rows of new trees, with the negated gradient and the Hessian of their loss."""
         for tree in level.earlier[self._n_scored :]:
-            self._score += tree.total(self._codes.T)
-        self._salts, self._depth, self._n_scored = level.salts, 0, len(level.earlier)
+            self._score += tree.total(self._codes)
+        self._salts, self._depth, self._n_scored, self._above = level.salts, 0, len(level.earlier), None
         chance, recipe = level.salts[:, None] * self._draw * 2.0**-64, self._recipe
         times = _POISSON.searchsorted(chance) if recipe.is_forest else chance <= recipe.row_share
         self._node, self._row = np.nonzero(times)
@@ -192,17 +192,42 @@ class Sample:
         terms = np.rint(np.array([self._y - output, curvature]) * self._weight / _TERM_UNIT) * _TERM_UNIT
         self._terms = terms.take(self._row, axis=1) * times[self._node, self._row]
 
-    def _descend(self, level: Level) -> np.ndarray:
-        """Keep the rows that reach an open node, and return its number among these; sorted if there are many."""
-        trees = level.trees
+    def _descend(self, level: Level) -> None:
+        feature, left = level.trees.feature.astype(np.intp), level.trees.left.astype(np.intp)
         for _ in range(level.depth - self._depth):
-            codes = self._codes.take(trees.feature.astype(np.intp).take(self._node) * len(self._y) + self._row)
-            self._node = trees.left.astype(np.intp).take(self._node) + (codes > trees.threshold.take(self._node))
-        slots, self._depth = np.full(len(trees.left), -1), level.depth
-        slots[level.open_nodes] = np.arange(len(level.open_nodes))
-        slot = slots.take(self._node)
-        kept = np.flatnonzero(slot >= 0)
-        if len(level.open_nodes) > NODES_AT_ONCE:
-            kept = kept[slot[kept].argsort()]
-        self._node, self._row, self._terms = self._node.take(kept), self._row.take(kept), self._terms.take(kept, axis=1)
-        return slot.take(kept)
+            codes = self._codes.take(self._row * self._recipe.n_features + feature.take(self._node))
+            self._node = left.take(self._node) + (codes > level.trees.threshold.take(self._node))
+        self._depth = level.depth
+
+    def _slots(self, nodes: np.ndarray, level: Level) -> np.ndarray:
+        """For each row, the place of its node among the given ones, or -1."""
+        slots = np.full(len(level.trees.left), -1)
+        slots[nodes] = np.arange(len(nodes))
+        return slots.take(self._node)
+
+    def _count(self, nodes: np.ndarray, level: Level) -> Iterator[np.ndarray]:
+        slot, shape = self._slots(nodes, level), (self._recipe.n_tried, self._recipe.n_bins)
+        reached, firsts = np.flatnonzero(slot >= 0), range(0, len(nodes), NODES_AT_ONCE)
+        if len(firsts) > 1:
+            reached = reached[(slot[reached] // NODES_AT_ONCE).astype(np.uint16).argsort(kind="stable")]
+        for first, members in zip(firsts, np.split(reached, slot[reached].searchsorted(firsts[1:]))):
+            sums = np.zeros((3, min(NODES_AT_ONCE, len(nodes) - first) * math.prod(shape)))
+            for start in range(0, len(members), ROWS_AT_ONCE):
+                part = members[start : start + ROWS_AT_ONCE]
+                rows, own = self._row.take(part), slot.take(part)
+                if len(level.tried) > 1:
+                    codes = self._codes.take(level.tried.take(own, axis=0).T.copy() + rows * self._recipe.n_features)
+                else:
+                    codes = self._codes.take(rows, axis=0).T[level.tried[0]]
+                cells = ((own - first) * math.prod(shape) + np.arange(shape[0])[:, None] * shape[1] + codes).ravel()
+                for total, terms in zip(sums, [*np.tile(self._terms.take(part, axis=1), shape[0]), None]):
+                    total += np.bincount(cells, terms, len(total))
+            yield sums.reshape(3, -1, *shape).swapaxes(0, 1)
+
+    def _by_subtraction(self, parents: np.ndarray, of_parents: np.ndarray, level: Level) -> np.ndarray:
+        """Count only the smaller child of each parent; the other has what is left. That skips most rows."""
+        left, sizes = level.trees.left[parents], np.bincount(self._node, minlength=len(level.trees.left))
+        left, of_parents = left[left != parents], of_parents[left != parents]
+        smaller = left + (sizes[left] > sizes[left + 1])
+        counted, pair = next(self._count(smaller, level)), left.searchsorted(level.open_nodes, "right") - 1
+        return np.concatenate([counted, of_parents - counted])[pair + len(left) * (smaller[pair] != level.open_nodes)]

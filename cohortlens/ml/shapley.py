@@ -44,7 +44,8 @@ def _of_trees(trees: Trees, columns: np.ndarray, reference: np.ndarray) -> np.nd
                 is_own, is_new = whose == _OWN, (parts & (needed == 0))[goes]
                 newly_needed, child = rows[goes][is_new], trees.left[node] + (reference_side ^ is_own)
                 needs[feature, newly_needed] = whose
-                below = visit(child, rows[goes], n_own[goes] + is_new * is_own, n_reference[goes] + is_new * (not is_own))
+                counts = n_own[goes] + is_new * is_own, n_reference[goes] + is_new * (not is_own)
+                below = visit(child, rows[goes], *counts)
                 needs[feature, newly_needed] = 0
                 values[feature, newly_needed] += whose * below[int(not is_own), is_new]
                 totals[:, goes] += below

@@ -125,7 +125,7 @@ class TrainingSet:
         return Moments(n, *(column[[*view.columns, -1]] for column in columns))
 
     def bin_edges(self, view: View, n_bins: int) -> np.ndarray:
-        """Per feature, the upper ends of bins that hold equal shares of all the view's rows; spare ones are infinite."""
+        """Per feature, the upper ends of bins with equal shares of all the view's rows; spare ones are infinite."""
         moments, edges = self.moments(view), np.full((len(view.columns), n_bins), np.inf)
         for at, column in enumerate(view.columns if moments.n else ()):
             counts = self._cell_counts[view.left_out].reshape(-1, GRID_CELLS)[column]
@@ -161,7 +161,7 @@ class TrainingSet:
 
     @cached_property
     def _cell_counts(self) -> dict[int, np.ndarray]:
-        ranges = {left_out: (own.low, np.maximum(own.high - own.low, 1e-300)) for left_out, own in self._moments.items()}
+        ranges = {fold: (own.low, np.maximum(own.high - own.low, 1e-300)) for fold, own in self._moments.items()}
 
         def count(block: Block) -> Iterator[tuple[int, np.ndarray]]:
             for left_out, (low, width) in ranges.items():

@@ -23,7 +23,7 @@ from tests.tables import random_students
 def grown(recipe: Recipe, codes: np.ndarray, y: np.ndarray) -> Trees:
     """Grow from three parts of the rows, as three tasks would."""
     draw, growth = np.random.default_rng(1).integers(2**64, size=len(y), dtype=np.uint64), grow(recipe)
-    parts = [Sample(recipe, codes[at::3].T, y[at::3], draw[at::3].copy(), 0 * y[at::3]) for at in range(3)]
+    parts = [Sample(recipe, codes[at::3], y[at::3], draw[at::3].copy(), 0 * y[at::3]) for at in range(3)]
     level = next(growth)
     try:
         while True:
@@ -166,7 +166,8 @@ def test_a_searchs_trees_are_as_good_as_mllibs(spark, medium_dir, experiment, sc
 
 def test_a_single_boosted_fit_keeps_its_limits_on_leaves(students):
     cohort = Cohort.split(students, CLASSIFICATION)
-    model = cohort.train(Fit(GBT_LEAF, ORIGINAL_FEATURES, {"n_estimators": 3, "num_leaves": 7, "min_child_samples": 30}))
+    settings = {"n_estimators": 3, "num_leaves": 7, "min_child_samples": 30}
+    model = cohort.train(Fit(GBT_LEAF, ORIGINAL_FEATURES, settings))
     for leaf in model.trees.leaves(local_rows(cohort, model.features)[0]):
         sizes = np.unique(leaf, return_counts=True)[1]
         assert 1 < len(sizes) <= 7 and sizes.min() >= 30
