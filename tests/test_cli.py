@@ -10,6 +10,11 @@ from cohortlens.sources.store import Table
 from tests.tables import CSV_HEADER, csv_line, random_students
 
 
+def label_in(shown: str) -> str:
+    """The first value of the first printed table."""
+    return shown.splitlines()[3].split("|")[1].strip()
+
+
 def test_train_publish_and_predict(spark, tmp_path, out, capsys):
     dataset, spaces, serving = tmp_path / "students.csv", tmp_path / "spaces.json", str(tmp_path / "serving")
     header = CSV_HEADER.removeprefix("student_id,")
@@ -23,9 +28,9 @@ def test_train_publish_and_predict(spark, tmp_path, out, capsys):
 
     main(["predict", f"--models={serving}", f"--dataset={dataset}", "--cgpa=9.5", "--technical-skill-score=90"])
     shown = capsys.readouterr().out
-    assert " Placed|" in shown and "Not Placed" not in shown and "Placed Range" in shown
+    assert label_in(shown) == "Placed" and "Placed Range" in shown and "Placed Students Median Salary" in shown
     main(["predict", f"--models={serving}", "--cgpa=4.5"])
-    assert "Not Placed|" in capsys.readouterr().out
+    assert label_in(capsys.readouterr().out) == "Not Placed"
     with pytest.raises(SystemExit):
         main(["predict", f"--models={serving}", "--cgpa=11"])
     assert "values given for cgpa" in capsys.readouterr().err

@@ -60,7 +60,7 @@ def test_tree_shapley_values_are_the_mean_over_all_orders():
     rng, nodes = np.random.default_rng(0), np.arange(63)
     thresholds = [np.where(nodes < 31, rng.integers(3, size=63), np.inf) for _ in range(3)]
     left = np.where(nodes < 31, 2 * nodes + 1, nodes)
-    trees = [Trees(nodes[:1], rng.integers(4, size=63), threshold, left, rng.normal(size=63)) for threshold in thresholds]
+    trees = [Trees(nodes[:1], rng.integers(4, size=63), cuts, left, rng.normal(size=63)) for cuts in thresholds]
     model = TreeModel("classification", "random_forest", "", tuple("abcd"), 0.0, Trees.concatenate(trees))
     x, reference, expected = rng.integers(4, size=(200, 4)) * 1.0, np.array([1.0, 2, 0, 3]), np.zeros((200, 4))
     for order in permutations(range(4)):

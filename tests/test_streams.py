@@ -31,7 +31,7 @@ def delivery(tables: dict[str, list[dict]], names: list[str], part: int) -> dict
         (running_metrics_stream, ["class_predictions"], ["running_metrics"]),
         (best_runs_stream, ["run_metrics"], ["best_runs", "run_scores"]),
         (csv_ingest_stream, ["student_csv_lines"], ["delivered_headers", "delivered_students"]),
-        (overview_cards_stream, ["student_updates"], ["updated_records", "campus_cards"]),
+        (overview_cards_stream, ["student_updates"], ["campus_totals", "campus_cards"]),
     ],
 )
 def test_batches_stops_and_redelivery_change_nothing(spark, data, odd_dir, out, query, streamed, stop_at):
