@@ -25,10 +25,12 @@ UNREAD_TAGS = frozenset(
 FURNITURE_TAGS = frozenset("aside dialog fieldset footer form header menu nav".split())
 ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
 FURNITURE_WORDS = ADVERT_WORDS | frozenset(
-    "alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup related replies reply share sharing side sidebar social subscribe toolbar topbar widget".split()
+    "alert alertdialog banner complementary consent contentinfo copyright dialog disclaimer disqus foot gdpr header "
+    "masthead modal nav navbar navigation newsletter notice overlay pager pagination popup recommended related replies "
+    "reply respond responses share sharing side signup social subscribe toolbar topbar trending widget".split()
 )
+# These mark furniture also inside a longer word, such as "commentlist".
+FURNITURE_STEMS = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|menu|sidebar")
 # The open elements that a start tag ends if one of them is the innermost block.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -52,6 +54,7 @@ class TagPath:
     tag: str
     is_layout: bool = True
     is_furniture: bool = False
+    n_elements: int = 0
 
 
 class Block(NamedTuple):
@@ -80,7 +83,7 @@ class _BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.paths: dict[tuple, TagPath] = {(): TagPath(None, "body")}
+        self.paths: dict[tuple, TagPath] = {(): TagPath(None, "body", n_elements=1)}
         self.blocks: list[Block] = []
         self._stack, self._n_open = [_Open("", self.paths[()], False)], Counter()
         self._texts, self._n_link_chars, self._follows_break = [], 0, False
@@ -106,6 +109,7 @@ class _BlockParser(HTMLParser):
         if is_block and not is_unread:
             self.end_block()
             path = self._child(path, tag, words, values.get("role"))
+            path.n_elements += 1
         self._stack.append(_Open(tag, path, is_unread))
         self._n_open[tag] += 1
 
@@ -143,8 +147,9 @@ class _BlockParser(HTMLParser):
             self._follows_break = True
 
     def _child(self, parent: TagPath, tag: str, words: frozenset[str], role: str | None) -> TagPath:
+        is_named_so = bool(words & FURNITURE_WORDS) or any(map(FURNITURE_STEMS.search, words))
         # A heading's id repeats its text, which may well be about cookies.
-        is_furniture = tag in FURNITURE_TAGS or (tag not in HEADINGS and bool(words & FURNITURE_WORDS))
+        is_furniture = tag in FURNITURE_TAGS or (tag not in HEADINGS and is_named_so)
         if tag in LAYOUT_TAGS and role in ("article", "main"):
             tag = role
         is_layout = tag in LAYOUT_TAGS or (tag == "td" and bool(words))

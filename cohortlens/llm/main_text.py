@@ -56,12 +56,14 @@ def main_text(html: str, min_share: float = 0.25) -> str:
     n_marks = _totals(blocks, lambda block: len(_PUNCTUATION.findall(block.text)))
     n_plain = _totals(blocks, lambda block: len(block.text) - block.n_link_chars)
 
-    weights, fused = _weights(paths, n_plain), {}
+    weights, container, fused = _weights(paths, n_plain), _containers(paths), {}
     for path, n in n_blocks.items():
         if n_plain[path] >= (1 - MAX_LINK_SHARE) * n_chars[path] or path.tag in HEADINGS:
             features = n_plain[path], n_plain[path] / n, 1 + n_marks[path], 1 + n_marks[path] / n
-            fused[path] = weights[path] * math.sqrt(math.prod(features))
-    smoothed = _smooth(paths, fused)
+            # An article's paragraphs share one box, while comments and teasers have a box each.
+            n_boxes = container[path.parent or path].n_elements
+            fused[path] = weights[path] * math.sqrt(math.prod(features)) / n_boxes
+    smoothed = _smooth(paths, container, fused)
     cut = min_share * max(smoothed.values(), default=0)
     return "\n\n".join(block.text for block in blocks if smoothed.get(block.path, 0) >= cut > 0)
 
@@ -94,10 +96,12 @@ def _without_furniture(paths: Sequence[TagPath], blocks: Sequence[Block]) -> lis
     """Drop what the markup calls furniture, except for a wrapper around the whole page and an article's headline."""
     n_plain = _with_descendants(paths, _totals(blocks, lambda block: len(block.text) - block.n_link_chars))
     n_landmarks = _with_descendants(paths, Counter(path for path in paths if path.tag in ("h1", "main")))
+    n_parts = _with_descendants(paths, Counter(path for path in paths if path.is_furniture or path.tag == "article"))
 
     def is_wrapper(path: TagPath) -> bool:
-        may_wrap = path.tag in ("article", "div", "form", "main", "section")
-        return may_wrap and n_landmarks[path] > 0 and 2 * n_plain[path] > n_plain[paths[0]]
+        holds_landmark = n_landmarks[path] > 0 and 2 * n_plain[path] > n_plain[paths[0]]
+        holds_all = n_parts[path] > 1 and n_plain[path] == n_plain[paths[0]]
+        return path.tag in ("article", "div", "form", "main", "section") and (holds_landmark or holds_all)
 
     furniture = _under(paths, lambda path: path.is_furniture and not is_wrapper(path))
     in_article = _under(paths, lambda path: path.tag == "article" and path not in furniture)
@@ -118,17 +122,23 @@ def _weights(paths: Sequence[TagPath], n_plain: Counter[TagPath]) -> dict[TagPat
     return {path: OFF_CENTRE_WEIGHT ** sum(path not in region for region in regions) for path in n_plain}
 
 
-def _smooth(paths: Sequence[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Paths in one container, a layout element or a whole article, share their best score.
-
-    A part of it passes one container up and any number down, but not across the edge of an article or the page.
-    """
+def _containers(paths: Sequence[TagPath]) -> dict[TagPath, TagPath]:
+    """For each path, its innermost article or else its innermost layout element."""
     container = {paths[0]: paths[0]}
     for path in paths[1:]:
         outer = container[path.parent]
         stays_inside = not path.is_layout or (outer.tag == "article" and path.tag != "article")
         container[path] = outer if stays_inside else path
+    return container
+
 
+def _smooth(
+    paths: Sequence[TagPath], container: dict[TagPath, TagPath], scores: dict[TagPath, float]
+) -> dict[TagPath, float]:
+    """Paths in one container share their best score.
+
+    A part of it passes one container up and any number down, but not across the edge of an article or the page.
+    """
     best, from_inside = Counter(), Counter()
     for path, score in scores.items():
         best[container[path]] = max(best[container[path]], score)

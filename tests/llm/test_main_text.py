@@ -48,17 +48,32 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(f"{head}<body class=nav-open><!-- <p>old</p> -->{LAYOUTS[layout]}").split("\n\n") == BLOCKS
 
 
-def test_ratios_alone_find_an_article_without_any_marking():
-    page = f"<div class=a>{LINKS}</div><div class=b>{NOTICE}</div><div class=c>{BODY * 3}</div><div>Imprint</div>"
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=a>{LINKS}</div><div class=b>{NOTICE}</div><div class=c>{BODY * 3}</div><div>Imprint</div>",
+        f"<div class=w><div class=c>{BODY * 3}</div><div class=f>{REMARKS * 3}</div></div>",
+        f"<div class=a>{LINKS}</div><div class=c>{f'<section>{BODY}</section>' * 3}</div><div>Imprint</div>",
+        f"<form><nav>{LINKS}</nav><div>{BODY * 3}</div><ol class=commentlist><li>{NOTICE * 30}</ol></form>",
+    ],
+    ids=["notice", "comments", "sections", "one form"],
+)
+def test_ratios_find_an_article_without_headline_or_marking(page):
     assert main_text(page).split("\n\n") == BLOCKS[1:] * 3
 
 
+def test_an_article_whose_paragraphs_are_plain_divs():
+    paragraphs = [sentence(seed, 30) for seed in range(8)]
+    page = f"<div class=b>{NOTICE}</div><div class=c>{''.join(f'<div>{text}</div>' for text in paragraphs)}</div>"
+    assert main_text(page).split("\n\n") == paragraphs
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
         ("<p> a&amp;b\n\t&lt;i&gt;&#233;&#x1F600; &amp;amp; un<b>bro</b>ken </p>", "a&b <i>é😀 &amp; unbroken"),
         ("<p><b>one<br>line<br> <br>two<p>three</i></div>", "one line\n\ntwo\n\nthree"),
-        ("<p>Some words, and <a href=x>a link</a>.<p><a href=y>Only a link</a>", "Some words, and a link.\n\nOnly a link"),
+        ("<p>Some words, and <a href=x>a link</a>.<p><a href=y>A link</a>", "Some words, and a link.\n\nA link"),
         ("<p>Text<span class=ad>Buy</span><button>Share</button> goes on<![if x]>.", "Text goes on."),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         (f"<nav>{LINKS}</nav><footer>{NOTICE}</footer>", ""),

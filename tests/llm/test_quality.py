@@ -38,7 +38,8 @@ def tabled(text: str) -> str:
 
 def test_counts_of_odd_rows(spark):
     on_the_limit = f"a b c d e {prose(3, 40)} a b c d e"
-    texts = [*ODD_TEXTS, "a a a a a a", "x\n\n \nx\nx \n \nx\r\nx", on_the_limit, on_the_limit + " f", prose(1, 400_000)]
+    texts = [*ODD_TEXTS, "a a a a a a", "x\n\n \nx\nx \n \nx\r\nx", on_the_limit, on_the_limit + " f"]
+    texts.append(prose(1, 400_000))
     docs = with_clashing_columns(documents(spark, [*texts, texts[-2]], [None, *range(len(texts) - 2), 99, 99]))
     rows = by_id(judge_quality(docs))
     assert sorted([row[name] for name in counts_of("")] for row in rows) == sorted(
@@ -50,7 +51,7 @@ def test_counts_of_odd_rows(spark):
 def test_sketches_merge_to_the_same_accurate_quantiles(spark):
     rng = random.Random(0)
     values = [0.0] * 100 + [rng.lognormvariate(0, 3) for _ in range(1900)]
-    rows = spark.createDataFrame([(at % 7, value) for at, value in enumerate([*values, None])], "part int, value double")
+    rows = spark.createDataFrame([(at % 7, own) for at, own in enumerate([*values, None])], "part int, value double")
     shares = {"low": 0.25, "middle": 0.5, "high": 0.99}
     whole, merged = (quantiles(sketch(rows, keys), [], **shares).first() for keys in ([], ["part"]))
     assert whole == merged and whole.n == 2000
@@ -98,6 +99,7 @@ def test_the_given_documents_against_their_labels(spark, medium_dir):
     rows, texts = by_id(quality_verdicts(spark, medium_dir)), stored(medium_dir, "documents")["text"].to_pylist()
     assert [{name: row[name] for name in counts_of("")} for row in rows] == list(map(counts_of, texts))
     labels = {label["doc_id"]: label["quality"] for label in stored(medium_dir, "labels").to_pylist()}
-    judged = [(labels[row["doc_id"]], row["kept"]) for row in rows if row["doc_id"] in labels and not row["base_failed"]]
+    labelled = [row for row in rows if row["doc_id"] in labels and not row["base_failed"]]
+    judged = [(labels[row["doc_id"]], row["kept"]) for row in labelled]
     assert np.mean([kept for quality, kept in judged if quality]) > 0.995
     assert np.mean([kept for quality, kept in judged if not quality]) < 0.1
