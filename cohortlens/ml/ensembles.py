@@ -37,6 +37,11 @@ class _Problem(NamedTuple):
     edges: np.ndarray
     recipe: Recipe
 
+    @property
+    def binning(self) -> tuple[View, int]:
+        """Equal for fits with the same bin edges."""
+        return self.view, self.recipe.n_bins
+
     def codes(self, block: Block) -> np.ndarray:
         """The bin numbers of a block's rows."""
         columns = zip(self.edges, self.view.columns)
@@ -172,10 +177,12 @@ def _splits(rows: DataFrame, problems: Mapping[int, _Problem], levels: Mapping[i
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block, scores = Block.of(batch), dict(zip(problems, to_matrix(batch["scores"]).T))
+            binnings = {problems[at].binning: problems[at] for at in levels}
+            codes = {binning: problem.codes(block) for binning, problem in binnings.items()}
             for at, level in levels.items():
                 problem = problems[at]
                 own = block.fold_no != problem.view.left_out
-                columns = problem.codes(block), block.values[:, -1], block.draw, scores[at]
+                columns = codes[problem.binning], block.values[:, -1], block.draw, scores[at]
                 sample = Sample(problem.recipe, *(column[own] for column in columns))
                 for number, sums in enumerate(sample.histograms(level)):
                     reached = np.flatnonzero(sums[:, 2, 0].any(axis=1))

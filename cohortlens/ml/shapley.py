@@ -1,4 +1,4 @@
-"""Exact Shapley values of a model's features against one reference row (Lundberg et al., 2020)."""
+"""Exact Shapley values of a model's features against one typical row (Lundberg et al., 2020)."""
 
 from __future__ import annotations
 
@@ -10,41 +10,41 @@ from cohortlens.experiments import FOREST
 from cohortlens.ml.models import LinearModel, Model
 from cohortlens.ml.trees import Trees
 
-_OWN, _REFERENCE = 1, -1
+_OWN, _TYPICAL = 1, -1
 
 
-def shapley_values(model: Model, x: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """Per row and feature, its share of the difference between the row's score and the reference's."""
+def shapley_values(model: Model, x: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """Per row and feature, its share of the difference between the row's score and the typical one."""
     if isinstance(model, LinearModel):
-        return (x - reference) * (model.weight / model.spread)
-    return _of_trees(model.trees, x.T, reference).T / (len(model.trees.roots) if model.name == FOREST else 1)
+        return (x - typical) * (model.weight / model.spread)
+    return _of_trees(model.trees, x.T, typical).T / (len(model.trees.roots) if model.name == FOREST else 1)
 
 
-def _of_trees(trees: Trees, columns: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """Follow both branches wherever a row and the reference part ways, noting whose value each branch needs.
+def _of_trees(trees: Trees, columns: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """Follow both branches wherever a row and the typical row part ways, noting whose value each branch needs.
 
-    A leaf that needs ``a`` features from the row and ``b`` from the reference is gained by the last of the ``a`` to
+    A leaf that needs ``a`` features from the row and ``b`` from the typical row is gained by the last of the ``a`` to
     join, if none of the ``b`` has yet, and lost by the first of the ``b`` to join after them.
     """
     sizes = range(len(columns) + 1)
     share_of_orders = np.array([[factorial(a) * factorial(b) / factorial(a + b + 1) for b in sizes] for a in sizes])
     values, needs = np.zeros(columns.shape), np.zeros(columns.shape, np.int8)
 
-    def visit(node: int, rows: np.ndarray, n_own: np.ndarray, n_reference: np.ndarray) -> np.ndarray:
-        """What a needed own feature gains, and a needed reference feature loses, in all leaves under the node."""
+    def visit(node: int, rows: np.ndarray, n_own: np.ndarray, n_typical: np.ndarray) -> np.ndarray:
+        """What a needed own feature gains, and a needed typical feature loses, in all leaves under the node."""
         if trees.left[node] == node:
-            shares = [share_of_orders[n_own - 1, n_reference], share_of_orders[n_own, n_reference - 1]]
+            shares = [share_of_orders[n_own - 1, n_typical], share_of_orders[n_own, n_typical - 1]]
             return trees.value[node] * np.array(shares)
         feature, totals = trees.feature[node], np.zeros((2, len(rows)))
-        reference_side = int(reference[feature] > trees.threshold[node])
-        parts, needed = (columns[feature, rows] > trees.threshold[node]) != reference_side, needs[feature, rows]
-        branches = {_REFERENCE: ~parts | (needed != _OWN), _OWN: parts & (needed != _REFERENCE)}
+        typical_side = int(typical[feature] > trees.threshold[node])
+        parts, needed = (columns[feature, rows] > trees.threshold[node]) != typical_side, needs[feature, rows]
+        branches = {_TYPICAL: ~parts | (needed != _OWN), _OWN: parts & (needed != _TYPICAL)}
         for whose, goes in branches.items():
             if goes.any():
                 is_own, is_new = whose == _OWN, (parts & (needed == 0))[goes]
-                newly_needed, child = rows[goes][is_new], trees.left[node] + (reference_side ^ is_own)
+                newly_needed, child = rows[goes][is_new], trees.left[node] + (typical_side ^ is_own)
                 needs[feature, newly_needed] = whose
-                counts = n_own[goes] + is_new * is_own, n_reference[goes] + is_new * (not is_own)
+                counts = n_own[goes] + is_new * is_own, n_typical[goes] + is_new * (not is_own)
                 below = visit(child, rows[goes], *counts)
                 needs[feature, newly_needed] = 0
                 values[feature, newly_needed] += whose * below[int(not is_own), is_new]

@@ -29,7 +29,6 @@ from cohortlens.operators.evaluation import (
     estimate_areas,
     evaluate_classifiers,
     evaluate_regressors,
-    exact_areas,
     threshold_counts,
 )
 from cohortlens.operators.ordering import window_totals

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.experiments import EXPERIMENTS, SEED, Experiment
 from cohortlens.functions.features import feature_value
-from cohortlens.functions.sql import array, literal, named, struct
+from cohortlens.functions.sql import array, literal, named
 from cohortlens.ml.cohorts import usable_students
 from cohortlens.ml.models import Model
 from cohortlens.ml.scoring import ServedModels
@@ -80,12 +80,12 @@ def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain(requests: DataFrame, model_key: str, model: Model, typical: DataFrame) -> DataFrame:
     """One row per request and feature that the model uses: its exact Shapley value against the one ``typical`` row."""
     vector = F.expr(f"CAST({array(map(feature_value, model.features))} AS array<double>)")
-    reference = np.array(typical.select(vector).first()[0])
+    origin = np.array(typical.select(vector).first()[0])
 
     @F.arrow_udf("score double, parts array<double>")
     def attribute(vectors: pa.Array) -> pa.Array:
         x = to_matrix(vectors)
-        parts = to_lists(shapley_values(model, x, reference))
+        parts = to_lists(shapley_values(model, x, origin))
         return pa.StructArray.from_arrays([pa.array(model.score(x)), parts], ["score", "parts"])
 
     names = array(literal(name if name in model.used_features else None) for name in model.features)
@@ -93,7 +93,7 @@ def explain(requests: DataFrame, model_key: str, model: Model, typical: DataFram
         feature=f"string(get({names}, at))",
         model_key=literal(model_key),
         request_score="score",
-        typical_score=literal(float(model.score(reference[None])[0])),
+        typical_score=literal(float(model.score(origin[None])[0])),
         contribution=f"IF(abs(part) < {literal(NEGLIGIBLE_CONTRIBUTION)}, 0, part)",
     )
     return (
