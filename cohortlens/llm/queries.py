@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +16,6 @@ from cohortlens.llm.pieces import encode_pieces
 from cohortlens.llm.quality import judge_quality
 from cohortlens.llm.secret_scan import STRONG_KINDS, find_secrets
 from cohortlens.llm.token_files import read_token_files, write_token_files
-from cohortlens.llm.words import sliced_udf
 from cohortlens.session import across_cores, output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -37,14 +33,10 @@ def token_record_digests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as token files, read these back, and tell each record's place, length and CRC-32."""
-
-    def checksums(sequences: pa.ListArray) -> pa.Array:
-        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in sequences], pa.int64())
-
     folder, tokenizer = f"{output_folder(spark, output_dir)}/tokens", tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT)
-    digests = [*named(n_tokens="bigint(size(ids))"), sliced_udf(lambda: checksums, "bigint")("ids").alias("ids_crc32")]
-    return read_token_files(spark, folder).select("doc_id", "start", *digests)
+    digests = named(n_tokens="octet_length(ids) DIV 4", ids_crc32="crc32(ids)")
+    return read_token_files(spark, folder, packed=True).select("doc_id", "start", *digests)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

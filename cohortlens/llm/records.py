@@ -25,6 +25,8 @@ from cohortlens.sources.files import Folder
 
 Convert = Callable[[pa.RecordBatch], pa.RecordBatch]
 
+WRITE_BYTES = 12 * 2**20
+
 _LENGTH_BYTES, _CHECKSUM_BYTES = 8, 4
 # The format adds this to the rotated checksum, so that data which holds checksums is itself checked well.
 _MASK_DELTA = 0xA282EAD8
@@ -55,7 +57,7 @@ def write_records(rows: DataFrame, folder: str, start: Callable[[], Convert], de
     uri = _uri(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = chain.from_iterable(map(slices, batches))
+        parts = (part for batch in batches for part in slices(batch, WRITE_BYTES))
         if (first := next(parts, None)) is None:
             return
         (files, path), shard, n_written = FileSystem.from_uri(uri), TaskContext.get().partitionId(), 0

@@ -116,6 +116,6 @@ class _Serializer:
         """Encode many words as one text, which costs half as much, and tell their tokens apart by where they begin."""
         encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         token_starts = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[::2]
-        spaces = np.cumsum([-1, *(len(word) + 1 for word in words)])
+        spaces = np.cumsum([-1, *map(len, words)]) + np.arange(len(words) + 1)
         firsts = token_starts.searchsorted(spaces).astype(np.int32)
         return pa.ListArray.from_arrays(firsts, np.array(encoding.ids, np.int32))

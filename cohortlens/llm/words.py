@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 from typing import Iterator, NamedTuple, TypeVar
 
@@ -20,11 +20,11 @@ MAX_CACHED_BYTES = 48 * 2**20
 WORDS_PER_CALL = 500
 
 
-def slices(rows: Rows) -> Iterator[Rows]:
+def slices(rows: Rows, max_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
     """Halve a batch until its parts are small or single rows, which bounds the working memory of a task."""
-    if len(rows) > 1 and rows.nbytes > SLICE_BYTES:
-        yield from slices(rows[: len(rows) // 2])
-        yield from slices(rows[len(rows) // 2 :])
+    if len(rows) > 1 and rows.nbytes > max_bytes:
+        yield from slices(rows[: len(rows) // 2], max_bytes)
+        yield from slices(rows[len(rows) // 2 :], max_bytes)
     elif len(rows):
         yield rows
 
