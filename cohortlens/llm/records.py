@@ -8,6 +8,7 @@ mount, HDFS, S3 or GCS.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
@@ -114,4 +115,5 @@ def _runs(rows: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
 
 
 def _uri(folder: str) -> str:
-    return folder if ":/" in folder else os.path.abspath(folder)
+    """A Hadoop path as ``pyarrow.fs`` spells it."""
+    return re.sub("^s3a:", "s3:", folder) if ":/" in folder else os.path.abspath(folder)
