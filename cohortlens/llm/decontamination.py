@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from cohortlens.functions.sql import named
 from cohortlens.llm.corpus import DOCUMENT, TEXT, unpacked, with_findings
 from cohortlens.llm.expressions import ngrams, regex
 from cohortlens.llm.wand import BLOCK_POSTINGS, Searcher
-from cohortlens.llm.words import Words, sliced_udf, slices
+from cohortlens.llm.words import Words, in_slices, sliced_udf
 from cohortlens.operators.ordering import with_running_totals
 from cohortlens.operators.skew import lookup_join
 from cohortlens.session import checkpointed
@@ -86,13 +85,14 @@ def drop_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
 def number_items(items: DataFrame, rule: LeakRule) -> DataFrame:
     """The items with their parts as hashed words, an ``item_no`` by rising ``length``, a ``shard`` and a ``stride``."""
 
-    def as_lists(texts: pa.Array) -> pa.Array:
-        words = _terms(texts)
-        return pa.ListArray.from_arrays(words.offsets.astype(np.int32), words.hashes.view(np.int64))
+    def as_lists(parts: pa.StructArray) -> pa.Array:
+        split = map(_terms, parts.flatten())
+        lists = [pa.ListArray.from_arrays(own.offsets.astype(np.int32), own.hashes.view(np.int64)) for own in split]
+        return pa.StructArray.from_arrays(lists, parts.type.names)
 
-    terms = sliced_udf(lambda: as_lists, "array<bigint>")
-    parts = [terms(F.expr(f"nvl(make_valid_utf8({part}), '')")).alias(part) for part in ("question", "answer")]
-    worded = checkpointed(items.select("item_id", *parts).distinct())
+    texts = F.struct(named(**{part: f"nvl(make_valid_utf8({part}), '')" for part in ("question", "answer")}))
+    terms = sliced_udf(lambda: as_lists, "question array<bigint>, answer array<bigint>")(texts)
+    worded = checkpointed(items.select("item_id", terms.alias("terms")).select("item_id", "terms.*").distinct())
     sized = worded.select("*", *named(length="size(question) + size(answer)", item="1"))
     order = ["length", "item_id", "question", "answer"]
     numbered = with_running_totals(sized.where(f"length >= {rule.run_words}"), [], order, ["item", "length"])
@@ -147,7 +147,7 @@ def retrieve(docs: DataFrame, index: DataFrame, rule: LeakRule) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             searchers = [Searcher(own, stride, rule.min_score) for stride, own in shared.value.items()]
-            for part in chain.from_iterable(map(slices, batches)):
+            for part in in_slices(batches):
                 words = _terms(part["text"])
                 if hits := [hit for searcher in searchers for hit in searcher.search(words)]:
                     rows, item_nos, scores, passages = zip(*hits)

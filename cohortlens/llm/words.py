@@ -10,15 +10,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
+BATCH_BYTES = 4_000_000
 SLICE_BYTES = 2 * 2**20
 MAX_CACHED_BYTES = 48 * 2**20
 WORDS_PER_CALL = 500
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def slices(rows: Rows, max_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
     """Halve a batch until its parts are small or single rows, which bounds the working memory of a task."""
@@ -29,15 +32,33 @@ def slices(rows: Rows, max_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
         yield rows
 
 
+def in_slices(batches: Iterator[Rows]) -> Iterator[Rows]:
+    """A task's input in slices. Workers outlive their tasks, so what each slice needed is handed back at once."""
+    for part in chain.from_iterable(map(slices, batches)):
+        yield part
+        pa.default_memory_pool().release_unused()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the Arrow batches of a session that sets no limit of its own.
+
+    By default a batch has 10,000 rows. With documents as rows, both the JVM and Python then hold several copies of
+    tens of megabytes outside the heap. Plans run after the operator returns, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def sliced_udf(start: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[[Column], Column]:
     """An Arrow UDF of one column. ``start`` runs once in each task with rows and gives the function for its slices."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
-        for part in chain.from_iterable(map(slices, batches)):
+        for part in in_slices(batches):
             function = function or start()
             yield function(part)
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)
 
 
