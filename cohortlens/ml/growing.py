@@ -55,15 +55,25 @@ class Recipe(NamedTuple):
     def best_splits(self, histograms: np.ndarray) -> np.ndarray:
         """Per node: the best split's gain, its place in the histogram, the sums left of it, and the node's sums.
 
-        Histograms are indexed by node, sum (gradient, Hessian, rows), tried feature and bin.
+        Histograms are indexed by node, sum (gradient, Hessian, rows), tried feature and bin. Most bins of a deep
+        node are empty; these are skipped, since they split as the bin before them does.
         """
-        left = histograms.cumsum(axis=3).reshape(len(histograms), 3, -1).swapaxes(0, 1)
-        whole = left[:, :, -1]
-        right = whole[:, :, None] - left
+        n_nodes, _, n_tried, n_bins = histograms.shape
+        is_tried = histograms[:, 2] > 0
+        is_tried[:, :, 0] = True
+        cells = np.flatnonzero(is_tried)
+        firsts = cells.searchsorted(np.arange(n_nodes * n_tried + 1) * n_bins)
+        starts, sizes = firsts[:-1:n_tried], np.diff(firsts[::n_tried])
+        left, whole = histograms.swapaxes(0, 1).reshape(3, -1).take(cells, axis=1), histograms[:, :, 0].sum(axis=2).T
+        # Taking the node's sums off where a feature begins lets one running total serve all features and nodes.
+        left[:, firsts[1:-1]] -= whole.repeat(n_tried, axis=1)[:, :-1]
+        left.cumsum(axis=1, out=left)
+        right = whole.repeat(sizes, axis=1) - left
         gains = self._saving(left) + self._saving(right)
         gains *= np.minimum(left[2], right[2]) >= self.min_rows_per_leaf
-        best = np.arange(len(gains)), gains.argmax(axis=1)
-        return np.column_stack([gains[best] - self._saving(whole), best[1], *left[:, *best], *whole])
+        highest = np.flatnonzero(gains == np.maximum.reduceat(gains, starts).repeat(sizes))
+        best = highest[highest.searchsorted(starts)]
+        return np.vstack([gains[best] - self._saving(whole), cells[best] % (n_tried * n_bins), left[:, best], whole]).T
 
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         """What minimises the penalised loss of leaves with these sums, times the learning rate."""
@@ -118,7 +128,7 @@ def grow(recipe: Recipe) -> Growth:
 
 def _grow_side_by_side(recipe: Recipe, n_trees: int, earlier: Sequence[Trees], rng: np.random.Generator) -> Growth:
     def draw_features(n_nodes: int) -> np.ndarray:
-        return rng.random((n_nodes, recipe.n_features)).argsort(axis=1)[:, : recipe.n_tried]
+        return rng.random((n_nodes, recipe.n_features)).argsort(axis=1)[:, : recipe.n_tried].copy()
 
     salts, tried = rng.integers(2**64, size=n_trees, dtype=np.uint64) | np.uint64(1), draw_features(1)
     trees, gain, nodes = Trees.of_leaves(np.zeros(n_trees)), np.zeros(n_trees), np.arange(n_trees)
@@ -184,13 +194,16 @@ class Sample:
         self._salts, self._depth, self._n_scored, self._above = level.salts, 0, len(level.earlier), None
         chance, recipe = level.salts[:, None] * self._draw * 2.0**-64, self._recipe
         times = _POISSON.searchsorted(chance) if recipe.is_forest else chance <= recipe.row_share
-        self._node, self._row = np.nonzero(times)
+        # The two results of ``np.nonzero`` are strided, and ``take`` would copy them whole on every call.
+        drawn = np.flatnonzero(times > 0)
+        self._node = drawn // len(self._y)
+        self._row = drawn - self._node * len(self._y)
         output, curvature = self._score, np.ones(len(self._y))
         if recipe.class_weights and not recipe.is_forest:
             output = sigmoid(self._score)
             curvature = output * (1 - output)
         terms = np.rint(np.array([self._y - output, curvature]) * self._weight / _TERM_UNIT) * _TERM_UNIT
-        self._terms = terms.take(self._row, axis=1) * times[self._node, self._row]
+        self._terms = terms.take(self._row, axis=1) * times.take(drawn)
 
     def _descend(self, level: Level) -> None:
         feature, left = level.trees.feature.astype(np.intp), level.trees.left.astype(np.intp)
