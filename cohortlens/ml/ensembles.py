@@ -8,7 +8,9 @@ sum between tasks, so each fit gets a copy of the block and a task of its own. B
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from cohortlens.experiments import CLASSIFICATION, FOREST, GBT_LEAF
-from cohortlens.ml.growing import FOREST_TREES_AT_ONCE, NODES_AT_ONCE, Level, Recipe, Sample, grow
+from cohortlens.ml.growing import FOREST_TREES_AT_ONCE, NODES_AT_ONCE, Grown, Level, Recipe, Sample, grow
 from cohortlens.ml.models import TreeModel, score_terms
-from cohortlens.ml.settings import Fit
+from cohortlens.ml.settings import Fit, loosest_limits
 from cohortlens.ml.training_set import Block, TrainingSet, View, array_sum, to_lists, to_matrix
 from cohortlens.ml.trees import MAX_MODEL_NODES, Trees
 from cohortlens.session import checkpointed
@@ -55,39 +57,50 @@ class _Problem(NamedTuple):
         names = self.task, self.fit.model_name, self.fit.feature_set, self.fit.features
         return TreeModel(*names, self.recipe.intercept, trees).first_trees(self.recipe.n_trees)
 
+    def member(self, grown: Grown, fit: Fit) -> TreeModel:
+        """The model, for bin numbers, of a fit of the same family whose limits are no looser."""
+        trees = grown.pruned(fit.max_depth, fit["min_samples_split"]) if self.recipe.is_forest else grown.trees
+        return self.model(trees, binned=True).first_trees(fit["n_estimators"])
+
 
 def fit_ensembles(data: TrainingSet, fits: Sequence[Fit]) -> list[TreeModel]:
     """Train forests and boosted trees side by side."""
     models = {}
     for wave in _waves(data, fits):
-        grown = _grow_together(data.rows, wave) if data.n_blocks != 1 else _grow_apart(data.rows, wave)
-        models |= {at: problem.model(grown[at]) for at, problem in wave.items()}
+        if data.n_blocks != 1:
+            trees = {at: grown.trees for at, grown in _grow_together(data.rows, wave).items()}
+        else:
+            trees = _grow_apart(data.rows, wave)
+        models |= {at: problem.model(trees[at]) for at, problem in wave.items()}
     return [models[at] for at in range(len(fits))]
 
 
-def validate_ensembles(data: TrainingSet, fits: Sequence[Fit], lengths: Sequence[Sequence[int]]) -> list[np.ndarray]:
-    """For each fit, the ``score_terms`` on its left-out fold when it is cut to each of its numbers of trees."""
+def validate_ensembles(data: TrainingSet, families: Sequence[Sequence[Fit]]) -> list[np.ndarray]:
+    """For each family of fits, its members' ``score_terms`` on the fold that they leave out, from one grown model."""
+    fits = [replace(own[0], settings={**own[0].settings, **loosest_limits(own)}) for own in families]
+
+    def terms(at: int, problem: _Problem, grown: Grown, codes: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.concatenate([score_terms(problem.member(grown, fit), codes, y) for fit in families[at]])
 
-    def terms(at: int, model: TreeModel, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        return np.concatenate([score_terms(model.first_trees(n_trees), x, y) for n_trees in lengths[at]])
+    def block_terms(wave: Mapping[int, _Problem], grown: Mapping[int, Grown], block: Block) -> Iterator[tuple]:
+        codes = _codes(block, wave.values())
+        for at, problem in wave.items():
+            own = block.fold_no == problem.view.left_out
+            yield at, terms(at, problem, grown[at], codes[problem.binning][own], block.values[own, -1])
 
     sums = {}
     if data.n_blocks != 1:
         for wave in _waves(data, fits):
-            models = {at: wave[at].model(trees) for at, trees in _grow_together(data.rows, wave).items()}
-            sums |= data.sums(
-                lambda block: [(at, terms(at, models[at], *block.part(wave[at].view, left_out=True))) for at in wave]
-            )
+            sums |= data.sums(partial(block_terms, wave, _grow_together(data.rows, wave)))
     elif fits:
         problems = {at: _problem(data, fit) for at, fit in enumerate(fits)}
 
         def validate(rows: pa.Table) -> pa.Table:
             at = rows["fit_no"][0].as_py()
-            trees, codes, y = _grow_in_task(problems[at], rows)
-            return pa.table({"fit_no": [at], "terms": [terms(at, problems[at].model(trees, binned=True), codes, y)]})
+            return pa.table({"fit_no": [at], "terms": [terms(at, problems[at], *_grow_in_task(problems[at], rows))]})
 
         sums = dict(_copies(data.rows, problems).applyInArrow(validate, "fit_no bigint, terms array<double>").collect())
-    return [np.reshape(sums.get(at, np.zeros(2 * len(own))), (-1, 2)) for at, own in enumerate(lengths)]
+    return [np.reshape(sums.get(at, np.zeros(2 * len(own))), (-1, 2)) for at, own in enumerate(families)]
 
 
 def _problem(data: TrainingSet, fit: Fit) -> _Problem:
@@ -124,6 +137,11 @@ def _problem(data: TrainingSet, fit: Fit) -> _Problem:
     return _Problem(fit, data.task, view, data.bin_edges(view, recipe.n_bins), recipe)
 
 
+def _codes(block: Block, problems: Iterable[_Problem]) -> dict[tuple[View, int], np.ndarray]:
+    """A block's bin numbers, once per ``binning``."""
+    return {binning: problem.codes(block) for binning, problem in {own.binning: own for own in problems}.items()}
+
+
 def _waves(data: TrainingSet, fits: Sequence[Fit]) -> Iterator[dict[int, _Problem]]:
     """Group the fits so that the models of a wave, at their largest, are together as large as one may be."""
     wave, n_nodes = {}, 0
@@ -139,7 +157,7 @@ def _waves(data: TrainingSet, fits: Sequence[Fit]) -> Iterator[dict[int, _Proble
         yield wave
 
 
-def _grow_together(rows: DataFrame, problems: Mapping[int, _Problem]) -> dict[int, Trees]:
+def _grow_together(rows: DataFrame, problems: Mapping[int, _Problem]) -> dict[int, Grown]:
     """Advance every fit by one level per scan. ``scores`` holds, per fit, the sum of its first ``n_scored`` trees."""
     rows = rows.selectExpr("*", f"array_repeat(0D, {len(problems)}) AS scores")
     growths = {at: grow(problem.recipe) for at, problem in problems.items()}
@@ -177,8 +195,7 @@ def _splits(rows: DataFrame, problems: Mapping[int, _Problem], levels: Mapping[i
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block, scores = Block.of(batch), dict(zip(problems, to_matrix(batch["scores"]).T))
-            binnings = {problems[at].binning: problems[at] for at in levels}
-            codes = {binning: problem.codes(block) for binning, problem in binnings.items()}
+            codes = _codes(block, map(problems.get, levels))
             for at, level in levels.items():
                 problem = problems[at]
                 own = block.fold_no != problem.view.left_out
@@ -206,7 +223,7 @@ def _splits(rows: DataFrame, problems: Mapping[int, _Problem], levels: Mapping[i
 
 def _grow_apart(rows: DataFrame, problems: Mapping[int, _Problem]) -> dict[int, Trees]:
     def fit_one(copy: pa.Table) -> pa.Table:
-        trees, *_ = _grow_in_task(problems[copy["fit_no"][0].as_py()], copy)
+        trees = _grow_in_task(problems[copy["fit_no"][0].as_py()], copy)[0].trees
         return pa.table([copy["fit_no"][:1], *(to_lists(column[None]) for column in trees)], ["fit_no", *trees._fields])
 
     grown = _copies(rows, problems).applyInArrow(fit_one, f"fit_no int, {_TREES}").toArrow()
@@ -219,14 +236,15 @@ def _copies(rows: DataFrame, problems: Mapping[int, _Problem]) -> GroupedData:
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(Block.of, batches):
             shared = [to_lists(column[None]) for column in (block.draw, block.fold_no, block.values[:, -1])]
+            codes = {binning: pa.array([own.tobytes()]) for binning, own in _codes(block, problems.values()).items()}
             for at, problem in problems.items():
-                columns = [pa.array([at], pa.int32()), *shared, pa.array([problem.codes(block).tobytes()])]
+                columns = [pa.array([at], pa.int32()), *shared, codes[problem.binning]]
                 yield pa.record_batch(columns, ["fit_no", "draw", "fold_no", "target", "codes"])
 
     return rows.mapInArrow(copy, _BINNED).repartitionById(len(problems), "fit_no").groupBy("fit_no")
 
 
-def _grow_in_task(problem: _Problem, copy: pa.Table) -> tuple[Trees, np.ndarray, np.ndarray]:
+def _grow_in_task(problem: _Problem, copy: pa.Table) -> tuple[Grown, np.ndarray, np.ndarray]:
     """The trees, and the bin numbers and targets of the rows left out."""
     draw, fold_no, y = (copy[name].combine_chunks().flatten().to_numpy() for name in ("draw", "fold_no", "target"))
     codes = np.frombuffer(b"".join(copy["codes"].to_pylist()), np.uint8).reshape(len(y), -1)

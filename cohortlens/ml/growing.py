@@ -52,6 +52,10 @@ class Recipe(NamedTuple):
     def is_forest(self) -> bool:
         return self.learning_rate is None
 
+    @property
+    def draws_per_split(self) -> bool:
+        return self.is_forest and self.n_tried < self.n_features
+
     def best_splits(self, histograms: np.ndarray) -> np.ndarray:
         """Per node: the best split's gain, its place in the histogram, the sums left of it, and the node's sums.
 
@@ -109,7 +113,21 @@ class Level(NamedTuple):
     earlier: Sequence[Trees]
 
 
-Growth = Generator[Level, np.ndarray, Trees]
+class Grown(NamedTuple):
+    """Finished trees, with the depth and the rows of each inner node, which keeps the value it had as a leaf."""
+
+    trees: Trees
+    depth: np.ndarray
+    n_rows: np.ndarray
+
+    def pruned(self, max_depth: float, min_rows_to_split: int) -> Trees:
+        """The forest that growing under these tighter limits would have given."""
+        trees, stops = self.trees, (self.depth >= max_depth) | (self.n_rows < min_rows_to_split)
+        left = np.where(stops, np.arange(len(stops), dtype=np.int32), trees.left)
+        return trees._replace(threshold=np.where(stops, np.inf, trees.threshold), left=left)
+
+
+Growth = Generator[Level, np.ndarray, Grown]
 
 
 def grow(recipe: Recipe) -> Growth:
@@ -117,25 +135,28 @@ def grow(recipe: Recipe) -> Growth:
 
     A longer model only adds to the trees of a shorter one.
     """
-    finished, n_nodes, at_once = [], 0, FOREST_TREES_AT_ONCE if recipe.is_forest else 1
+    finished, measures, n_nodes, at_once = [], [], 0, FOREST_TREES_AT_ONCE if recipe.is_forest else 1
     for first in range(0, recipe.n_trees, at_once):
         rng = np.random.default_rng([recipe.seed, first])
-        finished.append((yield from _grow_side_by_side(recipe, at_once, () if recipe.is_forest else finished, rng)))
-        n_nodes += len(finished[-1].left)
+        trees, *measured = yield from _grow_side_by_side(recipe, at_once, () if recipe.is_forest else finished, rng)
+        finished.append(trees)
+        measures.append(measured)
+        n_nodes += len(trees.left)
         require_servable(n_nodes)
-    return Trees.concatenate(finished)
+    return Grown(Trees.concatenate(finished), *np.hstack(measures))
 
 
 def _grow_side_by_side(recipe: Recipe, n_trees: int, earlier: Sequence[Trees], rng: np.random.Generator) -> Growth:
-    def draw_features(n_nodes: int) -> np.ndarray:
-        return rng.random((n_nodes, recipe.n_features)).argsort(axis=1)[:, : recipe.n_tried].copy()
-
-    salts, tried = rng.integers(2**64, size=n_trees, dtype=np.uint64) | np.uint64(1), draw_features(1)
+    """A node's features follow from a hash of its path, so they don't depend on which other nodes are open."""
+    paths = salts = rng.integers(2**64, size=n_trees, dtype=np.uint64) | np.uint64(1)
+    tried, opened = rng.random((1, recipe.n_features)).argsort()[:, : recipe.n_tried], []
     trees, gain, nodes = Trees.of_leaves(np.zeros(n_trees)), np.zeros(n_trees), np.arange(n_trees)
     for depth in count():
-        if recipe.is_forest and recipe.n_tried < recipe.n_features:
-            tried = draw_features(len(nodes))
+        if recipe.draws_per_split:
+            draws = _random_numbers(paths, 2 + recipe.n_features)
+            paths, tried = draws[:, :2], draws[:, 2:].argsort()[:, : recipe.n_tried].copy()
         splits = yield Level(trees, depth, nodes, tried, salts, earlier)
+        opened.append((nodes, splits[:, 7]))
         gain[nodes], trees.value[nodes] = splits[:, 0] * (depth < recipe.max_depth), recipe.leaf_values(splits.T[5:])
         if recipe.max_leaves:
             _keep_best_splits(trees, gain, recipe.max_leaves - 1)
@@ -146,9 +167,25 @@ def _grow_side_by_side(recipe: Recipe, n_trees: int, earlier: Sequence[Trees], r
         trees.feature[parents], trees.left[parents] = tried[chosen % len(tried), place], children[::2]
         sums = np.hstack([splits[chosen, 2:5], splits[chosen, 5:] - splits[chosen, 2:5]]).reshape(-1, 3).T
         trees = Trees.concatenate([trees, Trees.of_leaves(recipe.leaf_values(sums))])._replace(roots=trees.roots)
-        gain, nodes = np.append(gain, np.zeros(len(children))), children[recipe.may_split(sums)]
+        is_open = recipe.may_split(sums)
+        gain, nodes = np.append(gain, np.zeros(len(children))), children[is_open]
         if depth + 1 >= recipe.max_depth or not len(nodes):
-            return trees
+            break
+        if recipe.draws_per_split:
+            paths = paths[chosen].ravel()[is_open]
+
+    grown = Grown(trees, *np.zeros((2, len(gain))))
+    for depth, (nodes, n_rows) in enumerate(opened):
+        grown.depth[nodes], grown.n_rows[nodes] = depth, n_rows
+    return grown
+
+
+def _random_numbers(seeds: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` outputs of the SplitMix64 generator for each seed."""
+    z = seeds[:, None] + np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    z = (z ^ z >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ z >> 27) * np.uint64(0x94D049BB133111EB)
+    return z ^ z >> 31
 
 
 def _keep_best_splits(tree: Trees, gain: np.ndarray, n_splits: int) -> None:
@@ -178,7 +215,7 @@ class Sample:
             self._start(level)
         self._descend(level)
         nodes, above, self._above = level.open_nodes, self._above, None
-        if self._recipe.is_forest or len(nodes) > NODES_AT_ONCE:
+        if self._recipe.draws_per_split or len(nodes) > NODES_AT_ONCE:
             yield from self._count(nodes, level)
         else:
             self._above = nodes, self._by_subtraction(*above, level) if above else next(self._count(nodes, level))
@@ -192,7 +229,7 @@ class Sample:
         for tree in level.earlier[self._n_scored :]:
             self._score += tree.total(self._codes)
         self._salts, self._depth, self._n_scored, self._above = level.salts, 0, len(level.earlier), None
-        chance, recipe = level.salts[:, None] * self._draw * 2.0**-64, self._recipe
+        chance, recipe = (level.salts[:, None] * self._draw >> 11).view(np.int64) * 2.0**-53, self._recipe
         times = _POISSON.searchsorted(chance) if recipe.is_forest else chance <= recipe.row_share
         # The two results of ``np.nonzero`` are strided, and ``take`` would copy them whole on every call.
         drawn = np.flatnonzero(times > 0)
@@ -221,20 +258,25 @@ class Sample:
     def _count(self, nodes: np.ndarray, level: Level) -> Iterator[np.ndarray]:
         slot, shape = self._slots(nodes, level), (self._recipe.n_tried, self._recipe.n_bins)
         reached, firsts = np.flatnonzero(slot >= 0), range(0, len(nodes), NODES_AT_ONCE)
+        groups, tried, first_bins = [reached], level.tried.T.copy(), np.arange(shape[0])[:, None] * shape[1]
         if len(firsts) > 1:
-            reached = reached[(slot[reached] // NODES_AT_ONCE).astype(np.uint16).argsort(kind="stable")]
-        for first, members in zip(firsts, np.split(reached, slot[reached].searchsorted(firsts[1:]))):
+            reached = reached.take((slot.take(reached) // NODES_AT_ONCE).astype(np.uint16).argsort(kind="stable"))
+            groups = np.split(reached, slot.take(reached).searchsorted(firsts[1:]))
+        for first, members in zip(firsts, groups):
             sums = np.zeros((3, min(NODES_AT_ONCE, len(nodes) - first) * math.prod(shape)))
             for start in range(0, len(members), ROWS_AT_ONCE):
                 part = members[start : start + ROWS_AT_ONCE]
                 rows, own = self._row.take(part), slot.take(part)
                 if len(level.tried) > 1:
-                    codes = self._codes.take(level.tried.take(own, axis=0).T.copy() + rows * self._recipe.n_features)
+                    codes = self._codes.take(tried.take(own, axis=1) + rows * self._recipe.n_features)
                 else:
                     codes = self._codes.take(rows, axis=0).T[level.tried[0]]
-                cells = ((own - first) * math.prod(shape) + np.arange(shape[0])[:, None] * shape[1] + codes).ravel()
-                for total, terms in zip(sums, [*np.tile(self._terms.take(part, axis=1), shape[0]), None]):
-                    total += np.bincount(cells, terms, len(total))
+                cells = codes.astype(np.intp)
+                cells += first_bins
+                cells += (own - first) * math.prod(shape)
+                repeated = self._terms.take(part, axis=1).repeat(shape[0], axis=0).reshape(2, -1)
+                for total, terms in zip(sums, [*repeated, None]):
+                    total += np.bincount(cells.ravel(), terms, len(total))
             yield sums.reshape(3, -1, *shape).swapaxes(0, 1)
 
     def _by_subtraction(self, parents: np.ndarray, of_parents: np.ndarray, level: Level) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -72,8 +72,8 @@ class Fit:
 
     @property
     def family(self) -> str:
-        """Equal for fits that differ at most in their fold and their number of trees."""
-        settings = {**DEFAULTS[self.model_name], **self.settings, "n_estimators": None}
+        """Equal for fits that differ at most in their fold and in where they stop growing."""
+        settings = {**DEFAULTS[self.model_name], **self.settings, **dict.fromkeys(loosest_limits([self]))}
         return json.dumps([self.model_name, self.feature_set, settings], sort_keys=True)
 
     @property
@@ -89,3 +89,15 @@ class Fit:
         """How many of the features a forest's split may try: 'sqrt', 'log2' or 'all'."""
         rules = {None: "all", "auto": "sqrt" if task == CLASSIFICATION.task else "all"}
         return rules.get(self["max_features"], self["max_features"])
+
+
+def loosest_limits(family: Sequence[Fit]) -> Settings:
+    """The settings of the smallest model from which each of a family's can be cut.
+
+    A forest can be pruned as well as shortened. Boosted trees can't, since each learns from those before it.
+    """
+    limits = {"n_estimators": max(fit["n_estimators"] for fit in family)}
+    if family[0].model_name == FOREST:
+        limits["max_depth"] = max(family, key=lambda fit: fit.max_depth)["max_depth"]
+        limits["min_samples_split"] = min(fit["min_samples_split"] for fit in family)
+    return limits

@@ -28,20 +28,20 @@ def fit_models(data: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
 def cross_validate(data: TrainingSet, candidates: Sequence[Fit]) -> list[list[float]]:
     """Each candidate's score on each left-out fold: class-1 F1, or negated RMSE in the target's units.
 
-    Of candidates that differ only in their number of trees, the longest is grown; the others are its first trees.
+    Candidates that differ only in their number of trees, or in a forest's depth and rows to split, are cut from one
+    model. Their scores are those that separate fits would give.
     """
     fits = [replace(candidate, left_out=fold) for candidate in candidates for fold in range(N_FOLDS)]
     linear = [at for at, fit in enumerate(fits) if fit.model_name == LOGISTIC]
-    families: dict[tuple, dict[int, int]] = {}
+    families: dict[tuple, dict[int, Fit]] = {}
     for at, fit in enumerate(fits):
         if fit.model_name != LOGISTIC:
-            families.setdefault((fit.family, fit.left_out), {})[at] = fit["n_estimators"]
-    longest = [fits[max(lengths, key=lengths.get)] for lengths in families.values()]
+            families.setdefault((fit.family, fit.left_out), {})[at] = fit
 
     of_linear, of_families = in_parallel(
         data.spark,
         lambda: validate_logistic(data, [fits[at] for at in linear]),
-        lambda: validate_ensembles(data, longest, [list(lengths.values()) for lengths in families.values()]),
+        lambda: validate_ensembles(data, [list(members.values()) for members in families.values()]),
     )
     terms = dict(zip(linear, of_linear))
     for members, own in zip(families.values(), of_families):

@@ -29,7 +29,7 @@ def grown(recipe: Recipe, codes: np.ndarray, y: np.ndarray) -> Trees:
         while True:
             level = growth.send(recipe.best_splits(sum(np.concatenate([*part.histograms(level)]) for part in parts)))
     except StopIteration as finished:
-        return finished.value
+        return finished.value.trees
 
 
 def noisy_rows(n_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,6 +186,21 @@ def test_fold_scores_equal_those_of_models_fitted_one_by_one(students):
     assert np.mean(long) > np.mean(short)
 
 
+@pytest.mark.parametrize("max_features", ["sqrt", None])
+def test_forests_pruned_from_a_deeper_one_score_as_if_grown_alone(students, max_features):
+    cohort, names = Cohort.split(students, REGRESSION), ("n_estimators", "max_depth", "min_samples_split")
+    candidates = [
+        Fit(FOREST, ORIGINAL_FEATURES, {**dict(zip(names, limits)), "max_features": max_features})
+        for limits in [(12, 2, 2), (4, None, 25), (7, 5, 9)]
+    ]
+    x, y, fold_no = local_rows(cohort, candidates[0].features)
+    with cohort.training_set([ORIGINAL_FEATURES]) as data:
+        scores = [own[3] for own in cross_validate(data, candidates)]
+        alone = fit_models(data, [replace(fit, left_out=3) for fit in candidates])
+    assert len({fit.family for fit in candidates}) == 1 and len(set(scores)) == 3
+    assert scores == pytest.approx([-np.sqrt(np.mean((own.predict(x) - y)[fold_no == 3] ** 2)) for own in alone])
+
+
 def test_neither_test_rows_nor_the_left_out_fold_influence_a_fit(students):
     cohort = Cohort.split(students, CLASSIFICATION)
     unseen = "fold_no IS NULL OR fold_no = 1"
