@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,8 @@ from cohortlens.llm.corpus import TEXT, unpacked
 from cohortlens.llm.piece_model import CONTROL, METASPACE, PieceModel
 from cohortlens.llm.words import WordCache, sliced_udf
 
+WORDS_PER_RUN = 32
+
 
 def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False, threads: int = 2) -> DataFrame:
     """Add the piece ``ids`` of each whole ``text`` and their number, ``n_tokens``. Nothing is shuffled.
@@ -78,16 +81,16 @@ class PieceCodec:
         self._normalise, self._tokenizer = model.normaliser().normalize_str, model.tokenizer()
         self._by_word = model.keeps_words_apart
         self._n_pieces, self._control_ids = len(model.pieces), model.ids_of(CONTROL)
+        self._space_first = np.array([piece.text.startswith(METASPACE) for piece in model.pieces])
+        self._space_last = np.array([piece.text.endswith(METASPACE) for piece in model.pieces])
         self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Normalise whole texts, then cut them before each run of spaces if no piece spans such a cut."""
         normalised = [self._normalise(text).replace(METASPACE, " ").encode() for text in texts.to_pylist()]
         joined, starts = b"".join(normalised), np.cumsum([0, *map(len, normalised)])
-        is_space, is_cut = np.frombuffer(joined, np.uint8) == ord(" "), np.zeros(len(joined) + 1, bool)
-        is_cut[1:-1] = is_space[1:] & ~is_space[:-1] & self._by_word
-        is_cut[starts] = True
-        cuts = np.flatnonzero(is_cut)
+        is_space = np.frombuffer(joined, np.uint8) == ord(" ")
+        cuts = self._cuts(is_space, is_space, starts)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
         return self._cache.encode(pa.ListArray.from_arrays(cuts.searchsorted(starts).astype(np.int32), words))
 
@@ -106,6 +109,23 @@ class PieceCodec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._serialized)
 
+    def _cuts(self, space_first: np.ndarray, space_last: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The bounds of words among the bytes, or the pieces, of texts that lie end to end within ``bounds``."""
+        is_cut = np.zeros(len(space_first) + 1, bool)
+        is_cut[1:-1] = space_first[1:] & ~space_last[:-1] & self._by_word
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        """Runs of words cost a third as much as single ones. Words are joined only where they would be cut again."""
+
+        def is_joined(at: int) -> bool:
+            return self._by_word and at % WORDS_PER_RUN > 0 and words[at][0] == " " and words[at - 1][-1] != " "
+
+        firsts = [at for at in range(len(words)) if not is_joined(at)]
+        runs = ["".join(words[start:end]) for start, end in pairwise([*firsts, len(words)])]
+        encodings = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        encoded = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        ids = encoded.values.to_numpy()
+        cuts = self._cuts(self._space_first[ids], self._space_last[ids], encoded.offsets.to_numpy())
+        return pa.ListArray.from_arrays(cuts.astype(np.int32), encoded.values)
