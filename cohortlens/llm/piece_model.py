@@ -64,6 +64,9 @@ class PieceModel:
         marks_word_starts = normaliser.get(_ESCAPE_WHITESPACES, True) and not trainer.get(_WHITESPACE_AS_SUFFIX)
         if model.algorithm not in (UNIGRAM, BPE) or not marks_word_starts:
             raise ValueError("Only unigram and BPE models that mark the start of words are supported")
+        characters = {character for piece in model.pieces if piece.kind == NORMAL for character in piece.text}
+        if model.algorithm == BPE and not characters <= {piece.text for piece in model.pieces}:
+            raise ValueError("A BPE model can't be rebuilt if it merges characters that aren't pieces themselves")
         return model
 
     def ids_of(self, kind: int) -> list[int]:
@@ -71,8 +74,9 @@ class PieceModel:
 
     @property
     def keeps_words_apart(self) -> bool:
-        """Whether no piece reaches from a word into the white space after it."""
-        return not any(METASPACE in piece.text.lstrip(METASPACE) for piece in self.pieces)
+        """Whether no piece, nor a run of unknown characters, reaches from a word into the white space after it."""
+        knows_spaces = any(piece.text == METASPACE and piece.kind == NORMAL for piece in self.pieces)
+        return knows_spaces and not any(METASPACE in piece.text.lstrip(METASPACE) for piece in self.pieces)
 
     def normaliser(self) -> normalizers.Normalizer:
         """The rules that apply to a whole text: character map, extra spaces, and the space before the first word."""

@@ -90,6 +90,21 @@ def test_other_kinds_of_model(algorithm, byte_fallback, extra, normaliser):
     assert rebuilt.decode(ids).to_pylist() == [expected.decode(own) for own in ids.to_pylist()]
 
 
+def model_without_a_space(algorithm: int) -> bytes:
+    return handmade_model(algorithm, False, b"").replace(field(1, "▁".encode()), field(1, "€".encode()))
+
+
+def test_unknown_text_runs_across_words_if_the_space_is_unknown_too():
+    model, texts = model_without_a_space(UNIGRAM), ["é é é", "a é b", "ab c"]
+    expected = SentencePieceProcessor(model_proto=model).encode(texts)
+    assert PieceCodec(model, threads=2).encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_merges_of_unknown_characters_are_refused_rather_than_skipped():
+    with pytest.raises(ValueError, match="aren't pieces themselves"):
+        PieceModel.parse(model_without_a_space(BPE))
+
+
 def test_the_parity_check_notices_wrong_ids(codec, original):
     ids = pa.array([original.encode("one two"), original.encode("one too")], pa.list_(pa.int32()))
     assert codec.has_parity(pa.array(["one two"] * 2), ids).to_pylist() == [True, False]
