@@ -2,7 +2,8 @@
 
 Spark builds an inverted index of the items. It is broadcast in shards of bounded size, so the corpus is only
 scanned, once per shard, and never shuffled. Every passage is a query, all items above the threshold are
-retrieved, and word order then decides whether the passage really quotes them.
+retrieved, and word order then decides whether the passage really quotes them. The terms searched for are runs of
+words, and an item's threshold is no higher than the score of its faintest leak, so retrieval loses none.
 """
 
 from __future__ import annotations
@@ -36,10 +37,11 @@ MIN_STRIDE = 64
 class LeakRule:
     """What counts as a leak.
 
-    A passage retrieves an item with ``min_score`` of the BM25 score that quoting its question gives, or quoting all
-    of it if the question has under ``telling_words``. A question or answer is found if the passage has
-    ``min_overlap`` of its runs of ``run_words``, or all of it if it is shorter. It is a leak if both are found, or
-    one that has ``telling_words``. Items of fewer than ``run_words`` can't be told from ordinary text and never leak.
+    A question or answer is found if a passage has ``min_overlap`` of its runs of ``run_words``, or all of it if it is
+    shorter. It is a leak if both are found, or one that has ``telling_words``. Items of fewer than ``run_words`` can't
+    be told from ordinary text and never leak.
+
+    ``min_score`` is the sum of impacts at which ``retrieve`` yields an item. It doesn't decide what leaks.
     """
 
     min_score: float = 0.5
@@ -73,6 +75,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     Each leak has ``item_id``, ``question_overlap``, ``answer_overlap`` (null for an absent part) and ``score``, those
     of its best passage; leaks are ordered by id. Case, punctuation and white space don't matter. Null texts, questions
     and answers are empty, and repeated items count once. Every row stays, also with a null or repeated ``doc_id``.
+    The score is BM25 over single words, as a share of what quoting the question gives, or the item if that is short.
     """
     return unpacked(with_findings(docs, DOCUMENT, _leaks(docs, items, rule)), leaks="coalesce(leaks, array())")
 
@@ -105,32 +108,43 @@ def number_items(items: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def build_index(numbered: DataFrame, rule: LeakRule) -> DataFrame:
-    """One posting per ``term`` and ``item_no``, with its BM25 ``impact`` as a share of the score to compare with.
+    """Postings of single words. Impacts add up to 1 over the question, or over the item if the question is short."""
+    weighted = _weighted(numbered.select("*", *named(term_words="1", terms="concat(question, answer)")))
+    asked = F.sum(F.expr(f"if(in_question OR n_asked < {rule.telling_words}, weight, 0)"))
+    return _postings(weighted.withColumn("impact", F.col("weight") / asked.over(Window.partitionBy("item_no"))), rule)
 
-    ``block_max`` is the highest impact in the posting's block. ``is_common`` marks an item's most widespread terms,
-    as many as stay within half the threshold together; their impacts sum to ``common_total``.
+
+def build_run_index(numbered: DataFrame, rule: LeakRule) -> DataFrame:
+    """Postings of runs of words, with impacts scaled so that every leak of an item reaches ``min_score``.
+
+    Ordinary text would reach so low a threshold with single words, so they serve only where a leak may lack a run.
     """
-    n_items, mean_length = numbered.selectExpr("count(*)", "nvl(avg(length), 1)").first()
-    counted = (
-        numbered.selectExpr("*", "size(question) AS n_asked", "posexplode(concat(question, answer)) AS (at, term)")
-        .groupBy("shard", "stride", "item_no", "length", "term")
-        .agg(*named(tf="count(*)", is_asked=f"bool_or(at < n_asked OR n_asked < {rule.telling_words})"))
-    )
-    counted = checkpointed(counted)
-    idf = f"ln(1 + ({n_items} - df + 0.5D) / (df + 0.5D))"
-    weight = f"{idf} * tf * {K1 + 1}D / (tf + {K1}D * (1 - {B}D + {B}D * length / {mean_length}D))"
-    item, postings = Window.partitionBy("item_no"), ["shard", "stride", "term"]
-    commonest_first = item.orderBy(F.desc("df"), "term")
-    return (
-        lookup_join(counted, counted.groupBy("term").agg(*named(df="count(*)")), "term", "item_no")
-        .withColumn("impact", F.expr(weight) / F.sum(F.expr(f"if(is_asked, {weight}, 0)")).over(item))
-        .withColumn("is_common", F.sum("impact").over(commonest_first) <= rule.min_score / 2)
-        .withColumn("common_total", F.sum(F.expr("if(is_common, impact, 0)")).over(item))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*postings).orderBy("item_no")) - 1)
-        .withColumn("block", F.expr(f"place DIV {BLOCK_POSTINGS}"))
-        .withColumn("block_max", F.max("impact").over(Window.partitionBy(*postings, "block")))
-        .select(*postings, "item_no", "impact", "block_max", "is_common", "common_total")
+
+    def as_runs(lists: pa.ListArray) -> pa.Array:
+        offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        hashes, ends = Words(lists.flatten().to_numpy().view(np.uint64), offsets).ngrams(rule.run_words)
+        return pa.ListArray.from_arrays(ends.searchsorted(offsets).astype(np.int32), hashes.view(np.int64))
+
+    def lightest(weights: str) -> str:
+        return _total(f"slice({weights}, 1, int(greatest(ceil({rule.min_overlap}D * size({weights}) - 1e-9), 1)))")
+
+    words = F.concat("question", "answer")
+    sizes = "array(size(question), size(answer))"
+    decisive = f"array_min(filter({sizes}, n -> n >= least({rule.telling_words}, array_max({sizes})) AND n > 0))"
+    term_words = F.expr(f"if({decisive} >= {rule.run_words}, {rule.run_words}, 1)")
+    terms = F.when(term_words > 1, sliced_udf(lambda: as_runs, "array<bigint>")(words)).otherwise(words)
+    weighted = checkpointed(_weighted(numbered.withColumns({"term_words": term_words, "terms": terms})))
+    parts = weighted.groupBy("item_no", "n_asked", "length").agg(
+        *named(**{part: f"sort_array(collect_list(if(in_{part}, weight, NULL)))" for part in ("question", "answer")}),
     )
+    # The least weight that a passage shares with the item, for each way of leaking it.
+    floors = [
+        f"greatest({lightest('question')}, {lightest('answer')})",
+        f"if(n_asked >= {max(rule.telling_words, 1)}, {lightest('question')}, NULL)",
+        f"if(length - n_asked >= {max(rule.telling_words, 1)}, {lightest('answer')}, NULL)",
+    ]
+    scales = parts.select("item_no", *named(scale=f"{rule.min_score}D * (1 + 1e-9) / least({', '.join(floors)})"))
+    return _postings(weighted.join(scales, "item_no").withColumn("impact", F.expr("weight * scale")), rule)
 
 
 def retrieve(docs: DataFrame, index: DataFrame, rule: LeakRule) -> DataFrame:
@@ -141,12 +155,14 @@ def retrieve(docs: DataFrame, index: DataFrame, rule: LeakRule) -> DataFrame:
     def from_shard(shard: int) -> DataFrame:
         postings = index.where(f"shard = {shard}").drop("shard").toArrow()
         postings = postings.sort_by([("term", "ascending"), ("item_no", "ascending")])
-        strides = pc.unique(postings["stride"]).to_pylist()
-        by_stride = {stride: postings.filter(pc.field("stride") == stride).drop(["stride"]) for stride in strides}
-        shared = docs.sparkSession.sparkContext.broadcast(by_stride)
+        groups = []
+        for sizes in postings.group_by(["stride", "term_words"]).aggregate([]).to_pylist():
+            is_own = (pc.field("stride") == sizes["stride"]) & (pc.field("term_words") == sizes["term_words"])
+            groups.append((postings.filter(is_own).drop(list(sizes)), sizes))
+        shared = docs.sparkSession.sparkContext.broadcast(groups)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            searchers = [Searcher(own, stride, rule.min_score) for stride, own in shared.value.items()]
+            searchers = [Searcher(own, threshold=rule.min_score, **sizes) for own, sizes in shared.value]
             for part in in_slices(batches):
                 words = _terms(part["text"])
                 if hits := [hit for searcher in searchers for hit in searcher.search(words)]:
@@ -160,10 +176,50 @@ def retrieve(docs: DataFrame, index: DataFrame, rule: LeakRule) -> DataFrame:
     return reduce(DataFrame.union, map(from_shard, shards or [0]))
 
 
+def _weighted(items: DataFrame) -> DataFrame:
+    """One row per item and distinct ``term`` of its ``terms``, with its BM25 ``weight`` and the parts that hold it."""
+    n_items, mean_length = items.selectExpr("count(*)", "nvl(avg(length), 1)").first()
+    within = named(in_question="bool_or(at + term_words <= n_asked)", in_answer="bool_or(at >= n_asked)")
+    counted = checkpointed(
+        items.selectExpr("*", "size(question) AS n_asked", "posexplode(terms) AS (at, term)")
+        .groupBy("shard", "stride", "term_words", "item_no", "length", "n_asked", "term")
+        .agg(*named(tf="count(*)"), *within)
+    )
+    idf = f"ln(1 + ({n_items} - df + 0.5D) / (df + 0.5D))"
+    weight = f"{idf} * tf * {K1 + 1}D / (tf + {K1}D * (1 - {B}D + {B}D * length / {mean_length}D))"
+    frequencies = counted.groupBy("term").agg(*named(df="count(*)"))
+    return lookup_join(counted, frequencies, "term", "item_no").withColumn("weight", F.expr(weight))
+
+
+def _postings(impacts: DataFrame, rule: LeakRule) -> DataFrame:
+    """One posting per ``term`` and ``item_no``, with its ``impact``.
+
+    ``block_max`` is the highest impact in the posting's block. ``is_common`` marks an item's most widespread terms,
+    as many as stay within half the threshold together; their impacts sum to ``common_total``.
+    """
+    item, postings = Window.partitionBy("item_no"), ["shard", "stride", "term_words", "term"]
+    commonest_first = item.orderBy(F.desc("df"), "term")
+    return (
+        impacts.withColumn("is_common", F.sum("impact").over(commonest_first) <= rule.min_score / 2)
+        .withColumn("common_total", F.sum(F.expr("if(is_common, impact, 0)")).over(item))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*postings).orderBy("item_no")) - 1)
+        .withColumn("block", F.expr(f"place DIV {BLOCK_POSTINGS}"))
+        .withColumn("block_max", F.max("impact").over(Window.partitionBy(*postings, "block")))
+        .select(*postings, "item_no", "impact", "block_max", "is_common", "common_total")
+    )
+
+
+def _total(numbers: str) -> str:
+    return f"aggregate({numbers}, 0D, (total, number) -> total + number)"
+
+
 def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     numbered = checkpointed(number_items(items, rule))
-    retrieved = checkpointed(retrieve(docs, build_index(numbered, rule), rule))
-    paired = lookup_join(retrieved, numbered.select("item_no", "item_id", "question", "answer"), "item_no", "key")
+    retrieved = checkpointed(retrieve(docs, build_run_index(numbered, rule), rule).drop("score"))
+    by_word = named(impacts="map_from_entries(sort_array(collect_list(struct(term, impact))))")
+    impacts = build_index(numbered, rule).groupBy("item_no").agg(*by_word)
+    described = checkpointed(numbered.select("item_no", "item_id", "question", "answer").join(impacts, "item_no"))
+    paired = lookup_join(retrieved, described, "item_no", "key")
 
     def overlap(part: str) -> str:
         n = f"least({rule.run_words}, size({part}))"
@@ -172,12 +228,14 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
 
     is_telling = f"({{0}}_overlap >= {rule.min_overlap} AND size({{0}}) >= {rule.telling_words})".format
     both_found = f"least(question_overlap, answer_overlap) >= {rule.min_overlap}"
+    present = "map_from_entries(transform(array_distinct(passage), word -> struct(word, 1)))"
+    score = _total(f"map_values(map_zip_with(impacts, {present}, (word, impact, one) -> coalesce(impact * one, 0D)))")
     leak = "struct(item_id, best.question_overlap, best.answer_overlap, best.score)"
     return checkpointed(
         paired.select("*", *named(question_overlap=overlap("question"), answer_overlap=overlap("answer")))
         .where(f"{both_found} OR {is_telling('question')} OR {is_telling('answer')}")
         .groupBy("key", "item_id")
-        .agg(*named(best="max(struct(question_overlap, answer_overlap, score))"))
+        .agg(*named(best=f"max(struct(question_overlap, answer_overlap, {score} AS score))"))
         .groupBy("key")
         .agg(*named(leaks=f"sort_array(collect_list({leak}))"))
     )

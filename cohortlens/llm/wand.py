@@ -62,10 +62,13 @@ def block_max_wand(cursors: list[Cursor], threshold: float) -> Iterator[tuple[in
 
 
 class Searcher:
-    """The postings of items of at most ``stride`` words, ordered by term and item, inside one task."""
+    """The postings of items of at most ``stride`` words, ordered by term and item, inside one task.
 
-    def __init__(self, postings: pa.Table, stride: int, threshold: float) -> None:
-        self._stride, self._threshold = stride, threshold
+    A term is a run of ``term_words`` words. It belongs to the passages that hold its last word.
+    """
+
+    def __init__(self, postings: pa.Table, stride: int, threshold: float, term_words: int = 1) -> None:
+        self._stride, self._threshold, self._term_words = stride, threshold, term_words
         self._terms, starts = np.unique(postings["term"].to_numpy(), return_index=True)
         self._bounds = np.append(starts, postings.num_rows)
         self._item, self._impact, self._block_max, self._common_total, is_common = (
@@ -81,12 +84,14 @@ class Searcher:
         Passages are two strides long and begin at every stride, so an item that a text quotes lies wholly in one.
         """
         hashes, owners, n_terms = words.hashes.view(np.int64), words.owners(), len(self._terms)
-        term = np.minimum(self._terms.searchsorted(hashes), n_terms - 1)
-        indexed = np.flatnonzero(self._terms[term] == hashes)
+        runs, ends = words.ngrams(self._term_words) if self._term_words > 1 else (hashes, np.arange(len(hashes)))
+        term = np.minimum(self._terms.searchsorted(runs.view(np.int64)), n_terms - 1)
+        is_indexed = self._terms[term] == runs.view(np.int64)
+        term, indexed = term[is_indexed], ends[is_indexed]
         first, end = words.offsets[owners[indexed]], words.offsets[owners[indexed] + 1]
         # A passage is known by the index of its first word. A word is in that of its stride and in the one before.
         own = indexed - (indexed - first) % self._stride
-        keys = own * n_terms + term[indexed]
+        keys = own * n_terms + term
         keys = [keys[(own == first) | (own + self._stride < end)], keys[own > first] - self._stride * n_terms]
         passage, term = np.divmod(distinct(np.concatenate(keys)), n_terms)
 

@@ -87,6 +87,51 @@ def test_what_counts_as_a_leak(spark):
     assert [[tuple(leak.values())[:3] for leak in row["leaks"]] for row in rows] == list(cases.values())
 
 
+def test_an_answer_leaks_without_its_question(spark):
+    question, answer = " ".join(f"w{n}" for n in range(48)), prose(2, 10)
+    docs = documents(spark, [f"{prose(3, 90)} {answer} {prose(4, 90)}"])
+    [leak] = by_id(find_leaks(docs, items(spark, [(7, question, answer)])))[0]["leaks"]
+    assert tuple(leak.values()) == (7, 0.0, 1.0, pytest.approx(10 / 48))
+
+
+@pytest.mark.parametrize("rule", [LeakRule(shard_words=800), LeakRule(min_overlap=0.3, run_words=5, telling_words=3)])
+def test_leaks_equal_the_rule_applied_to_every_passage_and_item(spark, rule):
+    rng, vocabulary = random.Random(2), [f"w{n}" for n in range(300)]
+
+    def words(n: int) -> list[str]:
+        return rng.choices(vocabulary, [1 / rank for rank in range(1, 301)], k=n)
+
+    def runs(own: list[str], n: int) -> set[tuple]:
+        return set(zip(*(own[at:] for at in range(n))))
+
+    def overlap(part: list[str], passage: list[str]) -> float | None:
+        n = min(rule.run_words, len(part))
+        return len(runs(part, n) & runs(passage, n)) / len(runs(part, n)) if part else None
+
+    def leaks(text: list[str], question: list[str], answer: list[str]):
+        stride = max(64, 2 ** math.ceil(math.log2(len(question + answer))))
+        for start in range(0, max(1, len(text) - stride), stride):
+            passage = text[start : start + 2 * stride]
+            found = [len(part) for part in (question, answer) if part and overlap(part, passage) >= rule.min_overlap]
+            if sum(found) == len(question + answer) or max(found, default=0) >= rule.telling_words:
+                yield overlap(question, passage), overlap(answer, passage)
+
+    sizes = [(3, 2), (0, 9), (9, 0), (5, 5), (2, 7), (6, 20), (8, 8), (20, 3), (47, 12), (100, 8), (240, 60)] * 2
+    listed = [(words(n_asked), words(n_answered)) for n_asked, n_answered in sizes] + [(["la"] * 20 + words(40), [])]
+    texts = []
+    for question, answer in listed:
+        whole = question + answer
+        altered = ["other" if at % 10 == 9 else word for at, word in enumerate(whole)]
+        quotes = [whole, question, answer, answer[:-2], altered, whole[:12], whole[:13], whole[len(whole) // 2 :]]
+        texts += [words(rng.randrange(150)) + quote + words(rng.randrange(70)) for quote in quotes]
+    expected = [
+        [(at, *max(found)) for at, item in enumerate(listed) if (found := list(leaks(text, *item)))] for text in texts
+    ]
+    table = items(spark, [(at, " ".join(question), " ".join(answer)) for at, (question, answer) in enumerate(listed)])
+    rows = by_id(find_leaks(documents(spark, map(" ".join, texts)), table, rule))
+    assert [[tuple(leak.values())[:3] for leak in row["leaks"]] for row in rows] == expected
+
+
 def test_only_leaking_rows_are_dropped_whatever_their_ids(spark):
     item, clean = prose(1, 30), prose(2, 30)
     docs = with_clashing_columns(documents(spark, [item, clean, item, item, clean, clean], [None, None, 1, 1, 1, 1]))
