@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from cohortlens.functions.sql import named
 from cohortlens.llm.corpus import DOCUMENT, TEXT, unpacked, with_findings
-from cohortlens.llm.expressions import ngrams, regex
+from cohortlens.llm.expressions import let, ngrams, regex
 from cohortlens.llm.wand import BLOCK_POSTINGS, Searcher
 from cohortlens.llm.words import Words, in_slices, sliced_udf
 from cohortlens.operators.ordering import with_running_totals
@@ -38,8 +38,8 @@ class LeakRule:
     """What counts as a leak.
 
     A question or answer is found if a passage has ``min_overlap`` of its runs of ``run_words``, or all of it if it is
-    shorter. It is a leak if both are found, or one that has ``telling_words``. Items of fewer than ``run_words`` can't
-    be told from ordinary text and never leak.
+    shorter. It is a leak if both are found, or one that has ``telling_words``. So is any run of ``quote_words`` from
+    the item, however long that is. Items of fewer than ``run_words`` can't be told from ordinary text and never leak.
 
     ``min_score`` is the sum of impacts at which ``retrieve`` yields an item. It doesn't decide what leaks.
     """
@@ -50,10 +50,13 @@ class LeakRule:
     telling_words: int = 8
     # A shard of the index takes 37 bytes per word at most.
     shard_words: int = 2_000_000
+    quote_words: int = 13
 
     def __post_init__(self) -> None:
         if not (0 < self.min_score < 1 and 0 < self.min_overlap <= 1 and min(self.run_words, self.shard_words) > 0):
             raise ValueError(f"Shares must lie between 0 and 1, and sizes be positive: {self}")
+        if self.quote_words < self.run_words:
+            raise ValueError(f"quote_words must be at least run_words: {self}")
 
 
 def as_test_items(benchmark: DataFrame) -> DataFrame:
@@ -134,14 +137,20 @@ def build_run_index(numbered: DataFrame, rule: LeakRule) -> DataFrame:
     term_words = F.expr(f"if({decisive} >= {rule.run_words}, {rule.run_words}, 1)")
     terms = F.when(term_words > 1, sliced_udf(lambda: as_runs, "array<bigint>")(words)).otherwise(words)
     weighted = checkpointed(_weighted(numbered.withColumns({"term_words": term_words, "terms": terms})))
+    # A term counts once in a passage, so its weight is divided among its places in the item.
+    placed = "transform(places, at -> struct(at AS at, weight / tf AS share))"
     parts = weighted.groupBy("item_no", "n_asked", "length").agg(
         *named(**{part: f"sort_array(collect_list(if(in_{part}, weight, NULL)))" for part in ("question", "answer")}),
+        *named(shares=f"transform(sort_array(flatten(collect_list({placed}))), place -> place.share)"),
     )
+    n_runs = rule.quote_words - rule.run_words + 1
+    quotes = f"transform(sequence(1, size(shares) - {n_runs - 1}), at -> {_total(f'slice(shares, at, {n_runs})')})"
     # The least weight that a passage shares with the item, for each way of leaking it.
     floors = [
         f"greatest({lightest('question')}, {lightest('answer')})",
         f"if(n_asked >= {max(rule.telling_words, 1)}, {lightest('question')}, NULL)",
         f"if(length - n_asked >= {max(rule.telling_words, 1)}, {lightest('answer')}, NULL)",
+        f"if(length >= {rule.quote_words}, array_min({quotes}), NULL)",
     ]
     scales = parts.select("item_no", *named(scale=f"{rule.min_score}D * (1 + 1e-9) / least({', '.join(floors)})"))
     return _postings(weighted.join(scales, "item_no").withColumn("impact", F.expr("weight * scale")), rule)
@@ -183,7 +192,7 @@ def _weighted(items: DataFrame) -> DataFrame:
     counted = checkpointed(
         items.selectExpr("*", "size(question) AS n_asked", "posexplode(terms) AS (at, term)")
         .groupBy("shard", "stride", "term_words", "item_no", "length", "n_asked", "term")
-        .agg(*named(tf="count(*)"), *within)
+        .agg(*named(tf="count(*)", places="collect_list(at)"), *within)
     )
     idf = f"ln(1 + ({n_items} - df + 0.5D) / (df + 0.5D))"
     weight = f"{idf} * tf * {K1 + 1}D / (tf + {K1}D * (1 - {B}D + {B}D * length / {mean_length}D))"
@@ -228,12 +237,14 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
 
     is_telling = f"({{0}}_overlap >= {rule.min_overlap} AND size({{0}}) >= {rule.telling_words})".format
     both_found = f"least(question_overlap, answer_overlap) >= {rule.min_overlap}"
+    quotes = let("words", "concat(question, answer)", ngrams("words", rule.quote_words))
+    is_quoted = f"arrays_overlap({quotes}, {ngrams('passage', rule.quote_words)})"
     present = "map_from_entries(transform(array_distinct(passage), word -> struct(word, 1)))"
     score = _total(f"map_values(map_zip_with(impacts, {present}, (word, impact, one) -> coalesce(impact * one, 0D)))")
     leak = "struct(item_id, best.question_overlap, best.answer_overlap, best.score)"
     return checkpointed(
         paired.select("*", *named(question_overlap=overlap("question"), answer_overlap=overlap("answer")))
-        .where(f"{both_found} OR {is_telling('question')} OR {is_telling('answer')}")
+        .where(f"{both_found} OR {is_telling('question')} OR {is_telling('answer')} OR {is_quoted}")
         .groupBy("key", "item_id")
         .agg(*named(best=f"max(struct(question_overlap, answer_overlap, {score} AS score))"))
         .groupBy("key")

@@ -94,6 +94,14 @@ def test_an_answer_leaks_without_its_question(spark):
     assert tuple(leak.values()) == (7, 0.0, 1.0, pytest.approx(10 / 48))
 
 
+def test_thirteen_words_from_anywhere_in_a_long_item_leak(spark):
+    words = prose(1, 300).split()
+    quotes = [words[at : at + n] for n in (13, 12) for at in range(288)]
+    docs = documents(spark, [f"{prose(2, at % 150)} {' '.join(own)} {prose(3, 70)}" for at, own in enumerate(quotes)])
+    kept = drop_leaks(docs, items(spark, [(0, " ".join(words[:240]), " ".join(words[240:]))]))
+    assert [row["doc_id"] for row in by_id(kept)] == list(range(288, 576))
+
+
 @pytest.mark.parametrize("rule", [LeakRule(shard_words=800), LeakRule(min_overlap=0.3, run_words=5, telling_words=3)])
 def test_leaks_equal_the_rule_applied_to_every_passage_and_item(spark, rule):
     rng, vocabulary = random.Random(2), [f"w{n}" for n in range(300)]
@@ -113,7 +121,8 @@ def test_leaks_equal_the_rule_applied_to_every_passage_and_item(spark, rule):
         for start in range(0, max(1, len(text) - stride), stride):
             passage = text[start : start + 2 * stride]
             found = [len(part) for part in (question, answer) if part and overlap(part, passage) >= rule.min_overlap]
-            if sum(found) == len(question + answer) or max(found, default=0) >= rule.telling_words:
+            quotes = runs(question + answer, rule.quote_words) & runs(passage, rule.quote_words)
+            if quotes or sum(found) == len(question + answer) or max(found, default=0) >= rule.telling_words:
                 yield overlap(question, passage), overlap(answer, passage)
 
     sizes = [(3, 2), (0, 9), (9, 0), (5, 5), (2, 7), (6, 20), (8, 8), (20, 3), (47, 12), (100, 8), (240, 60)] * 2
