@@ -3,6 +3,7 @@
 A licence may be a whole file or one line of a long page, so each text is compared as a whole and by paragraph,
 line, sentence and passage; a passage is a run of bigrams that templates have. Sets of sizes a and b can reach a
 coefficient t only if t / (2 - t) <= a / b <= (2 - t) / t, so a segment meets only the templates of a fitting size.
+Licences in a row have no such boundaries between them, so full texts are also sought in windows of their own length.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from cohortlens.session import checkpointed
 MAX_TEMPLATE_CHARS = 8 * 2**20
 # A passage goes on across this many unknown bigrams, such as a holder's name.
 MAX_PASSAGE_GAP = 6
+# A template of one line, one sentence and at most this many words is a statement; any other is a full text.
+MAX_STATEMENT_WORDS = 32
 
 _PARAGRAPH_BREAK, _LINE_BREAK, _SENTENCE_BREAK = r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s"
 
@@ -37,14 +40,18 @@ def find_licenses(
     Case, punctuation, comment marks, the spelling "licence" and a version's ".0" don't matter. A segment counts
     for its most similar template only, if that reaches ``min_dice``; ties go to the first id. Licences are listed
     by falling number of shared bigrams, then by id. A null or empty text has none. Every row stays, also with a
-    null or repeated ``doc_id``.
+    null or repeated ``doc_id``. Of windows that cover mostly the same words, only the most similar one counts.
     """
     min_dice = Fraction(min_dice).limit_denominator(10**6)
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     size_ratio = min_dice / (2 - min_dice)
     known = _prepared(docs.sparkSession, built_in_templates() if templates is None else templates)
-    segments = _segments(docs, known.collect(), size_ratio)
+    prepared = known.collect()
+    segments = _segments(docs, prepared, size_ratio)
+    if full_texts := [template for template in prepared if template.is_full_text]:
+        candidates = _with_enough_bigrams(docs, full_texts, size_ratio)
+        segments = segments.union(_windows(candidates, known.where("is_full_text"), min_dice))
 
     # Sizes within the bounds lie in the same or a neighbouring size class, which makes the bounds an equi-join.
     size_class = f"floor(log({float(1 / size_ratio) + 0.01}D, size({{}})))".format
@@ -80,8 +87,10 @@ def _prepared(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates must have between 1 and {MAX_TEMPLATE_CHARS} characters together")
     rows = ", ".join(f"({literal(license_id)}, {literal(text)})" for license_id, text in templates)
-    worded = spark.sql(f"VALUES {rows}").toDF("license_id", "text").select("license_id", *named(words=_words("text")))
-    return worded.withColumn("template", F.expr(f"array_distinct({ngrams('words', 2)})")).where("size(words) > 1")
+    worded = spark.sql(f"VALUES {rows}").toDF("license_id", "text").select("*", *named(words=_words("text")))
+    is_full_text = f"size(words) > {MAX_STATEMENT_WORDS} OR text RLIKE {regex(f'{_LINE_BREAK}|{_SENTENCE_BREAK}')}"
+    added = named(template=f"array_distinct({ngrams('words', 2)})", is_full_text=is_full_text)
+    return worded.select("license_id", "words", *added).where("size(words) > 1")
 
 
 def _segments(docs: DataFrame, templates: Sequence[Row], size_ratio: Fraction) -> DataFrame:
@@ -102,6 +111,54 @@ def _segments(docs: DataFrame, templates: Sequence[Row], size_ratio: Fraction) -
     )
 
 
+def _with_enough_bigrams(docs: DataFrame, templates: Sequence[Row], size_ratio: Fraction) -> DataFrame:
+    """The ``bigrams``, in order, of each text that shares enough of them with the templates to hold one."""
+    cues = sorted({cue for template in templates for cue in _cue_words(template.words, size_ratio)})
+    is_known = one_of("bigram", sorted({bigram for template in templates for bigram in template.template}))
+    n_needed = math.ceil(size_ratio * min(len(template.template) for template in templates))
+    bigrams = let("words", _words("text"), f"if(exists(words, w -> {one_of('w', cues)}), {ngrams('words', 2)}, NULL)")
+    has_enough = f"size(array_distinct(filter(own, bigram -> {is_known}))) >= {n_needed}"
+    texts = docs.select(named(key=DOCUMENT, text=TEXT))
+    return texts.selectExpr("key", f"explode(filter(array({bigrams}), own -> {has_enough})) AS bigrams")
+
+
+def _windows(texts: DataFrame, templates: DataFrame, min_dice: Fraction) -> DataFrame:
+    """Further segments, numbered below 0: the stretches of ``bigrams`` that have a template's length and match it.
+
+    They are taken by falling similarity, skipping those that lie mostly in the ones already taken. A window that is
+    shifted, or that straddles two licences, could otherwise pass for a related licence.
+    """
+    ratio = min_dice / (2 - min_dice)
+    n_needed = f"int((size(template) * {ratio.numerator}L + {ratio.denominator - 1}) DIV {ratio.denominator})"
+    listed = named(templates=f"collect_list(struct(template, size(words) - 1 AS length, {n_needed} AS n_needed))")
+    possible = "filter(templates, t -> size(array_intersect(bigrams, t.template)) >= t.n_needed)"
+    ranked = f"sort_array(flatten(transform({possible}, t -> {_matching_windows(min_dice)})))"
+    n_covered = "aggregate(taken, 0, (n, v) -> n + greatest(least(v.stop, w.stop) - greatest(v.start, w.start), 0))"
+    take = f"(taken, w) -> if(2 * {n_covered} > w.stop - w.start, taken, concat(taken, array(w)))"
+    taken = let("ranked", ranked, f"aggregate(ranked, slice(ranked, 1, 0), {take})")
+    windows = f"transform({taken}, w -> array_distinct(slice(bigrams, w.start + 1, w.stop - w.start)))"
+    return (
+        texts.crossJoin(F.broadcast(templates.agg(*listed)))
+        .selectExpr("key", f"posexplode({windows}) AS (window_no, bigrams)")
+        .selectExpr("key", "-1 - window_no AS segment_no", "bigrams")
+    )
+
+
+def _matching_windows(min_dice: Fraction) -> str:
+    """SQL for the windows of ``bigrams`` that match the template ``t``, as structs that sort the best first.
+
+    ``hits`` are the places of the template's bigrams. A window begins at each, unless it would hold too few of them.
+    """
+    hits = "array_compact(transform(bigrams, (bigram, at) -> if(array_contains(t.template, bigram), at, NULL)))"
+    starts = let("hits", hits, "filter(hits, (at, i) -> get(hits, i + t.n_needed - 1) - at < t.length)")
+    n_both, stop = "(size(own) + size(t.template))", "least(start + t.length, size(bigrams))"
+    window = f"struct(-2 * n / {n_both} AS negated_dice, -n AS negated_shared, start AS start, {stop} AS stop)"
+    if_matching = f"if(2 * n * {min_dice.denominator}L >= {n_both} * {min_dice.numerator}L, {window}, NULL)"
+    scored = let("n", "size(array_intersect(own, t.template))", if_matching)
+    from_start = let("own", "array_distinct(slice(bigrams, start + 1, t.length))", scored)
+    return f"array_compact(transform({starts}, start -> {from_start}))"
+
+
 def _cue_words(words: Sequence[str], size_ratio: Fraction) -> list[str]:
     """Long words of a template, enough of them that the bigrams with none of these are too few for a match."""
     remaining, cues = set(pairwise(words)), []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pytest
 
@@ -41,6 +41,21 @@ def test_licences_inside_other_text(spark):
     assert [[license_id for license_id, _ in own] for own in found(spark, cases)] == list(cases.values())
 
 
+def test_licences_in_a_row(spark):
+    rows = [*permutations(FULL_TEXTS, 2), list(FULL_TEXTS)[:10], list(FULL_TEXTS)[:1:-1]]
+    # The copyright holder is made up for the test.
+    texts = ["\nCopyright (c) 2020 Jane Doe\n".join(FULL_TEXTS[key] for key in row) for row in rows]
+    on_one_line = [" ".join(" ".join(FULL_TEXTS[key] for key in row).split()) for row in rows]
+    expected = [dict.fromkeys(row, 1.0) for row in rows]
+    assert list(map(dict, found(spark, texts + on_one_line))) == expected * 2
+
+
+def test_altered_licences_in_a_row(spark):
+    bsd = FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder", "Acme Ltd")
+    text = " ".join([*FULL_TEXTS["MIT"].split()[3:], *bsd.split(), *FULL_TEXTS["ISC"].split()[2:-2]])
+    assert [license_id for license_id, _ in found(spark, [text])[0]] == ["BSD-3-Clause", "MIT", "ISC"]
+
+
 @pytest.mark.parametrize("min_dice", [Fraction(1, 2), Fraction(4, 5)])
 def test_pruning_loses_no_match(spark, min_dice):
     rng = random.Random(0)
