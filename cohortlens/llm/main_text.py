@@ -56,7 +56,8 @@ def main_text(html: str, min_share: float = 0.25) -> str:
     n_marks = _totals(blocks, lambda block: len(_PUNCTUATION.findall(block.text)))
     n_plain = _totals(blocks, lambda block: len(block.text) - block.n_link_chars)
 
-    weights, container, fused = _weights(paths, n_plain), _containers(paths), {}
+    headed = _headed(paths, n_plain)
+    weights, container, fused = _weights(paths, headed), _containers(paths, headed), {}
     for path, n in n_blocks.items():
         if n_plain[path] >= (1 - MAX_LINK_SHARE) * n_chars[path] or path.tag in HEADINGS:
             features = n_plain[path], n_plain[path] / n, 1 + n_marks[path], 1 + n_marks[path] / n
@@ -109,8 +110,8 @@ def _without_furniture(paths: Sequence[TagPath], blocks: Sequence[Block]) -> lis
     return [block for block in blocks if block.path not in dropped]
 
 
-def _weights(paths: Sequence[TagPath], n_plain: Counter[TagPath]) -> dict[TagPath, float]:
-    """Favour paths in an ``article`` or ``main`` element, and those in the nearest element with headline and prose."""
+def _headed(paths: Sequence[TagPath], n_plain: Counter[TagPath]) -> set[TagPath]:
+    """The paths in the nearest element with headline and prose."""
     prose = Counter({path: n for path, n in n_plain.items() if path.tag not in HEADINGS})
     n_prose, headed = _with_descendants(paths, prose), set()
     for path in n_plain:
@@ -118,16 +119,27 @@ def _weights(paths: Sequence[TagPath], n_plain: Counter[TagPath]) -> dict[TagPat
             while path.parent and n_prose[path] <= MIN_HEADED_SHARE * n_prose[paths[0]] and path.tag != "article":
                 path = path.parent
             headed.add(path)
-    regions = _under(paths, lambda path: path.tag in ("article", "main")), _under(paths, headed.__contains__)
-    return {path: OFF_CENTRE_WEIGHT ** sum(path not in region for region in regions) for path in n_plain}
+    return _under(paths, headed.__contains__)
 
 
-def _containers(paths: Sequence[TagPath]) -> dict[TagPath, TagPath]:
-    """For each path, its innermost article or else its innermost layout element."""
+def _weights(paths: Sequence[TagPath], headed: set[TagPath]) -> dict[TagPath, float]:
+    """Favour paths in an ``article`` or ``main`` element, and those that go with a headline."""
+    regions = _under(paths, lambda path: path.tag in ("article", "main")), headed
+    return {path: OFF_CENTRE_WEIGHT ** sum(path not in region for region in regions) for path in paths}
+
+
+def _containers(paths: Sequence[TagPath], headed: set[TagPath]) -> dict[TagPath, TagPath]:
+    """For each path, its innermost article or else its innermost layout element.
+
+    Sections in ``main`` or under a headline are parts of one text, so all they hold belongs to the element around them.
+    """
+    central = headed | _under(paths, lambda path: path.tag == "main")
+    in_section = _under(paths, lambda path: path.tag == "section" and path.parent in central)
     container = {paths[0]: paths[0]}
     for path in paths[1:]:
         outer = container[path.parent]
-        stays_inside = not path.is_layout or (outer.tag == "article" and path.tag != "article")
+        is_part = outer.tag == "article" or (path in in_section and path.tag != "main")
+        stays_inside = not path.is_layout or (is_part and path.tag != "article")
         container[path] = outer if stays_inside else path
     return container
 

@@ -62,6 +62,17 @@ def test_ratios_find_an_article_without_headline_or_marking(page):
     assert main_text(page).split("\n\n") == BLOCKS[1:] * 3
 
 
+@pytest.mark.parametrize("inner", ["{}", "<div class=text>{}</div>"])
+@pytest.mark.parametrize("outer", ["<main>{}{}</main>", "<div id=c>{}{}</div>", "<main>{}<div>{}</div></main>", "{}{}"])
+def test_short_sections_stay_beside_a_long_one(outer, inner):
+    seeds = {"intro": range(2), "history": range(2, 14), "outlook": [14]}
+    bodies = {name: "".join(f"<p>{sentence(seed, 60)}</p>" for seed in own) for name, own in seeds.items()}
+    sections = "".join(f"<section id={name}>{inner.format(body)}</section>" for name, body in bodies.items())
+    page = f"<div>{LINKS}</div>{outer.format(HEADLINE, f'{sections}<section id=comments>{REMARKS}</section>')}"
+    expected = [BLOCKS[0], *(sentence(seed, 60) for seed in range(15))]
+    assert main_text(f"{page}<div class=g>{NOTICE}</div>").split("\n\n") == expected
+
+
 def test_an_article_whose_paragraphs_are_plain_divs():
     paragraphs = [sentence(seed, 30) for seed in range(8)]
     page = f"<div class=b>{NOTICE}</div><div class=c>{''.join(f'<div>{text}</div>' for text in paragraphs)}</div>"
