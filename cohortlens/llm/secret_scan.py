@@ -64,13 +64,15 @@ _SCOPE_BREAK = Detector("break", r"(\n)(?=[\x20\t\r]*\n|\[[\w\x20.-]+\]\r?\n)")
 def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """Add, or replace, the column ``secrets``: the ``kind``, ``start`` and ``end`` of all findings in each ``text``.
 
-    Positions count code points from 0, with the end exclusive, and cover the value without its label. Findings are
-    ordered by start, then as in ``KINDS``; those of different kinds may overlap. ``linked`` tells whether a
-    complementary part lies within ``max_gap`` characters, as it must for a weak kind. A null or empty text has no
-    findings. Every row stays, also with a null or repeated ``doc_id``.
+    Positions count code points from 0, with the end exclusive, and cover the value without its label;
+    ``match_start`` is where the whole match begins, label included. Findings are ordered by start, then as in
+    ``KINDS``; those of different kinds may overlap. ``linked`` tells whether a complementary part lies within
+    ``max_gap`` characters, as it must for a weak kind. A null or empty text has no findings. Every row stays, also
+    with a null or repeated ``doc_id``.
     """
-    span = "struct(start, kind_no, kind, end, linked)"
-    in_order = f"transform(sort_array(collect_list({span})), s -> struct(s.kind, s.start, s.end, s.linked))"
+    span = "struct(start, kind_no, kind, end, linked, match_start)"
+    shown = "struct(s.kind, s.start, s.end, s.linked, s.match_start)"
+    in_order = f"transform(sort_array(collect_list({span})), s -> {shown})"
     found = checkpointed(_findings(docs, max_gap).groupBy("key").agg(*named(secrets=in_order)))
     return unpacked(with_findings(docs, DOCUMENT, found), secrets="coalesce(secrets, array())")
 
@@ -148,11 +150,12 @@ def _candidates(docs: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("key", "detector").orderBy("match_no")
     scope = F.count_if(F.col("kind") == _SCOPE_BREAK.kind).over(Window.partitionBy("key").orderBy("end"))
+    starts = named(start="end - size", start_byte="end_byte - n_bytes", match_start="end - match_size")
     return (
         matches.withColumns({"end": F.sum("step").over(so_far), "end_byte": F.sum("step_bytes").over(so_far)})
         .withColumn("scope", scope)
         .where(f"passes AND kind != '{_SCOPE_BREAK.kind}'")
-        .select("key", "scope", "kind", "end", "end_byte", *named(start="end - size", start_byte="end_byte - n_bytes"))
+        .select("key", "scope", "kind", "end", "end_byte", *starts)
     )
 
 
@@ -165,6 +168,7 @@ def _matches(numbered: tuple[int, Detector]) -> str:
         step="length(gaps[i]) + length(wholes[i])",
         step_bytes="octet_length(gaps[i]) + octet_length(wholes[i])",
         size="length(value)",
+        match_size="length(wholes[i])",
         n_bytes="octet_length(value)",
         passes=f"value RLIKE {regex(check)}",
     )
