@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,30 +12,42 @@ from cohortlens.functions.sql import named, one_of
 from cohortlens.session import BROADCAST_BYTES, BYTES_PER_KEY
 
 MIN_HOT_ROWS = 50_000
+# Narrow rows compress so well that their shuffled bytes understate the memory that it takes to group and sort them.
+ROWS_PER_TASK = 500_000
 MIN_ROWS_PER_SALT = 64
 SALT = "_salt"
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with over half a task's even share of the rows, so at most two per shuffle partition."""
-    n_rows, n_tasks = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = max(MIN_HOT_ROWS, n_rows // (2 * n_tasks))
+def hot_keys(rows: DataFrame, key: str, n_rows: int | None = None) -> list:
+    """The keys with over half a task's even share of the rows, so at most two per task. ``n_rows`` saves a count."""
+    n_rows = rows.count() if n_rows is None else n_rows
+    share = min(n_rows // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), ROWS_PER_TASK)
+    limit = max(MIN_HOT_ROWS, share // 2)
     return [row[key] for row in rows.groupBy(key).count().where(f"count > {limit}").collect()] if n_rows > limit else []
 
 
+def in_bounded_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition by the keys, in such a way that more rows make more tasks rather than larger ones."""
+    n_tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    if n_tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def by_group_size(rows: DataFrame, key: str, ordinary: Transform, hot: Transform) -> DataFrame:
     """Apply one transformation to the ordinary groups of a non-null key and another to the hot ones.
 
     ``ordinary`` receives its rows partitioned by the key, so it can drop copies, aggregate and use windows
     without another shuffle. ``hot`` must spread its groups over tasks; it isn't called if there are none.
     """
-    keys = hot_keys(rows, key)
+    n_rows = rows.count()
+    keys = hot_keys(rows, key, n_rows)
     if not keys:
-        return ordinary(rows.repartition(key))
+        return ordinary(in_bounded_tasks(rows, n_rows, key))
     is_hot = one_of(key, keys)
-    return ordinary(rows.where(f"NOT {is_hot}").repartition(key)).unionByName(hot(rows.where(is_hot)))
+    return ordinary(in_bounded_tasks(rows.where(f"NOT {is_hot}"), n_rows, key)).unionByName(hot(rows.where(is_hot)))
 
 
 def with_salts(

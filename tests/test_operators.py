@@ -16,7 +16,7 @@ from cohortlens.operators.asof import join_next_event
 from cohortlens.operators.correlation import correlations
 from cohortlens.operators.encoding import column_kinds
 from cohortlens.operators.ordering import with_running_totals
-from cohortlens.operators.skew import hot_keys, lookup_join
+from cohortlens.operators.skew import by_group_size, hot_keys, lookup_join
 from cohortlens.operators.splits import holdout_quotas, split_and_fold
 from cohortlens.operators.statistics import exact_quantiles, histogram, modes
 from cohortlens.session import small_table, unless_set
@@ -144,3 +144,17 @@ def test_a_lookup_too_large_to_broadcast_deals_a_hot_key_over_all_tasks(spark, a
     joined = lookup_join(rows, lookup, "key", "id", "left").withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(joined.id) == list(range(9000)) and joined.value.equals(-joined.key.where(joined.key < 400))
     assert joined.task.value_counts().max() < 9000 / 3
+
+
+@pytest.mark.parametrize("n_rows", [10_000, 40_000])
+def test_more_rows_in_ordinary_groups_make_more_tasks_and_not_larger_ones(spark, monkeypatch, n_rows):
+    monkeypatch.setattr("cohortlens.operators.skew.ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr("cohortlens.operators.skew.MIN_HOT_ROWS", 100)
+    placed = by_group_size(
+        spark.range(n_rows).selectExpr("IF(id < 600, -1, id DIV 5) AS key"),
+        "key",
+        ordinary=lambda rows: rows.withColumn("task", F.spark_partition_id()),
+        hot=lambda rows: rows.withColumn("task", F.lit(-1)),
+    )
+    sizes = dict(placed.groupBy("task").count().collect())
+    assert sum(sizes.values()) == n_rows and max(sizes.values()) < 1_500 and sizes[-1] == 600
