@@ -1,5 +1,7 @@
 """Tree growing against a slow, obvious tree, and that every model learns from all its training rows."""
 
+import uuid
+from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -213,3 +215,31 @@ def test_neither_test_rows_nor_the_left_out_fold_influence_a_fit(students):
     for rows in (cohort.rows, spoilt.repartition(3)):
         outputs.append([model.predict(x).tolist() for model in searched(replace(cohort, rows=rows), *fits)])
     assert outputs[0] == outputs[1]
+
+
+def fitted_apart(data, *fits: Fit) -> list:
+    """Each model as a single task grows it from all the rows."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(data, "n_blocks", 1)
+        return fit_models(data, fits)
+
+
+def with_job_count(spark, action: Callable) -> tuple:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return action(), len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("experiment", [CLASSIFICATION, REGRESSION])
+def test_all_trees_of_a_forest_share_each_scan(spark, students, monkeypatch, experiment):
+    monkeypatch.setattr("cohortlens.ml.binned.NODES_TO_SWEEP", 2)
+    cohort, fit = Cohort.split(students, experiment), Fit(FOREST, ORIGINAL_FEATURES, {"max_depth": 5})
+    x = local_rows(cohort, fit.features)[0]
+    monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", cohort.n_train // 2)
+    with cohort.training_set([ORIGINAL_FEATURES]) as data:
+        (expected,) = fitted_apart(data, fit)
+        (model,), n_jobs = with_job_count(spark, lambda: fit_models(data, [fit]))
+    assert n_jobs <= 8 and model.predict(x).tolist() == expected.predict(x).tolist()
