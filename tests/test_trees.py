@@ -243,3 +243,21 @@ def test_all_trees_of_a_forest_share_each_scan(spark, students, monkeypatch, exp
         (expected,) = fitted_apart(data, fit)
         (model,), n_jobs = with_job_count(spark, lambda: fit_models(data, [fit]))
     assert n_jobs <= 8 and model.predict(x).tolist() == expected.predict(x).tolist()
+
+
+@pytest.mark.parametrize(
+    ("experiment", "settings", "collected_bytes"),
+    [
+        (CLASSIFICATION, {"class_weight": "balanced"}, 2**20),
+    ],
+)
+def test_a_boosting_level_takes_a_single_job(spark, students, monkeypatch, experiment, settings, collected_bytes):
+    monkeypatch.setattr("cohortlens.ml.boosting.MAX_COLLECTED_BYTES", collected_bytes)
+    limits = {"n_estimators": 4, "max_depth": 4, "num_leaves": 6, "min_child_samples": 5}
+    cohort, fit = Cohort.split(students, experiment), Fit(GBT_LEAF, ORIGINAL_FEATURES, {**limits, **settings})
+    x = local_rows(cohort, fit.features)[0]
+    monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", cohort.n_train // 2)
+    with cohort.training_set([ORIGINAL_FEATURES]) as data:
+        (expected,) = fitted_apart(data, fit)
+        (model,), n_jobs = with_job_count(spark, lambda: fit_models(data, [fit]))
+    assert n_jobs <= 4 * 4 + 2 and model.predict(x).tolist() == expected.predict(x).tolist()
