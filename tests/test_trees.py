@@ -249,6 +249,7 @@ def test_all_trees_of_a_forest_share_each_scan(spark, students, monkeypatch, exp
     ("experiment", "settings", "collected_bytes"),
     [
         (CLASSIFICATION, {"class_weight": "balanced"}, 2**20),
+        (REGRESSION, {"subsample": 0.8, "colsample_bytree": 0.8}, 0),
     ],
 )
 def test_a_boosting_level_takes_a_single_job(spark, students, monkeypatch, experiment, settings, collected_bytes):
@@ -261,3 +262,17 @@ def test_a_boosting_level_takes_a_single_job(spark, students, monkeypatch, exper
         (expected,) = fitted_apart(data, fit)
         (model,), n_jobs = with_job_count(spark, lambda: fit_models(data, [fit]))
     assert n_jobs <= 4 * 4 + 2 and model.predict(x).tolist() == expected.predict(x).tolist()
+
+
+def test_refitting_a_validated_boosted_candidate_takes_no_further_scan(spark, students, monkeypatch):
+    cohort = Cohort.split(students, REGRESSION)
+    fits = [Fit(GBT_LEVEL, ORIGINAL_FEATURES, {"n_estimators": n, "max_depth": 2}) for n in (1, 2, 3)]
+    x = local_rows(cohort, fits[0].features)[0]
+    monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", cohort.n_train // 2)
+    with cohort.training_set([ORIGINAL_FEATURES]) as data:
+        expected = fitted_apart(data, *fits)
+        cross_validate(data, fits[:2])
+        models, n_jobs = with_job_count(spark, lambda: fit_models(data, fits[:2]))
+        models += fit_models(data, fits[2:])
+    assert n_jobs == 0
+    assert [model.predict(x).tolist() for model in models] == [model.predict(x).tolist() for model in expected]
