@@ -1,13 +1,17 @@
 """Deep forests: grown in subtrees, and stored and applied without ever being in one place."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from cohortlens.experiments import CLASSIFICATION, FOREST, REGRESSION
+from cohortlens.experiments import CLASSIFICATION, FOREST, GBT_LEAF, GBT_LEVEL, REGRESSION
+from cohortlens.jobs.training import TrainingPlan, best_model_path, run_training
 from cohortlens.ml import ensembles, training_set, trees
 from cohortlens.ml.cohorts import Cohort
 from cohortlens.ml.model_store import LargeForest, load_model, save_models
-from cohortlens.ml.settings import Fit
+from cohortlens.ml.settings import DEFAULTS, Fit
+from cohortlens.ml.spaces import Grid, Integers
 from cohortlens.ml.training import fit_models
 from cohortlens.schema import ORIGINAL_FEATURES, TABLE_SCHEMAS
 from cohortlens.session import small_table
@@ -41,3 +45,21 @@ def test_a_forest_too_large_to_send_is_grown_saved_and_applied_whole(spark, stud
     expected, joined, collected = zip(*rows_of(rows.select("expected", "joined", forest.output())))
     assert forest.n_trees == 12 and len(joined) == cohort.n_train + cohort.n_test
     assert joined == pytest.approx(expected, abs=1e-12) and collected == expected
+
+
+@pytest.fixture
+def never_collected(monkeypatch):
+    """Untuned models have few trees, and no deep forest fits in one process."""
+    for name in (FOREST, GBT_LEAF, GBT_LEVEL):
+        monkeypatch.setitem(DEFAULTS[name], "n_estimators", 10 if name == FOREST else 1)
+    monkeypatch.setattr(ensembles, "MAX_COLLECTED_NODES", 0)
+    monkeypatch.delattr(LargeForest, "collected")
+
+
+def test_a_training_job_rates_large_forests_and_keeps_the_best(spark, data, out, never_collected):
+    grids = {FOREST: Grid({"n_estimators": (2, 3)})}
+    bounds = {FOREST: {"n_estimators": Integers(2, 3), "max_depth": Integers(20, 30)}}
+    plan = TrainingPlan(replace(REGRESSION, feature_sets=(ORIGINAL_FEATURES,)), [FOREST], grids, bounds, n_trials=1)
+    results = run_training(spark, plan, f"{data(students=random_students(300))}/students.parquet", out)
+    assert [rmse > 0 for (rmse,) in rows_of(results.select("rmse"))] == [True] * 3
+    assert isinstance(load_model(spark, best_model_path(out, REGRESSION), REGRESSION.best_model_key), LargeForest)
