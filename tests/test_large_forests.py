@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cohortlens.experiments import CLASSIFICATION, FOREST, GBT_LEAF, GBT_LEVEL, REGRESSION
+from cohortlens.jobs import fitting
 from cohortlens.jobs.training import TrainingPlan, best_model_path, run_training
 from cohortlens.ml import ensembles, training_set, trees
 from cohortlens.ml.cohorts import Cohort
@@ -63,3 +64,11 @@ def test_a_training_job_rates_large_forests_and_keeps_the_best(spark, data, out,
     results = run_training(spark, plan, f"{data(students=random_students(300))}/students.parquet", out)
     assert [rmse > 0 for (rmse,) in rows_of(results.select("rmse"))] == [True] * 3
     assert isinstance(load_model(spark, best_model_path(out, REGRESSION), REGRESSION.best_model_key), LargeForest)
+
+
+def test_salary_baselines_rate_and_save_a_large_forest(spark, data, out, never_collected):
+    rated = fitting.salary_baselines(spark, data(students=random_students(300)), out)
+    assert sorted(rows_of(rated.selectExpr("model_name", "rmse > 0"))) == [
+        (name, True) for name in sorted(REGRESSION.model_names)
+    ]
+    assert load_model(spark, f"{out}/models", FOREST).n_trees == 10
