@@ -72,3 +72,10 @@ def test_salary_baselines_rate_and_save_a_large_forest(spark, data, out, never_c
         (name, True) for name in sorted(REGRESSION.model_names)
     ]
     assert load_model(spark, f"{out}/models", FOREST).n_trees == 10
+
+
+def test_placement_baselines_rate_a_large_forest_on_every_test_row(spark, data, out, never_collected):
+    rated = fitting.placement_baselines(spark, data(students=random_students(300)), out)
+    class_sizes = rows_of(rated.selectExpr("tp + fn", "tn + fp"))
+    assert len(class_sizes) == 3 and len(set(class_sizes)) == 1
+    assert load_model(spark, f"{out}/models", FOREST).n_trees == 10
