@@ -11,6 +11,7 @@ from cohortlens.jobs.training import TrainingPlan, best_model_path, run_training
 from cohortlens.ml import ensembles, training_set, trees
 from cohortlens.ml.cohorts import Cohort
 from cohortlens.ml.model_store import LargeForest, load_model, save_models
+from cohortlens.ml.scoring import ServedModels
 from cohortlens.ml.settings import DEFAULTS, Fit
 from cohortlens.ml.spaces import Grid, Integers
 from cohortlens.ml.training import fit_models
@@ -79,3 +80,17 @@ def test_placement_baselines_rate_a_large_forest_on_every_test_row(spark, data,
     class_sizes = rows_of(rated.selectExpr("tp + fn", "tn + fp"))
     assert len(class_sizes) == 3 and len(set(class_sizes)) == 1
     assert load_model(spark, f"{out}/models", FOREST).n_trees == 10
+
+
+def test_large_forests_are_published_and_served(spark, students, out, monkeypatch):
+    cohorts = [Cohort.whole(students, experiment) for experiment in (CLASSIFICATION, REGRESSION)]
+    monkeypatch.setattr(ensembles, "MAX_COLLECTED_NODES", 0)
+    ServedModels(*(cohort.train(FIT) for cohort in cohorts)).publish(spark, out)
+    served, rows = ServedModels.load(spark, out), cohorts[0].rows
+    expected = ServedModels(*(forest.collected() for forest in served)).score(rows)
+    monkeypatch.setattr(trees, "MAX_MODEL_NODES", 10)
+    found, expected = (
+        np.array(rows_of(scored.orderBy("student_id").select("p_placed", "salary_lpa")))
+        for scored in (served.score(rows), expected)
+    )
+    assert found == pytest.approx(expected) and served.score(rows.limit(0)).isEmpty()
