@@ -14,7 +14,7 @@ from cohortlens.ml.model_store import LargeForest, load_model, save_models
 from cohortlens.ml.scoring import ServedModels
 from cohortlens.ml.settings import DEFAULTS, Fit
 from cohortlens.ml.spaces import Grid, Integers
-from cohortlens.ml.training import fit_models
+from cohortlens.ml.training import cross_validate, fit_models
 from cohortlens.schema import ORIGINAL_FEATURES, TABLE_SCHEMAS
 from cohortlens.session import small_table
 from tests.comparing import rows_of
@@ -94,3 +94,14 @@ def test_large_forests_are_published_and_served(spark, students, out, monkeypatc
         for scored in (served.score(rows), expected)
     )
     assert found == pytest.approx(expected) and served.score(rows.limit(0)).isEmpty()
+
+
+def test_deep_forests_are_validated_over_many_tasks_whatever_their_size(students, monkeypatch):
+    cohort, scores = Cohort.split(students, CLASSIFICATION), []
+    candidates = [FIT, Fit(FOREST, ORIGINAL_FEATURES, {"n_estimators": 5, "max_depth": 3, "min_samples_split": 30})]
+    monkeypatch.setattr(trees, "MAX_MODEL_NODES", 100)
+    for block_rows in (cohort.n_train, cohort.n_train - 1):
+        monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", block_rows)
+        with cohort.training_set([ORIGINAL_FEATURES]) as data:
+            scores.append(cross_validate(data, candidates))
+    assert data.n_blocks == 2 and scores[0] == scores[1]
