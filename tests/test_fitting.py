@@ -8,6 +8,7 @@ import pytest
 
 from cohortlens.functions.validity import LABELLED
 from cohortlens.jobs import fitting
+from cohortlens.ml import mllib
 from cohortlens.ml.grouped import fit_logistic_per_group
 from cohortlens.ml.model_store import load_models
 from cohortlens.schema import INDICATORS, NUMERIC_INPUTS
@@ -153,3 +154,9 @@ def test_a_handful_of_identical_students_still_get_predictions(spark, data, quer
     folder = data(students=[student(n, placement_status=1, salary_package_lpa=6.0) for n in range(n_students)])
     outputs = [row[3] for row in rows_of(query(spark, folder))]
     assert len(outputs) == n_students and np.isfinite(outputs).all()
+
+
+@pytest.mark.parametrize("n_rows", [800_000, 8_000_000, 48_000_000])
+def test_tasks_of_a_single_fit_stay_bounded_and_fill_all_cores(n_rows):
+    n_tasks = mllib.count_tasks(n_rows, cores=12)
+    assert n_rows / n_tasks <= 250_000 and n_tasks % 12 == 0
