@@ -156,7 +156,7 @@ def test_a_handful_of_identical_students_still_get_predictions(spark, data, quer
     assert len(outputs) == n_students and np.isfinite(outputs).all()
 
 
-@pytest.mark.parametrize("n_rows", [800_000, 8_000_000, 48_000_000])
+@pytest.mark.parametrize("n_rows", [800_000, 8_000_000, 10_000_000, 48_000_000, 60_000_000])
 def test_tasks_of_a_single_fit_stay_bounded_and_fill_all_cores(n_rows):
     n_tasks = mllib.count_tasks(n_rows, cores=12)
     assert n_rows / n_tasks <= 250_000 and n_tasks % 12 == 0
