@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.experiments import EXPERIMENTS, SEED, Experiment
 from cohortlens.functions.features import feature_value
 from cohortlens.functions.sql import array, literal, named
+from cohortlens.ml.model_store import LargeForest
 from cohortlens.ml.cohorts import usable_students
 from cohortlens.ml.models import Model
 from cohortlens.ml.scoring import ServedModels
@@ -105,4 +106,5 @@ def explain(requests: DataFrame, model_key: str, model: Model, typical: DataFram
 
 
 def _served_models(spark: SparkSession, data_dir: str) -> ServedModels:
-    return ServedModels.load(spark, table_path(data_dir, "saved_models"))
+    served = ServedModels.load(spark, table_path(data_dir, "saved_models"))
+    return ServedModels(*(model.collected() if isinstance(model, LargeForest) else model for model in served))

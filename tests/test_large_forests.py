@@ -15,10 +15,11 @@ from cohortlens.ml.scoring import ServedModels
 from cohortlens.ml.settings import DEFAULTS, Fit
 from cohortlens.ml.spaces import Grid, Integers
 from cohortlens.ml.training import cross_validate, fit_models
+from cohortlens.plans.explanations import prediction_explanations
 from cohortlens.schema import ORIGINAL_FEATURES, TABLE_SCHEMAS
 from cohortlens.session import small_table
 from tests.comparing import rows_of
-from tests.tables import random_students
+from tests.tables import random_students, request
 
 FIT = Fit(FOREST, ORIGINAL_FEATURES, {"n_estimators": 12})
 
@@ -105,3 +106,13 @@ def test_deep_forests_are_validated_over_many_tasks_whatever_their_size(students
         with cohort.training_set([ORIGINAL_FEATURES]) as data:
             scores.append(cross_validate(data, candidates))
     assert data.n_blocks == 2 and scores[0] == scores[1]
+
+
+def test_forests_saved_tree_by_tree_are_explained(spark, students, data, out, monkeypatch):
+    monkeypatch.setattr(ensembles, "MAX_COLLECTED_NODES", 0)
+    forests = [Cohort.whole(students, experiment).train(FIT) for experiment in (CLASSIFICATION, REGRESSION)]
+    ServedModels(*forests).publish(spark, out)
+    served = ServedModels.load(spark, out)
+    monkeypatch.setattr(ServedModels, "load", lambda *_: served)
+    folder = data(students=random_students(50), prediction_requests=[request(1)])
+    assert rows_of(prediction_explanations(spark, folder))
