@@ -5,7 +5,7 @@ import pytest
 
 from cohortlens.ml.binned import Binned, Nodes
 from cohortlens.ml.forests import _filled_cells
-from cohortlens.ml.growing import Recipe
+from cohortlens.ml.growing import Level, Recipe, Sample
 from cohortlens.ml.trees import Trees
 
 N_BINS = 8
@@ -62,3 +62,13 @@ def test_large_nodes_sum_two_features_in_one_pass(counted):
     expected = summed_row_by_row(binned, nodes.tried, np.array([*terms, np.ones(2000)]))
     assert np.array_equal(binned.count(recipe, nodes, rows, place, terms), expected)
     assert len(counted) == 3 * 3
+
+
+def test_a_subtree_counts_both_classes_and_its_rows_in_one_pass(counted):
+    recipe, binned = Recipe(1, 6, 3, N_BINS, class_weights=(0.7, 1.9)), random_rows(2000)
+    level = Level(STUMP, 1, np.array([1, 2]), np.array([[1, 2, 5], [4, 0, 3]]), np.array([SALT]), ())
+    times, score = recipe.times_drawn(SALT * binned.draw), np.zeros(2000)
+    expected = summed_row_by_row(binned, level.tried, np.array([*recipe.terms(binned.y, score) * times, times > 0]))
+    (histograms,) = Sample(recipe, binned.codes.T, binned.y, binned.draw, score).histograms(level)
+    assert np.array_equal(histograms.swapaxes(0, 1), expected)
+    assert counted == [3 * np.count_nonzero(times)]

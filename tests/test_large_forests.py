@@ -116,3 +116,18 @@ def test_forests_saved_tree_by_tree_are_explained(spark, students, data, out, mo
     monkeypatch.setattr(ServedModels, "load", lambda *_: served)
     folder = data(students=random_students(50), prediction_requests=[request(1)])
     assert rows_of(prediction_explanations(spark, folder))
+
+
+def test_a_single_forest_takes_no_statistics_for_folds(students, monkeypatch):
+    keys, sums = [], training_set.TrainingSet.sums
+
+    def recording(data, terms):
+        keys.extend(found := sums(data, terms))
+        return found
+
+    cohort = Cohort.split(students, CLASSIFICATION)
+    with cohort.training_set([ORIGINAL_FEATURES]) as data:
+        (expected,) = fit_models(data, [FIT])
+    monkeypatch.setattr(training_set.TrainingSet, "sums", recording)
+    assert all(map(np.array_equal, cohort.train(FIT).trees, expected.trees))
+    assert keys == [training_set.NO_FOLD]
