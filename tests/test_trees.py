@@ -9,7 +9,7 @@ import pytest
 
 from cohortlens.experiments import CLASSIFICATION, FOREST, GBT_LEAF, GBT_LEVEL, LOGISTIC, REGRESSION
 from cohortlens.functions.features import feature_value
-from cohortlens.ml import ensembles, growing, training_set, trees
+from cohortlens.ml import ensembles, growing, mllib, training_set, trees
 from cohortlens.ml.cohorts import Cohort
 from cohortlens.ml.growing import Recipe, Sample, grow
 from cohortlens.ml.settings import Fit
@@ -276,3 +276,14 @@ def test_refitting_a_validated_boosted_candidate_takes_no_further_scan(spark, st
         models += fit_models(data, fits[2:])
     assert n_jobs == 0
     assert [model.predict(x).tolist() for model in models] == [model.predict(x).tolist() for model in expected]
+
+
+@pytest.mark.parametrize("experiment", [CLASSIFICATION, REGRESSION])
+def test_a_single_forest_remembers_each_rows_nodes_and_grows_the_same_trees(students, monkeypatch, experiment):
+    cohort, forest = Cohort.split(students, experiment), mllib._forest
+    fit = Fit(FOREST, ORIGINAL_FEATURES, {"n_estimators": 5, "max_depth": 12, "class_weight": "balanced"})
+    assert forest(fit, experiment.task).getCacheNodeIds()
+    remembering = cohort.train(fit)
+    monkeypatch.setattr(mllib, "_forest", lambda *args: forest(*args).setCacheNodeIds(False))
+    found, expected = zip(*rows_of(cohort.rows.select(remembering.output().alias("a"), cohort.train(fit).output())))
+    assert found == expected and len(set(found)) > 1
