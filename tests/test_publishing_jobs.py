@@ -1,6 +1,7 @@
 """What the batch jobs write, and that stopping or repeating them loses and doubles nothing."""
 
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
@@ -12,6 +13,7 @@ from cohortlens.functions.sql import named
 from cohortlens.functions.validity import VALID
 from cohortlens.jobs import ingest, scoring, splits, students, tracking
 from cohortlens.jobs.overview import dataset_overview_job, publish_overview
+from cohortlens.ml import mllib
 from cohortlens.ml.model_store import ModelNotFoundError
 from cohortlens.ml.scoring import ServedModels
 from cohortlens.plans import overview
@@ -20,7 +22,17 @@ from cohortlens.sources.store import Table
 from cohortlens.sources.tables import table_path
 from tests.comparing import assert_matches_sql, assert_same_rows, labelled_students, rows_of
 from tests.stopping import stopped_before_committing
-from tests.tables import CSV_HEADER, TYPICAL_INPUTS, csv_line, odd_tables, request, saved_models, student, update
+from tests.tables import (
+    CSV_HEADER,
+    TYPICAL_INPUTS,
+    csv_line,
+    odd_tables,
+    random_students,
+    request,
+    saved_models,
+    student,
+    update,
+)
 
 
 def stored(spark, out: str, name: str):
@@ -190,3 +202,20 @@ def test_retrained_models_serve_accurate_scores_and_survive_a_stopped_handover(s
     with stopped_before_committing("serving"):
         ServedModels.load(spark, table_path(odd_dir, "saved_models")).publish(spark, f"{out}/serving")
     assert [model.name for model in ServedModels.load(spark, f"{out}/serving")] == ["gbt_leaf", "gbt_level"]
+
+
+def test_retraining_deals_all_students_over_tasks_of_bounded_size(spark, data, out, monkeypatch):
+    layouts, training_rows = [], mllib._training_rows
+
+    def recording(usable, class_sizes, *others):
+        rows = training_rows(usable, class_sizes, *others)
+        sizes = rows.groupBy(named(task="spark_partition_id()")).count()
+        layouts.append((sum(class_sizes.values()), [size for _, size in rows_of(sizes)]))
+        return rows
+
+    monkeypatch.setattr(mllib, "MAX_ROWS_PER_TASK", 50)
+    monkeypatch.setattr(mllib, "_training_rows", recording)
+    folder = data(students=random_students(400 * spark.sparkContext.defaultParallelism))
+    fits = [replace(fit, settings={"n_estimators": 1}) for fit in (scoring.SERVED_CLASSIFIER, scoring.SERVED_REGRESSOR)]
+    scoring.train_publish_score_job(spark, folder, out, *fits)
+    assert [sum(sizes) == n_rows and max(sizes) < 80 for n_rows, sizes in layouts] == [True, True]
